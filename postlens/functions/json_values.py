@@ -1,0 +1,69 @@
+"""Strict JSON parsing. Fields read as `variant` keep their JSON type and tell null from absent."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_object_line(line: Column) -> Column:
+    """Whether a line is exactly one valid JSON object.
+
+    Spark stops reading after the first value and forgives errors inside the fields it extracts.
+    Making it skip the line to reach a field behind it checks the syntax of all of it.
+    """
+    wrapped = F.concat(F.lit('{"line":'), line, F.lit(',"reached":true}'))
+    reached = F.from_json(wrapped, "reached boolean", _STRICT)["reached"]
+    return F.coalesce(line.rlike(r"(?s)\A\s*\{.*\}\s*\z") & reached, F.lit(False))
+
+
+def parse_object(line: Column | str, schema: str) -> Column:
+    """The fields of a JSON object; null if the line is anything else."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.when(is_object_line(line), F.from_json(line, schema, _STRICT))
+
+
+def member(value: Column, key: str) -> Column:
+    """The value under a key; null if it is absent or `value` is no object."""
+    return F.try_variant_get(value, f"$['{key}']", "variant")
+
+
+def is_missing(value: Column) -> Column:
+    """Whether a value is absent or null."""
+    return value.isNull() | F.is_variant_null(value)
+
+
+def is_object(value: Column) -> Column:
+    """Whether a value is a JSON object."""
+    return value.try_cast("map<string, variant>").isNotNull()
+
+
+def as_list(value: Column) -> Column:
+    """The elements of a JSON array, else null."""
+    return value.try_cast("array<variant>")
+
+
+def as_string(value: Column) -> Column:
+    """A JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def as_strings(value: Column) -> Column:
+    """The strings in a JSON array; null if the value is no array."""
+    return F.array_compact(F.transform(as_list(value), as_string))
+
+
+def as_long(value: Column) -> Column:
+    """A JSON integer within signed 64 bits, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def as_digits(value: Column) -> Column:
+    """The exact digits of a JSON integer, also beyond 64 bits, else null."""
+    is_integer = F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))")
+    return F.when(is_integer, value.try_cast("string"))
+
+
+def as_number(value: Column) -> Column:
+    """A JSON number as a double, else null."""
+    return F.when(F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))

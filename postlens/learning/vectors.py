@@ -1,0 +1,71 @@
+"""Operations on tables that hold one `vector` per row."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from postlens.functions.matrices import to_lists, to_matrix, unit_rows
+from postlens.operators.frames import with_computed
+from postlens.operators.joins import lookup_join
+from postlens.operators.word_model import WordModel, bags
+
+
+def unit_vector(vector: Column | str) -> Column:
+    """The vector scaled to length 1, or null if it is zero."""
+
+    @F.arrow_udf("array<double>")
+    def scale_to_unit(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors)
+        rows = pa.array(np.arange(len(matrix)), mask=~matrix.any(axis=1))
+        return to_lists(unit_rows(matrix)).take(rows)
+
+    return scale_to_unit(vector)
+
+
+def features() -> Column:
+    """Column `vector` in the form that MLlib takes."""
+    return array_to_vector(F.col("vector")).alias("features")
+
+
+def directions(vectors: DataFrame) -> DataFrame:
+    """The rows whose `vector` is not zero, with that vector scaled to length 1."""
+    return with_computed(vectors, "vector", unit_vector("vector")).filter(F.col("vector").isNotNull())
+
+
+def author_vectors(stored: DataFrame, model: WordModel) -> DataFrame:
+    """Per `author`, the direction of the sum of all their words' vectors; authors without one are left out.
+
+    Words are counted per author first, so a prolific author costs no more than the vocabulary, and no
+    vector is shuffled per message.
+    """
+    tokens = stored.select("author", F.explode("metadata.message_words").alias("word")).dropna()
+    known = lookup_join(tokens, model.vectors.select("word"), "word", "semi")
+    counts = known.groupBy("author", "word").agg(F.count("*").alias("weight"))
+    return directions(model.sum_bags(bags(counts, "author", model.size), "author"))
+
+
+def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """Add up an array of a fixed shape that `measure` computes from each batch of rows."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(measure, batches), np.zeros(shape)).ravel()
+        yield pa.record_batch({"place": np.arange(total.size), "amount": total})
+
+    totals = rows.mapInArrow(per_task, "place bigint, amount double").groupBy("place").sum("amount").toArrow()
+    result = np.zeros(shape)
+    result.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return result
+
+
+def gram_matrix(vectors: DataFrame, dimension: int) -> np.ndarray:
+    """The product of the matrix of all vectors with itself: `dimension` rows and columns."""
+
+    def product(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = to_matrix(batch["vector"]).astype(np.float64)
+        return matrix.T @ matrix
+
+    return sum_over_batches(vectors.select("vector"), product, (dimension, dimension))
