@@ -52,7 +52,10 @@ def frequent_words(texts: DataFrame, one_in: int) -> DataFrame:
         .groupBy("share")
         .agg(F.count("*").alias("tokens"), F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"))
     )
-    merged = shares.agg(F.sum("tokens").alias("tokens"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
+    # Combining no sketches at all fails, and grouping by a constant gives no row in that case.
+    merged = shares.groupBy(F.lit("all")).agg(
+        F.sum("tokens").alias("tokens"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
+    )
     candidates = merged.select("tokens", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
     frequent = candidates.filter(F.col("count") * one_in >= F.col("tokens"))
     return frequent.select(F.col("item").alias("word"), F.col("count").alias("occurrences"))

@@ -87,7 +87,9 @@ def _search(members: DataFrame, seekers: DataFrame, k: int, block_rows: int) ->
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.join(blocks, "cell").withColumn(own, F.pmod(F.xxhash64("item"), own))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # Both sides stem from the same points; fresh columns keep Spark from seeing an ambiguous self-join.
+        return copied.toDF(*copied.columns)
 
     def search_block(filed: pa.Table, seeking: pa.Table) -> pa.Table:
         nearest, similarities = _most_similar(

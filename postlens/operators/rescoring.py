@@ -30,8 +30,8 @@ def rescore(stored: DataFrame, analyser: TopicAnalyser) -> DataFrame:
             (F.size(earlier) + is_new(result).cast("bigint")).alias("entries"),
         )
 
-    updated = {"changes": F.transform("fresh", change), "reports": F.concat("reports", F.filter("fresh", is_new))}
-    return scored.withColumns(updated).drop("fresh")
+    compared = scored.withColumn("changes", F.transform("fresh", change))
+    return compared.withColumn("reports", F.concat("reports", F.filter("fresh", is_new))).drop("fresh")
 
 
 def fill_missing(stored: DataFrame, analyser: TopicAnalyser) -> DataFrame:
