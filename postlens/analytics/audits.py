@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from postlens.functions.numbers import is_finite
 from postlens.functions.times import utc_week
 from postlens.operators.joins import lookup_join
-from postlens.operators.results import best_scores
+from postlens.operators.results import best_scores, own_scores, score_pairs
 
 
 def report_coverage(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """Per defined or used report id: the messages with a result, without one, and with conflicting scores."""
-    pairs = F.arrays_zip(F.col("reports.id").alias("id"), F.col("reports.score").alias("score"))
-    per_id = stored.select(pairs.alias("pairs"), F.explode(F.array_distinct("reports.id")).alias("report_id"))
-    own = F.filter("pairs", lambda pair: (pair["id"] == F.col("report_id")) & is_finite(pair["score"]))
+    lists = stored.select(score_pairs().alias("pairs"))
+    per_id = lists.withColumn("report_id", F.explode(F.array_distinct("pairs.report_id")))
+    disagree = F.array_min("scores") < F.array_max("scores")
     used = (
-        per_id.select("report_id", own["score"].alias("scores"))
+        per_id.select("report_id", own_scores("pairs").alias("scores"))
         .dropna(subset="report_id")
         .groupBy("report_id")
-        .agg(F.count("*").alias("covered"), F.count_if(F.array_min("scores") < F.array_max("scores")).alias("conflicting"))
+        .agg(F.count("*").alias("covered"), F.count_if(disagree).alias("conflicting"))
     )
     defined = reports.select(F.col("_id").alias("report_id"), F.col("name").alias("report_name"), "enabled")
     status = F.when(F.col("report_name").isNull(), "undefined").when(F.col("enabled"), "enabled").otherwise("disabled")

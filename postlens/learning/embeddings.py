@@ -21,6 +21,8 @@ from postlens.operators.joins import lookup_join
 from postlens.operators.word_model import WordModel, bags
 from postlens.session import MODEL_BYTES, checkpoint
 
+METHODS = ("pmi", "skip-gram")
+
 
 @dataclass(frozen=True)
 class Training:
@@ -34,7 +36,7 @@ class Training:
     seed: int = 1
 
     def __post_init__(self) -> None:
-        if self.method not in ("pmi", "skip-gram") or min(self.dimension, self.window, self.passes) < 1:
+        if self.method not in METHODS or min(self.dimension, self.window, self.passes) < 1:
             raise ValueError(f"Unusable settings: {self}")
 
 

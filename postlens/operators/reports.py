@@ -15,7 +15,7 @@ ILLNESS_REPORT = {
 }
 
 # Every message gets a result per enabled report, so a longer list can only be a mistake.
-MAX_ENABLED_REPORTS = 10_000
+MAX_REPORTS = 10_000
 
 
 def analyser_name() -> Column:
@@ -26,9 +26,9 @@ def analyser_name() -> Column:
 
 def snapshot(reports: DataFrame, analyser: str) -> list[Row]:
     """One analyser's enabled reports as they stand now, ordered by id."""
-    rows = reports.filter(analyser_name() == analyser).orderBy("_id").take(MAX_ENABLED_REPORTS + 1)
-    if len(rows) > MAX_ENABLED_REPORTS:
-        raise ValueError(f"More than {MAX_ENABLED_REPORTS} {analyser} reports are enabled; run them in groups.")
+    rows = reports.filter(analyser_name() == analyser).orderBy("_id").take(MAX_REPORTS + 1)
+    if len(rows) > MAX_REPORTS:
+        raise ValueError(f"More than {MAX_REPORTS} {analyser} reports are enabled; run them in groups.")
     return rows
 
 

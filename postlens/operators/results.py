@@ -7,14 +7,23 @@ from postlens.functions.numbers import is_finite
 from postlens.operators.topics import HIT_SCORE
 
 
+def score_pairs() -> Column:
+    """A message's results reduced to `report_id` and `score`, so that a scan reads only those."""
+    return F.arrays_zip(F.col("reports.id").alias("report_id"), F.col("reports.score").alias("score"))
+
+
+def own_scores(pairs: str) -> Column:
+    """The finite scores in a column of `score_pairs` that belong to the row's `report_id`."""
+    return F.filter(pairs, lambda pair: (pair["report_id"] == F.col("report_id")) & is_finite(pair["score"]))["score"]
+
+
 def with_best_scores(messages: DataFrame, *keep: Column | str) -> DataFrame:
     """The columns to `keep` and `best`: a list of `report_id` and largest finite `score`, by id.
 
     Rescoring can leave a message with several results for one report. They are reduced within the
-    row, so nothing is shuffled, and only ids and scores are read.
+    row, so nothing is shuffled.
     """
-    pairs = F.arrays_zip(F.col("reports.id").alias("report_id"), F.col("reports.score").alias("score"))
-    usable = F.filter(pairs, lambda pair: pair["report_id"].isNotNull() & is_finite(pair["score"]))
+    usable = F.filter(score_pairs(), lambda pair: pair["report_id"].isNotNull() & is_finite(pair["score"]))
     ranked = messages.select(*keep, F.sort_array(usable).alias("best"))
     last_per_id = F.filter(
         "best", lambda pair, index: ~pair["report_id"].eqNullSafe(F.get("best", index + 1)["report_id"])

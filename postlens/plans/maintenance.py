@@ -11,12 +11,14 @@ from postlens import schemas
 from postlens.operators import rescoring
 from postlens.operators.frames import from_records
 from postlens.operators.merge import merge_by_url, starts_record
-from postlens.operators.reports import ILLNESS_REPORT, upsert_reports
+from postlens.operators.reports import ILLNESS_REPORT, MAX_REPORTS, upsert_reports
 from postlens.operators.topics import TopicAnalyser
 from postlens.plans.imports import in_stored_order
 from postlens.session import checkpoint
 from postlens.sinks.store import MessageStore
 from postlens.sinks.versioned import VersionedTable
+from postlens.sources import dumps
+from postlens.sources.files import Source
 
 
 def initialize_reports(
@@ -39,6 +41,17 @@ def initialize_reports(
     return table.read()
 
 
+def read_definitions(spark: SparkSession, source: Source) -> list[dict[str, Any]]:
+    """The report definitions in files of plain or Extended JSON lines, each with the fields it supplies."""
+    lines = dumps.read_dump(spark, source).filter(F.trim("line") != "")
+    parsed = dumps.parse_reports(lines).take(MAX_REPORTS + 1)
+    if len(parsed) > MAX_REPORTS:
+        raise ValueError(f"{source} holds more than {MAX_REPORTS} report definitions.")
+    if unreadable := [row.line for row in parsed if row.reason]:
+        raise ValueError(f"Not a report definition with a name: {unreadable[0]}")
+    return [{name: value for name, value in row.record.asDict().items() if value is not None} for row in parsed]
+
+
 def compact(stored: DataFrame, target: MessageStore) -> DataFrame:
     """Rewrite messages into `target` with each url once, laid out by day, and describe each day.
 

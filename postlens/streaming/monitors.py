@@ -171,7 +171,7 @@ class TopPosts(StreamJob):
     A post's score only rises, so the published lists are all the state that is needed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, k: int) -> None:
+    def __init__(self, spark: SparkSession, folder: str, k: int = 20) -> None:
         super().__init__(spark, folder)
         self.k = k
         self.lists = VersionedTable(spark, f"{self.folder}/lists", "report_id string, rank_no int, url string, score double")

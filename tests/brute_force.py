@@ -139,6 +139,15 @@ def archive_messages(folder):
     return [post for post in accepted_posts(folder) if ".gz" in post["file_name"] and "nl" in post["lang"]]
 
 
+def daily_totals(messages):
+    distinct = {"posts": "url", "authors": "author", "files": "file_name"}
+    return [
+        {"post_day": day, "messages": len(own)}
+        | {name: len({row[source] for row in own} - {None}) for name, source in distinct.items()}
+        for day, own in grouped(messages, lambda row: row["posted_at"].date()).items()
+    ]
+
+
 def is_point(pair):
     return pair is not None and len(pair) == 2 and all(map(is_finite, pair))
 
