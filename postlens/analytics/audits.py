@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.numbers import is_finite
 from postlens.functions.times import utc_week
+from postlens.operators.frames import from_records
 from postlens.operators.joins import lookup_join
 from postlens.operators.results import best_scores, own_scores, score_pairs
 
@@ -57,31 +57,27 @@ def vocabulary_coverage(stored: DataFrame, vectors: DataFrame) -> DataFrame:
     return totals.withColumn("coverage", F.try_divide("known_tokens", "tokens"))
 
 
-def threshold_evaluation(stored: DataFrame, labels: DataFrame, report_id: str | None, percents: Sequence[int]) -> DataFrame:
+def threshold_evaluation(
+    stored: DataFrame, labels: DataFrame, report_id: str | None, percents: Sequence[int]
+) -> DataFrame:
     """The confusion matrix, precision and recall of one report's score against `labels`, per threshold."""
+    thresholds = F.lit(list(percents))
     scores = best_scores(stored, "metadata.url").filter(F.col("report_id") == F.lit(report_id))
-    # One row of counts for all thresholds, rather than one copy of each message per threshold.
-    totals = lookup_join(scores, labels, "url").agg(
-        F.count_if("label").alias("positives"),
-        F.count_if(~F.col("label")).alias("negatives"),
-        F.array(*(_flagged(percent) for percent in percents)).alias("thresholds"),
-    )
-    true_pos, false_pos = F.col("true_pos"), F.col("false_pos")
-    return totals.select("*", F.inline("thresholds")).select(
-        "threshold_pct",
-        "true_pos",
-        "false_pos",
-        (F.col("positives") - true_pos).alias("false_neg"),
-        (F.col("negatives") - false_pos).alias("true_neg"),
-        F.try_divide(true_pos, true_pos + false_pos).alias("precision_rate"),
-        F.try_divide(true_pos, "positives").alias("recall_rate"),
-    )
-
-
-def _flagged(percent: int) -> Column:
-    flagged_label = F.when(F.col("score") >= percent / 100, F.col("label"))
-    return F.struct(
-        F.lit(percent).alias("threshold_pct"),
-        F.count_if(flagged_label).alias("true_pos"),
-        F.count_if(~flagged_label).alias("false_pos"),
-    )
+    highest_reached = F.array_max(F.filter(thresholds, lambda percent: F.col("score") >= percent / 100))
+    histogram = lookup_join(scores, labels, "url").groupBy("label", highest_reached.alias("reached")).count()
+    # A row that counts nothing makes every threshold appear, even without any labelled message.
+    padded = histogram.union(from_records(stored.sparkSession, [{}], "label boolean, reached int, count bigint"))
+    judged = padded.withColumn("threshold_pct", F.explode(thresholds))
+    flagged = "coalesce(reached >= threshold_pct, false)"
+    cases = {
+        "true_pos": f"label AND {flagged}",
+        "false_pos": f"NOT label AND {flagged}",
+        "false_neg": f"label AND NOT {flagged}",
+        "true_neg": f"NOT label AND NOT {flagged}",
+    }
+    counts = [F.expr(f"sum(if({case}, count, 0)) AS {name}") for name, case in cases.items()]
+    rates = {
+        "precision_rate": F.expr("try_divide(true_pos, true_pos + false_pos)"),
+        "recall_rate": F.expr("try_divide(true_pos, true_pos + false_neg)"),
+    }
+    return judged.groupBy("threshold_pct").agg(*counts).withColumns(rates)

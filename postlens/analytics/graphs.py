@@ -6,7 +6,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.joins import find_hot_keys, fits_broadcast, lookup_join, salted_join
@@ -73,16 +73,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
 
     `edges` is read several times, so it should be stored or checkpointed.
     """
-    sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
-    share = (damping * F.col("weight") / F.col("sent")).alias("share")
-    shares = Edges(lookup_join(edges, sent, "source").select("source", "target", share))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = nodes.withColumns({"rank": F.lit(0.0), "step_0": F.lit(1.0)})
+    ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
+    nodes = checkpoint(ends.groupBy("source").agg(F.sum("weight").alias("sent")))
+    passing = lookup_join(edges, nodes, "source").selectExpr("source", "target", f"{damping}D * weight / sent AS share")
+    # Along a loop without a share, each node keeps what it has from one step to the next.
+    shares = Edges(passing.union(nodes.select("source", "source", F.lit(None))))
+    state = nodes.selectExpr("source AS node", "0D AS rank", "1D AS step_0")
     for cycle in count():
         pushed = _push(state, shares)
         mix = _best_mix(pushed) if cycle < _EXTRAPOLATED_CYCLES else np.ones(_STEPS_PER_CYCLE)
         remainder = np.append(1.0, mix) - np.append(mix, 0.0)
-        state = pushed.select("node", (F.col("rank") + _mixed(mix)).alias("rank"), _mixed(remainder).alias("step_0"))
+        state = pushed.selectExpr("node", f"rank + {_mixed(mix)} AS rank", f"{_mixed(remainder)} AS step_0")
         lowest, highest, total = state.agg(F.min("step_0"), F.max("step_0"), F.sum("rank")).first()
         if total is None or highest - lowest <= tolerance * (1 - highest):
             return state.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
@@ -109,13 +110,12 @@ def _finish_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _push(state: DataFrame, shares: Edges) -> DataFrame:
     """Add the columns `step_1` and up: what arrives at each node when `step_0` is passed on that often."""
-    pushed, arriving = state, state.select("node", F.col("step_0").alias("amount"))
-    for step in range(1, _STEPS_PER_CYCLE + 1):
-        passed = shares.leaving(arriving).groupBy(F.col("target").alias("node"))
-        arriving = passed.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
-        pushed = pushed.unionByName(arriving.toDF("node", f"step_{step}"), allowMissingColumns=True)
-    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in pushed.columns[1:]]
-    return checkpoint(pushed.groupBy("node").agg(*totals))
+    kept = [F.expr("sum(if(share IS NULL, rank, 0)) AS rank")]
+    for step in range(_STEPS_PER_CYCLE):
+        kept.append(F.expr(f"sum(if(share IS NULL, step_{step}, 0)) AS step_{step}"))
+        arriving = F.expr(f"sum(step_{step} * coalesce(share, 0)) AS step_{step + 1}")
+        state = shares.leaving(state).groupBy(F.expr("target AS node")).agg(*kept, arriving)
+    return checkpoint(state)
 
 
 def _best_mix(pushed: DataFrame) -> np.ndarray:
@@ -128,5 +128,5 @@ def _best_mix(pushed: DataFrame) -> np.ndarray:
     return np.linalg.lstsq(effects @ products @ effects.T, effects @ products[0], rcond=1e-13)[0]
 
 
-def _mixed(weights: np.ndarray) -> Column:
-    return sum(F.col(f"step_{step}") * float(weight) for step, weight in enumerate(weights))
+def _mixed(weights: np.ndarray) -> str:
+    return " + ".join(f"step_{step} * {weight}D" for step, weight in enumerate(weights))

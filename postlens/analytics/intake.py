@@ -1,6 +1,6 @@
 """What came in, and what became of it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text
@@ -64,36 +64,36 @@ def source_overlap(export_rows: DataFrame, archive_lines: DataFrame, statuses: D
 def cleaning_funnel(incoming: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """Per importer and day: how many raw messages each test drops, repeat an earlier url, or are saved."""
     body = text.without_names(text.or_empty("message"))
-    dropped_as = (
+    outcome = (
         F.when(F.col("metadata").isNull(), "no_metadata")
         .when(~is_admitted(F.col("metadata.lang")), "not_dutch")
         .when(rules.drops_as_retweet(body), "retweet")
         .when(rules.drops_for_link(body), "link")
         .when(F.col("metadata.url").isNull(), "no_url")
+        .otherwise("passed")
     )
-    group = F.struct("metadata.source_import", utc_day("metadata.date").alias("post_day"))
-    judged = incoming.select("arrival", "metadata.url", group.alias("group"), dropped_as.alias("outcome"))
-
-    # One pass serves both counts: each message is tallied in its group, and if it passed it also
-    # competes for its url, whose earliest message is the one that is saved.
-    tally = F.struct(F.col("group").alias("tallied"), "outcome", F.lit(None).cast("string").alias("url"))
-    claim = F.struct(F.lit(None).alias("tallied"), F.lit("saved").alias("outcome"), "url")
-    entries = F.when(F.col("outcome").isNull(), F.array(tally, claim)).otherwise(F.array(tally))
-    reduced = (
-        judged.select("arrival", "group", F.inline(entries))
-        .groupBy("tallied", "outcome", "url")
-        .agg(F.min_by("group", "arrival").alias("group"), F.count("tallied").alias("messages"))
+    judged = incoming.select(
+        "arrival", "metadata.url", "metadata.source_import", utc_day("metadata.date").alias("post_day"), outcome.alias("outcome")
     )
+    # Copies are folded first, so the window sees at most a few rows per importer and day for any url.
+    passed_url = F.when(F.col("outcome") == "passed", F.col("url")).alias("url")
+    folded = judged.groupBy("source_import", "post_day", "outcome", passed_url).agg(
+        F.count("*").alias("messages"), F.min("arrival").alias("arrival")
+    )
+    is_saved = F.isnotnull("url") & (F.col("arrival") == F.min("arrival").over(Window.partitionBy("url")))
 
-    def messages_with(outcome: str | None) -> Column:
-        return F.sum(F.when(F.col("outcome").eqNullSafe(outcome), F.col("messages")).otherwise(0))
+    def messages_with(name: str) -> Column:
+        return F.expr(f"sum(if(outcome = '{name}', messages, 0))")
 
-    saved = F.count("url")
-    return reduced.groupBy("group.source_import", "group.post_day").agg(
-        F.sum("messages").alias("received"),
-        *(messages_with(outcome).alias(outcome) for outcome in _DROPS),
-        (messages_with(None) - saved).alias("repeated"),
-        saved.alias("saved"),
+    return (
+        folded.withColumn("is_saved", is_saved)
+        .groupBy("source_import", "post_day")
+        .agg(
+            F.sum("messages").alias("received"),
+            *(messages_with(name).alias(name) for name in _DROPS),
+            (messages_with("passed") - F.count_if("is_saved")).alias("repeated"),
+            F.count_if("is_saved").alias("saved"),
+        )
     )
 
 

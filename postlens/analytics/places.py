@@ -1,6 +1,6 @@
 """Where topics come up and where people live, from the live feed."""
 
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,21 +51,20 @@ def home_cells(statuses: DataFrame, secret: str, region: Region = NETHERLANDS) -
     to_others = lookup_join(mentions.filter(F.col("source") != F.col("target")), people.toDF("target"), "target", "semi")
     contacts = Edges(both_ways(to_others).distinct())
 
-    layers = [checkpoint(_most_voted(posts.dropna(subset="lon").select("node", *grid_cell()), 0))]
-    for distance in count(1):
-        votes = contacts.leaving(layers[-1]).select(F.col("target").alias("node"), "cell_x", "cell_y")
+    geotags = posts.dropna(subset="lon").select("node", F.struct(*grid_cell()).alias("cell"))
+    layers = [_place(geotags, [], 0)]
+    while not layers[-1].isEmpty():
+        votes = contacts.leaving(layers[-1]).selectExpr("target AS node", "cell")
         # Contacts go both ways, so whoever is reached again lies in one of the last two layers.
-        placed = union_all(layers[-2:])
-        layer = checkpoint(_most_voted(votes, distance).join(placed, "node", "anti"))
-        if layer.isEmpty():
-            break
-        layers.append(layer)
+        layers.append(_place(votes, layers[-2:], len(layers)))
     homes = people.join(union_all(layers), "node", "left")
-    return homes.select(pseudonym("node", secret).alias("person"), "cell_x", "cell_y", "round_no")
+    return homes.select(pseudonym("node", secret).alias("person"), "cell.*", "round_no")
 
 
-def _most_voted(votes: DataFrame, distance: int) -> DataFrame:
-    """Each node's most frequent cell; ties go to the lowest."""
-    tallies = votes.groupBy("node", "cell_x", "cell_y").count()
-    winners = tallies.groupBy("node").agg(F.min(F.struct(-F.col("count"), "cell_x", "cell_y")).alias("best"))
-    return winners.select("node", "best.cell_x", "best.cell_y", F.lit(distance).alias("round_no"))
+def _place(votes: DataFrame, placed: Sequence[DataFrame], distance: int) -> DataFrame:
+    """The most frequent `cell`, or the lowest of those, of each `node` that is not yet `placed`."""
+    vetoes = [layer.select("node") for layer in placed]
+    tallies = union_all([votes, *vetoes]).groupBy("node").agg(
+        F.mode("cell", deterministic=True).alias("cell"), F.every(F.isnotnull("cell")).alias("is_free")
+    )
+    return checkpoint(tallies.filter("is_free").select("node", "cell", F.lit(distance).alias("round_no")))

@@ -1,27 +1,8 @@
-"""Strict JSON parsing. Fields read as `variant` keep their JSON type and tell null from absent."""
+"""Typed access to JSON values read as `variant`, which keeps their type and tells null from absent."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def is_object_line(line: Column) -> Column:
-    """Whether a line is exactly one valid JSON object.
-
-    Spark stops reading after the first value and forgives errors inside the fields it extracts.
-    Making it skip the line to reach a field behind it checks the syntax of all of it.
-    """
-    wrapped = F.concat(F.lit('{"line":'), line, F.lit(',"reached":true}'))
-    reached = F.from_json(wrapped, "reached boolean", _STRICT)["reached"]
-    return F.coalesce(line.rlike(r"(?s)\A\s*\{.*\}\s*\z") & reached, F.lit(False))
-
-
-def parse_object(line: Column | str, schema: str) -> Column:
-    """The fields of a JSON object; null if the line is anything else."""
-    line = F.col(line) if isinstance(line, str) else line
-    return F.when(is_object_line(line), F.from_json(line, schema, _STRICT))
-
 
 def member(value: Column, key: str) -> Column:
     """The value under a key; null if it is absent or `value` is no object."""

@@ -7,6 +7,7 @@ from postlens import schemas
 
 NETWORK = "twitter"
 POST, COMMENT = "post", "comment"
+MEASURES = ("score", "polarity", "subjectivity")
 
 
 def metadata(date: Column, url: Column, kind: Column, importer: str, locale: Column) -> Column:

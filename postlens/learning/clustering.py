@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.matrices import to_matrix
-from postlens.learning.vectors import author_vectors, features, sum_over_batches
+from postlens.learning.vectors import author_vectors, features
+from postlens.operators.frames import sum_over_batches
 from postlens.operators.word_model import WordModel
 from postlens.session import checkpoint
 

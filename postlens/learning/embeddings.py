@@ -7,6 +7,7 @@ and no machine has to hold the model. MLlib's skip-gram is offered too, for voca
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.learning.corpus import MIN_OCCURRENCES, vocabulary
-from postlens.learning.vectors import gram_matrix
 from postlens.operators.joins import lookup_join
 from postlens.operators.word_model import WordModel, bags
 from postlens.session import MODEL_BYTES, checkpoint
@@ -59,44 +59,52 @@ def train_vectors(texts: DataFrame, training: Training = DEFAULT_TRAINING) -> Da
     return words.join(learned, "word", "left").select("word", "occurrences", vector.alias("vector"))
 
 
-def neighbour_counts(texts: DataFrame, window: int) -> DataFrame:
-    """How often two words, `first` <= `second`, stand within `window` of each other; nearer counts more."""
+def _neighbour_counts(texts: DataFrame, window: int) -> DataFrame:
+    """How often two words stand within `window` of each other; nearer counts more.
+
+    Each pair stands once, as the hashes `first` and `second`, which are much cheaper to group by.
+    """
+    hashed = texts.select(F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
     ahead = [F.slice("words", gap + 1, F.size("words")).alias(f"ahead_{gap}") for gap in range(window + 1)]
-    places = texts.select(F.inline(F.arrays_zip(*ahead)))
     followers = F.array(*(f"ahead_{gap}" for gap in range(1, window + 1)))
-    pairs = places.select(F.col("ahead_0").alias("word"), F.posexplode(followers).alias("skipped", "follower")).dropna()
-    ordered = (F.least("word", "follower").alias("first"), F.greatest("word", "follower").alias("second"))
-    return pairs.groupBy(*ordered).agg((F.sum(window - F.col("skipped")) / window).alias("together"))
+    return (
+        hashed.select(F.inline(F.arrays_zip(*ahead)))
+        .select("ahead_0", F.posexplode(followers).alias("skipped", "follower"))
+        .dropna()
+        .groupBy(F.least("ahead_0", "follower").alias("first"), F.greatest("ahead_0", "follower").alias("second"))
+        .agg(F.expr(f"sum({window} - skipped) / {window} AS together"))
+    )
 
 
-def positive_pmi(texts: DataFrame, words: DataFrame, window: int) -> DataFrame:
+def _positive_pmi(texts: DataFrame, words: DataFrame, size: int, window: int) -> DataFrame:
     """For each `target` and context `word` that meet more often than by chance, the log of that ratio as `weight`."""
-    length = F.coalesce(F.array_size("words"), F.lit(0))
-    pair_weight = sum(F.greatest(length - gap, F.lit(0)) * ((window + 1 - gap) / window) for gap in range(1, window + 1))
-    tokens, all_pairs = texts.agg(F.sum(length), F.sum(pair_weight)).first()
-    pairs = neighbour_counts(texts, window)
+    pairs_in_text = " + ".join(f"greatest(size(words) - {gap}, 0) * {window + 1 - gap}D" for gap in range(1, window + 1))
+    tokens, all_pairs = texts.selectExpr("sum(array_size(words))", f"sum({pairs_in_text}) / {window}").first()
+    pairs = _neighbour_counts(texts, window)
+    shares = words.selectExpr("xxhash64(word)", "word", f"occurrences / {tokens}")
     for end in ("first", "second"):
-        pairs = lookup_join(pairs, words.select(F.col("word").alias(end), (F.col("occurrences") / tokens).alias(f"{end}_share")), end)
-    orders = F.array_distinct(F.array("first", "second"))
-    by_chance = F.col("first_share") * F.col("second_share") * F.size(orders) * all_pairs
-    attracted = pairs.withColumn("weight", F.log(F.col("together") / by_chance)).filter(F.col("weight") > 0)
-    other = F.when(F.col("target") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    return attracted.withColumn("target", F.explode(orders)).select("target", other.alias("word"), "weight")
+        pairs = lookup_join(pairs, shares.toDF(end, f"{end}_word", f"{end}_share"), end, size=size)
+    by_chance = f"first_share * second_share * if(first = second, 1, 2) * {all_pairs}D"
+    attracted = pairs.withColumn("weight", F.expr(f"ln(together / ({by_chance}))")).filter("weight > 0")
+    both_orders = attracted.withColumn("target", F.explode(F.array_distinct(F.array("first_word", "second_word"))))
+    return both_orders.selectExpr("target", "if(target = first_word, second_word, first_word) AS word", "weight")
 
 
 def _factorise(texts: DataFrame, words: DataFrame, size: int, training: Training) -> DataFrame:
     """Subspace iteration: each pass makes a word the weighted sum of its contexts' orthonormalised vectors."""
-    contexts = checkpoint(bags(positive_pmi(texts, words, training.window), "target", size))
+    contexts = checkpoint(bags(_positive_pmi(texts, words, size, training.window), "target", size))
     vectors = words.select("word", _random_vector(training).alias("vector"))
-    whitening = np.eye(training.dimension)
-    for done in range(training.passes):
-        if done:
-            whitening = _whitening(gram_matrix(vectors, training.dimension))
-        sums = WordModel(vectors).sum_bags(contexts, "target", whitening.__rmatmul__)
-        vectors = checkpoint(sums.select(F.col("target").alias("word"), F.col("vector").cast("array<float>")))
+    for _ in range(training.passes):
+        model = WordModel(vectors, shape=(size, training.dimension))
+        sums = model.sum_bags(contexts, "target", partial(_mapped, _whitening(model.gram_matrix())))
+        vectors = checkpoint(sums.selectExpr("target AS word", "CAST(vector AS array<float>)"))
     return vectors
 
 
+def _mapped(linear_map: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return rows @ linear_map
+
+
 def _whitening(gram: np.ndarray) -> np.ndarray:
     """The map that makes the columns of a matrix orthonormal; directions without any weight are dropped."""
     weights, directions = np.linalg.eigh(gram)

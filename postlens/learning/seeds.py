@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +11,15 @@ from pyspark.sql import functions as F
 
 from postlens.functions.matrices import cosines, row_slices, to_matrix, unit_rows
 from postlens.operators.frames import from_records, union_all
+from postlens.operators.joins import lookup_join
 from postlens.operators.ordering import top_per_group
 from postlens.operators.search import RANKING_DECIMALS
 from postlens.operators.topics import Topic
 from postlens.operators.word_model import WordModel
 from postlens.session import MODEL_BYTES, checkpoint
 
+_KEY = ["report_id", "word"]
+
 
 def suggest_seeds(topics: Sequence[Topic], model: WordModel, k: int) -> DataFrame:
     """Per topic, the `k` other words that lie closest to the mean of its seeds."""
@@ -49,17 +51,18 @@ def grow_seeds(topics: Sequence[Topic], model: WordModel, min_cosine: float) ->
     room = max(MODEL_BYTES.of(spark) // (8 * max(model.dimension, 1)), 1)
 
     layers = [checkpoint(seeds.join(model.vectors, "word").withColumn("hops", F.lit(0)))]
-    for hops in count(1):
+    sizes = [layers[0].count()]
+    while sizes[-1]:
         # A layer that is too large to broadcast is taken in shares.
-        shares = math.ceil(layers[-1].count() / room)
-        if not shares:
-            return union_all(layers).select("report_id", "word", "hops")
-        share_no = F.pmod(F.xxhash64("report_id", "word"), F.lit(shares))
-        near = [_near(layers[-1].filter(share_no == share), model.vectors, min_cosine) for share in range(shares)]
-        reached = near[0] if shares == 1 else union_all(near).dropDuplicates(["report_id", "word"])
+        shares = math.ceil(sizes[-1] / room)
+        portions = (layers[-1].filter(f"pmod(xxhash64(report_id, word), {shares}) = {no}") for no in range(shares))
+        near = union_all([_near(portion, model.vectors, min_cosine) for portion in portions])
+        reached = near.dropDuplicates(_KEY) if shares > 1 else near
         # Closeness is mutual, so a word that is reached again lies in one of the last two layers.
-        earlier = union_all(layers[-2:]).select("report_id", "word")
-        layers.append(checkpoint(reached.join(earlier, ["report_id", "word"], "anti").withColumn("hops", F.lit(hops))))
+        fresh = lookup_join(reached, union_all(layers[-2:]).select(_KEY), _KEY, "anti", sum(sizes[-2:]))
+        layers.append(checkpoint(fresh.withColumn("hops", F.lit(len(layers)))))
+        sizes.append(layers[-1].count())
+    return union_all(layers).select(*_KEY, "hops")
 
 
 def _near(sources: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:

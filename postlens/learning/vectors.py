@@ -1,7 +1,5 @@
 """Operations on tables that hold one `vector` per row."""
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
@@ -43,29 +41,6 @@ def author_vectors(stored: DataFrame, model: WordModel) -> DataFrame:
     vector is shuffled per message.
     """
     tokens = stored.select("author", F.explode("metadata.message_words").alias("word")).dropna()
-    known = lookup_join(tokens, model.vectors.select("word"), "word", "semi")
+    known = lookup_join(tokens, model.vectors.select("word"), "word", "semi", model.size)
     counts = known.groupBy("author", "word").agg(F.count("*").alias("weight"))
     return directions(model.sum_bags(bags(counts, "author", model.size), "author"))
-
-
-def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """Add up an array of a fixed shape that `measure` computes from each batch of rows."""
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(measure, batches), np.zeros(shape)).ravel()
-        yield pa.record_batch({"place": np.arange(total.size), "amount": total})
-
-    totals = rows.mapInArrow(per_task, "place bigint, amount double").groupBy("place").sum("amount").toArrow()
-    result = np.zeros(shape)
-    result.flat[totals[0].to_numpy()] = totals[1].to_numpy()
-    return result
-
-
-def gram_matrix(vectors: DataFrame, dimension: int) -> np.ndarray:
-    """The product of the matrix of all vectors with itself: `dimension` rows and columns."""
-
-    def product(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = to_matrix(batch["vector"]).astype(np.float64)
-        return matrix.T @ matrix
-
-    return sum_over_batches(vectors.select("vector"), product, (dimension, dimension))

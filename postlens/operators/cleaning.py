@@ -68,8 +68,7 @@ def tokenise(messages: DataFrame) -> DataFrame:
 
 def split_words(messages: DataFrame) -> DataFrame:
     """Put the words of the text in `metadata.message_words`, also where `metadata` is null."""
-    kept = [name for name in messages.schema["metadata"].dataType.names if name != "message_words"]
-    fields = [F.col("metadata")[name].alias(name) for name in kept]
+    fields = [f"metadata.{name}" for name in messages.schema["metadata"].dataType.names if name != "message_words"]
     return messages.withColumn("metadata", F.struct(*fields, text.tokens("message").alias("message_words")))
 
 

@@ -1,9 +1,11 @@
-"""Small helpers for assembling DataFrames."""
+"""Small general helpers for DataFrames."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +36,18 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     parsed line would parse it six times. It cannot do so through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def sum_over_batches(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up an array of a fixed shape that `measure` computes from each batch of rows."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(measure, batches), np.zeros(shape)).ravel()
+        yield pa.record_batch({"place": np.arange(total.size), "amount": total})
+
+    totals = rows.mapInArrow(per_task, "place bigint, amount double").groupBy("place").sum("amount").toArrow()
+    result = np.zeros(shape)
+    result.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return result

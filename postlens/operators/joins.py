@@ -21,19 +21,21 @@ class HotKeys(NamedTuple):
     salts: int
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a narrow table is small enough to send to every executor."""
-    return lookup.count() <= BROADCAST_ROWS.of(lookup.sparkSession)
+def fits_broadcast(lookup: DataFrame, size: int | None = None) -> bool:
+    """Whether a narrow table is small enough to send to every executor. Unless its `size` is known, it is counted."""
+    return (lookup.count() if size is None else size) <= BROADCAST_ROWS.of(lookup.sparkSession)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
     """Join `rows` with a narrow table that holds each key once; `how` is inner, left, semi or anti.
 
-    A lookup table that is counted and found small is broadcast. Otherwise both sides are shuffled,
-    with the hot keys of `rows` spread over several tasks.
+    A lookup table that `fits_broadcast` is broadcast. Otherwise both sides are shuffled, with the hot
+    keys of `rows` spread over several tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, size):
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, find_hot_keys(rows, keys), how)
 

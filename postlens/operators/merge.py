@@ -1,9 +1,11 @@
 """Merging messages into one record per url: the first fixes the message, results pile up as a set."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.messages import derived_id, no_results
+from postlens.functions.messages import MEASURES, derived_id, no_results
 from postlens.functions.numbers import largest_finite
 from postlens.operators.joins import lookup_join
 from postlens.session import RECORD_RESULTS, materialise
@@ -11,7 +13,7 @@ from postlens.session import RECORD_RESULTS, materialise
 
 def has_url() -> Column:
     """Whether a message has the key that merging needs."""
-    return F.col("metadata.url").isNotNull()
+    return F.isnotnull("metadata.url")
 
 
 def starts_record() -> Column:
@@ -19,7 +21,13 @@ def starts_record() -> Column:
     return F.coalesce("part", F.lit(1)) == 1
 
 
-def merge_by_url(messages: DataFrame) -> DataFrame:
+def irregular_urls(messages: DataFrame) -> DataFrame:
+    """Each `url` that comes with more than `RECORD_RESULTS` results, and null if some message has no url."""
+    sizes = messages.groupBy("metadata.url").agg(F.sum(F.array_size("reports.id")).alias("results"))
+    return sizes.filter(f"url IS NULL OR results > {RECORD_RESULTS.of(messages.sparkSession)}").select("url")
+
+
+def merge_by_url(messages: DataFrame, crowded: bool | None = None) -> DataFrame:
     """One record per url; messages without one are left out. Merging again changes nothing.
 
     The message with the lowest `arrival` supplies text, author, metadata and, if it has one, `_id`.
@@ -27,38 +35,33 @@ def merge_by_url(messages: DataFrame) -> DataFrame:
 
     `part` is null, except for a url with more than `RECORD_RESULTS` distinct results. No row could
     hold those, so its record is repeated as parts 1, 2, ... that share the results between them.
+    A caller who has already looked at `irregular_urls` can say whether any url is that `crowded`.
     """
     if "_id" not in messages.columns:
         messages = messages.withColumn("_id", F.lit(None).cast("string"))
-    keyed = messages.filter(has_url()).withColumn("url", F.col("metadata.url"))
-    limit = RECORD_RESULTS.of(messages.sparkSession)
-    sizes = keyed.groupBy("url").agg(F.sum(F.array_size("reports.id")).alias("results"))
-    crowded = sizes.filter(F.col("results") > limit).select("url")
-    if crowded.isEmpty():
+    keyed = messages.filter(has_url()).select("*", "metadata.url")
+    if crowded is None:
+        crowded = not irregular_urls(keyed).isEmpty()
+    if not crowded:
         return _as_records(_merge_whole(keyed))
-    crowded = materialise(crowded, "crowded-urls")
-    whole = _merge_whole(lookup_join(keyed, crowded, "url", "anti"))
-    in_parts = _merge_in_parts(lookup_join(keyed, crowded, "url", "semi"), limit)
-    return _as_records(whole.unionByName(in_parts))
+    crowded_urls = materialise(irregular_urls(keyed), "crowded-urls")
+    whole = _merge_whole(lookup_join(keyed, crowded_urls, "url", "anti"))
+    return _as_records(whole.unionByName(_merge_in_parts(lookup_join(keyed, crowded_urls, "url", "semi"))))
 
 
-def results_by_report(records: DataFrame) -> DataFrame:
-    """One row per merged record and report id: its number of `entries` and largest finite measures.
+def results_by_report(records: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One row per merged record and report id: its number of `entries` and largest finite `measures`.
 
     A record without results gives one row with a null `report_id` and no entries.
     """
-    measures = ("score", "polarity", "subjectivity")
+    results = F.arrays_zip(*(F.col(f"reports.{name}").alias(name) for name in ("id", *measures)))
+    posted_at = F.col("metadata.date").alias("posted_at")
+    slim = records.select(
+        "metadata.url", "author", "message", posted_at, "metadata.source_import", "part", results.alias("results")
+    )
+    per_id = slim.withColumn("report_id", F.explode_outer(F.array_distinct("results.id")))
+    own = per_id.withColumn("results", F.filter("results", lambda entry: F.equal_null(entry["id"], "report_id")))
     message = ["url", "report_id", "author", "message", "posted_at", "source_import"]
-    per_id = records.select(
-        "metadata.url",
-        "author",
-        "message",
-        F.col("metadata.date").alias("posted_at"),
-        "metadata.source_import",
-        "part",
-        F.arrays_zip(*(F.col(f"reports.{name}").alias(name) for name in ("id", *measures))).alias("results"),
-    ).withColumn("report_id", F.explode_outer(F.array_distinct("results.id")))
-    own = per_id.withColumn("results", F.filter("results", lambda entry: entry["id"].eqNullSafe(F.col("report_id"))))
     per_row = own.select(
         *message,
         "part",
@@ -67,56 +70,41 @@ def results_by_report(records: DataFrame) -> DataFrame:
     )
     # Only the rare records that come in parts need a shuffle.
     recombined = (
-        per_row.filter(F.col("part").isNotNull())
+        per_row.filter("part IS NOT NULL")
         .groupBy(*message)
         .agg(F.sum("entries").alias("entries"), *(F.max(name).alias(name) for name in measures))
     )
-    return per_row.filter(F.col("part").isNull()).drop("part").unionByName(recombined)
+    return per_row.filter("part IS NULL").drop("part").unionByName(recombined)
 
 
 def _merge_whole(keyed: DataFrame) -> DataFrame:
-    results = keyed.select("*", F.posexplode_outer("reports").alias("place", "result"))
-    once_per_message = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("arrival"))
-    merged = results.groupBy("url").agg(
-        _first_message(once_per_message), F.sort_array(F.collect_set(_comparable("result"))).alias("reports")
-    )
-    return merged.withColumn("part", F.lit(None).cast("int"))
-
-
-def _merge_in_parts(keyed: DataFrame, limit: int) -> DataFrame:
-    exploded = keyed.select("url", F.explode(F.array_compact("reports")).alias("result"))
-    results = materialise(exploded.withColumn("result", _comparable("result")).distinct(), "crowded-results")
-    shares = results.groupBy("url").agg(F.ceil(F.count("*") / limit).alias("shares"))
-    shared_out = (
-        lookup_join(results, shares, "url")
-        .groupBy("url", "shares", F.pmod(F.xxhash64("result"), "shares").alias("share"))
-        .agg(F.sort_array(F.collect_list("result")).alias("reports"))
-    )
-    used = shared_out.groupBy("url").agg(F.sort_array(F.collect_list("share")).alias("used"))
-    slots = (
-        keyed.groupBy("url")
-        .agg(_first_message(F.col("arrival")))
-        .join(used, "url", "left")
-        .select("url", "first", F.posexplode_outer("used").alias("place", "share"))
-    )
-    return slots.join(shared_out, ["url", "share"], "left").select(
+    in_order = F.sort_array(F.flatten(F.collect_set("reports")))
+    merged = keyed.groupBy("url").agg(_first_message(), in_order.alias("results"))
+    # Nulls sort first and so equal their missing predecessor. `array_distinct` would take quadratic time.
+    distinct = F.filter("results", lambda result, index: ~F.equal_null(result, F.get("results", index - 1)))
+    return merged.select("url", "first", distinct.alias("reports"), F.lit(None).cast("int").alias("part"))
+
+
+def _merge_in_parts(keyed: DataFrame) -> DataFrame:
+    exploded = keyed.select("url", F.explode("reports").alias("result")).dropna()
+    results = materialise(exploded.distinct(), "crowded-results")
+    shares = results.groupBy("url").agg(F.ceil(F.count("*") / RECORD_RESULTS.of(keyed.sparkSession)).alias("shares"))
+    dealt = lookup_join(results, shares, "url").withColumn("share", F.pmod(F.xxhash64("result"), "shares"))
+    contents = dealt.groupBy("url", "share").agg(F.sort_array(F.collect_list("result")).alias("reports"))
+    # By chance a share may stay empty, so the parts are numbered over those in use.
+    in_use = dealt.groupBy("url").agg(F.sort_array(F.collect_set("share")).alias("in_use"))
+    heads = keyed.groupBy("url").agg(_first_message()).join(in_use, "url", "left")
+    slots = heads.select("url", "first", F.size("in_use").alias("parts"), F.posexplode_outer("in_use").alias("no", "share"))
+    return slots.join(contents, ["url", "share"], "left").select(
         "url",
         "first",
         F.coalesce("reports", no_results()).alias("reports"),
-        F.when(F.col("shares") > 1, F.col("place") + 1).alias("part"),
+        F.when(F.col("parts") > 1, F.col("no") + 1).alias("part"),
     )
 
 
-def _first_message(order: Column) -> Column:
-    return F.min_by(F.struct("_id", "message", "author", "metadata"), order).alias("first")
-
-
-def _comparable(result: str) -> Column:
-    """The result with -0.0 as 0.0, which a set would otherwise keep apart."""
-    entry = F.col(result)
-    for measure in ("score", "polarity", "subjectivity"):
-        entry = entry.withField(measure, F.col(f"{result}.{measure}") + 0.0)
-    return entry
+def _first_message() -> Column:
+    return F.min_by(F.struct("_id", "message", "author", "metadata"), "arrival").alias("first")
 
 
 def _as_records(merged: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.matrices import run_sums, to_lists, to_matrix
+from postlens.operators.frames import sum_over_batches
 from postlens.operators.joins import find_hot_keys, lookup_join, salted_join
 from postlens.session import MODEL_BYTES, materialise
 
@@ -35,11 +36,14 @@ class _Table(NamedTuple):
 
 
 class WordModel:
-    """A table of `word` and `vector`, fixed as it stands when the model is created."""
+    """A table of `word` and `vector`, fixed as it stands when the model is created.
 
-    def __init__(self, vectors: DataFrame) -> None:
+    Its `shape`, the number of words and of dimensions, is measured unless the caller knows it.
+    """
+
+    def __init__(self, vectors: DataFrame, shape: tuple[int, int] | None = None) -> None:
         self.vectors = vectors.select("word", F.col("vector").cast("array<float>"))
-        self.size, self.dimension = self._shape()
+        self.size, self.dimension = shape or self._shape()
         self._room = MODEL_BYTES.of(vectors.sparkSession) // (4 * self.dimension + _BYTES_PER_WORD)
         self._whole: _Table | None = None
         if self.size <= self._room:
@@ -87,6 +91,17 @@ class WordModel:
         )
         return gathered.select(key, total.alias("vector"))
 
+    def gram_matrix(self) -> np.ndarray:
+        """The matrix of all vectors, transposed and multiplied by itself: `dimension` rows and columns."""
+
+        def product(vectors: np.ndarray) -> np.ndarray:
+            return np.matmul(vectors.T, vectors, dtype=np.float64)
+
+        if self._whole:
+            return product(self._whole.matrix)
+        shape = (self.dimension, self.dimension)
+        return sum_over_batches(self.vectors.select("vector"), lambda batch: product(to_matrix(batch[0])), shape)
+
     def _shape(self) -> tuple[int, int]:
         length = F.coalesce(F.array_size("vector"), F.lit(0))
         size, shortest, longest = self.vectors.agg(F.count("*"), F.min(length), F.max(length)).first()
@@ -105,7 +120,8 @@ class WordModel:
         most_used = materialise(counts.orderBy(F.desc("count"), "word").limit(self._room), "common-words")
         common = F.broadcast(most_used.select("word"))
         rare_uses = uses.join(common, "word", "anti").distinct()
-        known_uses = lookup_join(rare_uses, self.vectors.select("word"), "word", "semi")
+        # A word without a vector may be frequent too, so those go before the plain join.
+        known_uses = lookup_join(rare_uses, self.vectors.select("word"), "word", "semi", self.size)
         rare = (
             known_uses.join(self.vectors, "word")
             .groupBy("_text")

@@ -87,7 +87,7 @@ def load_store(
             sources.append(live.live_messages(statuses, region, chain.language))
         if not sources:
             raise ValueError("Name at least one source.")
-        analysed = chain(unite(*sources))
+        analysed = caches.enter_context(cached(chain(unite(*sources))))
         store.upsert(analysed if earlier is None else unite(in_stored_order(earlier), analysed))
 
 

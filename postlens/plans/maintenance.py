@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from postlens import schemas
 from postlens.operators import rescoring
 from postlens.operators.frames import from_records
-from postlens.operators.merge import merge_by_url, starts_record
+from postlens.operators.merge import starts_record
 from postlens.operators.reports import ILLNESS_REPORT, MAX_REPORTS, upsert_reports
 from postlens.operators.topics import TopicAnalyser
 from postlens.plans.imports import in_stored_order
@@ -57,9 +57,7 @@ def compact(stored: DataFrame, target: MessageStore) -> DataFrame:
 
     `target` may be the store they were read from: its old files stay readable throughout.
     """
-    batch = in_stored_order(stored)
-    target.set_aside_keyless(batch)
-    target.rewrite(merge_by_url(batch), by_day=True)
+    target.rewrite(target.admit(in_stored_order(stored)), by_day=True)
 
     written = VersionedTable(target.spark, target.records.path, f"{target.records.schema}, post_day date").read()
     after = written.select(

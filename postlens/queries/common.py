@@ -37,7 +37,7 @@ def new_store(spark: SparkSession) -> MessageStore:
 
 def store_summary(store: MessageStore) -> DataFrame:
     """One row per stored url and report: the message, its number of entries and their best score."""
-    return results_by_report(store.read()).withColumnRenamed("score", "best_score").drop("polarity", "subjectivity")
+    return results_by_report(store.read(), ["score"]).withColumnRenamed("score", "best_score")
 
 
 def flat_message() -> list[Column | str]:

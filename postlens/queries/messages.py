@@ -14,6 +14,7 @@ from postlens.operators.reports import NLP, WORDVEC, analyser_name
 from postlens.operators.sentiment import SentimentAnalyser
 from postlens.operators.stages import apply_rule, keep_tagged
 from postlens.queries.common import DEMO_SECRET, new_store, topic_analyser
+from postlens.session import cached
 from postlens.sources.tables import read_table
 
 
@@ -77,7 +78,8 @@ def analyser_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     reports, vectors, lexicon = (read_table(spark, folder, name) for name in ("report_defs", "word_vectors", "sentiment_lexicon"))
     chain = Chain(DEMO_SECRET, load_analysers([NLP, WORDVEC], reports, vectors, lexicon))
     store = new_store(spark)
-    store.upsert(chain(_incoming(spark, folder).filter(has_url())))
+    with cached(chain(_incoming(spark, folder).filter(has_url()))) as analysed:
+        store.upsert(analysed)
     analysers = reports.select(F.col("_id").alias("report_id"), analyser_name().alias("analyser"))
     return lookup_join(results_by_report(store.read()), analysers, "report_id").select(
         "url", "report_id", "analyser", "entries", "score", "polarity", "subjectivity"

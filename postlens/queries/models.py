@@ -34,7 +34,7 @@ def approx_similar_authors(spark: SparkSession, folder: str, k: int = 5) -> Data
 
 def illness_probability(spark: SparkSession, folder: str) -> DataFrame:
     """For each stored message, the probability that its author is ill."""
-    stored = read_table(spark, folder, "stored_messages").withColumn("url", F.col("metadata.url"))
+    stored = read_table(spark, folder, "stored_messages", spread=True).withColumn("url", F.col("metadata.url"))
     labels = checkpoint(illness_labels(read_table(spark, folder, "annotations")))
     messages = lookup_join(stored, labels, "url", "left").withColumn("split", split("label", F.col("url").rlike(r"[012]\z")))
     words = word_model(spark, folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.messages import MEASURES
 from postlens.functions.numbers import is_finite
 
 
@@ -37,6 +38,6 @@ def _wrap(tag: str, value: Column) -> Column:
 
 def _finite_measures(result: Column) -> Column:
     cleaned = result
-    for measure in ("score", "polarity", "subjectivity"):
+    for measure in MEASURES:
         cleaned = cleaned.withField(measure, F.when(is_finite(result[measure]), result[measure]))
     return cleaned

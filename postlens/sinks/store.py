@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from postlens import schemas
 from postlens.functions.times import utc_day
 from postlens.operators.joins import fits_broadcast
-from postlens.operators.merge import has_url, merge_by_url
-from postlens.session import cached
+from postlens.operators.merge import has_url, irregular_urls, merge_by_url
 from postlens.sinks.quarantine import quarantine
 from postlens.sinks.versioned import VERSION, VersionedTable
 
@@ -44,17 +43,20 @@ class MessageStore:
         return bulk.join(urls, is_recent, "anti").drop(VERSION).unionByName(changed)
 
     def upsert(self, messages: DataFrame) -> None:
-        """Merge analysed messages, ordered by `arrival`, into the store; those without a url are set aside."""
-        with cached(messages):
-            self.set_aside_keyless(messages)
-            self.records.append(merge_by_url(messages))
+        """Merge analysed messages, ordered by `arrival`, into the store; those without a url are set aside.
 
-    def set_aside_keyless(self, messages: DataFrame) -> None:
-        """Quarantine the messages that have no url."""
-        keyless = messages.filter(~has_url())
-        if not keyless.isEmpty():
-            stored_id = F.col("_id") if "_id" in messages.columns else F.lit(None).cast("string").alias("_id")
-            self.keyless.append(keyless.select(F.col("arrival").cast("string"), stored_id, *_MESSAGE_COLUMNS))
+        Their urls are looked over first, so messages that are costly to compute should be cached.
+        """
+        self.records.append(self.admit(messages))
+
+    def admit(self, messages: DataFrame) -> DataFrame:
+        """Quarantine the messages that have no url, and return the others merged among themselves."""
+        irregular = [row.url for row in irregular_urls(messages).orderBy(F.asc_nulls_first("url")).take(2)]
+        if None in irregular:
+            stored_id = "_id" if "_id" in messages.columns else "CAST(NULL AS string) AS _id"
+            keyless = messages.filter(~has_url())
+            self.keyless.append(keyless.selectExpr("CAST(arrival AS string)", stored_id, *_MESSAGE_COLUMNS))
+        return merge_by_url(messages, crowded=any(url is not None for url in irregular))
 
     def rewrite(self, records: DataFrame, by_day: bool = False) -> None:
         """Make `records` the whole content, optionally in one folder per posting day, sorted by url."""

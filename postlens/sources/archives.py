@@ -16,7 +16,8 @@ from postlens.functions.messages import POST, metadata
 from postlens.functions.times import from_epoch_millis
 from postlens.operators.frames import union_all, with_computed
 from postlens.operators.sampling import every_nth
-from postlens.sources.files import Source, file_runs, find_files, literally, numbered, read_balanced
+from postlens.sources import files
+from postlens.sources.json_lines import with_json
 
 IMPORTER = "twinl"
 FILE_MARKER = ".gz"
@@ -25,21 +26,20 @@ _POST = "id variant, text variant, user struct<name variant>, lang variant, time
 _LINES_PER_BATCH = 10_000
 
 
-def read_archives(spark: SparkSession, source: Source, step: int = 1) -> DataFrame:
+def read_archives(spark: SparkSession, source: files.Source, step: int = 1) -> DataFrame:
     """Every `step`-th `line` of the archives, with its `file_name` and its `line_no` from 0."""
-    path = F.col("_metadata.file_path").alias("path")
 
     def read(paths: list[str]) -> DataFrame:
         # Spark picks the codec by the extension, so a name like 'posts.gz.1' is unpacked separately.
         frames = []
-        if usual := [literally(file) for file in paths if file.endswith(FILE_MARKER)]:
-            frames.append(spark.read.text(usual).select(path, "value").mapInArrow(_number, schemas.ARCHIVE_LINE))
-        if renamed := [literally(file) for file in paths if not file.endswith(FILE_MARKER)]:
-            packed = spark.read.format("binaryFile").load(renamed).select(path, "content")
-            frames.append(packed.mapInArrow(lambda files: _number(_unpack(files)), schemas.ARCHIVE_LINE))
-        return every_nth(union_all(frames), "line_no", step)
+        if usual := [files.literally(path) for path in paths if path.endswith(FILE_MARKER)]:
+            frames.append(spark.read.text(usual).select(files.file_path(), F.col("value").alias("line")))
+        if renamed := [files.literally(path) for path in paths if not path.endswith(FILE_MARKER)]:
+            packed = spark.read.format("binaryFile").load(renamed).select(files.file_path(), "content")
+            frames.append(packed.mapInArrow(_unpack, "path string, line string"))
+        return every_nth(files.number_records(union_all(frames), "line_no"), "line_no", step)
 
-    return read_balanced(spark, find_files(spark, source, FILE_MARKER), read, schemas.ARCHIVE_LINE)
+    return files.read_balanced(spark, files.find_files(spark, source, FILE_MARKER), read, schemas.ARCHIVE_LINE)
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def parse_posts(lines: DataFrame) -> DataFrame:
         .when(F.col("post.id").isNull(), "id")
         .when(F.col("post.lang").isNull(), "lang")
     )
-    parsed = with_computed(with_computed(lines, "json", json.parse_object("line", _POST)), "post", post)
+    parsed = with_computed(with_json(lines, _POST), "post", post)
     return parsed.withColumn("reason", reason).drop("json")
 
 
@@ -90,14 +90,9 @@ def archive_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, position, rows in file_runs(batches):
-        yield numbered(name, position, "line_no", {"line": rows["value"]})
-
-
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             with gzip.open(io.BytesIO(content.as_py()), "rt", encoding="utf-8-sig", errors="replace") as file:
                 while lines := [line.removesuffix("\n") for line in islice(file, _LINES_PER_BATCH)]:
-                    yield pa.record_batch({"path": pa.repeat(path, len(lines)), "value": lines})
+                    yield pa.record_batch({"path": pa.repeat(path, len(lines)), "line": lines})

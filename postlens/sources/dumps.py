@@ -8,6 +8,7 @@ from postlens.functions import times
 from postlens.functions.messages import COMMENT, POST, result
 from postlens.operators.frames import with_computed
 from postlens.sources.files import Source
+from postlens.sources.json_lines import with_json
 
 # The fields that the message schema requires.
 REQUIRED_FIELDS = ("_id", "metadata", "message", "author", "reports")
@@ -31,16 +32,15 @@ def parse_messages(lines: DataFrame) -> DataFrame:
     Only a line that is no JSON object, or has no readable `_id` or url, is refused. Any other field
     that cannot be read becomes null.
     """
-    meta = F.col("json.metadata")
     record = F.struct(
         _object_id(F.col("json._id")).alias("_id"),
         "json.message",
         "json.author",
         F.struct(
-            _date(meta["date"]).alias("date"),
-            _url(meta["url"]).alias("url"),
-            *(meta[name].alias(name) for name in ("type", "source", "source_import", "lang")),
-            json.as_strings(meta["message_words"]).alias("message_words"),
+            _date(F.col("json.metadata.date")).alias("date"),
+            _url(F.col("json.metadata.url")).alias("url"),
+            *(f"json.metadata.{name}" for name in ("type", "source", "source_import", "lang")),
+            json.as_strings(F.col("json.metadata.message_words")).alias("message_words"),
         ).alias("metadata"),
         F.transform(json.as_list(F.col("json.reports")), _result).alias("reports"),
     )
@@ -89,15 +89,14 @@ def schema_violations(lines: DataFrame) -> DataFrame:
     found = F.array(*(F.when(failed, name) for name, failed in checks.items()))
     violations = F.when(document.isNull(), F.lit(["malformed"])).otherwise(F.array_compact(found))
     fields = ", ".join(f"{name} variant" for name in REQUIRED_FIELDS)
-    parsed = with_computed(lines, "json", json.parse_object("line", fields))
-    return parsed.withColumn("violation", F.explode(violations)).drop("json")
+    return with_json(lines, fields).withColumn("violation", F.explode(violations)).drop("json")
 
 
 def _parse(lines: DataFrame, schema: str, record: Column, keys: tuple[str, ...]) -> DataFrame:
     reason = F.when(F.col("json").isNull(), "malformed")
     for key in keys:
         reason = reason.when(F.col(f"record.{key}").isNull(), key)
-    parsed = with_computed(with_computed(lines, "json", json.parse_object("line", schema)), "record", record)
+    parsed = with_computed(with_json(lines, schema), "record", record)
     return parsed.withColumn("reason", reason).drop("json")
 
 

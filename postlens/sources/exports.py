@@ -1,16 +1,19 @@
 """Semicolon-separated exports of a media-monitoring service."""
 
-from collections.abc import Iterator
+import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import times
 from postlens.functions.locales import DUTCH, LOCALES
 from postlens.functions.messages import metadata
+from postlens.operators.frames import union_all
 from postlens.operators.sampling import every_nth
-from postlens.sources.files import Source, file_runs, find_files, literally, numbered, read_balanced
+from postlens.sources import files
 
 IMPORTER = "coosto"
 FILE_MARKER = ".csv"
@@ -19,24 +22,29 @@ HEADERS = ("datum", "url", "type", "auteur", "bericht tekst")
 
 _COLUMNS = {header: header.replace(" ", "_") for header in HEADERS}
 _SCHEMA = ", ".join(["file_name string", "row_no bigint", *(f"{name} string" for name in _COLUMNS.values())])
+_DIALECT = {"sep": ";", "escape": '"', "header": True, "multiLine": True, "encoding": "UTF-8"}
 
 
-def read_exports(spark: SparkSession, source: Source, step: int = 1, max_columns: int = 64) -> DataFrame:
+def read_exports(spark: SparkSession, source: files.Source, step: int = 1) -> DataFrame:
     """Every `step`-th record of the export files, with its `file_name` and its `row_no` from 0.
 
-    Cells are picked by each file's own header, so files may order their columns differently. The
-    used ones must be among the first `max_columns`.
+    Spark would apply one file's header to all, so the files are grouped by their column layout first.
     """
-    by_position = ", ".join(f"cell_{no} string" for no in range(max_columns))
+
+    def read_alike(header: tuple[str, ...], paths: list[str]) -> DataFrame:
+        cells = spark.read.csv(paths, ", ".join(f"cell_{no} string" for no in range(len(header))), **_DIALECT)
+        used = [F.col(f"cell_{header.index(name)}").alias(column) for name, column in _COLUMNS.items()]
+        return cells.select(files.file_path(), *used)
 
     def read(paths: list[str]) -> DataFrame:
-        cells = spark.read.csv(
-            [literally(path) for path in paths], by_position, sep=";", escape='"', multiLine=True, encoding="UTF-8"
-        )
-        records = cells.select(F.col("_metadata.file_path").alias("path"), "*").mapInArrow(_pick_cells, _SCHEMA)
-        return every_nth(records, "row_no", step)
+        layouts = defaultdict(list)
+        with ThreadPoolExecutor() as pool:
+            for path, header in zip(paths, pool.map(partial(_header, spark), paths)):
+                layouts[header].append(files.literally(path))
+        records = union_all([read_alike(*layout) for layout in layouts.items()])
+        return every_nth(files.number_records(records, "row_no"), "row_no", step)
 
-    return read_balanced(spark, find_files(spark, source, FILE_MARKER), read, _SCHEMA)
+    return files.read_balanced(spark, files.find_files(spark, source, FILE_MARKER), read, _SCHEMA)
 
 
 def export_messages(records: DataFrame, zone: str = "UTC", date_pattern: str | None = None) -> DataFrame:
@@ -51,13 +59,9 @@ def export_messages(records: DataFrame, zone: str = "UTC", date_pattern: str | N
     )
 
 
-def _pick_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    header: list[str | None] = []
-    for name, position, rows in file_runs(batches):
-        if position == 0:
-            header = [cells[0].as_py() for cells in rows.columns]
-            if absent := [wanted for wanted in HEADERS if wanted not in header]:
-                raise ValueError(f"The header of {name} lacks: {', '.join(absent)}")
-            position, rows = 1, rows.slice(1)
-        cells = {column: rows[header.index(wanted)] for wanted, column in _COLUMNS.items()}
-        yield numbered(name, position - 1, "row_no", cells)
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    with files.open_lines(spark, path) as lines:
+        header = tuple(next(filter(None, csv.reader(lines, delimiter=_DIALECT["sep"])), HEADERS))
+    if absent := [name for name in HEADERS if name not in header]:
+        raise ValueError(f"The header of {path} lacks: {', '.join(absent)}")
+    return header

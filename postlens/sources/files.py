@@ -2,7 +2,9 @@
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from itertools import pairwise
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -10,7 +12,8 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators.frames import empty, union_all
 
@@ -29,7 +32,7 @@ class InputFile(NamedTuple):
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop `FileSystem` and `Path` objects for a path."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path", path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -90,27 +93,43 @@ def read_balanced(
     return union_all(frames) if frames else empty(spark, schema)
 
 
-def file_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.RecordBatch]]:
-    """Cut a task's batches where column `path` changes, giving file name, first position and rows.
+def file_path() -> Column:
+    """The URI of the file that a row was read from, as column `path`."""
+    return F.col("_metadata.file_path").alias("path")
 
-    A file that cannot be split is read by one task from start to end, so positions need no shuffle.
+
+def number_records(records: DataFrame, position: str) -> DataFrame:
+    """Replace the `file_path` of freshly read records by a `file_name` and their `position` in it, from 0.
+
+    The files must be ones that cannot be split. A task reads those from start to end, so counting
+    along takes no shuffle.
     """
-    current, position = None, 0
-    for batch in batches:
-        runs = pc.run_end_encode(batch["path"])
-        for path, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
-            if path != current:
-                current, position = path, 0
-            yield file_name(path), position, batch.slice(start, end - start).drop_columns("path")
-            position += end - start
 
+    def count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for batch in batches:
+            runs = pc.run_end_encode(batch["path"])
+            for path, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+                run = batch.slice(start, end - start).drop_columns("path")
+                names = pa.repeat(unquote(path.rpartition("/")[2]), len(run))
+                positions = pa.array(seen[path] + np.arange(len(run)))
+                seen[path] += len(run)
+                yield run.add_column(0, "file_name", names).add_column(1, position, positions)
+
+    fields = [("file_name", "string"), (position, "bigint"), *records.drop("path").dtypes]
+    return records.mapInArrow(count_along, ", ".join(f"{name} {kind}" for name, kind in fields))
 
-def file_name(uri: str) -> str:
-    """The plain name at the end of a file's URI."""
-    return unquote(uri.rpartition("/")[2])
+
+@contextmanager
+def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
+    """Open a UTF-8 file, compressed or not, to look at its first lines."""
+    file_system, location = hadoop_path(spark, path)
+    codec = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory", file_system.getConf()).getCodec(location)
+    stream = codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)
+    with closing(stream):
+        reader = _java(spark, "java.io.BufferedReader", _java(spark, "java.io.InputStreamReader", stream, "UTF-8"))
+        yield (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
 
 
-def numbered(name: str, first: int, position: str, columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    """The columns behind a `file_name` and a `position` that counts up from `first`."""
-    count = len(next(iter(columns.values())))
-    return pa.record_batch({"file_name": pa.repeat(name, count), position: np.arange(first, first + count)} | columns)
+def _java(spark: SparkSession, class_name: str, *arguments: Any) -> Any:
+    return getattr(spark._jvm, class_name)(*arguments)

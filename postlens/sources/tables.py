@@ -20,6 +20,12 @@ TABLES = {
     "word_vectors": schemas.WORD_VECTOR,
 }
 
+# The columns that tell a table's rows apart, unless that is its first column alone.
+_ROW_KEYS = {
+    "archive_lines": ["file_name", "line_no"],
+    "export_rows": ["file_name", "row_no"],
+    "live_statuses": ["id", "received_at"],
+}
 _WORTH_SPREADING_BYTES = 2**19
 _ROW_GROUP_BYTES = 128 * 2**20
 
@@ -35,16 +41,15 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     `spread` is for costly per-row work. It deals out a table that is too small to give every core a
     row group; a larger table is never shuffled for it.
     """
-    path = table_path(folder, name)
-    table = spark.read.schema(TABLES[name]).parquet(literally(path))
-    return _spread(table, path) if spread else table
+    table = spark.read.schema(TABLES[name]).parquet(literally(table_path(folder, name)))
+    return _spread(table, folder, name) if spread else table
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table's files as a stream; `spread` is as in `read_table`."""
     # A stream takes a single file only by way of a wildcard pattern.
     stream = read_stream(spark, f"{literally(folder.rstrip('/'))}/{{{name}.parquet}}", TABLES[name])
-    return _spread(stream, table_path(folder, name)) if spread else stream
+    return _spread(stream, folder, name) if spread else stream
 
 
 def read_stream(
@@ -58,8 +63,8 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").load(path)
 
 
-def _spread(table: DataFrame, path: str) -> DataFrame:
+def _spread(table: DataFrame, folder: str, name: str) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
-    files, size = content_size(table.sparkSession, path)
+    files, size = content_size(table.sparkSession, table_path(folder, name))
     starves_cores = files < cores and _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES
-    return table.repartition(cores) if starves_cores else table
+    return table.repartition(cores, *_ROW_KEYS.get(name, table.columns[:1])) if starves_cores else table

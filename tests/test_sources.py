@@ -46,7 +46,7 @@ def test_a_folder_yields_its_marked_files_and_a_list_any_file(spark, tmp_path):
         (tmp_path / name).write_text(HEADER)
 
     def names(source):
-        return [files.file_name(file.path) for file in files.find_files(spark, source, ".csv")]
+        return [file.path.split("/")[-1] for file in files.find_files(spark, source, ".csv")]
 
     assert names(str(tmp_path)) == ["a.csv", "b.csv.bak"]
     assert names([str(tmp_path / "c.CSV")]) == ["c.CSV"]
@@ -58,18 +58,21 @@ def test_each_export_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER + '1-7-2018 12:00;u1;post;anna;" a;""b""\n\\"\n')
     (tmp_path / "b.csv").write_bytes("﻿bericht tekst;extra;auteur;type;url;datum\r\nhoi;x;;comment;u2;nooit\r\n".encode())
     (tmp_path / "header only.csv").write_text(HEADER)
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER};u3;;;ingepakt".encode()))
     records = exports.read_exports(spark, str(tmp_path))
     messages = exports.export_messages(records, "Europe/Amsterdam", "d-M-yyyy HH:mm").orderBy("arrival")
     assert rows_of(messages.select("message", "author", "metadata.url", "metadata.date")) == [
         {"message": ' a;"b"\n\\', "author": "anna", "url": "u1", "date": datetime(2018, 7, 1, 10, tzinfo=UTC)},
         {"message": "hoi", "author": None, "url": "u2", "date": None},
+        {"message": "ingepakt", "author": None, "url": "u3", "date": None},
     ]
 
 
 def test_an_export_without_a_needed_column_is_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text("datum;url;type;auteur\n")
-    with pytest.raises(Exception, match="a.csv lacks: bericht tekst"):
-        exports.read_exports(spark, str(tmp_path)).count()
+    with pytest.raises(ValueError, match="a.csv lacks: bericht tekst"):
+        exports.read_exports(spark, str(tmp_path))
 
 
 def test_positions_restart_in_each_file_and_survive_dealing_out_a_large_one(spark, tmp_path, settings, monkeypatch):
