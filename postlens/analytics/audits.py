@@ -44,7 +44,8 @@ def vocabulary_coverage(stored: DataFrame, vectors: DataFrame) -> DataFrame:
     looked_up = lookup_join(tokens, vectors.select("word", F.lit(True).alias("known")), "word", "left")
     # Known tokens are grouped by message and unknown ones by word: one shuffle serves both distinct counts.
     known = F.col("known").isNotNull()
-    counted = looked_up.groupBy(*group, "known", F.when(known, F.col("_id")).otherwise(F.col("word")).alias("item")).agg(
+    item = F.when(known, F.col("_id")).otherwise(F.col("word"))
+    counted = looked_up.groupBy(*group, "known", item.alias("item")).agg(
         F.count("word").alias("tokens"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("messages")
     )
     totals = counted.groupBy(*group).agg(

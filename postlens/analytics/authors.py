@@ -31,7 +31,10 @@ def topic_episodes(stored: DataFrame, gap_hours: int = 72) -> DataFrame:
     known = stored.filter(F.col("author").isNotNull() & F.col("metadata.date").isNotNull())
     hits = best_scores(known, "author", "metadata.date").filter("hit")
     periods = hits.groupBy("author", "report_id", period_number("date", gap)).agg(
-        F.min("date").alias("first"), F.max("date").alias("last"), F.count("*").alias("hits"), F.max("score").alias("peak")
+        F.min("date").alias("first"),
+        F.max("date").alias("last"),
+        F.count("*").alias("hits"),
+        F.max("score").alias("peak"),
     )
     in_order = Window.partitionBy("author", "report_id").orderBy("first")
     pause_micros = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))

@@ -1,7 +1,7 @@
 """Iterative jobs over a table of `source` and `target`, in which one node may have a third of the edges."""
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlens.operators.joins import find_hot_keys, fits_broadcast, lookup_join, salted_join
 from postlens.session import TASK_ROWS, checkpoint, materialise
 
-_STEPS_PER_CYCLE = 8
+_STEPS_PER_CYCLE = 10
 _EXTRAPOLATED_CYCLES = 10
 
 
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("source", "target"):
             edges = _relabel(edges, end, merged)
         between = edges.filter(F.col("source") != F.col("target"))
-        ordered = between.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+        ordered = between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         edges = materialise(ordered.distinct(), "edges")
         if edges.count() <= TASK_ROWS.of(edges.sparkSession):
             break
@@ -110,10 +110,13 @@ def _finish_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _push(state: DataFrame, shares: Edges) -> DataFrame:
     """Add the columns `step_1` and up: what arrives at each node when `step_0` is passed on that often."""
-    kept = [F.expr("sum(if(share IS NULL, rank, 0)) AS rank")]
-    for step in range(_STEPS_PER_CYCLE):
-        kept.append(F.expr(f"sum(if(share IS NULL, step_{step}, 0)) AS step_{step}"))
-        arriving = F.expr(f"sum(step_{step} * coalesce(share, 0)) AS step_{step + 1}")
+    steps = [f"step_{no}" for no in range(_STEPS_PER_CYCLE + 1)]
+    # The amounts enter at the last column and move up one per step, so every step runs the same compiled code.
+    state = state.selectExpr("node", "rank", *(f"0D AS {step}" for step in steps[:-1]), f"step_0 AS {steps[-1]}")
+    moves = [("rank", "rank"), *pairwise(steps)]
+    kept = [F.expr(f"sum(if(share IS NULL, {old}, 0)) AS {new}") for new, old in moves]
+    arriving = F.expr(f"sum({steps[-1]} * coalesce(share, 0)) AS {steps[-1]}")
+    for _ in range(_STEPS_PER_CYCLE):
         state = shares.leaving(state).groupBy(F.expr("target AS node")).agg(*kept, arriving)
     return checkpoint(state)
 

@@ -72,9 +72,8 @@ def cleaning_funnel(incoming: DataFrame, rules: CleaningRules = STRICT) -> DataF
         .when(F.col("metadata.url").isNull(), "no_url")
         .otherwise("passed")
     )
-    judged = incoming.select(
-        "arrival", "metadata.url", "metadata.source_import", utc_day("metadata.date").alias("post_day"), outcome.alias("outcome")
-    )
+    post_day = utc_day("metadata.date").alias("post_day")
+    judged = incoming.select("arrival", "metadata.url", "metadata.source_import", post_day, outcome.alias("outcome"))
     # Copies are folded first, so the window sees at most a few rows per importer and day for any url.
     passed_url = F.when(F.col("outcome") == "passed", F.col("url")).alias("url")
     folded = judged.groupBy("source_import", "post_day", "outcome", passed_url).agg(

@@ -20,7 +20,8 @@ def mention_graph(stored: DataFrame) -> DataFrame:
     ).filter(author != mentioned)
 
     def tally(direction: Column) -> Column:
-        return F.struct(F.count_if(direction).alias("messages"), F.max(F.when(direction, F.col("date"))).alias("last_at"))
+        last_at = F.max(F.when(direction, F.col("date")))
+        return F.struct(F.count_if(direction).alias("messages"), last_at.alias("last_at"))
 
     def edge(start: str, end: str, own: str, reverse: str) -> Column:
         ends = (F.col(start).alias("author"), F.col(end).alias("mentioned"))
@@ -52,7 +53,8 @@ def circles(stored: DataFrame) -> DataFrame:
 
 def influence(stored: DataFrame) -> DataFrame:
     """Each account's PageRank in the mention network, and the number of authors who mention it."""
-    edges = checkpoint(mention_graph(stored).select("author", "mentioned", "messages").toDF("source", "target", "weight"))
+    weighted = mention_graph(stored).select("author", "mentioned", "messages")
+    edges = checkpoint(weighted.toDF("source", "target", "weight"))
     audience = edges.groupBy(F.col("target").alias("node")).count()
     ranked = page_rank(edges).join(audience, "node", "left").fillna(0, "count")
     return ranked.select("node", "rank", "count").toDF("account", "influence", "mentioned_by")

@@ -23,7 +23,7 @@ from postlens.sources.live import first_deliveries, position
 def topic_grid(statuses: DataFrame, analyser: TopicAnalyser, region: Region = NETHERLANDS) -> DataFrame:
     """Posts, hits and mean score per topic, week and quarter-degree cell, from clean geotagged Dutch posts."""
     posts = first_deliveries(statuses, "lang", "text", "created_at", *position(region))
-    is_clean = STRICT.keeps(text.without_names(text.or_empty("text")))
+    is_clean = STRICT.keeps_once_pseudonymised("text")
     located = posts.filter((F.col("lang") == DUTCH) & F.col("lon").isNotNull() & is_clean).select(
         utc_week(from_feed_text("created_at")).alias("week_start"),
         *grid_cell(),
@@ -48,7 +48,7 @@ def home_cells(statuses: DataFrame, secret: str, region: Region = NETHERLANDS) -
     posts = checkpoint(first_deliveries(statuses, handle, names, *position(region)).filter(F.col("node") != ""))
     people = checkpoint(posts.select("node").distinct())
     mentions = posts.select(F.col("node").alias("source"), F.explode("names").alias("target"))
-    to_others = lookup_join(mentions.filter(F.col("source") != F.col("target")), people.toDF("target"), "target", "semi")
+    to_others = lookup_join(mentions.filter("source != target"), people.toDF("target"), "target", "semi")
     contacts = Edges(both_ways(to_others).distinct())
 
     geotags = posts.dropna(subset="lon").select("node", F.struct(*grid_cell()).alias("cell"))

@@ -46,7 +46,8 @@ def frequent_words(texts: DataFrame, one_in: int) -> DataFrame:
     `occurrences` is never too low, and too high by less than half of that threshold.
     """
     counters = 2 ** math.ceil(math.log2(2 * one_in * _FREQUENT_ITEMS_ERROR))
-    tokens = texts.select((F.spark_partition_id() % _MERGE_TASKS).alias("share"), F.explode_outer("words").alias("word"))
+    share = (F.spark_partition_id() % _MERGE_TASKS).alias("share")
+    tokens = texts.select(share, F.explode_outer("words").alias("word"))
     shares = (
         tokens.dropna()
         .groupBy("share")

@@ -80,7 +80,8 @@ def distinctive_words(stored: DataFrame, k: int, min_hits: int = 3) -> DataFrame
     totals = counts.filter(F.col("word").isNull()).select("report_id", in_hits.alias("hits"), in_others.alias("others"))
     top = top_per_group(counts.dropna(), "report_id", [((in_hits + 1) / (in_others + 1)).desc(), "word"], k)
     lift = ((in_hits + 1) / (F.col("hits") + 2)) / ((in_others + 1) / (F.col("others") + 2))
-    return top.join(totals, "report_id").select("report_id", "rank_no", "word", "in_hits", "in_others", lift.alias("lift"))
+    with_lift = top.join(totals, "report_id").withColumn("lift", lift)
+    return with_lift.select("report_id", "rank_no", "word", "in_hits", "in_others", "lift")
 
 
 def report_correlation(stored: DataFrame, hit_score: float = HIT_SCORE) -> DataFrame:

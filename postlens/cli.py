@@ -13,6 +13,7 @@ from postlens.functions.locales import DUTCH
 from postlens.learning.embeddings import DEFAULT_TRAINING, METHODS, Training
 from postlens.operators.analysers import Chain, load_analysers
 from postlens.operators.cleaning import LINK_RULES, RETWEET_RULES, STRICT, CleaningRules
+from postlens.operators.merge import in_stored_order
 from postlens.operators.reports import NLP, WORDVEC
 from postlens.operators.topics import TopicAnalyser
 from postlens.plans import imports, maintenance, training
@@ -43,6 +44,7 @@ _MONITORS = {
 _OPTIONS = {
     "files": {"nargs": "+", "help": "files, or folders whose subfolders are not entered"},
     "inbox": {"help": "the folder in which new files appear"},
+    "imported": {"help": "the folder that an import or watch-archives wrote to"},
     "view": {"choices": list(_MONITORS)},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "tables": {"help": "a folder with one <table>.parquet per table"},
@@ -77,7 +79,7 @@ _COMMANDS: dict[Command, list[str]] = {}
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
-    parser = ArgumentParser("postlens", description=__doc__, epilog=f"Imports take their secret from ${SECRET_VARIABLE}.")
+    parser = ArgumentParser("postlens", description=__doc__, epilog=f"Imports need a secret in ${SECRET_VARIABLE}.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, options in _COMMANDS.items():
         own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
@@ -148,6 +150,12 @@ def watch_archives(spark: SparkSession, args: Namespace) -> None:
     watcher.start(arrivals, args.interval).awaitTermination()
 
 
+@_command("imported", _CHAIN)
+def store_imported(spark: SparkSession, args: Namespace) -> None:
+    """Take the messages of an earlier import through the remaining stages into the store."""
+    imports.store_imported(args.imported, MessageStore(spark, args.store), _chain(spark, args))
+
+
 @_command(_STREAM, _CHAIN, "--region")
 def follow_live(spark: SparkSession, args: Namespace) -> None:
     """Keep the store current from a stream of live statuses."""
@@ -186,7 +194,7 @@ def monitor_hours(spark: SparkSession, args: Namespace) -> None:
 def import_dump(spark: SparkSession, args: Namespace) -> None:
     """Merge an Extended JSON dump of messages into the store."""
     dumped = imports.import_dump(spark, args.files, args.store)
-    MessageStore(spark, args.store).upsert(imports.in_stored_order(dumped))
+    MessageStore(spark, args.store).upsert(in_stored_order(dumped))
 
 
 @_command("--store --to")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DUTCH = "nl"
+DUTCH, ENGLISH = "nl", "en"
 
 # The usual locale of each language that is common in the region's posts.
 LOCALES = {

@@ -32,8 +32,8 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def cosines(matrix: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """The cosine of each row with each of a few unit vectors, 0 for a zero row.
 
-    A matrix product would round differently from batch to batch. Results are compared exactly when
-    they are merged, so each row is reduced on its own.
+    The last bits of a matrix product depend on the shape of the batch. Results are compared exactly
+    when they are merged, so each row is reduced on its own.
     """
     units = unit_rows(matrix)
     found = np.zeros((len(units), len(directions)))

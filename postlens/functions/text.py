@@ -21,7 +21,10 @@ def or_empty(text: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The lower-case words of a text in order, without links and mentions; none for null."""
-    plain = F.regexp_replace(F.lower(or_empty(text)), LINK_OR_MENTION, " ")
+    lower_case = F.lower(or_empty(text))
+    # Most posts have neither, and a plain search is far cheaper than the pattern.
+    may_have_either = F.contains(text, F.lit("@")) | F.contains(text, F.lit("://"))
+    plain = F.when(may_have_either, F.regexp_replace(lower_case, LINK_OR_MENTION, " ")).otherwise(lower_case)
     return F.regexp_extract_all(plain, F.lit(TOKEN), 0)
 
 

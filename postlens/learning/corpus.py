@@ -24,7 +24,8 @@ def articles(pages: DataFrame, min_words: int = 50, shortest: int = 2, longest:
 
 def vocabulary(texts: DataFrame, min_occurrences: int = MIN_OCCURRENCES) -> DataFrame:
     """Each `word` of the lists in column `words` that is frequent enough, with its `occurrences`."""
-    counts = texts.select(F.explode_outer("words").alias("word")).groupBy("word").agg(F.count("word").alias("occurrences"))
+    tokens = texts.select(F.explode_outer("words").alias("word"))
+    counts = tokens.groupBy("word").agg(F.count("word").alias("occurrences"))
     return counts.filter(F.col("occurrences") >= max(min_occurrences, 1))
 
 
@@ -41,7 +42,8 @@ def dictionary(
 def tfidf(corpus: DataFrame, words: DataFrame) -> DataFrame:
     """Per article and word of a `dictionary`: its occurrences, and its weight in the article's unit vector."""
     rarity = F.log2(corpus.count() / F.col("articles")).alias("rarity")
-    tokens = lookup_join(corpus.select("id", F.explode("words").alias("word")), words.select("word", "word_id", rarity), "word")
+    all_tokens = corpus.select("id", F.explode("words").alias("word"))
+    tokens = lookup_join(all_tokens, words.select("word", "word_id", rarity), "word")
     # Both the counts and the norms are per article, so one shuffle serves both.
     counts = tokens.repartition("id").groupBy("id", "word", "word_id", "rarity").agg(F.count("*").alias("occurrences"))
     raw = F.col("occurrences") * F.col("rarity")

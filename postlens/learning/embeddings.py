@@ -78,7 +78,8 @@ def _neighbour_counts(texts: DataFrame, window: int) -> DataFrame:
 
 def _positive_pmi(texts: DataFrame, words: DataFrame, size: int, window: int) -> DataFrame:
     """For each `target` and context `word` that meet more often than by chance, the log of that ratio as `weight`."""
-    pairs_in_text = " + ".join(f"greatest(size(words) - {gap}, 0) * {window + 1 - gap}D" for gap in range(1, window + 1))
+    gaps = range(1, window + 1)
+    pairs_in_text = " + ".join(f"greatest(size(words) - {gap}, 0) * {window + 1 - gap}D" for gap in gaps)
     tokens, all_pairs = texts.selectExpr("sum(array_size(words))", f"sum({pairs_in_text}) / {window}").first()
     pairs = _neighbour_counts(texts, window)
     shares = words.selectExpr("xxhash64(word)", "word", f"occurrences / {tokens}")
@@ -132,4 +133,5 @@ def _skip_gram(texts: DataFrame, words: DataFrame, size: int, training: Training
 def _random_vector(training: Training, scale: float = 1.0) -> Column:
     """Numbers between -scale and scale that depend only on the word and the seed."""
     axes = F.sequence(F.lit(1), F.lit(training.dimension))
-    return F.transform(axes, lambda axis: (F.xxhash64("word", axis, F.lit(training.seed)) * (scale / 2.0**63)).cast("float"))
+    draws = F.transform(axes, lambda axis: F.xxhash64("word", axis, F.lit(training.seed)) * (scale / 2.0**63))
+    return draws.cast("array<float>")

@@ -59,7 +59,8 @@ def fit_log_odds(examples: DataFrame) -> LinearModel | None:
         return None
     if not spread:
         return LinearModel([], float(np.log((mean * count + 1) / ((1 - mean) * count + 1))))
-    trainer = LogisticRegression(regParam=_LOGISTIC_PENALTY / count, standardization=False, maxIter=_LOGISTIC_STEPS, tol=1e-3)
+    penalty = _LOGISTIC_PENALTY / count
+    trainer = LogisticRegression(regParam=penalty, standardization=False, maxIter=_LOGISTIC_STEPS, tol=1e-3)
     fitted = trainer.fit(table)
     return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
 

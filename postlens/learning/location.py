@@ -51,7 +51,10 @@ def fit(posts: DataFrame) -> LocationModel | None:
     """Learn from posts with `words`, `lon` and `lat`; None without any."""
     placed = posts.select(*grid_cell(), "lon", "lat", F.array_distinct("words").alias("words"))
     per_cell = placed.groupBy("cell_x", "cell_y").agg(
-        F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), F.count("*").alias("posts"), F.sum(F.size("words")).alias("words")
+        F.avg("lon").alias("lon"),
+        F.avg("lat").alias("lat"),
+        F.count("*").alias("posts"),
+        F.sum(F.size("words")).alias("words"),
     )
     occupied = per_cell.orderBy("cell_x", "cell_y").take(MAX_CELLS + 1)
     if len(occupied) > MAX_CELLS:

@@ -50,7 +50,8 @@ def fit_mixture(points: DataFrame, components: int, region: Region = NETHERLANDS
 def _tile_moments(points: DataFrame, region: Region) -> np.ndarray:
     """Per occupied tile, the sum of the outer products of (1, x, y), measured from the south-west corner."""
     x, y = F.col("lon") - region.west, F.col("lat") - region.south
-    tile = F.floor(x / (region.east - region.west) * _TILES) * (_TILES + 1) + F.floor(y / (region.north - region.south) * _TILES)
+    tile_width, tile_height = (region.east - region.west) / _TILES, (region.north - region.south) / _TILES
+    tile = F.floor(x / tile_width) * (_TILES + 1) + F.floor(y / tile_height)
     terms = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
     tiles = points.groupBy(tile.alias("tile")).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     table = tiles.toArrow().sort_by("tile")

@@ -96,12 +96,14 @@ def _search(members: DataFrame, seekers: DataFrame, k: int, block_rows: int) ->
             unit_rows(to_matrix(seeking["vector"])), unit_rows(to_matrix(filed["vector"])), k + 1
         )
         items = seeking["item"].take(np.repeat(np.arange(len(seeking)), nearest.shape[1]))
-        return pa.table({"item": items, "neighbour": filed["item"].take(nearest.ravel()), "similarity": similarities.ravel()})
+        neighbours = filed["item"].take(nearest.ravel())
+        return pa.table({"item": items, "neighbour": neighbours, "similarity": similarities.ravel()})
 
     block = ["cell", "member_block", "seeker_block"]
     filed_blocks = dealt(members, "member_block", "seeker_block").groupBy(block)
     seeking_blocks = dealt(seekers, "seeker_block", "member_block").groupBy(block)
-    found = filed_blocks.cogroup(seeking_blocks).applyInArrow(search_block, "item string, neighbour string, similarity double")
+    paired_blocks = filed_blocks.cogroup(seeking_blocks)
+    found = paired_blocks.applyInArrow(search_block, "item string, neighbour string, similarity double")
     return found.filter(F.col("item") != F.col("neighbour"))
 
 

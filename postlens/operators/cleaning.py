@@ -42,6 +42,15 @@ class CleaningRules:
         """Whether a text passes both rules."""
         return ~self.drops_as_retweet(body) & ~self.drops_for_link(body)
 
+    def keeps_once_pseudonymised(self, body: Column | str) -> Column:
+        """Whether a raw text will pass both rules when its mentions have become pseudonyms.
+
+        A pseudonym holds none of the letters the rules look for, so leaving the names out has the
+        same effect and needs no hashing. It only matters for a text that fails as it stands.
+        """
+        filled = text.or_empty(body)
+        return F.when(self.keeps(filled), True).otherwise(self.keeps(text.without_names(filled)))
+
 
 STRICT = CleaningRules()
 LENIENT = CleaningRules(retweets="marker", links="keep")
@@ -54,11 +63,8 @@ def clean(messages: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
 
 
 def screen(messages: DataFrame, language: str = DUTCH, rules: CleaningRules = STRICT) -> DataFrame:
-    """The raw messages that would survive `ingest` followed by `clean`, found without any hashing.
-
-    A pseudonym holds none of the letters the rules look for, so hiding the names has the same effect.
-    """
-    return language_gate(messages, language).filter(rules.keeps(text.without_names(text.or_empty("message"))))
+    """The raw messages that would survive `ingest` followed by `clean`."""
+    return language_gate(messages, language).filter(rules.keeps_once_pseudonymised("message"))
 
 
 def tokenise(messages: DataFrame) -> DataFrame:

@@ -16,9 +16,14 @@ def has_url() -> Column:
     return F.isnotnull("metadata.url")
 
 
-def starts_record() -> Column:
-    """Whether a merged row is its url's only row, or the first of several."""
-    return F.coalesce("part", F.lit(1)) == 1
+def starts_record(stored: DataFrame) -> Column:
+    """Whether a stored row is a record's only row, or the first of its parts."""
+    return F.coalesce("part", F.lit(1)) == 1 if "part" in stored.columns else F.lit(True)
+
+
+def in_stored_order(stored: DataFrame) -> DataFrame:
+    """Stored messages as a batch that can be merged: they arrive in the order of their ids."""
+    return stored.withColumn("arrival", F.col("_id"))
 
 
 def irregular_urls(messages: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def _merge_in_parts(keyed: DataFrame) -> DataFrame:
     # By chance a share may stay empty, so the parts are numbered over those in use.
     in_use = dealt.groupBy("url").agg(F.sort_array(F.collect_set("share")).alias("in_use"))
     heads = keyed.groupBy("url").agg(_first_message()).join(in_use, "url", "left")
-    slots = heads.select("url", "first", F.size("in_use").alias("parts"), F.posexplode_outer("in_use").alias("no", "share"))
+    slots = heads.withColumn("parts", F.size("in_use")).select("*", F.posexplode_outer("in_use").alias("no", "share"))
     return slots.join(contents, ["url", "share"], "left").select(
         "url",
         "first",

@@ -19,7 +19,7 @@ def rescore(stored: DataFrame, analyser: TopicAnalyser) -> DataFrame:
     scored = analyser.with_results(stored.withColumn("reports", appended(no_results())), "fresh")
 
     def is_new(result: Column) -> Column:
-        return _takes_results(stored) & ~F.exists("reports", lambda old: old.eqNullSafe(result))
+        return starts_record(stored) & ~F.exists("reports", lambda old: old.eqNullSafe(result))
 
     def change(result: Column) -> Column:
         earlier = F.filter("reports", lambda old: old["id"] == result["id"])
@@ -41,7 +41,7 @@ def fill_missing(stored: DataFrame, analyser: TopicAnalyser) -> DataFrame:
     The words of a message that lacks nothing are not looked up.
     """
     present = F.coalesce("reports.id", F.array())
-    missing = F.when(_takes_results(stored), F.array_except(analyser.report_ids(), present)).otherwise(F.array())
+    missing = F.when(starts_record(stored), F.array_except(analyser.report_ids(), present)).otherwise(F.array())
     lacks_any = F.size("missing") > 0
     words = F.when(lacks_any, F.col("metadata.message_words"))
     scored = analyser.with_results(stored.withColumn("missing", missing), "changes", words)
@@ -67,8 +67,3 @@ def model_drift(stored: DataFrame, analyser: TopicAnalyser, hit_score: float = H
             F.count_if((old >= hit_score) & (new < hit_score)).alias("lost"),
         )
     )
-
-
-def _takes_results(stored: DataFrame) -> Column:
-    """Of a record that comes in parts, only the first gets new results."""
-    return starts_record() if "part" in stored.columns else F.lit(True)

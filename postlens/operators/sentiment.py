@@ -1,13 +1,14 @@
 """Sentiment from a lexicon of terms, intensifiers and negators per language."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.functions import messages as parts
-from postlens.functions.locales import language_of
-from postlens.operators.joins import lookup_join
+from postlens.functions.messages import appended, result
 from postlens.operators.reports import NLP, snapshot
+from postlens.operators.word_lists import with_matches
 
 SENTIMENT_MODE = "sentiment"
 # 'Not good' is milder than 'bad': a negator turns polarity around and halves it.
@@ -20,8 +21,6 @@ class SentimentAnalyser:
     Each term contributes its two values. An intensifier directly before it scales both, and a negator
     directly before either flips the polarity. A message gets the means, or 0 without any term.
     Reports in another mode than 'sentiment' get a result without measures.
-
-    Messages with the same `arrival` must be copies of each other.
     """
 
     def __init__(self, reports: DataFrame, lexicon: DataFrame) -> None:
@@ -31,68 +30,41 @@ class SentimentAnalyser:
     def __call__(self, messages: DataFrame) -> DataFrame:
         """Append one result per report to `reports`."""
         rated = self._rate(messages, messages.columns)
-        return rated.withColumn("reports", parts.appended(self._results())).drop("_mood")
+        return rated.withColumn("reports", appended(self._results())).select(messages.columns)
 
-    def scores(self, messages: DataFrame) -> DataFrame:
-        """One row of `arrival`, `report_id`, `polarity` and `subjectivity` per message and report."""
-        flat = self._rate(messages, ["arrival"]).select("arrival", F.inline(self._results()))
-        return flat.select("arrival", F.col("id").alias("report_id"), "polarity", "subjectivity")
+    def scores(self, messages: DataFrame, keep: Sequence[str] = ("arrival",)) -> DataFrame:
+        """One row per message and report: the columns to `keep`, `report_id`, `polarity` and `subjectivity`."""
+        flat = self._rate(messages, keep).select(*keep, F.inline(self._results()))
+        return flat.select(*keep, F.col("id").alias("report_id"), "polarity", "subjectivity")
+
+    def _rate(self, messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+        terms = with_matches(messages, self.lexicon, keep).withColumn("terms", _contributions())
+        return terms.withColumns({"_polarity": _mean("polarity"), "_subjectivity": _mean("subjectivity")})
 
     def _results(self) -> Column:
-        measures = {"polarity": F.col("_mood.polarity"), "subjectivity": F.col("_mood.subjectivity")}
+        measures = {"polarity": F.col("_polarity"), "subjectivity": F.col("_subjectivity")}
         results = [
-            parts.result(F.lit(report["_id"]), **(measures if report.mode == SENTIMENT_MODE else {}))
+            result(F.lit(report["_id"]), **(measures if report.mode == SENTIMENT_MODE else {}))
             for report in self.reports
         ]
         return F.array(*results).cast(schemas.RESULTS)
 
-    def _rate(self, messages: DataFrame, keep: list[str]) -> DataFrame:
-        """The columns to `keep` and `_mood`. They travel with the first token, so no join back is needed."""
-        tokens = messages.select(
-            "arrival",
-            F.struct(*keep).alias("kept"),
-            language_of("metadata.lang").alias("lang"),
-            F.posexplode_outer("metadata.message_words").alias("place", "word"),
-        )
-        is_first = F.coalesce("place", F.lit(0)) == 0
-        is_listed = F.col("role").isNotNull()
-        tokens = tokens.withColumn("kept", F.when(is_first, F.col("kept")))
-        looked_up = lookup_join(tokens, self.lexicon, ["lang", "word"], "left").filter(is_first | is_listed)
-        cue = F.when(is_listed, F.struct("place", "role", "polarity", "subjectivity", "intensity"))
-        gathered = looked_up.groupBy("arrival").agg(
-            F.first("kept", ignorenulls=True).alias("kept"), F.sort_array(F.collect_set(cue)).alias("cues")
-        )
-        return gathered.select("kept.*", _mood(F.col("cues")).alias("_mood"))
-
-
-def _mood(cues: Column) -> Column:
-    """The mean polarity and subjectivity of the terms among a message's lexicon words."""
-
-    def contribution(cue: Column, index: Column) -> Column:
-        def stands(role: str, steps_back: int) -> Column:
-            earlier = F.get(cues, index - steps_back)
-            return (earlier["role"] == role) & (earlier["place"] == cue["place"] - steps_back)
-
-        def scaled(measure: str, lowest: float) -> Column:
-            value = F.coalesce(cue[measure], F.lit(0.0)) * intensity
-            return F.greatest(F.lit(lowest), F.least(F.lit(1.0), value))
-
-        intensified = stands("intensifier", 1)
-        intensity = F.coalesce(F.when(intensified, F.get(cues, index - 1)["intensity"]), F.lit(1.0))
-        sign = F.when(stands("negator", 1) | (intensified & stands("negator", 2)), NEGATION).otherwise(1.0)
-        return F.when(cue["role"] == "term", _tally(scaled("polarity", -1.0) * sign, scaled("subjectivity", 0.0), 1))
-
-    def add(so_far: Column, term: Column) -> Column:
-        return _tally(*(so_far[name] + term[name] for name in ("polarity", "subjectivity", "terms")))
-
-    def means(total: Column) -> Column:
-        terms = F.greatest(total["terms"], F.lit(1))
-        return F.struct(*((total[name] / terms).alias(name) for name in ("polarity", "subjectivity")))
-
-    return F.aggregate(F.array_compact(F.transform(cues, contribution)), _tally(0.0, 0.0, 0), add, means)
-
-
-def _tally(polarity: Column | float, subjectivity: Column | float, terms: Column | int) -> Column:
-    return F.struct(
-        F.lit(polarity).alias("polarity"), F.lit(subjectivity).alias("subjectivity"), F.lit(terms).alias("terms")
-    )
+
+def _contributions() -> Column:
+    """The polarity and subjectivity that each term among the `matches` has in its context."""
+
+    def stands(role: str, back: int) -> str:
+        return f"(get(matches, i - {back}).role = '{role}' AND get(matches, i - {back}).place = word.place - {back})"
+
+    intensified = stands("intensifier", 1)
+    negated = f"{stands('negator', 1)} OR ({intensified} AND {stands('negator', 2)})"
+    intensity = f"if({intensified}, coalesce(get(matches, i - 1).intensity, 1), 1)"
+    polarity = f"greatest(-1, least(1, coalesce(word.polarity, 0) * {intensity})) * if({negated}, {NEGATION}D, 1)"
+    subjectivity = f"greatest(0, least(1, coalesce(word.subjectivity, 0) * {intensity}))"
+    contribution = f"if(word.role = 'term', struct({polarity} AS polarity, {subjectivity} AS subjectivity), NULL)"
+    return F.expr(f"array_compact(transform(matches, (word, i) -> {contribution}))")
+
+
+def _mean(measure: str) -> Column:
+    """Added up in text order, so that a repeated message gets exactly the same value."""
+    return F.expr(f"aggregate(terms.{measure}, 0D, (total, value) -> total + value) / greatest(size(terms), 1)")

@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import messages as parts
 from postlens.functions.matrices import cosines, unit_rows
+from postlens.functions.messages import COMMENT, appended, result
 from postlens.operators.reports import WORDVEC, snapshot
 from postlens.operators.word_model import WordModel
 
@@ -71,7 +71,7 @@ class TopicAnalyser:
     def __call__(self, messages: DataFrame) -> DataFrame:
         """Append one result per topic to `reports`; without topics the messages pass unchanged."""
         scored = self.with_results(messages, "_results")
-        return scored.withColumn("reports", parts.appended(F.col("_results"))).drop("_results")
+        return scored.withColumn("reports", appended(F.col("_results"))).drop("_results")
 
     def report_ids(self) -> Column:
         """The ids of the active topics, as a list."""
@@ -82,7 +82,7 @@ class TopicAnalyser:
         results = F.zip_with(
             self.report_ids(),
             "_cosines",
-            lambda report_id, cosine: parts.result(report_id, cosine * F.col("_weight"), F.col("scored_words")),
+            lambda report_id, cosine: result(report_id, cosine * F.col("_weight"), F.col("scored_words")),
         )
         return self._measure(messages, words).withColumn(name, results).drop("_cosines", "_weight", "scored_words")
 
@@ -97,6 +97,6 @@ class TopicAnalyser:
         directions = np.array([topic.direction for topic in self.topics])
         measured = self.model.with_sums(messages, words, partial(cosines, directions=directions))
         evidence = F.size("known_words") * float(self.damping)
-        kind_weight = F.when(F.col("metadata.type") == parts.COMMENT, self.comment_weight).otherwise(1.0)
+        kind_weight = F.when(F.col("metadata.type") == COMMENT, self.comment_weight).otherwise(1.0)
         weighted = measured.withColumn("_weight", evidence / (evidence + 1) * kind_weight)
         return weighted.withColumnsRenamed({"known_words": "scored_words", "vector": "_cosines"})

@@ -6,11 +6,11 @@ It is a join, not a translation service: word order stays, which is all that lex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.locales import DUTCH
+from postlens.functions.locales import DUTCH, ENGLISH, LOCALES
 from postlens.operators.frames import from_records
+from postlens.operators.word_lists import with_matches
 
 GLOSSARY = "lang string, word string, english string"
-ENGLISH = "en"
 
 # Everyday Dutch words of feeling, degree and denial, by the plainest English word for them.
 DUTCH_BY_ENGLISH = {
@@ -38,11 +38,13 @@ def starter_glossary(spark: SparkSession) -> DataFrame:
     return from_records(spark, entries, GLOSSARY)
 
 
-def lexicon_through_english(lexicon: DataFrame, glossary: DataFrame) -> DataFrame:
-    """A lexicon in which each glossary word has the role and values of its English translation.
+def to_english(messages: DataFrame, glossary: DataFrame) -> DataFrame:
+    """Turn tokenised messages into English ones, and count their `translated_words`.
 
-    Rating with it equals translating every message and rating that in English, but the join runs
-    once over the glossary rather than over every token. The glossary must hold each word once per language.
+    A word that the glossary lacks stays as it is, which is right for names and English loanwords.
     """
-    english = lexicon.filter(F.col("lang") == ENGLISH).drop("lang").withColumnRenamed("word", "english")
-    return glossary.join(english, "english").select(*lexicon.columns)
+    matched = with_matches(messages, glossary, messages.columns)
+    by_place = F.map_from_arrays("matches.place", "matches.english")
+    words = F.transform("metadata.message_words", lambda word, place: F.coalesce(by_place[place], word))
+    metadata = F.col("metadata").withField("message_words", words).withField("lang", F.lit(LOCALES[ENGLISH]))
+    return matched.withColumn("translated_words", F.size("matches")).withColumn("metadata", metadata).drop("matches")

@@ -14,10 +14,11 @@ from postlens.functions.geo import NETHERLANDS, Region
 from postlens.functions.locales import DUTCH
 from postlens.operators.analysers import Chain
 from postlens.operators.ingest import ingest, unite
+from postlens.operators.merge import in_stored_order
 from postlens.session import cached
 from postlens.sinks.quarantine import quarantine
 from postlens.sinks.store import MessageStore
-from postlens.sinks.versioned import VersionedTable
+from postlens.sinks.versioned import VersionedTable, read_current
 from postlens.sources import archives, dumps, exports, live
 from postlens.sources.files import Source
 
@@ -39,24 +40,21 @@ def rejected_lines(spark: SparkSession, folder: str) -> VersionedTable:
 
 def import_exports(spark: SparkSession, source: Source, folder: str, secret: str, step: int = 1) -> DataFrame:
     """Write the messages of export files to `folder`, in place of an earlier import, and return them."""
-    output = imported_messages(spark, folder)
-    output.replace(ingest(exports.export_messages(exports.read_exports(spark, source, step)), secret))
-    return output.read()
+    messages = exports.export_messages(exports.read_exports(spark, source, step))
+    return imported_messages(spark, folder).replace(ingest(messages, secret))
 
 
 def import_archives(
     spark: SparkSession, source: Source, folder: str, secret: str, step: int = 1, language: str = DUTCH
 ) -> DataFrame:
     """Write the messages of archives to `folder`, in place of an earlier import, and return them."""
-    output = imported_messages(spark, folder)
     with sound_posts(archives.read_archives(spark, source, step), folder) as messages:
-        output.replace(ingest(messages, secret, language))
-    return output.read()
+        return imported_messages(spark, folder).replace(ingest(messages, secret, language))
 
 
 def store_imported(folder: str, store: MessageStore, chain: Chain) -> None:
-    """Clean, analyse and store what `import_exports` or `import_archives` wrote."""
-    store.upsert(chain.after_ingest(imported_messages(store.spark, folder).read()))
+    """Clean, analyse and store the messages that a batch or streaming import wrote to `folder`."""
+    store.upsert(chain.after_ingest(read_current(store.spark, f"{folder}/imported")))
 
 
 def load_store(
@@ -91,18 +89,11 @@ def load_store(
         store.upsert(analysed if earlier is None else unite(in_stored_order(earlier), analysed))
 
 
-def in_stored_order(stored: DataFrame) -> DataFrame:
-    """Stored messages as a batch that can be merged: they arrive in the order of their ids."""
-    return stored.withColumn("arrival", F.col("_id"))
-
-
 def import_dump(spark: SparkSession, source: Source, folder: str) -> DataFrame:
     """Write the messages of an Extended JSON dump to `folder` as a typed table, and return them."""
-    output = VersionedTable(spark, f"{folder}/dumped", schemas.STORED_MESSAGE)
     with cached(dumps.parse_messages(dumps.read_dump(spark, source))) as parsed:
-        output.replace(dumps.loaded(parsed))
         quarantine(spark, folder, "dump_lines").append(dumps.refused(parsed))
-    return output.read()
+        return VersionedTable(spark, f"{folder}/dumped").replace(dumps.loaded(parsed))
 
 
 @contextmanager

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens import schemas
+from postlens.functions.messages import result_count
 from postlens.operators import rescoring
-from postlens.operators.frames import from_records
-from postlens.operators.merge import starts_record
+from postlens.operators.frames import from_records, union_all
+from postlens.operators.merge import has_url, in_stored_order, starts_record
 from postlens.operators.reports import ILLNESS_REPORT, MAX_REPORTS, upsert_reports
 from postlens.operators.topics import TopicAnalyser
-from postlens.plans.imports import in_stored_order
 from postlens.session import checkpoint
 from postlens.sinks.store import MessageStore
 from postlens.sinks.versioned import VersionedTable
@@ -37,8 +37,7 @@ def initialize_reports(
     supplied = from_records(spark, list(changes.values()), schemas.REPORT)
     table = VersionedTable(spark, path, schemas.REPORT)
     current = table.read() if earlier is None or table.exists() else earlier
-    table.replace(upsert_reports(current, supplied))
-    return table.read()
+    return table.replace(upsert_reports(current, supplied))
 
 
 def read_definitions(spark: SparkSession, source: Source) -> list[dict[str, Any]]:
@@ -53,39 +52,25 @@ def read_definitions(spark: SparkSession, source: Source) -> list[dict[str, Any]
 
 
 def compact(stored: DataFrame, target: MessageStore) -> DataFrame:
-    """Rewrite messages into `target` with each url once, laid out by day, and describe each day.
+    """Rewrite messages into `target` with each url once, laid out by day; check it, and describe each day.
 
     `target` may be the store they were read from: its old files stay readable throughout.
     """
-    target.rewrite(target.admit(in_stored_order(stored)), by_day=True)
-
-    written = VersionedTable(target.spark, target.records.path, f"{target.records.schema}, post_day date").read()
-    after = written.select(
-        "metadata.url",
-        "post_day",
-        "_id",
-        starts_record().cast("int").alias("written"),
-        F.size("reports.id").alias("entries"),
-    )
-    old_records = stored.filter(starts_record()) if "part" in stored.columns else stored
-    before = old_records.select("metadata.url", F.lit(1).alias("read")).dropna()
-    per_url = (
-        after.unionByName(before, allowMissingColumns=True)
-        .groupBy("url")
-        .agg(*(F.max(c).alias(c) for c in ("post_day", "_id")), *(F.sum(c).alias(c) for c in ("read", "written", "entries")))
-    )
+    written = target.rewrite(target.admit(in_stored_order(stored)), by_day=True)
     days = checkpoint(
-        per_url.groupBy("post_day").agg(
+        _tally_per_url(stored, written)
+        .groupBy("post_day")
+        .agg(
             F.count("*").alias("messages"),
             F.sum(F.col("read") - 1).alias("merged_away"),
             F.sum("entries").alias("entries"),
             F.min("_id").alias("first_id"),
-            F.count_if(~F.col("written").eqNullSafe(1)).alias("faults"),
+            F.every(F.col("written") == 1).alias("is_sound"),
         )
     )
-    if not days.filter(F.col("faults") > 0).isEmpty():
+    if not days.filter("NOT is_sound").isEmpty():
         raise RuntimeError(f"The compacted store in {target.path} lacks a url or holds one twice.")
-    return days.drop("faults")
+    return days.drop("is_sound")
 
 
 def rescore(stored: DataFrame, analyser: TopicAnalyser, target: MessageStore) -> DataFrame:
@@ -98,8 +83,26 @@ def fill_missing(stored: DataFrame, analyser: TopicAnalyser, target: MessageStor
     return _write_with_changes(rescoring.fill_missing(stored, analyser), target)
 
 
+def _tally_per_url(stored: DataFrame, written: DataFrame) -> DataFrame:
+    """Per url, the records `read` and `written`, and the day, id and entries of what was written."""
+    before = stored.filter(has_url()).select("metadata.url", starts_record(stored).alias("read"))
+    after = written.select(
+        "metadata.url", "post_day", "_id", starts_record(written).alias("written"), result_count().alias("entries")
+    )
+    return (
+        union_all([before, after])
+        .groupBy("url")
+        .agg(
+            F.count_if("read").alias("read"),
+            F.count_if("written").alias("written"),
+            F.max("post_day").alias("post_day"),
+            F.max("_id").alias("_id"),
+            F.sum("entries").alias("entries"),
+        )
+    )
+
+
 def _write_with_changes(updated: DataFrame, target: MessageStore) -> DataFrame:
-    """The changes are written beside each record, where readers of the store ignore them, to score only once."""
-    target.rewrite(updated, by_day="post_day" in updated.columns)
-    audit = VersionedTable(target.spark, target.records.path, updated.select("_id", "changes").schema.toNullable().toDDL())
-    return audit.read().select(F.col("_id").alias("message_id"), F.inline("changes"))
+    """To score only once, the changes are written beside each record, where readers of the store ignore them."""
+    written = target.rewrite(updated, by_day="post_day" in updated.columns)
+    return written.select(F.col("_id").alias("message_id"), F.inline("changes"))

@@ -13,7 +13,6 @@ from postlens.sinks.versioned import VersionedTable, read_current
 from postlens.sources.files import Source
 from postlens.sources.wiki import read_pages
 
-_TRAINED_WORD = "word string, occurrences bigint, vector array<float>"
 _WEIGHTED_WORD = "id bigint, word string, word_id bigint, occurrences bigint, weight double"
 
 
@@ -58,9 +57,7 @@ def model_from_dump(
 
 def train_model(texts: DataFrame, path: str, training: Training = DEFAULT_TRAINING) -> DataFrame:
     """Train on the token lists in column `words`, save the vectors for `load_model`, and return them."""
-    saved = VersionedTable(texts.sparkSession, path, _TRAINED_WORD)
-    saved.replace(train_vectors(texts, training))
-    return saved.read()
+    return VersionedTable(texts.sparkSession, path).replace(train_vectors(texts, training))
 
 
 def load_model(spark: SparkSession, path: str) -> WordModel:

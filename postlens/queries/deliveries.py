@@ -23,7 +23,8 @@ def systematic_sample(spark: SparkSession, folder: str, step: int = LARGE_ANALYS
     exports = read_table(spark, folder, "export_rows").select(F.lit("export"), "file_name", "row_no", "bericht_tekst")
     lines = read_table(spark, folder, "archive_lines").select(F.lit("archive"), "file_name", "line_no", "line")
     records = exports.union(lines).toDF("kind", "file_name", "order", "content")
-    return sample_files(records, ["kind", "file_name"], "order", step).select("kind", "file_name", "record_no", "content")
+    sample = sample_files(records, ["kind", "file_name"], "order", step)
+    return sample.select("kind", "file_name", "record_no", "content")
 
 
 def import_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +39,8 @@ def archive_locale_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The posts that come in through more than one source."""
-    return intake.source_overlap(
-        read_table(spark, folder, "export_rows"), _archive_lines(spark, folder), read_table(spark, folder, "live_statuses")
-    )
+    exports, statuses = read_table(spark, folder, "export_rows"), read_table(spark, folder, "live_statuses")
+    return intake.source_overlap(exports, _archive_lines(spark, folder), statuses)
 
 
 def region_filter(spark: SparkSession, folder: str) -> DataFrame:

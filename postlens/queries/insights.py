@@ -59,7 +59,8 @@ def threshold_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of the illness score against hand labels, at thresholds from 5% to 95%."""
     report = read_table(spark, folder, "report_defs").filter(F.col("name") == ILLNESS_REPORT["name"]).first()
     labels = illness_labels(read_table(spark, folder, "annotations"))
-    return audits.threshold_evaluation(_stored(spark, folder), labels, report["_id"] if report else None, range(5, 100, 5))
+    report_id = report["_id"] if report else None
+    return audits.threshold_evaluation(_stored(spark, folder), labels, report_id, range(5, 100, 5))
 
 
 def approx_topic_authors(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,22 +61,22 @@ def topic_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every message's polarity and subjectivity, from the lexicon of its own language."""
-    analyser = SentimentAnalyser(read_table(spark, folder, "report_defs"), read_table(spark, folder, "sentiment_lexicon"))
-    return analyser.scores(cleaning.split_words(_incoming(spark, folder)))
+    return _sentiment_analyser(spark, folder).scores(cleaning.split_words(_incoming(spark, folder)))
 
 
 def translated_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every Dutch message's sentiment after a word-for-word translation, from the English lexicon alone."""
-    glossary = translation.starter_glossary(spark)
-    lexicon = translation.lexicon_through_english(read_table(spark, folder, "sentiment_lexicon"), glossary)
-    analyser = SentimentAnalyser(read_table(spark, folder, "report_defs"), lexicon)
-    return analyser.scores(cleaning.split_words(language_gate(_incoming(spark, folder))))
+    """Every Dutch message glossed into `english`, and its sentiment by the English lexicon."""
+    dutch = cleaning.split_words(language_gate(_incoming(spark, folder))).select("arrival", "metadata")
+    english = translation.to_english(dutch, translation.starter_glossary(spark))
+    readable = english.withColumn("english", text.joined("metadata.message_words"))
+    return _sentiment_analyser(spark, folder).scores(readable, keep=["arrival", "english", "translated_words"])
 
 
 def analyser_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """The results of both analysers on each clean Dutch post, merged into one record per url."""
-    reports, vectors, lexicon = (read_table(spark, folder, name) for name in ("report_defs", "word_vectors", "sentiment_lexicon"))
-    chain = Chain(DEMO_SECRET, load_analysers([NLP, WORDVEC], reports, vectors, lexicon))
+    reports = read_table(spark, folder, "report_defs")
+    models = (read_table(spark, folder, "word_vectors"), read_table(spark, folder, "sentiment_lexicon"))
+    chain = Chain(DEMO_SECRET, load_analysers([NLP, WORDVEC], reports, *models))
     store = new_store(spark)
     with cached(chain(_incoming(spark, folder).filter(has_url()))) as analysed:
         store.upsert(analysed)
@@ -99,7 +99,8 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def retweet_rule_losses(spark: SparkSession, folder: str) -> DataFrame:
     """The ordinary words for which the substring retweet rule discards original posts."""
-    return intake.retweet_rule_losses(read_table(spark, folder, "incoming_messages"), read_table(spark, folder, "report_defs"))
+    incoming = read_table(spark, folder, "incoming_messages")
+    return intake.retweet_rule_losses(incoming, read_table(spark, folder, "report_defs"))
 
 
 def approx_frequent_words(spark: SparkSession, folder: str, one_in: int = 2000) -> DataFrame:
@@ -111,3 +112,7 @@ def approx_frequent_words(spark: SparkSession, folder: str, one_in: int = 2000)
 
 def _incoming(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "incoming_messages", spread=True)
+
+
+def _sentiment_analyser(spark: SparkSession, folder: str) -> SentimentAnalyser:
+    return SentimentAnalyser(read_table(spark, folder, "report_defs"), read_table(spark, folder, "sentiment_lexicon"))

@@ -10,7 +10,7 @@ from postlens.functions.locales import DUTCH
 from postlens.functions.text import tokens
 from postlens.learning import age, clustering, illness, location
 from postlens.learning.labels import age_labels, illness_labels, split, training_rows
-from postlens.learning.mixture import MIXTURE, fit_mixture
+from postlens.learning.mixture import fit_mixture
 from postlens.learning.neighbours import nearest_neighbours
 from postlens.learning.vectors import author_vectors
 from postlens.operators.joins import lookup_join
@@ -36,11 +36,13 @@ def illness_probability(spark: SparkSession, folder: str) -> DataFrame:
     """For each stored message, the probability that its author is ill."""
     stored = read_table(spark, folder, "stored_messages", spread=True).withColumn("url", F.col("metadata.url"))
     labels = checkpoint(illness_labels(read_table(spark, folder, "annotations")))
-    messages = lookup_join(stored, labels, "url", "left").withColumn("split", split("label", F.col("url").rlike(r"[012]\z")))
+    held_out = F.col("url").rlike(r"[012]\z")
+    messages = lookup_join(stored, labels, "url", "left").withColumn("split", split("label", held_out))
     words = word_model(spark, folder)
     if model := illness.fit(training_rows(messages), words):
         model.save(spark, new_folder(spark, "illness-model"))
-    return illness.predict(messages, words, model).select(F.col("_id").alias("message_id"), "split", "label", "probability")
+    predicted = illness.predict(messages, words, model)
+    return predicted.select(F.col("_id").alias("message_id"), "split", "label", "probability")
 
 
 def predict_author_age(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +74,4 @@ def predict_post_location(spark: SparkSession, folder: str) -> DataFrame:
 def location_mixture(spark: SparkSession, folder: str, components: int = 12) -> DataFrame:
     """The Gaussian mixture of the places from which people post, as saved."""
     points = first_deliveries(read_table(spark, folder, "live_statuses"), *position()).dropna()
-    saved = VersionedTable(spark, new_folder(spark, "mixture"), MIXTURE)
-    saved.replace(fit_mixture(points, components))
-    return saved.read()
+    return VersionedTable(spark, new_folder(spark, "mixture")).replace(fit_mixture(points, components))

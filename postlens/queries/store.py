@@ -5,14 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions import json_values as json
+from postlens.functions import variants
 from postlens.functions.messages import result_count
 from postlens.functions.text import joined
 from postlens.operators import reports, rescoring, search
 from postlens.operators.ingest import unite
+from postlens.operators.merge import in_stored_order
 from postlens.operators.word_model import mean_vectors
 from postlens.plans import maintenance
-from postlens.plans.imports import in_stored_order
 from postlens.queries.common import new_store, store_summary, topic_analyser, word_model
 from postlens.session import new_folder
 from postlens.sinks.dumps import write_dump
@@ -65,8 +65,8 @@ def export_store_dump(spark: SparkSession, folder: str) -> DataFrame:
             F.col("_id.$oid").alias("message_id"),
             "line",
             F.col("metadata.date.$date").alias("date_ms"),
-            json.as_string(json.member(url, "$numberLong")).alias("number_url"),
-            json.as_string(url).alias("link_url"),
+            variants.as_string(variants.member(url, "$numberLong")).alias("number_url"),
+            variants.as_string(url).alias("link_url"),
             "message",
             result_count().alias("entries"),
         )
@@ -78,12 +78,14 @@ def top_messages(spark: SparkSession, folder: str, k: int = 100, min_score: floa
     return search.top_messages(_stored(spark, folder), read_table(spark, folder, "report_defs"), k, min_score)
 
 
-def messages_between(spark: SparkSession, folder: str, start: datetime = WEEK_START, end: datetime = WEEK_END) -> DataFrame:
+def messages_between(
+    spark: SparkSession, folder: str, start: datetime = WEEK_START, end: datetime = WEEK_END
+) -> DataFrame:
     """The stored messages of a date range, numbered in date order."""
-    slim = _stored(spark, folder).select("_id", "author", "message", F.struct("metadata.date", "metadata.url").alias("metadata"))
-    return search.messages_between(slim, start, end).select(
-        "seq_no", F.col("_id").alias("message_id"), F.col("metadata.date").alias("posted_at"), "metadata.url", "author", "message"
-    )
+    metadata = F.struct("metadata.date", "metadata.url").alias("metadata")
+    found = search.messages_between(_stored(spark, folder).select("_id", "author", "message", metadata), start, end)
+    posted_at = F.col("metadata.date").alias("posted_at")
+    return found.select("seq_no", F.col("_id").alias("message_id"), posted_at, "metadata.url", "author", "message")
 
 
 def lookup_by_url(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,8 +117,10 @@ def rescore_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_missing_results(spark: SparkSession, folder: str) -> DataFrame:
     """The results that stored messages lacked for an active report, after adding them."""
-    added = maintenance.fill_missing(_stored(spark, folder, spread=True), topic_analyser(spark, folder), new_store(spark))
-    return added.select("message_id", F.col("id").alias("report_id"), "score", joined("scored_words").alias("scored_words"))
+    stored = _stored(spark, folder, spread=True)
+    return maintenance.fill_missing(stored, topic_analyser(spark, folder), new_store(spark)).select(
+        "message_id", F.col("id").alias("report_id"), "score", joined("scored_words").alias("scored_words")
+    )
 
 
 def model_drift(spark: SparkSession, folder: str) -> DataFrame:

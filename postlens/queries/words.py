@@ -18,8 +18,9 @@ from postlens.sources.tables import read_table
 
 def wiki_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The clean words of each encyclopedia article."""
-    articles = _encyclopedia(spark, folder).articles
-    return articles.select("id", "title", F.size("words").cast("bigint").alias("n_words"), joined("words").alias("words"))
+    return _encyclopedia(spark, folder).articles.select(
+        "id", "title", F.size("words").cast("bigint").alias("n_words"), joined("words").alias("words")
+    )
 
 
 def vocabulary_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,8 @@ def wiki_tfidf(spark: SparkSession, folder: str) -> DataFrame:
 def train_post_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Word vectors learned from the Dutch posts themselves, each post once."""
     posts = distinct_posts(read_table(spark, folder, "incoming_messages", spread=True), LENIENT)
-    return train_model(checkpoint(posts.select(F.col("metadata.message_words").alias("words"))), new_folder(spark, "model"))
+    texts = checkpoint(posts.select(F.col("metadata.message_words").alias("words")))
+    return train_model(texts, new_folder(spark, "model"))
 
 
 def train_and_score(spark: SparkSession, folder: str) -> DataFrame:

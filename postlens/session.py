@@ -29,12 +29,17 @@ TASK_ROWS = Limit("spark.postlens.taskRows", 500_000)
 # The results that one stored row may hold before its record continues in further rows.
 RECORD_RESULTS = Limit("spark.postlens.recordResults", 100_000)
 
+# Streams remember every url, which is more than the default state store can hold on the heap.
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; the library gives the same results in any other."""
     recommended = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.functions.times import utc_day
+from postlens.operators.frames import union_all
 from postlens.operators.joins import fits_broadcast
 from postlens.operators.merge import has_url, irregular_urls, merge_by_url
 from postlens.sinks.quarantine import quarantine
@@ -29,17 +30,18 @@ class MessageStore:
         self.keyless = quarantine(spark, self.path, "without_url", _KEYLESS)
 
     def read(self) -> DataFrame:
-        """The merged records. While the recent batches are small, the bulk of the store is not shuffled."""
+        """The merged records, with a `post_day` to filter on once the store is laid out by day."""
         segments = self.records.segments()
+        bulk = self.records.read_segments(segments[:1])
         if len(segments) < 2:
-            return self.records.read_segments(segments).drop(VERSION)
-        bulk = self.records.read_segments(segments[:1]).drop("post_day")
+            return bulk.drop(VERSION)
         recent = self.records.read_segments(segments[1:])
         if not fits_broadcast(recent):
-            return _merge_versions(bulk.unionByName(recent))
+            return _merge_versions(union_all([bulk, recent]))
+        # While the recent batches are small, only the records they touch are shuffled.
         urls = F.broadcast(recent.select(F.col("metadata.url").alias("recent_url")))
         is_recent = F.col("metadata.url") == F.col("recent_url")
-        changed = _merge_versions(bulk.join(urls, is_recent, "semi").unionByName(recent))
+        changed = _merge_versions(union_all([bulk.join(urls, is_recent, "semi"), recent]))
         return bulk.join(urls, is_recent, "anti").drop(VERSION).unionByName(changed)
 
     def upsert(self, messages: DataFrame) -> None:
@@ -58,15 +60,19 @@ class MessageStore:
             self.keyless.append(keyless.selectExpr("CAST(arrival AS string)", stored_id, *_MESSAGE_COLUMNS))
         return merge_by_url(messages, crowded=any(url is not None for url in irregular))
 
-    def rewrite(self, records: DataFrame, by_day: bool = False) -> None:
-        """Make `records` the whole content, optionally in one folder per posting day, sorted by url."""
-        if by_day:
-            # Unlike a repartition, a rebalance splits a day that is too large for one task.
-            days = records.withColumn("post_day", utc_day("metadata.date")).hint("rebalance", "post_day")
-            self.records.replace(days.sortWithinPartitions("post_day", "metadata.url"), "post_day")
-        else:
-            self.records.replace(records)
+    def rewrite(self, records: DataFrame, by_day: bool = False) -> DataFrame:
+        """Make `records` the whole content, optionally in one folder per posting day; return them as written."""
+        if not by_day:
+            return self.records.replace(records)
+        # Unlike a repartition, a rebalance splits a day that is too large for one task.
+        days = _with_day(records).hint("rebalance", "post_day")
+        return self.records.replace(days.sortWithinPartitions("post_day", "metadata.url"), "post_day")
 
 
 def _merge_versions(rows: DataFrame) -> DataFrame:
-    return merge_by_url(rows.withColumn("arrival", F.struct(VERSION, "_id")))
+    merged = merge_by_url(rows.withColumn("arrival", F.struct(VERSION, "_id")))
+    return _with_day(merged) if "post_day" in rows.columns else merged
+
+
+def _with_day(records: DataFrame) -> DataFrame:
+    return records.withColumn("post_day", utc_day("metadata.date"))

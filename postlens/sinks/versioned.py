@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlens.operators.frames import empty, union_all
 from postlens.sources.files import content_size, glob, literally
@@ -51,7 +52,8 @@ class VersionedTable:
     def read_segments(self, segments: list[Segment]) -> DataFrame:
         """The rows of some segments as they were written, with their `VERSION`."""
         if segments:
-            return union_all([self._scan(segment).withColumn(VERSION, F.lit(segment.last)) for segment in segments])
+            scans = {segment.last: _scan(self.spark, segment.path, self.schema) for segment in segments}
+            return union_all([scan.withColumn(VERSION, F.lit(version)) for version, scan in scans.items()])
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return empty(self.spark, f"{self.schema}, {VERSION} int")
@@ -66,9 +68,10 @@ class VersionedTable:
         version = _next_version(segments) if version is None else version
         self._write(rows, version, version)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make `rows` the whole content. They may be computed from the present content."""
-        self._write(rows, 0, _next_version(self.segments()), partition_by)
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make `rows` the whole content, and return them as written. They may stem from the present content."""
+        path = self._write(rows, 0, _next_version(self.segments()), partition_by)
+        return _scan(self.spark, path, rows.schema)
 
     def compact(self) -> None:
         """Fold all increments into one segment, so that reading is a plain scan."""
@@ -112,13 +115,11 @@ class VersionedTable:
         rows = self.read_segments(segments)
         return (self.fold(rows) if len(segments) > 1 else rows).drop(VERSION)
 
-    def _scan(self, segment: Segment) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(literally(segment.path))
-
-    def _write(self, rows: DataFrame, first: int, last: int, partition_by: str | None = None) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int, partition_by: str | None = None) -> str:
+        path = f"{self.path}/{first:08}-{last:08}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{first:08}-{last:08}-{uuid.uuid4().hex[:12]}", partitionBy=partition_by)
+        writer.parquet(path, partitionBy=partition_by)
+        return path
 
 
 def latest_per_key(*keys: str) -> Fold:
@@ -130,10 +131,15 @@ def latest_per_key(*keys: str) -> Fold:
     return fold
 
 
-def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_current(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a path that holds either a versioned table or plain Parquet."""
     table = VersionedTable(spark, path, schema)
-    return table.read() if table.exists() else spark.read.schema(schema).parquet(literally(path))
+    return table.read() if table.exists() else _scan(spark, path, schema)
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(literally(path))
 
 
 def _next_version(segments: list[Segment]) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.functions import json_values as json
+from postlens.functions import variants
 from postlens.functions.locales import locale_of
 from postlens.functions.messages import POST, metadata
 from postlens.functions.times import from_epoch_millis
@@ -49,12 +49,12 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     user name may be null.
     """
     text, name, millis = F.col("json.text"), F.col("json.user.name"), F.col("json.timestamp_ms")
-    millis_text = F.coalesce(json.as_string(millis), json.as_digits(millis))
+    millis_text = F.coalesce(variants.as_string(millis), variants.as_digits(millis))
     post = F.struct(
-        json.as_long(F.col("json.id")).alias("id"),
-        json.as_string(text).alias("text"),
-        json.as_string(name).alias("user"),
-        json.as_string(F.col("json.lang")).alias("lang"),
+        variants.as_long(F.col("json.id")).alias("id"),
+        variants.as_string(text).alias("text"),
+        variants.as_string(name).alias("user"),
+        variants.as_string(F.col("json.lang")).alias("lang"),
         F.regexp_extract(millis_text, r"\A[0-9]{1,14}\z", 0).try_cast("bigint").alias("timestamp_ms"),
     )
     reason = (

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions import json_values as json
-from postlens.functions import times
-from postlens.functions.messages import COMMENT, POST, result
+from postlens.functions import times, variants
+from postlens.functions.messages import COMMENT, MEASURES, POST, result
 from postlens.operators.frames import with_computed
 from postlens.sources.files import Source
 from postlens.sources.json_lines import with_json
@@ -40,9 +39,9 @@ def parse_messages(lines: DataFrame) -> DataFrame:
             _date(F.col("json.metadata.date")).alias("date"),
             _url(F.col("json.metadata.url")).alias("url"),
             *(f"json.metadata.{name}" for name in ("type", "source", "source_import", "lang")),
-            json.as_strings(F.col("json.metadata.message_words")).alias("message_words"),
+            variants.as_strings(F.col("json.metadata.message_words")).alias("message_words"),
         ).alias("metadata"),
-        F.transform(json.as_list(F.col("json.reports")), _result).alias("reports"),
+        F.transform(variants.as_list(F.col("json.reports")), _result).alias("reports"),
     )
     return _parse(lines, _MESSAGE, record, keys=("_id", "metadata.url"))
 
@@ -51,11 +50,11 @@ def parse_reports(lines: DataFrame) -> DataFrame:
     """Like `parse_messages`, for report definitions; they need only a name."""
     record = F.struct(
         _object_id(F.col("json._id")).alias("_id"),
-        json.as_string(F.col("json.name")).alias("name"),
+        variants.as_string(F.col("json.name")).alias("name"),
         "json.enabled",
         "json.type",
         "json.mode",
-        json.as_strings(F.col("json.parameters")).alias("parameters"),
+        variants.as_strings(F.col("json.parameters")).alias("parameters"),
     )
     return _parse(lines, _REPORT, record, keys=("name",))
 
@@ -73,18 +72,18 @@ def refused(parsed: DataFrame) -> DataFrame:
 def schema_violations(lines: DataFrame) -> DataFrame:
     """One row per line and `violation` of the message schema; a valid line gives none."""
     document = F.col("json")
-    meta, entries = document["metadata"], json.as_list(document["reports"])
-    kind = json.member(meta, "type")
-    is_known_kind = F.coalesce(json.as_string(kind).isin(POST, COMMENT), F.lit(False))
+    meta, entries = document["metadata"], variants.as_list(document["reports"])
+    kind = variants.member(meta, "type")
+    is_known_kind = F.coalesce(variants.as_string(kind).isin(POST, COMMENT), F.lit(False))
     checks = {
-        **{f"missing:{name}": json.is_missing(document[name]) for name in REQUIRED_FIELDS},
+        **{f"missing:{name}": variants.is_missing(document[name]) for name in REQUIRED_FIELDS},
         **{
-            f"missing:metadata.{name}": json.is_missing(json.member(meta, name)) & json.is_object(meta)
+            f"missing:metadata.{name}": variants.is_missing(variants.member(meta, name)) & variants.is_object(meta)
             for name in REQUIRED_METADATA
         },
-        "bad_type": ~json.is_missing(kind) & ~is_known_kind,
-        "entry_id": F.exists(entries, lambda entry: json.as_string(json.member(entry, "id")).isNull()),
-        "entry_score": F.exists(entries, lambda entry: json.as_number(json.member(entry, "score")).isNull()),
+        "bad_type": ~variants.is_missing(kind) & ~is_known_kind,
+        "entry_id": F.exists(entries, lambda entry: variants.as_string(variants.member(entry, "id")).isNull()),
+        "entry_score": F.exists(entries, lambda entry: variants.as_number(variants.member(entry, "score")).isNull()),
     }
     found = F.array(*(F.when(failed, name) for name, failed in checks.items()))
     violations = F.when(document.isNull(), F.lit(["malformed"])).otherwise(F.array_compact(found))
@@ -101,24 +100,25 @@ def _parse(lines: DataFrame, schema: str, record: Column, keys: tuple[str, ...])
 
 
 def _object_id(value: Column) -> Column:
-    return json.as_string(F.coalesce(json.member(value, "$oid"), value))
+    return variants.as_string(F.coalesce(variants.member(value, "$oid"), value))
 
 
 def _url(value: Column) -> Column:
-    return F.coalesce(json.as_string(F.coalesce(json.member(value, "$numberLong"), value)), json.as_digits(value))
+    unwrapped = F.coalesce(variants.member(value, "$numberLong"), value)
+    return F.coalesce(variants.as_string(unwrapped), variants.as_digits(value))
 
 
 def _date(value: Column) -> Column:
-    wrapped = json.member(value, "$date")
+    wrapped = variants.member(value, "$date")
     return F.coalesce(
-        times.from_epoch_millis(json.as_long(wrapped)),
-        times.from_iso_text(json.as_string(wrapped)),
-        times.from_plain_text(json.as_string(value)),
+        times.from_epoch_millis(variants.as_long(wrapped)),
+        times.from_iso_text(variants.as_string(wrapped)),
+        times.from_plain_text(variants.as_string(value)),
     )
 
 
 def _result(entry: Column) -> Column:
-    measures = {name: json.as_number(json.member(entry, name)) for name in ("score", "polarity", "subjectivity")}
-    words = json.as_strings(json.member(entry, "scored_words"))
-    typed = result(json.as_string(json.member(entry, "id")), scored_words=words, **measures)
-    return F.when(~json.is_missing(entry), typed)
+    measures = {name: variants.as_number(variants.member(entry, name)) for name in MEASURES}
+    words = variants.as_strings(variants.member(entry, "scored_words"))
+    typed = result(variants.as_string(variants.member(entry, "id")), scored_words=words, **measures)
+    return F.when(~variants.is_missing(entry), typed)

@@ -124,7 +124,8 @@ def number_records(records: DataFrame, position: str) -> DataFrame:
 def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
     """Open a UTF-8 file, compressed or not, to look at its first lines."""
     file_system, location = hadoop_path(spark, path)
-    codec = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory", file_system.getConf()).getCodec(location)
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory", file_system.getConf())
+    codec = codecs.getCodec(location)
     stream = codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)
     with closing(stream):
         reader = _java(spark, "java.io.BufferedReader", _java(spark, "java.io.InputStreamReader", stream, "UTF-8"))

@@ -33,9 +33,8 @@ class AnalysisPairing(StreamJob):
         self.posts = VersionedTable(spark, f"{self.folder}/posts", schema, latest_per_key("url"))
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        measured = stream.filter(has_url()).select(
-            "metadata.url", "arrival", *(largest_finite(f"reports.{name}").alias(name) for name in ("score", "polarity"))
-        )
+        measures = [largest_finite(f"reports.{name}").alias(name) for name in ("score", "polarity")]
+        measured = stream.filter(has_url()).select("metadata.url", "arrival", *measures)
 
         def first_with(measure: str) -> Column:
             return F.min(F.when(F.col(measure).isNotNull(), F.col("arrival")))
@@ -174,7 +173,8 @@ class TopPosts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = 20) -> None:
         super().__init__(spark, folder)
         self.k = k
-        self.lists = VersionedTable(spark, f"{self.folder}/lists", "report_id string, rank_no int, url string, score double")
+        schema = "report_id string, rank_no int, url string, score double"
+        self.lists = VersionedTable(spark, f"{self.folder}/lists", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delivered = best_scores(batch.filter(has_url()), "metadata.url").drop("hit")
@@ -196,7 +196,8 @@ class LatestFeed(StreamJob):
         super().__init__(spark, folder)
         self.size = size
         schema = (
-            "batch_no bigint, deliveries bigint, arrival bigint, url string, author string, message string, entries bigint"
+            "batch_no bigint, deliveries bigint, arrival bigint, "
+            "url string, author string, message string, entries bigint"
         )
         self.feed = VersionedTable(spark, f"{self.folder}/feed", schema, latest_per_key("batch_no"))
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.geo import NETHERLANDS, Region
 from postlens.operators.analysers import Chain
-from postlens.plans.imports import in_stored_order
+from postlens.operators.merge import in_stored_order
 from postlens.session import cached
 from postlens.sinks.store import MessageStore
 from postlens.sinks.versioned import VersionedTable

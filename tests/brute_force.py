@@ -242,7 +242,7 @@ def stored(folder):
     for row in sorted(table(folder, "stored_messages"), key=lambda row: row["_id"]):
         meta = row["metadata"] or defaultdict(lambda: None)
         results = {tuple(map(hashable, entry.values())) for entry in row["reports"] or [] if entry}
-        yield row | {"url": meta["url"], "posted_at": meta["date"], "source_import": meta["source_import"], "results": results}
+        yield row | meta | {"url": meta["url"], "posted_at": meta["date"], "results": results}
 
 
 def store_summary(messages):
@@ -280,8 +280,13 @@ def area_under_curve(positives, negatives):
 
 def words_near_their_kind(model_rows):
     """Of sixteen words of four kinds, how many have one of their own kind as the nearest."""
-    kinds = "ziek griep hoesten verkouden, regen storm wind sneeuw, file trein vertraging bus, voetbal doelpunt keeper wedstrijd"
-    kind_of = {word: kind for kind in kinds.split(",") for word in kind.split()}
+    kinds = (
+        "ziek griep hoesten verkouden",
+        "regen storm wind sneeuw",
+        "file trein vertraging bus",
+        "voetbal doelpunt keeper wedstrijd",
+    )
+    kind_of = {word: kind for kind in kinds for word in kind.split()}
     vectors = {row["word"]: np.array(row["vector"]) for row in model_rows}
 
     def nearest(word):

@@ -74,8 +74,9 @@ RINGS = [
 BROKEN_LINES = ["", " ", "null", "[]", "42", "geen json", "{}", "{'id': 1}", '{"id": NaN}', '{"id": 01}']
 JSON_VALUES = [None, True, 1.5, 7, "7", "", [], {}, ["a", 1, None], 2**63, -5, 1e22]
 MARKUP = [
-    *("{{a|{{b|{{c}}}}}}", "{{open", "}}", "{{{x}}}", "<!-- weg\n-->", "<!-- open", '<ref name="a"/>', "<ref>bron</ref>"),
-    *("<b>vet</b>", "a < b > c", "[http://x.example label]", "[https://x.example]", "[[a|b|tekst]]", "[[los]]", "[[open"),
+    *("{{a|{{b|{{c}}}}}}", "{{open", "}}", "{{{x}}}", "<!-- weg\n-->", "<!-- open"),
+    *('<ref name="a"/>', "<ref>bron</ref>", "<b>vet</b>", "a < b > c"),
+    *("[http://x.example label]", "[https://x.example]", "[[a|b|tekst]]", "[[los]]", "[[open"),
     *("abcdefghijklmno", "abcdefghijklmnop", "x", "&amp;", "</page>", "\r\n", "\x01", "𝒜" * 15, "𝒜" * 16),
 ]
 
@@ -90,7 +91,8 @@ def build(seed=7):
     return {
         "export_rows": [make.export_row(make.pick(export_files), no * 3 - 9) for no in range(200)],
         "archive_lines": [
-            {"file_name": make.pick(archive_files), "line_no": no * 5 - 20, "line": make.post_line()} for no in range(400)
+            {"file_name": make.pick(archive_files), "line_no": no * 5 - 20, "line": make.post_line()}
+            for no in range(400)
         ],
         "live_statuses": statuses + statuses[:20],
         "incoming_messages": [make.incoming(no * 7 - 30) for no in range(450)],
@@ -182,7 +184,8 @@ class _Maker(random.Random):
 
     def export_row(self, file_name, row_no):
         link = f"https://x.example/a/status/{self.post_id()}"
-        odd_dates = ("2018-02-30 10:00:00", "2018-1-1 10:00:00", "2018-01-01 24:00:00", " 2018-01-01 10:00:00", "", None)
+        impossible_dates = ("2018-02-30 10:00:00", "2018-01-01 24:00:00")
+        odd_dates = (*impossible_dates, "2018-1-1 10:00:00", " 2018-01-01 10:00:00", "", None)
         odd_links = (f"{link}?s=1", f"/status/x{link}", f"/status/{2**63}", f"/status/00{FIRST_ID}", "", None)
         cells = {
             "datum": self.mostly(f"{self.time():%Y-%m-%d %H:%M:%S}", *odd_dates, "2018-01-01 10:00:00\n", share=0.3),

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.operators import word_model
@@ -63,7 +62,8 @@ def test_topic_scores(spark):
 
 
 def test_sentiment(spark, rough_folder):
-    analyser = SentimentAnalyser(*(read_table(spark, rough_folder, name) for name in ("report_defs", "sentiment_lexicon")))
+    lexicon = read_table(spark, rough_folder, "sentiment_lexicon")
+    analyser = SentimentAnalyser(read_table(spark, rough_folder, "report_defs"), lexicon)
     rated = analyser.scores(messages_of(spark, [(case[0], None) for case in MOODS])).dropna().orderBy("arrival")
     assert [(row["polarity"], row["subjectivity"]) for row in rows_of(rated)] == [case[1:] for case in MOODS]
 
@@ -76,7 +76,8 @@ def test_scores_have_the_same_bits_however_they_are_computed(spark, settings):
 
     def scores(partitions):
         analyser = TopicAnalyser(report_of(spark, "w1", "w2", "w59"), WordModel(vectors_of(spark, vectors)))
-        return rows_of(analyser.scores(messages.repartition(partitions)).orderBy("arrival").select("score", "scored_words"))
+        scored = analyser.scores(messages.repartition(partitions))
+        return rows_of(scored.orderBy("arrival").select("score", "scored_words"))
 
     whole_model_in_one_batch = scores(1)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
@@ -89,7 +90,7 @@ def test_scores_have_the_same_bits_however_they_are_computed(spark, settings):
 def test_a_key_with_more_words_than_one_bag_holds_is_summed_whole(spark, monkeypatch):
     monkeypatch.setattr(word_model, "BAG_WORDS", 2)
     model = WordModel(vectors_of(spark, VECTORS))
-    bags = word_model.bags(model.vectors.select(F.lit("k").alias("key"), "word", F.lit(2).alias("weight")), "key", model.size)
+    bags = word_model.bags(model.vectors.selectExpr("'k' AS key", "word", "2 AS weight"), "key", model.size)
     assert bags.count() > 1
     assert rows_of(model.sum_bags(bags, "key")) == [{"key": "k", "vector": [8, 2]}]
 
@@ -120,7 +121,11 @@ def test_the_caller_chooses_the_analysers(spark, rough_folder, enabled, ids):
 
 @pytest.mark.parametrize(
     ("rows", "complaint"),
-    [([("a", [1]), ("b", [1, 2])], "equally long"), ([("a", [1]), ("b", None)], "equally long"), ([("a", [1])] * 2, "once")],
+    [
+        ([("a", [1]), ("b", [1, 2])], "equally long"),
+        ([("a", [1]), ("b", None)], "equally long"),
+        ([("a", [1]), ("a", [1])], "each word once"),
+    ],
 )
 def test_a_broken_model_is_refused(spark, rows, complaint):
     with pytest.raises(ValueError, match=complaint):

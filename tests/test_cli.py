@@ -24,7 +24,8 @@ def run(spark, tmp_path, rough_folder, monkeypatch):
 def test_from_files_and_a_feed_to_a_maintained_store_and_its_dump(spark, tmp_path, run, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "feed").mkdir()
-    (tmp_path / "in/a.csv").write_text("datum;url;type;auteur;bericht tekst\n2018-01-01 10:00:00;u1;post;anna;Koorts!\n")
+    export = "datum;url;type;auteur;bericht tekst\n2018-01-01 10:00:00;u1;post;anna;Koorts!\n"
+    (tmp_path / "in/a.csv").write_text(export)
     post = {"id": 2, "text": "niet goed", "user": {"name": "piet"}, "lang": "nl", "timestamp_ms": "1000"}
     (tmp_path / "in/b.gz").write_bytes(gzip.compress(json.dumps(post).encode()))
     status = {"id": 3, "received_at": "2018-01-02T00:00:00Z", "lang": "nl", "coordinates": {"coordinates": [5, 52]}}
@@ -36,7 +37,8 @@ def test_from_files_and_a_feed_to_a_maintained_store_and_its_dump(spark, tmp_pat
     models = "--store ~store --reports ~reports --vectors %word_vectors"
 
     run("init-reports --reports ~reports --definitions ~mood.json")
-    run(f"load --exports ~in --archives ~in {models} --lexicon %sentiment_lexicon --analysers nlp wordvec --retweets marker")
+    both_analysers = f"{models} --lexicon %sentiment_lexicon --analysers nlp wordvec"
+    run(f"load --exports ~in --archives ~in {both_analysers} --retweets marker")
     run(f"follow-live ~feed --format json {models}")
     run("compact --store ~store")
     assert len(capsys.readouterr().out.split()) == 2

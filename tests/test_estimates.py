@@ -82,7 +82,8 @@ def found_and_best_similarities(result, key, units, k):
 
 
 def test_word_neighbours(spark, folder):
-    units = {word: vector / np.linalg.norm(vector) for word, vector in plain.word_vectors(folder).items() if vector.any()}
+    vectors = plain.word_vectors(folder)
+    units = {word: vector / np.linalg.norm(vector) for word, vector in vectors.items() if vector.any()}
     found, best = found_and_best_similarities(words.approx_word_neighbours(spark, folder), "word", units, 10)
     assert (found >= best[:, -1:] - 1e-5).mean() >= 0.85
 
@@ -97,7 +98,8 @@ def test_neighbours_with_many_copies_crowded_cells_and_an_outlier(spark):
     points = np.random.default_rng(1).normal(size=(300, 6)) + [4, 0, 0, 0, 0, 0]
     points[:100], points[-1] = points[0], [-1, 0, 0, 0, 0, 0]
     units = {f"item {no:03}": point / np.linalg.norm(point) for no, point in enumerate(points)}
-    vectors = frame(spark, [{"key": key, "vector": unit} for key, unit in units.items()], "key string, vector array<double>")
+    rows = [{"key": key, "vector": unit} for key, unit in units.items()]
+    vectors = frame(spark, rows, "key string, vector array<double>")
     result = nearest_neighbours(vectors, "key", 4, probes=3, block_rows=10)
     found, best = found_and_best_similarities(result, "key", units, 4)
     assert found[:100] == pytest.approx(1)

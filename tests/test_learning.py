@@ -214,7 +214,8 @@ def test_a_freshly_trained_model_finds_the_stored_hits(spark, sample_folder):
     judged = [report_id for report_id in active if len(earlier[report_id, True]) >= 30]
     assert judged
     for report_id in judged:
-        hits, others = ([fresh[row["_id"], report_id]["score"] for row, _, _ in earlier[report_id, hit]] for hit in (1, 0))
+        hits = [fresh[row["_id"], report_id]["score"] for row, _, _ in earlier[report_id, True]]
+        others = [fresh[row["_id"], report_id]["score"] for row, _, _ in earlier[report_id, False]]
         assert plain.area_under_curve(hits, others) >= 0.8
 
 

@@ -75,7 +75,8 @@ def test_cross_source_overlap(spark, folder):
 
 def test_validate_message_dump(spark, folder):
     def violations(document):
-        yield from (f"missing:{k}" for k in ("_id", "metadata", "message", "author", "reports") if document.get(k) is None)
+        fields = ("_id", "metadata", "message", "author", "reports")
+        yield from (f"missing:{key}" for key in fields if document.get(key) is None)
         if isinstance(meta := document.get("metadata"), dict):
             required = ("type", "message_words", "source", "source_import")
             yield from (f"missing:metadata.{key}" for key in required if meta.get(key) is None)
@@ -110,10 +111,12 @@ def test_export_store_dump(spark, folder):
         millis = date and (date - plain.EPOCH) // timedelta(milliseconds=1)
         number = url if regex.fullmatch("[1-9][0-9]*", url or "") and int(url) < 2**63 else None
         wrapped = {"date": date and {"$date": millis}, "url": {"$numberLong": url} if number else url}
-        document = stored | {"_id": {"$oid": stored["_id"]}, "metadata": stored["metadata"] and stored["metadata"] | wrapped}
+        metadata = stored["metadata"] and stored["metadata"] | wrapped
+        document = stored | {"_id": {"$oid": stored["_id"]}, "metadata": metadata}
         row = exported[stored["_id"]]
         assert json.loads(row.pop("line")) == without_nulls(document)
-        assert list(row.values())[1:] == [millis, number, None if number else url, stored["message"], len(stored["reports"] or [])]
+        assert (row["date_ms"], row["number_url"], row["link_url"]) == (millis, number, None if number else url)
+        assert (row["message"], row["entries"]) == (stored["message"], len(stored["reports"] or []))
 
 
 def test_live_import_stream(spark, folder):
@@ -134,21 +137,26 @@ def test_translated_sentiment_equals_rating_the_translated_posts(spark, sample_f
     english_for = {dutch: english for english, listed in DUTCH_BY_ENGLISH.items() for dutch in listed.split()}
     translated = [
         {"arrival": row["arrival"], "metadata": {"lang": "en"}}
-        | {"message": " ".join(english_for.get(word, "untranslated") for word in plain.tokens(row["message"]))}
+        | {"message": " ".join(english_for.get(word, word) for word in plain.tokens(row["message"]))}
         for row in plain.dutch_messages(sample_folder)
     ]
     unchanged = {name: table(sample_folder, name) for name in ("report_defs", "sentiment_lexicon")}
     english_folder = rough_tables.write(tmp_path, unchanged | {"incoming_messages": translated})
     expected = run_sql(english_folder, messages_sql.SENTIMENT_SCORES)
     assert {np.sign(row["polarity"] or 0) for row in expected} == {-1, 0, 1}
-    assert_same_rows(messages.translated_sentiment(spark, sample_folder), expected)
+    english = {row["arrival"]: row["message"] for row in translated}
+    result = messages.translated_sentiment(spark, sample_folder).drop("translated_words")
+    assert_same_rows(result, [row | {"english": english[row["arrival"]]} for row in expected])
 
 
 def test_home_location_spread(spark, folder):
     def most_frequent(cells):
         return min(Counter(cells).items(), key=lambda tally: (-tally[1], tally[0]))[0]
 
-    posts = plain.grouped(plain.first_statuses(folder), lambda s: (plain.field(s, "author", "screen_name") or "").lower())
+    def handle(status):
+        return (plain.field(status, "author", "screen_name") or "").lower()
+
+    posts = plain.grouped(plain.first_statuses(folder), handle)
     posts.pop("", None)
     contacts, homes = {person: set() for person in posts}, {}
     for person, own in posts.items():
@@ -159,7 +167,8 @@ def test_home_location_spread(spark, folder):
         if points := [point for post in own if (point := plain.point_of(post))]:
             homes[person] = (*most_frequent((int(lon * 4), int(lat * 4)) for lon, lat in points), 0)
     for step in range(1, len(posts)):
-        votes = {person: [homes[c][:2] for c in contacts[person] & homes.keys()] for person in posts.keys() - homes.keys()}
+        unplaced = posts.keys() - homes.keys()
+        votes = {person: [homes[other][:2] for other in contacts[person] & homes.keys()] for person in unplaced}
         homes |= {person: (*most_frequent(cells), step) for person, cells in votes.items() if cells}
     expected = [
         dict(zip(("person", "cell_x", "cell_y", "round_no"), (plain.pseudonym(person), *homes.get(person, [None] * 3))))

@@ -67,7 +67,9 @@ def test_archive_lines_are_checked_and_parsed_once(spark, sample_folder):
     assert physical_plan(deliveries.archive_locale_mix(spark, sample_folder)).count("from_json") == 2
 
 
-@pytest.mark.parametrize("query", [insights.daily_topic_trend, insights.author_topic_episodes, insights.report_coverage])
+@pytest.mark.parametrize(
+    "query", [insights.daily_topic_trend, insights.author_topic_episodes, insights.report_coverage]
+)
 def test_reports_over_scores_read_no_texts(spark, sample_folder, settings, query):
     settings("spark.sql.maxMetadataStringLength", 10_000)
     read = " ".join(re.findall(r"ReadSchema: (.*)", physical_plan(query(spark, sample_folder))))

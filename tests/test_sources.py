@@ -31,8 +31,9 @@ def write_archive(path, lines):
 
 def write_dump_of_pages(path, texts):
     pages = "".join(
-        f"  <page>\n<title>T{no}</title><ns>0</ns><id>{no}</id>{'<redirect />' if no == 0 else ''}\n<revision><id>9</id>"
-        f'<contributor><id>8</id></contributor><text xml:space="preserve">{text}</text></revision>\n  </page>\n'
+        f"  <page>\n<title>T{no}</title><ns>0</ns><id>{no}</id>{'<redirect />' if no == 0 else ''}\n"
+        "<revision><id>9</id><contributor><id>8</id></contributor>"
+        f'<text xml:space="preserve">{text}</text></revision>\n  </page>\n'
         for no, text in enumerate(texts)
     )
     document = f'<mediawiki xmlns="http://example.com/export"><siteinfo></siteinfo>\n{pages}</mediawiki>'
@@ -56,7 +57,8 @@ def test_a_folder_yields_its_marked_files_and_a_list_any_file(spark, tmp_path):
 
 def test_each_export_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER + '1-7-2018 12:00;u1;post;anna;" a;""b""\n\\"\n')
-    (tmp_path / "b.csv").write_bytes("﻿bericht tekst;extra;auteur;type;url;datum\r\nhoi;x;;comment;u2;nooit\r\n".encode())
+    reordered = "bericht tekst;extra;auteur;type;url;datum\r\nhoi;x;;comment;u2;nooit\r\n"
+    (tmp_path / "b.csv").write_bytes(reordered.encode("utf-8-sig"))
     (tmp_path / "header only.csv").write_text(HEADER)
     (tmp_path / "empty.csv").touch()
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER};u3;;;ingepakt".encode()))
@@ -82,7 +84,8 @@ def test_positions_restart_in_each_file_and_survive_dealing_out_a_large_one(spar
     for name, size in sizes.items():
         write_archive(tmp_path / name, map(str, range(size)))
     lines = archives.read_archives(spark, str(tmp_path), step=10)
-    expected = [{"file_name": name, "line_no": no, "line": str(no)} for name in sizes for no in range(0, sizes[name], 10)]
+    sampled = [(name, no) for name, size in sizes.items() for no in range(0, size, 10)]
+    expected = [{"file_name": name, "line_no": no, "line": str(no)} for name, no in sampled]
     assert_same_rows(lines, expected)
     assert lines.filter("file_name = 'large.gz'").selectExpr("spark_partition_id()").distinct().count() > 1
 
@@ -116,7 +119,8 @@ def test_a_dump_survives_the_round_trip(spark, sample_folder, tmp_path):
 def test_one_compressed_encyclopedia_dump_is_read_by_several_tasks(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", 50_000)
     texts = [" " + random.Random(no).randbytes(500).hex() for no in range(600)]
-    pages = wiki.read_pages(spark, write_dump_of_pages(tmp_path / "pages.xml.bz2", [f"{text} &lt;b&gt;" for text in texts]))
+    dump = write_dump_of_pages(tmp_path / "pages.xml.bz2", [f"{text} &lt;b&gt;" for text in texts])
+    pages = wiki.read_pages(spark, dump)
     expected = [
         {"id": no, "title": f"T{no}", "ns": 0, "redirect": None if no else "", "revision": {"text": f"{text} <b>"}}
         for no, text in enumerate(texts)

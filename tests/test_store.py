@@ -48,8 +48,12 @@ def stored(spark, rough_folder):
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_the_first_write_fixes_the_message_and_results_pile_up(spark, store, settings, broadcast_rows):
     settings(BROADCAST_ROWS.setting, broadcast_rows)
-    first = deliveries(spark, (8, "u1", "tweede", [("r2", 0.1)]), (7, "u1", "eerste", [("r1", 0.5)]), (9, "u3", "stil", []))
-    second = deliveries(spark, (1, "u1", "derde", [("r1", 0.5), ("r1", 0.7)]), (2, "u2", "ander", []), (3, None, "los", []))
+    first = deliveries(
+        spark, (8, "u1", "tweede", [("r2", 0.1)]), (7, "u1", "eerste", [("r1", 0.5)]), (9, "u3", "stil", [])
+    )
+    second = deliveries(
+        spark, (1, "u1", "derde", [("r1", 0.5), ("r1", 0.7)]), (2, "u2", "ander", []), (3, None, "los", [])
+    )
     expected = [("u1", "eerste", [("r1", 0.5), ("r1", 0.7), ("r2", 0.1)]), ("u2", "ander", []), ("u3", "stil", [])]
     store.upsert(first)
     store.upsert(second)
@@ -123,7 +127,8 @@ def test_adjacent_date_ranges_share_no_message_and_miss_none(store, stored):
     def ids(records, start, end):
         return [row["_id"] for row in messages_between(records, start, end).collect()]
 
-    assert ids(store.read(), early, noon) + ids(store.read(), noon, late) == ids(store.read().drop("post_day"), early, late)
+    by_day = store.read()
+    assert ids(by_day, early, noon) + ids(by_day, noon, late) == ids(by_day.drop("post_day"), early, late)
 
 
 @pytest.mark.parametrize("job", [maintenance.rescore, maintenance.fill_missing])

@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postlens.plans.imports import rejected_lines
 from postlens.queries import store_sql, streams_sql
 from postlens.queries.common import DEMO_SECRET, flat_message, store_summary, topic_analyser, topic_chain
-from postlens.plans.imports import rejected_lines
 from postlens.sinks import versioned
 from postlens.sinks.store import MessageStore
 from postlens.sources.tables import TABLES, read_stream, read_table
@@ -37,15 +37,16 @@ class Inbox:
 
 @pytest.fixture
 def with_stops(monkeypatch):
-    """Runs a job to its end, although it is stopped and restarted after every single write."""
+    """Runs a job to its end, although it is stopped and restarted after its first write to each table."""
     monkeypatch.setattr(versioned, "MAX_SEGMENTS", 2)
     write = versioned.VersionedTable._write
 
     def write_and_stop(self, *args):
-        write(self, *args)
+        path = write(self, *args)
         if self.path not in stopped_at:
             stopped_at.add(self.path)
             raise OSError("stopped on purpose")
+        return path
 
     def run(job):
         with monkeypatch.context() as patch:
@@ -96,15 +97,17 @@ def test_hourly_topics(spark, rough_folder, tmp_path, with_stops):
 def test_saver_and_its_feed(spark, rough_folder, tmp_path, with_stops):
     inbox, store = Inbox(spark, tmp_path, rough_folder, "save_queue"), MessageStore(spark, str(tmp_path / "store"))
     earlier = read_table(spark, rough_folder, "stored_messages")
-    run_in_three_sittings(inbox, lambda: saver.follow_deliveries(inbox.stream, store, earlier).awaitTermination(), with_stops)
+    run_in_three_sittings(
+        inbox, lambda: saver.follow_deliveries(inbox.stream, store, earlier).awaitTermination(), with_stops
+    )
     assert_same_rows(store_summary(store), run_sql(rough_folder, store_sql.MESSAGE_UPSERT))
     feed = saver.Saver(store, "deliveries").latest.read().orderBy("batch_id")
     assert [row["arrival"] for row in rows_of(feed)] == [piece[-1]["arrival"] for piece in inbox.pieces if piece]
 
 
 def test_all_stages_on_the_queue(spark, rough_folder, tmp_path, with_stops):
-    inbox, store = Inbox(spark, tmp_path, rough_folder, "incoming_messages"), MessageStore(spark, str(tmp_path / "store"))
-    chain = topic_chain(spark, rough_folder)
+    inbox = Inbox(spark, tmp_path, rough_folder, "incoming_messages")
+    store, chain = MessageStore(spark, str(tmp_path / "store")), topic_chain(spark, rough_folder)
     run_in_three_sittings(inbox, lambda: saver.follow_queue(inbox.stream, store, chain).awaitTermination(), with_stops)
     analysed = list(plain.analysed(rough_folder, plain.ingested_messages(rough_folder)))
     assert_same_rows(store_summary(store), plain.store_summary(analysed))
@@ -147,5 +150,9 @@ def test_archive_watcher_reads_each_file_once_however_old(spark, rough_folder, t
     messages = plain.archive_messages(rough_folder)
     assert_same_rows(watcher.messages.read().select("arrival.*", *flat_message()), messages)
     assert_same_rows(watcher.read(), plain.daily_totals(messages))
-    rejects = [row for row in table(rough_folder, "archive_lines") if ".gz" in row["file_name"] and plain.reject_reason(row["line"])]
-    assert_same_rows(rejected_lines(spark, watcher.folder).read().select("line"), [{"line": row["line"]} for row in rejects])
+    rejects = [
+        {"file_name": row["file_name"], "line_no": no, "line": row["line"], "reason": reason}
+        for no, row in plain.numbered(rough_folder, "archive_lines", "line_no")
+        if ".gz" in row["file_name"] and (reason := plain.reject_reason(row["line"]))
+    ]
+    assert_same_rows(rejected_lines(spark, watcher.folder).read(), rejects)

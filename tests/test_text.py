@@ -21,7 +21,8 @@ def value_of(spark, expression):
 
 
 def messages_with(spark, texts):
-    rows = [{"arrival": no, "message": text, "author": text, "metadata": {"lang": "nl"}} for no, text in enumerate(texts)]
+    dutch = {"metadata": {"lang": "nl"}}
+    rows = [{"arrival": no, "message": text, "author": text} | dutch for no, text in enumerate(texts)]
     return frame(spark, rows, schemas.INCOMING_MESSAGE)
 
 
