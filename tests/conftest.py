@@ -11,9 +11,18 @@ from tests import rough_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with an odd offset shows up any result that depends on the session's time zone.
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    session = build_session("local[4]", settings | {"spark.driver.memory": "4g"})
+    settings = {
+        # A zone with an odd offset shows up any result that depends on the session's time zone.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # The rest suits a few thousand tiny jobs.
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -36,9 +45,10 @@ def empty_folder(spark, tmp_path_factory):
     return rough_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["rough_folder", "sample_folder"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session", params=["rough", *os.environ.get("TEST_DATA_SETS", "sf0.01").split()])
+def folder(request, rough_folder):
+    """In turn the rough tables, and each subfolder of the test data that TEST_DATA_SETS names."""
+    return rough_folder if request.param == "rough" else str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
 @pytest.fixture
