@@ -5,19 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.numbers import is_finite
 from postlens.functions.times import utc_week
 from postlens.operators.frames import from_records
 from postlens.operators.joins import lookup_join
-from postlens.operators.results import best_scores, own_scores, score_pairs
+from postlens.operators.results import best_scores, grouped_results
 
 
 def report_coverage(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """Per defined or used report id: the messages with a result, without one, and with conflicting scores."""
-    lists = stored.select(score_pairs().alias("pairs"))
-    per_id = lists.withColumn("report_id", F.explode(F.array_distinct("pairs.report_id")))
+    finite_scores = F.filter("results.score", is_finite).alias("scores")
     disagree = F.array_min("scores") < F.array_max("scores")
     used = (
-        per_id.select("report_id", own_scores("pairs").alias("scores"))
+        grouped_results(stored, ["score"])
+        .select("report_id", finite_scores)
         .dropna(subset="report_id")
         .groupBy("report_id")
         .agg(F.count("*").alias("covered"), F.count_if(disagree).alias("conflicting"))

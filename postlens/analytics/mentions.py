@@ -15,9 +15,11 @@ def mention_graph(stored: DataFrame) -> DataFrame:
     Both directions of a pair are counted in one group, so finding the reverse takes no join.
     """
     author, mentioned = F.col("author"), F.col("mentioned")
-    mentions = stored.select(
-        "author", "metadata.date", F.explode(F.array_distinct(mentioned_pseudonyms("message"))).alias("mentioned")
-    ).filter(author != mentioned)
+    mentions = (
+        stored.select("author", "metadata.date", "message")
+        .withColumn("mentioned", F.explode(F.array_distinct(mentioned_pseudonyms("message"))))
+        .filter(author != mentioned)
+    )
 
     def tally(direction: Column) -> Column:
         last_at = F.max(F.when(direction, F.col("date")))

@@ -21,7 +21,7 @@ from postlens.queries import deliveries, insights, messages, models, store, stre
 from postlens.session import build_session
 from postlens.sinks.dumps import write_dump
 from postlens.sinks.store import MessageStore
-from postlens.sinks.versioned import read_current
+from postlens.sinks.versioned import VersionedTable, read_current
 from postlens.sources.tables import read_stream
 from postlens.streaming import imports as stream_imports
 from postlens.streaming import monitors, saver
@@ -47,6 +47,7 @@ _OPTIONS = {
     "imported": {"help": "the folder that an import or watch-archives wrote to"},
     "view": {"choices": list(_MONITORS)},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "table": {"help": "a table that a job keeps current, such as <store>/messages"},
     "tables": {"help": "a folder with one <table>.parquet per table"},
     "--to": {"required": True, "help": "the folder to write to"},
     "--save": {"help": "write the rows to this new Parquet folder instead of showing the first"},
@@ -205,24 +206,27 @@ def export_dump(spark: SparkSession, args: Namespace) -> None:
 
 @_command("--store")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the store by day, and list the folders that are then no longer needed."""
-    target = _existing_store(spark, args)
-    maintenance.compact(target.read(), target)
-    print(*target.records.superseded(), sep="\n")
+    """Rewrite the store with each url once, laid out by day."""
+    maintenance.compact(_existing_store(spark, args))
+
+
+@_command("table")
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the subfolders of a written table that may be deleted."""
+    for path in VersionedTable(spark, args.table).superseded():
+        print(path)
 
 
 @_command("--store --reports --vectors")
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Add the current word model's results to every stored message."""
-    target = _existing_store(spark, args)
-    maintenance.rescore(target.read(), _topic_analyser(spark, args), target)
+    maintenance.rescore(_existing_store(spark, args), _topic_analyser(spark, args))
 
 
 @_command("--store --reports --vectors")
 def fill_missing(spark: SparkSession, args: Namespace) -> None:
     """Score the stored messages that lack the result of an active report."""
-    target = _existing_store(spark, args)
-    maintenance.fill_missing(target.read(), _topic_analyser(spark, args), target)
+    maintenance.fill_missing(_existing_store(spark, args), _topic_analyser(spark, args))
 
 
 @_command("files --to --method")

@@ -22,6 +22,11 @@ def metadata(date: Column, url: Column, kind: Column, importer: str, locale: Col
     ).alias("metadata")
 
 
+def only_metadata(*fields: str) -> Column:
+    """A `metadata` of just these fields, so that the others are neither read nor shuffled."""
+    return F.struct(*(f"metadata.{name}" for name in fields)).alias("metadata")
+
+
 def result(
     report_id: Column,
     score: Column | None = None,

@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMMENT = r"(?s)<!--.*?-->"
+# Markup that is never closed captures the rest of the page, to be put back. Otherwise every later
+# opening would search to the end again.
+_COMMENT = r"(?s)<!--.*?-->|(<!--.*)"
+_FOOTNOTE = r"(?s)<ref.*?</ref>|(<ref.*)"
 _EMPTY_FOOTNOTE = r"<ref[^<>]*/>"
-_FOOTNOTE = r"(?s)<ref.*?</ref>"
 _INNERMOST_TEMPLATE = r"\{\{[^{}]*+\}\}"
 _TAG = r"</?[A-Za-z][^<>]*+>"
 _EXTERNAL_ADDRESS = r"\[http[^ \]]*+"
@@ -15,8 +17,8 @@ _LINK = r"\[\[(?:[^\[\]]*\|)?([^\[\]|]*+)\]\]"
 def plain_text(markup: Column | str) -> Column:
     """The prose of a page: no comments, footnotes, templates or tags, and links reduced to their label."""
     text = F.coalesce(markup, F.lit(""))
-    for pattern in (_COMMENT, _EMPTY_FOOTNOTE, _FOOTNOTE):
-        text = F.regexp_replace(text, pattern, "")
+    for pattern, kept in ((_COMMENT, "$1"), (_EMPTY_FOOTNOTE, ""), (_FOOTNOTE, "$1")):
+        text = F.regexp_replace(text, pattern, kept)
     text = _without_templates(text)
     for pattern in (_TAG, _EXTERNAL_ADDRESS):
         text = F.regexp_replace(text, pattern, "")
@@ -30,18 +32,21 @@ def letter_words(text: Column, shortest: int, longest: int) -> Column:
 
 
 def _without_templates(text: Column) -> Column:
-    """Peel templates from the inside out, however deeply they nest."""
+    """Peel templates from the inside out until a pass changes nothing.
+
+    A column expression cannot break out of a loop. So the passes run in ever longer series, enough
+    for any depth that a string can hold, and a page that has settled skips the remaining series.
+    """
+
+    def unless_settled(page: Column, changed: Column) -> Column:
+        return F.when(F.octet_length(page["text"]) == page["earlier_size"], page).otherwise(changed)
 
-    def peel(state: Column, _: Column) -> Column:
-        size = F.octet_length(state["text"])
-        peeled = F.regexp_replace(state["text"], _INNERMOST_TEMPLATE, "")
-        return F.when(size == state["size"], state).otherwise(F.struct(peeled.alias("text"), size.alias("size")))
+    def peel(page: Column, _: Column) -> Column:
+        peeled = F.regexp_replace(page["text"], _INNERMOST_TEMPLATE, "")
+        return unless_settled(page, F.struct(peeled.alias("text"), F.octet_length(page["text"]).alias("earlier_size")))
 
-    def peel_all(page: Column) -> Column:
-        # Every pass that changes anything removes two opening braces, which bounds their number.
-        braces = F.octet_length(page) - F.octet_length(F.replace(page, F.lit("{")))
-        start = F.struct(page.alias("text"), F.lit(-1).alias("size"))
-        return F.aggregate(F.array_repeat(F.lit(0), F.shiftright(braces, 1)), start, peel)["text"]
+    def run_series(page: Column, passes: Column) -> Column:
+        return unless_settled(page, F.aggregate(F.array_repeat(F.lit(0), passes), page, peel))
 
-    # As a lambda's argument the text is computed once, although it is used several times.
-    return F.transform(F.array(text), peel_all)[0]
+    start = F.struct(text.alias("text"), F.lit(-1).alias("earlier_size"))
+    return F.aggregate(F.lit([3 * 8**no for no in range(10)]), start, run_series)["text"]

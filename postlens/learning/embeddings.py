@@ -50,12 +50,13 @@ def train_vectors(texts: DataFrame, training: Training = DEFAULT_TRAINING) -> Da
     """
     words = checkpoint(vocabulary(texts, training.min_occurrences))
     size = words.count()
+    # A word that was never seen in company gets a faint random vector.
+    fallback = _random_vector(training.dimension, training.seed)
     if size == 0:
-        return words.withColumn("vector", _random_vector(training))
+        return words.withColumn("vector", fallback)
     learned = (_factorise if training.method == "pmi" else _skip_gram)(texts, words, size, training)
-    # A word that was never seen in company keeps a faint random vector.
     has_meaning = (F.array_min("vector") < 0) | (F.array_max("vector") > 0)
-    vector = F.when(has_meaning, F.col("vector")).otherwise(_random_vector(training, 1 / training.dimension))
+    vector = F.when(has_meaning, F.col("vector")).otherwise(fallback)
     return words.join(learned, "word", "left").select("word", "occurrences", vector.alias("vector"))
 
 
@@ -92,12 +93,18 @@ def _positive_pmi(texts: DataFrame, words: DataFrame, size: int, window: int) ->
 
 
 def _factorise(texts: DataFrame, words: DataFrame, size: int, training: Training) -> DataFrame:
-    """Subspace iteration: each pass makes a word the weighted sum of its contexts' orthonormalised vectors."""
+    """Subspace iteration: each pass makes a word the weighted sum of its contexts' orthonormalised vectors.
+
+    All words share the strongest direction, which would make any two texts look alike. So one more
+    dimension is learned, and the last pass leaves that one out.
+    """
     contexts = checkpoint(bags(_positive_pmi(texts, words, size, training.window), "target", size))
-    vectors = words.select("word", _random_vector(training).alias("vector"))
-    for _ in range(training.passes):
-        model = WordModel(vectors, shape=(size, training.dimension))
-        sums = model.sum_bags(contexts, "target", partial(_mapped, _whitening(model.gram_matrix())))
+    width = training.dimension + 1
+    vectors = words.select("word", _random_vector(width, training.seed).alias("vector"))
+    for passes_left in reversed(range(training.passes)):
+        model = WordModel(vectors, shape=(size, width))
+        basis = _whitening(model.gram_matrix())
+        sums = model.sum_bags(contexts, "target", partial(_mapped, basis if passes_left else basis[:, 1:]))
         vectors = checkpoint(sums.selectExpr("target AS word", "CAST(vector AS array<float>)"))
     return vectors
 
@@ -107,10 +114,9 @@ def _mapped(linear_map: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:
-    """The map that makes the columns of a matrix orthonormal; directions without any weight are dropped."""
-    weights, directions = np.linalg.eigh(gram)
-    usable = weights > weights[-1] * 1e-10
-    return directions * np.where(usable, 1 / np.sqrt(np.where(usable, weights, 1)), 0)
+    """The map that makes the columns of a matrix orthonormal, strongest first; empty directions stay zero."""
+    directions, weights, _ = np.linalg.svd(gram, hermitian=True)
+    return directions / np.sqrt(np.where(weights > weights[0] * 1e-10, weights, np.inf))
 
 
 def _skip_gram(texts: DataFrame, words: DataFrame, size: int, training: Training) -> DataFrame:
@@ -130,8 +136,7 @@ def _skip_gram(texts: DataFrame, words: DataFrame, size: int, training: Training
     return model.getVectors().select("word", vector_to_array(F.col("vector"), "float32").alias("vector"))
 
 
-def _random_vector(training: Training, scale: float = 1.0) -> Column:
-    """Numbers between -scale and scale that depend only on the word and the seed."""
-    axes = F.sequence(F.lit(1), F.lit(training.dimension))
-    draws = F.transform(axes, lambda axis: F.xxhash64("word", axis, F.lit(training.seed)) * (scale / 2.0**63))
-    return draws.cast("array<float>")
+def _random_vector(dimension: int, seed: int) -> Column:
+    """A short vector that depends only on the word and the seed."""
+    draw = f"xxhash64(word, axis, {seed}) / pow(2, 63) / {dimension}"
+    return F.expr(f"transform(sequence(1, {dimension}), axis -> float({draw}))")

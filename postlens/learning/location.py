@@ -19,6 +19,8 @@ from postlens.sinks.versioned import VersionedTable
 
 # Each word is taken to have been seen this often more, spread like all words, so rare ones say little.
 SMOOTHING = 20.0
+# Naive Bayes is too sure of itself, so this share of the belief stays with where posts usually come from.
+DOUBT = 0.2
 MAX_CELLS = 4096
 
 _CELL = "cell_no int, cell_x int, cell_y int, lon double, lat double, posts bigint, words bigint"
@@ -84,11 +86,13 @@ def predict(posts: DataFrame, model: LocationModel | None, region: Region = NETH
         return posts.withColumns({axis: F.lit(None).cast("double") for axis in ("lon", "lat")})
     # Averaging can push a point on the border just outside.
     points = np.clip([[cell["lon"], cell["lat"]] for cell in model.cells], region[:2], region[2:])
-    log_prior = np.log([cell["posts"] for cell in model.cells])
+    posts_per_cell = np.array([cell["posts"] for cell in model.cells])
+    prior = posts_per_cell / posts_per_cell.sum()
 
     def best_points(evidence: np.ndarray) -> np.ndarray:
-        belief = log_prior + (evidence if evidence.size else np.zeros((len(evidence), 1)))
-        chances = np.exp(belief - belief.max(axis=1, keepdims=True))
+        log_odds = np.log(prior) + (evidence if evidence.size else np.zeros((len(evidence), 1)))
+        odds = np.exp(log_odds - log_odds.max(axis=1, keepdims=True))
+        chances = (1 - DOUBT) * odds / odds.sum(axis=1, keepdims=True) + DOUBT * prior
         distances = np.hypot(*(np.subtract.outer(axis, axis) for axis in points.T))
         return points[(chances @ distances).argmin(axis=1)]
 

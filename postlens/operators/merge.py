@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlens.functions.messages import MEASURES, derived_id, no_results
 from postlens.functions.numbers import largest_finite
 from postlens.operators.joins import lookup_join
+from postlens.operators.results import grouped_results
 from postlens.session import RECORD_RESULTS, materialise
 
 
@@ -59,13 +60,10 @@ def results_by_report(records: DataFrame, measures: Sequence[str] = MEASURES) ->
 
     A record without results gives one row with a null `report_id` and no entries.
     """
-    results = F.arrays_zip(*(F.col(f"reports.{name}").alias(name) for name in ("id", *measures)))
     posted_at = F.col("metadata.date").alias("posted_at")
-    slim = records.select(
-        "metadata.url", "author", "message", posted_at, "metadata.source_import", "part", results.alias("results")
+    own = grouped_results(
+        records, measures, "metadata.url", "author", "message", posted_at, "metadata.source_import", "part"
     )
-    per_id = slim.withColumn("report_id", F.explode_outer(F.array_distinct("results.id")))
-    own = per_id.withColumn("results", F.filter("results", lambda entry: F.equal_null(entry["id"], "report_id")))
     message = ["url", "report_id", "author", "message", "posted_at", "source_import"]
     per_row = own.select(
         *message,

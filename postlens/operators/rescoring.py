@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.messages import appended, no_results
+from postlens.functions.messages import appended, no_results, only_metadata
 from postlens.functions.numbers import largest_finite
 from postlens.operators.merge import starts_record
-from postlens.operators.results import own_scores, score_pairs
+from postlens.operators.results import slim_results
 from postlens.operators.topics import HIT_SCORE, TopicAnalyser
 
 
@@ -52,8 +52,10 @@ def fill_missing(stored: DataFrame, analyser: TopicAnalyser) -> DataFrame:
 
 def model_drift(stored: DataFrame, analyser: TopicAnalyser, hit_score: float = HIT_SCORE) -> DataFrame:
     """Per report, how the analyser's scores differ from the stored ones, and the hits gained and lost."""
-    scores = analyser.scores(stored.select("metadata", score_pairs().alias("earlier")))
-    pairs = scores.select("report_id", "score", F.array_max(own_scores("earlier")).alias("old"))
+    slim = stored.select(only_metadata("type", "message_words"), slim_results("score").alias("earlier"))
+    scores = analyser.scores(slim)
+    same_report = F.filter("earlier", lambda result: result["report_id"] == F.col("report_id"))
+    pairs = scores.select("report_id", "score", largest_finite(same_report["score"]).alias("old"))
     old, new = F.col("old"), F.col("score")
     return (
         pairs.filter(old.isNotNull())

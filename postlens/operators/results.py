@@ -1,5 +1,7 @@
 """Reading the results that stored messages carry."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,14 +9,28 @@ from postlens.functions.numbers import is_finite
 from postlens.operators.topics import HIT_SCORE
 
 
-def score_pairs() -> Column:
-    """A message's results reduced to `report_id` and `score`, so that a scan reads only those."""
-    return F.arrays_zip(F.col("reports.id").alias("report_id"), F.col("reports.score").alias("score"))
+def slim_results(*measures: str) -> Column:
+    """A message's results reduced to `report_id` and some measures, so that a scan reads only those."""
+    fields = [F.col(f"reports.{name}").alias(name) for name in measures]
+    return F.arrays_zip(F.col("reports.id").alias("report_id"), *fields)
+
 
+def grouped_results(messages: DataFrame, measures: Sequence[str], *keep: Column | str) -> DataFrame:
+    """One row per message and `report_id`: the columns to `keep`, and its `slim_results` with that id as `results`.
 
-def own_scores(pairs: str) -> Column:
-    """The finite scores in a column of `score_pairs` that belong to the row's `report_id`."""
-    return F.filter(pairs, lambda pair: (pair["report_id"] == F.col("report_id")) & is_finite(pair["score"]))["score"]
+    A message without results gives one row with null in both. Sorting each list groups it without a shuffle.
+    """
+    ends_run = "i = size(sorted) - 1 OR NOT result.report_id <=> sorted[i + 1].report_id"
+    ends = f"array_compact(transform(sorted, (result, i) -> if({ends_run}, i + 1, NULL)))"
+    start = "coalesce(get(ends, i - 1), 0)"
+    runs = f"transform(ends, (last, i) -> slice(sorted, {start} + 1, last - {start}))"
+    return (
+        messages.select(*keep, F.sort_array(slim_results(*measures)).alias("sorted"))
+        .withColumn("ends", F.expr(ends))
+        .withColumn("results", F.explode_outer(F.expr(runs)))
+        .withColumn("report_id", F.expr("results[0].report_id"))
+        .drop("sorted", "ends")
+    )
 
 
 def with_best_scores(messages: DataFrame, *keep: Column | str) -> DataFrame:
@@ -23,7 +39,7 @@ def with_best_scores(messages: DataFrame, *keep: Column | str) -> DataFrame:
     Rescoring can leave a message with several results for one report. They are reduced within the
     row, so nothing is shuffled.
     """
-    usable = F.filter(score_pairs(), lambda pair: pair["report_id"].isNotNull() & is_finite(pair["score"]))
+    usable = F.filter(slim_results("score"), lambda pair: pair["report_id"].isNotNull() & is_finite(pair["score"]))
     ranked = messages.select(*keep, F.sort_array(usable).alias("best"))
     last_per_id = F.filter(
         "best", lambda pair, index: ~pair["report_id"].eqNullSafe(F.get("best", index + 1)["report_id"])

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.messages import only_metadata
 from postlens.operators.cleaning import STRICT, CleaningRules, screen, split_words
 from postlens.operators.joins import lookup_join
 from postlens.operators.merge import has_url
@@ -30,7 +31,7 @@ def top_messages(stored: DataFrame, reports: DataFrame, k: int, min_score: float
 def distinct_posts(incoming: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """The first raw message of each url that passes gate and cleaning, with its words in `metadata`."""
     passed = screen(incoming, rules=rules).filter(has_url())
-    slim = passed.select("arrival", "message", F.struct("metadata.url", "metadata.type").alias("metadata"))
+    slim = passed.select("arrival", "message", only_metadata("url", "type"))
     return split_words(first_per_key(slim, "metadata.url", "arrival"))
 
 

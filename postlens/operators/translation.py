@@ -43,8 +43,8 @@ def to_english(messages: DataFrame, glossary: DataFrame) -> DataFrame:
 
     A word that the glossary lacks stays as it is, which is right for names and English loanwords.
     """
-    matched = with_matches(messages, glossary, messages.columns)
-    by_place = F.map_from_arrays("matches.place", "matches.english")
-    words = F.transform("metadata.message_words", lambda word, place: F.coalesce(by_place[place], word))
+    matched = with_matches(messages, glossary, messages.columns, unlisted_too=True)
+    words = F.transform("matches", lambda match: F.coalesce(match["english"], match["word"]))
     metadata = F.col("metadata").withField("message_words", words).withField("lang", F.lit(LOCALES[ENGLISH]))
-    return matched.withColumn("translated_words", F.size("matches")).withColumn("metadata", metadata).drop("matches")
+    translated = F.size(F.array_compact("matches.english"))
+    return matched.withColumns({"metadata": metadata, "translated_words": translated}).drop("matches")

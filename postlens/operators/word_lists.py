@@ -11,23 +11,25 @@ from postlens.operators.joins import lookup_join
 _KEY = ["lang", "word"]
 
 
-def with_matches(messages: DataFrame, word_list: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns to `keep`, and `matches`: the `place` and the entry of each listed word, in text order.
+def with_matches(
+    messages: DataFrame, word_list: DataFrame, keep: Sequence[str], unlisted_too: bool = False
+) -> DataFrame:
+    """The columns to `keep`, and `matches`: `place`, `word` and entry of each listed word, in text order.
 
     `word_list` holds each `lang` and `word` once. Messages with the same `arrival` must be copies, and
     give one row. The kept columns travel with a message's first word, so no join back is needed.
     """
-    words = messages.select(
-        "arrival",
-        F.struct(*keep).alias("kept"),
-        language_of("metadata.lang").alias("lang"),
-        "metadata.message_words",
-    ).select("arrival", "kept", "lang", F.posexplode_outer("message_words").alias("place", "word"))
-    entries = word_list.select(*_KEY, F.struct(*word_list.drop(*_KEY).columns).alias("entry"))
+    packed = messages.select(
+        "arrival", F.struct(*keep).alias("kept"), language_of("metadata.lang").alias("lang"), "metadata.message_words"
+    )
+    words = packed.select("arrival", "kept", "lang", F.posexplode_outer("message_words").alias("place", "word"))
     carried = words.withColumn("kept", F.expr("if(coalesce(place, 0) = 0, kept, NULL)"))
-    looked_up = lookup_join(carried, entries, _KEY, "left").dropna("all", subset=["kept", "entry"])
-    match = F.when(F.isnotnull("entry"), F.struct("place", "entry.*"))
+    entries = word_list.select(*_KEY, F.struct(*word_list.drop(*_KEY).columns).alias("entry"))
+    is_wanted = F.isnotnull("place" if unlisted_too else "entry")
+    looked_up = lookup_join(carried, entries, _KEY, "left").filter(is_wanted | F.isnotnull("kept"))
+    match = F.when(is_wanted, F.struct("place", "word", "entry.*"))
+    # `first` would copy the kept columns again for every further word.
     gathered = looked_up.groupBy("arrival").agg(
-        F.first("kept", ignorenulls=True).alias("kept"), F.sort_array(F.collect_set(match)).alias("matches")
+        F.collect_set("kept")[0].alias("kept"), F.sort_array(F.collect_set(match)).alias("matches")
     )
     return gathered.select("kept.*", "matches")

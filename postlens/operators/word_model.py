@@ -73,8 +73,9 @@ class WordModel:
         else:
             rows = materialise(rows.withColumn("_words", words), "texts")
             shared, rows = self._split_by_use(rows)
-            inputs |= {"words": F.col("_words"), "rare": F.col("_rare")}
-        summed = _summing_udf(shared, self.dimension, finish)(F.struct(*(c.alias(n) for n, c in inputs.items())))
+            inputs |= {name: F.col(f"_{name}") for name in ("words", "rare") if f"_{name}" in rows.columns}
+        packed = F.struct(*(column.alias(name) for name, column in inputs.items()))
+        summed = _summing_udf(shared, self.dimension, finish)(packed)
         added = rows.withColumns({"known_words": summed["known_words"], "vector": summed["vector"]})
         return added.drop("_words", "_text", "_rare")
 
@@ -98,7 +99,7 @@ class WordModel:
             return np.matmul(vectors.T, vectors, dtype=np.float64)
 
         if self._whole:
-            return product(self._whole.matrix)
+            return product(self._whole.matrix.reshape(-1, self.dimension))
         shape = (self.dimension, self.dimension)
         return sum_over_batches(self.vectors.select("vector"), lambda batch: product(to_matrix(batch[0])), shape)
 
@@ -113,12 +114,15 @@ class WordModel:
         return self.vectors.sparkSession.sparkContext.broadcast(tuple(table))
 
     def _split_by_use(self, rows: DataFrame) -> tuple[Broadcast, DataFrame]:
-        """Broadcast the most used words, and attach the vectors of each row's other words as `_rare`."""
+        """Broadcast the most used words. If those are not all, attach each row's other vectors as `_rare`."""
         keyed = rows.withColumn("_text", F.unhex(F.sha2(F.to_json("_words"), 224)))
         uses = keyed.select("_text", F.explode(F.array_distinct("_words")).alias("word"))
         counts = uses.groupBy("word").count().join(self.vectors, "word", "semi")
         most_used = materialise(counts.orderBy(F.desc("count"), "word").limit(self._room), "common-words")
         common = F.broadcast(most_used.select("word"))
+        table = _collect(self.vectors.join(common, "word", "semi"))
+        if len(table.words) < self._room:
+            return self._broadcast(table), rows
         rare_uses = uses.join(common, "word", "anti").distinct()
         # A word without a vector may be frequent too, so those go before the plain join.
         known_uses = lookup_join(rare_uses, self.vectors.select("word"), "word", "semi", self.size)
@@ -127,8 +131,7 @@ class WordModel:
             .groupBy("_text")
             .agg(F.collect_list(F.struct("word", "vector")).alias("_rare"))
         )
-        shared = self._broadcast(_collect(self.vectors.join(common, "word", "semi")))
-        return shared, salted_join(keyed, rare, ["_text"], find_hot_keys(keyed, ["_text"]), "left")
+        return self._broadcast(table), salted_join(keyed, rare, ["_text"], find_hot_keys(keyed, ["_text"]), "left")
 
 
 def bags(pairs: DataFrame, key: str, vocabulary_size: int) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs that keep the report table and the store in shape. Each may be run again safely."""
+"""Jobs that keep the report table and the store in shape. Each may be run again safely.
+
+The jobs that rewrite a store leave its old files readable, and imports may go on meanwhile. Given a
+`source` table of stored messages, they fill the store from that instead of from its own content.
+"""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -51,12 +55,10 @@ def read_definitions(spark: SparkSession, source: Source) -> list[dict[str, Any]
     return [{name: value for name, value in row.record.asDict().items() if value is not None} for row in parsed]
 
 
-def compact(stored: DataFrame, target: MessageStore) -> DataFrame:
-    """Rewrite messages into `target` with each url once, laid out by day; check it, and describe each day.
-
-    `target` may be the store they were read from: its old files stay readable throughout.
-    """
-    written = target.rewrite(target.admit(in_stored_order(stored)), by_day=True)
+def compact(store: MessageStore, source: DataFrame | None = None) -> DataFrame:
+    """Rewrite the store with each url once, laid out by day; check it, and describe each day."""
+    version, stored = _starting_point(store, source)
+    written = store.rewrite(store.admit(in_stored_order(stored)), version, by_day=True)
     days = checkpoint(
         _tally_per_url(stored, written)
         .groupBy("post_day")
@@ -69,18 +71,25 @@ def compact(stored: DataFrame, target: MessageStore) -> DataFrame:
         )
     )
     if not days.filter("NOT is_sound").isEmpty():
-        raise RuntimeError(f"The compacted store in {target.path} lacks a url or holds one twice.")
+        raise RuntimeError(f"The compacted store in {store.path} lacks a url or holds one twice.")
     return days.drop("is_sound")
 
 
-def rescore(stored: DataFrame, analyser: TopicAnalyser, target: MessageStore) -> DataFrame:
-    """Write the messages to `target` with current results beside the old ones, and list the changes."""
-    return _write_with_changes(rescoring.rescore(stored, analyser), target)
+def rescore(store: MessageStore, analyser: TopicAnalyser, source: DataFrame | None = None) -> DataFrame:
+    """Rewrite the store with current results beside the old ones, and list the changes."""
+    version, stored = _starting_point(store, source)
+    return _write_with_changes(rescoring.rescore(stored, analyser), store, version)
+
+
+def fill_missing(store: MessageStore, analyser: TopicAnalyser, source: DataFrame | None = None) -> DataFrame:
+    """Rewrite the store with the results its messages lacked, and list those results."""
+    version, stored = _starting_point(store, source)
+    return _write_with_changes(rescoring.fill_missing(stored, analyser), store, version)
 
 
-def fill_missing(stored: DataFrame, analyser: TopicAnalyser, target: MessageStore) -> DataFrame:
-    """Write the messages to `target` with the results they lacked, and list those results."""
-    return _write_with_changes(rescoring.fill_missing(stored, analyser), target)
+def _starting_point(store: MessageStore, source: DataFrame | None) -> tuple[int, DataFrame]:
+    version = store.records.version()
+    return version, store.read() if source is None else source
 
 
 def _tally_per_url(stored: DataFrame, written: DataFrame) -> DataFrame:
@@ -102,7 +111,7 @@ def _tally_per_url(stored: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
-def _write_with_changes(updated: DataFrame, target: MessageStore) -> DataFrame:
+def _write_with_changes(updated: DataFrame, store: MessageStore, version: int) -> DataFrame:
     """To score only once, the changes are written beside each record, where readers of the store ignore them."""
-    written = target.rewrite(updated, by_day="post_day" in updated.columns)
+    written = store.rewrite(updated, version, by_day="post_day" in updated.columns)
     return written.select(F.col("_id").alias("message_id"), F.inline("changes"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.analytics import intake, sketches
 from postlens.functions import text
+from postlens.functions.messages import only_metadata
 from postlens.operators import cleaning, search, translation
 from postlens.operators.analysers import Chain, load_analysers
 from postlens.operators.ingest import ingest, language_gate
@@ -36,15 +37,16 @@ def clean_by_retweet_marker(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message in lower case, with its words."""
-    words = F.col("metadata.message_words")
-    return cleaning.tokenise(_incoming(spark, folder)).select(
+    tokenised = cleaning.tokenise(_incoming(spark, folder)).select("arrival", "message", "metadata.message_words")
+    words = F.col("message_words")
+    return tokenised.select(
         "arrival", "message", text.joined(words).alias("words"), F.size(words).cast("bigint").alias("n_words")
     )
 
 
 def custom_stage_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """The tagged posts and their hashtags, found by a rule written in Python."""
-    messages = _incoming(spark, folder).select("arrival", "message", F.struct("metadata.url").alias("metadata"))
+    messages = _incoming(spark, folder).select("arrival", "message", only_metadata("url"))
     return apply_rule(messages, keep_tagged, adds={"hashtags": "array<string>"}).select(
         "arrival",
         "metadata.url",
@@ -55,7 +57,8 @@ def custom_stage_hashtags(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every message's score for every active topic."""
-    scores = topic_analyser(spark, folder).scores(cleaning.split_words(_incoming(spark, folder)))
+    messages = _incoming(spark, folder).select("arrival", "message", only_metadata("type"))
+    scores = topic_analyser(spark, folder).scores(cleaning.split_words(messages))
     return scores.select("arrival", "report_id", "score", text.joined("scored_words").alias("scored_words"))
 
 

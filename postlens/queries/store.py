@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import variants
-from postlens.functions.messages import result_count
+from postlens.functions.messages import only_metadata, result_count
 from postlens.functions.text import joined
 from postlens.operators import reports, rescoring, search
 from postlens.operators.ingest import unite
@@ -46,7 +46,7 @@ def message_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each day of the store after it is rewritten with every url once."""
-    return maintenance.compact(_stored(spark, folder), new_store(spark))
+    return maintenance.compact(new_store(spark), _stored(spark, folder))
 
 
 def export_store_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +82,8 @@ def messages_between(
     spark: SparkSession, folder: str, start: datetime = WEEK_START, end: datetime = WEEK_END
 ) -> DataFrame:
     """The stored messages of a date range, numbered in date order."""
-    metadata = F.struct("metadata.date", "metadata.url").alias("metadata")
-    found = search.messages_between(_stored(spark, folder).select("_id", "author", "message", metadata), start, end)
+    slim = _stored(spark, folder).select("_id", "author", "message", only_metadata("date", "url"))
+    found = search.messages_between(slim, start, end)
     posted_at = F.col("metadata.date").alias("posted_at")
     return found.select("seq_no", F.col("_id").alias("message_id"), posted_at, "metadata.url", "author", "message")
 
@@ -112,13 +112,13 @@ def message_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def rescore_store(spark: SparkSession, folder: str) -> DataFrame:
     """What scoring the whole store with the current word model adds to each message."""
-    return maintenance.rescore(_stored(spark, folder, spread=True), topic_analyser(spark, folder), new_store(spark))
+    return maintenance.rescore(new_store(spark), topic_analyser(spark, folder), _stored(spark, folder, spread=True))
 
 
 def backfill_missing_results(spark: SparkSession, folder: str) -> DataFrame:
     """The results that stored messages lacked for an active report, after adding them."""
     stored = _stored(spark, folder, spread=True)
-    return maintenance.fill_missing(stored, topic_analyser(spark, folder), new_store(spark)).select(
+    return maintenance.fill_missing(new_store(spark), topic_analyser(spark, folder), stored).select(
         "message_id", F.col("id").alias("report_id"), "score", joined("scored_words").alias("scored_words")
     )
 

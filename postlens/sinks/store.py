@@ -20,7 +20,8 @@ class MessageStore:
     """A store in a folder of its own.
 
     An upsert writes only its own batch, whatever the size of the store, and `read` merges the recent
-    batches with the rest. Merging is idempotent, so a replayed batch changes nothing.
+    batches with the rest. Merging is idempotent, so a replayed batch changes nothing, and
+    several imports may run at once.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -60,13 +61,16 @@ class MessageStore:
             self.keyless.append(keyless.selectExpr("CAST(arrival AS string)", stored_id, *_MESSAGE_COLUMNS))
         return merge_by_url(messages, crowded=any(url is not None for url in irregular))
 
-    def rewrite(self, records: DataFrame, by_day: bool = False) -> DataFrame:
-        """Make `records` the whole content, optionally in one folder per posting day; return them as written."""
+    def rewrite(self, records: DataFrame, up_to: int, by_day: bool = False) -> DataFrame:
+        """Put `records` in place of the versions `up_to` one, and return them as written.
+
+        Take that version before reading the store: whatever is upserted meanwhile then stays on top.
+        """
         if not by_day:
-            return self.records.replace(records)
+            return self.records.replace(records, up_to=up_to)
         # Unlike a repartition, a rebalance splits a day that is too large for one task.
         days = _with_day(records).hint("rebalance", "post_day")
-        return self.records.replace(days.sortWithinPartitions("post_day", "metadata.url"), "post_day")
+        return self.records.replace(days.sortWithinPartitions("post_day", "metadata.url"), "post_day", up_to)
 
 
 def _merge_versions(rows: DataFrame) -> DataFrame:

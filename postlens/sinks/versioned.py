@@ -1,11 +1,11 @@
 """Parquet tables that can be updated safely, because every write goes to a new subfolder.
 
-A subfolder `<first>-<last>-<attempt>` holds the versions from first to last, and counts once Spark
-has marked it `_SUCCESS`. A stopped write is therefore invisible, readers are never disturbed, and
-nothing has to be renamed or deleted, so it works on object stores. A table takes one writer at a time.
+A subfolder counts once it holds an empty marker file `_versions-<first>-<last>`, which is created
+last. A stopped write is therefore invisible, readers are never disturbed, and nothing has to be
+renamed or deleted, so this also works on object stores.
 """
 
-import re
+import time
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens.operators.frames import empty, union_all
-from postlens.sources.files import content_size, glob, literally
+from postlens.sources import files
 
 VERSION = "_version"
 MAX_SEGMENTS = 12
+_MARKER = "/_versions-"
 
 # Reduces the rows of several versions, told apart by the column `VERSION`, to the table's content.
 Fold = Callable[[DataFrame], DataFrame]
 
 
 class Segment(NamedTuple):
-    """A completely written subfolder."""
+    """A subfolder that holds the versions from `first` to `last`."""
 
     first: int
     last: int
@@ -41,9 +42,13 @@ class VersionedTable:
         self.schema = schema
         self.fold = fold or (lambda rows: rows)
 
+    def version(self) -> int:
+        """The newest version, or -1 if nothing has been written completely."""
+        return max((segment.last for segment in self._complete()), default=-1)
+
     def exists(self) -> bool:
         """Whether anything has been written completely."""
-        return bool(self.segments())
+        return self.version() >= 0
 
     def read(self) -> DataFrame:
         """The current content; empty if nothing is written yet and the schema is known."""
@@ -56,52 +61,53 @@ class VersionedTable:
             return union_all([scan.withColumn(VERSION, F.lit(version)) for version, scan in scans.items()])
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return empty(self.spark, f"{self.schema}, {VERSION} int")
+        return empty(self.spark, f"{self.schema}, {VERSION} bigint")
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add an increment. With a `version`, such as a stream's batch id, a repeated call does nothing."""
+        """Add an increment. With a `version`, such as a stream's batch id, a repeated call does nothing.
+
+        Otherwise its version is the time at which it is complete, so several jobs may append at once.
+        """
         segments = self.segments()
-        if version is not None and _next_version(segments) > version:
+        if version is not None and segments and segments[-1].last >= version:
             return
         if len(segments) >= MAX_SEGMENTS:
             self._combine(self._recent(segments))
-        version = _next_version(segments) if version is None else version
-        self._write(rows, version, version)
-
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make `rows` the whole content, and return them as written. They may stem from the present content."""
-        path = self._write(rows, 0, _next_version(self.segments()), partition_by)
+        path = self._write(rows)
+        version = self._now() if version is None else version
+        self._commit(Segment(version, version, path))
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, up_to: int | None = None) -> DataFrame:
+        """Put `rows` in place of the whole content, or only of the versions `up_to` one; return them as written."""
+        path = self._write(rows, partition_by)
+        self._commit(Segment(0, self._now() if up_to is None else up_to + 1, path))
         return _scan(self.spark, path, rows.schema)
 
     def compact(self) -> None:
         """Fold all increments into one segment, so that reading is a plain scan."""
         self._combine(self.segments())
 
-    def has_version(self, version: int) -> bool:
-        """Whether this version or a later one has been written."""
-        return _next_version(self.segments()) > version
-
     def segments(self) -> list[Segment]:
         """The segments that make up the current content, oldest first."""
-        current: list[Segment] = []
-        for segment in sorted(self._complete(), key=lambda found: (found.first, -found.last, found.path)):
-            if not current or segment.last > current[-1].last:
-                current.append(segment)
-        return current
+        return _current(self._complete())
 
     def superseded(self) -> list[str]:
         """The subfolders that may be deleted once their last reader has finished."""
         complete = self._complete()
-        return sorted(segment.path for segment in set(complete) - set(self.segments()))
+        return sorted(segment.path for segment in set(complete) - set(_current(complete)))
 
     def _complete(self) -> list[Segment]:
-        markers = glob(self.spark, f"{literally(self.path)}/*-*-*/_SUCCESS")
-        matches = (re.fullmatch(r"(.*/(\d+)-(\d+)-\w+)/_SUCCESS", marker) for marker in markers)
-        return [Segment(int(match[2]), int(match[3]), match[1]) for match in matches if match]
+        markers = files.glob(self.spark, f"{files.literally(self.path)}/*{_MARKER}*-*")
+        parts = (marker.rpartition(_MARKER) for marker in markers)
+        return [Segment(*map(int, versions.split("-")), path) for path, _, versions in parts]
+
+    def _now(self) -> int:
+        """Microseconds since the epoch, but well after the newest version even if this clock is behind."""
+        return max(time.time_ns() // 1000, self.version() + 1000)
 
     def _recent(self, segments: list[Segment]) -> list[Segment]:
         """The segments worth combining: an old one is left alone while it outweighs all newer ones."""
-        sizes = [content_size(self.spark, segment.path)[1] for segment in segments]
+        sizes = [files.content_size(self.spark, segment.path)[1] for segment in segments]
         start = 0
         while start < len(segments) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
@@ -109,18 +115,20 @@ class VersionedTable:
 
     def _combine(self, segments: list[Segment]) -> None:
         if len(segments) > 1:
-            self._write(self._folded(segments), segments[0].first, segments[-1].last)
+            self._commit(Segment(segments[0].first, segments[-1].last, self._write(self._folded(segments))))
 
     def _folded(self, segments: list[Segment]) -> DataFrame:
         rows = self.read_segments(segments)
         return (self.fold(rows) if len(segments) > 1 else rows).drop(VERSION)
 
-    def _write(self, rows: DataFrame, first: int, last: int, partition_by: str | None = None) -> str:
-        path = f"{self.path}/{first:08}-{last:08}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=partition_by)
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, partitionBy=partition_by)
         return path
 
+    def _commit(self, segment: Segment) -> None:
+        files.touch(self.spark, f"{segment.path}{_MARKER}{segment.first}-{segment.last}")
+
 
 def latest_per_key(*keys: str) -> Fold:
     """The fold in which a key's newest row replaces its older ones."""
@@ -131,16 +139,31 @@ def latest_per_key(*keys: str) -> Fold:
     return fold
 
 
+def sum_per_key(*keys: str, largest: tuple[str, ...] = ()) -> Fold:
+    """The fold that adds up increments; of the columns named in `largest` it keeps the maximum."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        measures = rows.drop(*keys, VERSION).columns
+        return rows.groupBy(*keys).agg(*((F.max if name in largest else F.sum)(name).alias(name) for name in measures))
+
+    return fold
+
+
 def read_current(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a path that holds either a versioned table or plain Parquet."""
+    """Read a path that holds either plain Parquet or a versioned table that needs no fold."""
     table = VersionedTable(spark, path, schema)
     return table.read() if table.exists() else _scan(spark, path, schema)
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(literally(path))
+    return reader.parquet(files.literally(path))
 
 
-def _next_version(segments: list[Segment]) -> int:
-    return segments[-1].last + 1 if segments else 0
+def _current(complete: list[Segment]) -> list[Segment]:
+    """The segments whose versions no other one covers."""
+    current: list[Segment] = []
+    for segment in sorted(complete, key=lambda found: (found.first, -found.last, found.path)):
+        if not current or segment.last > current[-1].last:
+            current.append(segment)
+    return current

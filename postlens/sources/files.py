@@ -32,7 +32,7 @@ class InputFile(NamedTuple):
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop `FileSystem` and `Path` objects for a path."""
-    location = _java(spark, "org.apache.hadoop.fs.Path", path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,6 +47,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.createNewFile(location)
+
+
 def content_size(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files under a path, and their bytes."""
     file_system, location = hadoop_path(spark, path)
@@ -124,13 +130,13 @@ def number_records(records: DataFrame, position: str) -> DataFrame:
 def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
     """Open a UTF-8 file, compressed or not, to look at its first lines."""
     file_system, location = hadoop_path(spark, path)
-    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory", file_system.getConf())
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
     codec = codecs.getCodec(location)
     stream = codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)
     with closing(stream):
-        reader = _java(spark, "java.io.BufferedReader", _java(spark, "java.io.InputStreamReader", stream, "UTF-8"))
+        reader = _java(spark, "java.io.BufferedReader")(_java(spark, "java.io.InputStreamReader")(stream, "UTF-8"))
         yield (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
 
 
-def _java(spark: SparkSession, class_name: str, *arguments: Any) -> Any:
-    return getattr(spark._jvm, class_name)(*arguments)
+def _java(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, class_name)

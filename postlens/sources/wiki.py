@@ -19,7 +19,7 @@ def read_pages(spark: SparkSession, source: Source) -> DataFrame:
     if not files:
         raise FileNotFoundError(f"No encyclopedia dump in {source}")
     pieces = spark.read.text([literally(file.path) for file in files], lineSep="</page>")
-    start = F.instr("value", "<page>")
+    start = F.regexp_instr("value", F.lit(r"<page[\s>]"))
     page = F.from_xml(F.concat(F.substr("value", start), F.lit("</page>")), _PAGE, _XML_OPTIONS)
     pages = pieces.filter(start > 0).select(F.inline(F.array(page)))
     target = F.when(F.col("redirect").isNotNull(), F.coalesce("redirect._title", F.lit("")))

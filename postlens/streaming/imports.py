@@ -10,13 +10,13 @@ from postlens.functions.locales import DUTCH
 from postlens.functions.times import utc_day
 from postlens.operators.ingest import ingest
 from postlens.plans.imports import imported_messages, sound_posts
-from postlens.sinks.versioned import VersionedTable
+from postlens.sinks.versioned import VersionedTable, sum_per_key
 from postlens.sources import archives
 from postlens.sources.files import literally
 from postlens.sources.live import live_messages
 from postlens.sources.tables import read_stream
 from postlens.streaming.job import StreamJob, launch
-from postlens.streaming.state import sum_per_key, with_earlier
+from postlens.streaming.state import with_earlier
 
 _LIVE_MESSAGE = (
     "arrival struct<received_at timestamp, id bigint>, message string, author string, "
@@ -65,7 +65,7 @@ class ArchiveWatcher(StreamJob):
         self.totals = VersionedTable(spark, f"{self.folder}/totals", totals, sum_per_key("post_day"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.messages.has_version(batch_id):
+        if self.messages.version() < batch_id:
             lines = archives.read_archives(self.spark, [file.path for file in batch.collect()])
             with sound_posts(lines, self.folder) as messages:
                 self.messages.append(ingest(messages, self._secret, self.language), batch_id)

@@ -12,9 +12,9 @@ from postlens.operators.merge import has_url
 from postlens.operators.ordering import number_rows, top_per_group
 from postlens.operators.results import best_scores, with_best_scores
 from postlens.operators.topics import HIT_SCORE, TopicAnalyser
-from postlens.sinks.versioned import VersionedTable, latest_per_key
+from postlens.sinks.versioned import VersionedTable, latest_per_key, sum_per_key
 from postlens.streaming.job import StreamJob, advance_state
-from postlens.streaming.state import sum_per_key, with_earlier
+from postlens.streaming.state import with_earlier
 
 WRITE_BATCH_SIZE = 100
 
@@ -51,7 +51,7 @@ class AnalysisPairing(StreamJob):
         return posts.withColumn("status", status.otherwise("none"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.posts.has_version(batch_id):
+        if self.posts.version() >= batch_id:
             advance_state(batch)
         else:
             self.posts.append(batch, batch_id)
@@ -86,7 +86,7 @@ class HourlyTopics(StreamJob):
         return firsts.filter(F.col("is_new") & F.col("post.date").isNotNull()).select("post")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.hours.has_version(batch_id):
+        if self.hours.version() >= batch_id:
             advance_state(batch)
         else:
             self.hours.append(self._increments(batch), batch_id)
@@ -115,9 +115,12 @@ class AuthorProfiles(StreamJob):
         posts = "url string, author string, best map<string, double>"
         self.posts = VersionedTable(spark, f"{self.folder}/posts", posts, latest_per_key("url"))
         profiles = "author string, report_id string, posts bigint, hits bigint, score_sum double, max_score double"
-        fold = sum_per_key("author", "report_id", largest=["max_score"])
+        fold = sum_per_key("author", "report_id", largest=("max_score",))
         self.profiles = VersionedTable(spark, f"{self.folder}/profiles", profiles, fold)
 
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return with_best_scores(stream.filter(has_url()), "metadata.url", F.struct("arrival", "author").alias("first"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with with_earlier(self._per_post(batch), self.posts, ["url"]) as found:
             is_new = F.col("earlier").isNull()
@@ -137,9 +140,8 @@ class AuthorProfiles(StreamJob):
 
     @staticmethod
     def _per_post(batch: DataFrame) -> DataFrame:
-        scored = with_best_scores(batch.filter(has_url()), "metadata.url", F.struct("arrival", "author").alias("first"))
         per_report = (
-            scored.select("url", "first", F.inline_outer("best"))
+            batch.select("url", "first", F.inline_outer("best"))
             .groupBy("url", "report_id")
             .agg(F.min("first").alias("first"), F.max("score").alias("score"))
         )
@@ -176,9 +178,11 @@ class TopPosts(StreamJob):
         schema = "report_id string, rank_no int, url string, score double"
         self.lists = VersionedTable(spark, f"{self.folder}/lists", schema)
 
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return best_scores(stream.filter(has_url()), "metadata.url").drop("hit")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        delivered = best_scores(batch.filter(has_url()), "metadata.url").drop("hit")
-        candidates = delivered.unionByName(self.lists.read().drop("rank_no"))
+        candidates = batch.unionByName(self.lists.read().drop("rank_no"))
         best = candidates.groupBy("report_id", "url").agg(F.max("score").alias("score"))
         self.lists.replace(top_per_group(best, "report_id", [F.desc("score"), "url"], self.k))
 
@@ -205,7 +209,7 @@ class LatestFeed(StreamJob):
         return stream.select("arrival", "metadata.url", "author", "message", result_count().alias("entries"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.feed.has_version(batch_id):
+        if self.feed.version() >= batch_id:
             return
         before = self._delivered()
         numbered = number_rows(batch, ["arrival"], "place", start=before)

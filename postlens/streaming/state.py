@@ -1,6 +1,6 @@
 """State in written tables, for jobs that need to know what a key held before this batch.
 
-Spark's own state store hands out only the new value of an aggregate. A job that uses these helpers
+Spark's own state store hands out only the new value of an aggregate. A job that uses this helper
 writes its state table last, so a replay after a stop sees the same earlier state as the first attempt.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.joins import lookup_join
 from postlens.session import cached
-from postlens.sinks.versioned import VERSION, Fold, VersionedTable
+from postlens.sinks.versioned import VERSION, VersionedTable
 
 
 @contextmanager
@@ -28,13 +28,3 @@ def with_earlier(batch: DataFrame, state: VersionedTable, keys: Sequence[str]) -
         earlier = state.fold(matches).drop(VERSION).select(*keys, F.struct("*").alias("earlier"))
         with cached(batch.join(earlier, list(keys), "left")) as found:
             yield found
-
-
-def sum_per_key(*keys: str, largest: Sequence[str] = ()) -> Fold:
-    """The fold that adds up increments; of the columns named in `largest` it keeps the maximum."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        measures = [name for name in rows.columns if name not in (*keys, VERSION)]
-        return rows.groupBy(*keys).agg(*((F.max if name in largest else F.sum)(name).alias(name) for name in measures))
-
-    return fold

@@ -41,6 +41,7 @@ def test_from_files_and_a_feed_to_a_maintained_store_and_its_dump(spark, tmp_pat
     run(f"load --exports ~in --archives ~in {both_analysers} --retweets marker")
     run(f"follow-live ~feed --format json {models}")
     run("compact --store ~store")
+    run("superseded ~store/messages")
     assert len(capsys.readouterr().out.split()) == 2
     run("init-reports --reports ~reports --definitions ~rain.json")
     run(f"fill-missing {models}")

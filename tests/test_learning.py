@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from postlens.functions.geo import NETHERLANDS
+from postlens.learning.embeddings import train_vectors
 from postlens.queries import models, words, words_sql
 from tests import brute_force as plain
 from tests import rough_tables
-from tests.helpers import assert_same_rows, rows_of, run_sql, table
+from tests.helpers import assert_same_rows, frame, rows_of, run_sql, table
 
 
 def of_split(rows, split, column):
@@ -217,6 +218,14 @@ def test_a_freshly_trained_model_finds_the_stored_hits(spark, sample_folder):
         hits = [fresh[row["_id"], report_id]["score"] for row, _, _ in earlier[report_id, True]]
         others = [fresh[row["_id"], report_id]["score"] for row, _, _ in earlier[report_id, False]]
         assert plain.area_under_curve(hits, others) >= 0.8
+        assert np.mean(others) < 0.2 < 0.5 < np.mean(hits)
+
+
+@pytest.mark.parametrize("texts", [[["alleen"]], [["alleen"], ["steeds", "samen"], None, []]])
+def test_words_without_company_still_get_a_vector(spark, texts):
+    rows = rows_of(train_vectors(frame(spark, [{"words": text} for text in texts * 10], "words array<string>")))
+    assert {row["word"] for row in rows} == {word for text in texts for word in text or []}
+    assert all(len(row["vector"]) == 200 and np.isfinite(row["vector"]).all() and any(row["vector"]) for row in rows)
 
 
 @pytest.mark.parametrize(

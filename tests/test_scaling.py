@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from postlens.analytics.graphs import connected_components, page_rank
 from postlens.operators.joins import lookup_join
 from postlens.operators.ordering import number_within, top_per_group
-from postlens.queries import deliveries, insights, messages
+from postlens.queries import deliveries, insights, messages, words
 from postlens.queries.common import topic_chain
 from postlens.session import BROADCAST_ROWS, TASK_ROWS, shared_folder
 from postlens.sources.tables import read_table
+from tests import rough_tables
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
 
 
@@ -76,6 +77,20 @@ def test_reports_over_scores_read_no_texts(spark, sample_folder, settings, query
     assert "score" in read and "message" not in read and "words" not in read
 
 
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [(messages.topic_scores, "scored_words"), (messages.translated_sentiment, "english"), (words.wiki_corpus, "words")],
+)
+def test_a_very_long_text_is_processed_whole(spark, tmp_path, query, column):
+    text = "niet ziek <!-- {{ [[ " * 50_000
+    tables = rough_tables.build() | {
+        "incoming_messages": [{"arrival": 1, "message": text, "metadata": {"lang": "nl"}}],
+        "wiki_pages": [{"id": 1, "title": "Lang", "ns": 0, "revision": {"text": text}}],
+    }
+    result = query(spark, rough_tables.write(tmp_path, tables))
+    assert {len(row[column].split()) for row in rows_of(result)} == {100_000}
+
+
 def edges_of(spark, pairs):
     rows = [{"source": str(source), "target": str(target), "weight": 1} for source, target in pairs]
     return frame(spark, rows, "source string, target string, weight bigint")

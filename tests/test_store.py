@@ -93,10 +93,29 @@ def test_a_write_that_stopped_is_invisible(spark, store):
     store.upsert(deliveries(spark, (1, "u1", "heel", [])))
     stopped = store.read().withColumn("message", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
-        store.rewrite(stopped)
+        store.rewrite(stopped, store.records.version())
     assert content(store) == [("u1", "heel", [])]
 
 
+@pytest.mark.parametrize("slow_job", ["upsert", "compact"])
+def test_what_another_job_upserts_during_a_slow_write_is_kept(spark, store, monkeypatch, slow_job):
+    store.upsert(deliveries(spark, (1, "u1", "eerst", [("r1", 0.1)])))
+    other_job, write = MessageStore(spark, store.path), store.records._write
+
+    def write_slowly(*args):
+        other_job.upsert(deliveries(spark, (1, "u1", "later", [("r2", 0.2)]), (2, "u2", "intussen", [])))
+        return write(*args)
+
+    monkeypatch.setattr(store.records, "_write", write_slowly)
+    expected = [("u1", "eerst", [("r1", 0.1), ("r2", 0.2)]), ("u2", "intussen", [])]
+    if slow_job == "upsert":
+        store.upsert(deliveries(spark, (1, "u3", "traag", [])))
+        expected.append(("u3", "traag", []))
+    else:
+        maintenance.compact(store)
+    assert content(store) == expected
+
+
 def test_increments_are_combined_as_they_pile_up_and_nothing_is_deleted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_SEGMENTS", 3)
     table = VersionedTable(spark, str(tmp_path), "id bigint, batch int", latest_per_key("id"))
@@ -110,10 +129,10 @@ def test_increments_are_combined_as_they_pile_up_and_nothing_is_deleted(spark, t
 
 
 def test_compacting_lays_the_store_out_by_day_and_can_be_repeated(store, stored):
-    first = rows_of(maintenance.compact(stored, store))
+    first = rows_of(maintenance.compact(store, stored))
     old_reader, before = store.read(), rows_of(store.read())
     assert store.keyless.read().count() == stored.filter("metadata.url is null").count()
-    assert_same_rows(maintenance.compact(store.read(), store), [day | {"merged_away": 0} for day in first])
+    assert_same_rows(maintenance.compact(store), [day | {"merged_away": 0} for day in first])
     assert_same_rows(store.read(), before)
     assert_same_rows(old_reader, before)
     assert all(Path(file).parent.name.startswith("post_day=") for file in store.read().inputFiles())
@@ -121,7 +140,7 @@ def test_compacting_lays_the_store_out_by_day_and_can_be_repeated(store, stored)
 
 
 def test_adjacent_date_ranges_share_no_message_and_miss_none(store, stored):
-    maintenance.compact(stored, store)
+    maintenance.compact(store, stored)
     early, noon, late = datetime(2018, 1, 2), datetime(2018, 1, 9, 12, tzinfo=UTC), datetime(2018, 1, 20)
 
     def ids(records, start, end):
@@ -134,13 +153,13 @@ def test_adjacent_date_ranges_share_no_message_and_miss_none(store, stored):
 @pytest.mark.parametrize("job", [maintenance.rescore, maintenance.fill_missing])
 def test_scoring_again_only_appends_and_a_second_run_adds_nothing(spark, rough_folder, store, stored, job):
     analyser = topic_analyser(spark, rough_folder)
-    job(stored, analyser, store)
+    job(store, analyser, stored)
     once = {row["_id"]: row for row in rows_of(store.read().drop("part"))}
     earlier = [row | {"reports": row["reports"] or []} for row in rows_of(stored)]
     cut_back = [once[row["_id"]] | {"reports": once[row["_id"]]["reports"][: len(row["reports"])]} for row in earlier]
     assert_same_rows(cut_back, earlier)
     assert all({"r1", "r2", "r3"} <= {result and result["id"] for result in row["reports"]} for row in once.values())
-    assert not any(change.get("added", True) for change in rows_of(job(store.read(), analyser, store)))
+    assert not any(change.get("added", True) for change in rows_of(job(store, analyser)))
     assert_same_rows(store.read().drop("part"), once.values())
 
 

@@ -39,18 +39,17 @@ class Inbox:
 def with_stops(monkeypatch):
     """Runs a job to its end, although it is stopped and restarted after its first write to each table."""
     monkeypatch.setattr(versioned, "MAX_SEGMENTS", 2)
-    write = versioned.VersionedTable._write
+    commit, stopped_at = versioned.VersionedTable._commit, set()
 
-    def write_and_stop(self, *args):
-        path = write(self, *args)
+    def commit_and_stop(self, segment):
+        commit(self, segment)
         if self.path not in stopped_at:
             stopped_at.add(self.path)
             raise OSError("stopped on purpose")
-        return path
 
     def run(job):
         with monkeypatch.context() as patch:
-            patch.setattr(versioned.VersionedTable, "_write", write_and_stop)
+            patch.setattr(versioned.VersionedTable, "_commit", commit_and_stop)
             while True:
                 try:
                     job()
@@ -59,7 +58,6 @@ def with_stops(monkeypatch):
                     assert "stopped on purpose" in str(error)
         assert stopped_at
 
-    stopped_at = set()
     return run
 
 
