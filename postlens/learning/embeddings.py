@@ -6,6 +6,7 @@ neighbouring words in one aggregation, and from then on works on the counts alon
 and no machine has to hold the model. MLlib's skip-gram is offered too, for vocabularies that fit one.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -21,7 +22,11 @@ from postlens.operators.joins import lookup_join
 from postlens.operators.word_model import WordModel, bags
 from postlens.session import MODEL_BYTES, checkpoint
 
+log = logging.getLogger(__name__)
+
 METHODS = ("pmi", "skip-gram")
+# Skip-gram averages what its tasks have learned, so with very many each learns too little.
+_MAX_SKIP_GRAM_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -122,14 +127,15 @@ def _whitening(gram: np.ndarray) -> np.ndarray:
 def _skip_gram(texts: DataFrame, words: DataFrame, size: int, training: Training) -> DataFrame:
     spark = texts.sparkSession
     if 4 * size * training.dimension > MODEL_BYTES.of(spark):
-        raise ValueError(f"Skip-gram would broadcast {size} vectors, more than {MODEL_BYTES.setting}; use 'pmi'.")
+        log.warning("Skip-gram would broadcast %d vectors, beyond %s; factorising instead.", size, MODEL_BYTES.setting)
+        return _factorise(texts, words, size, training)
     trainer = Word2Vec(
         inputCol="words",
         vectorSize=training.dimension,
         windowSize=training.window,
         minCount=training.min_occurrences,
         maxIter=training.passes,
-        numPartitions=spark.sparkContext.defaultParallelism,
+        numPartitions=min(spark.sparkContext.defaultParallelism, _MAX_SKIP_GRAM_TASKS),
         seed=training.seed,
     )
     model = trainer.fit(texts.select(F.array_compact("words").alias("words")).dropna())

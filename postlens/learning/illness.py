@@ -19,5 +19,5 @@ def predict(messages: DataFrame, words: WordModel, model: LinearModel | None) ->
     """Add each tokenised message's `probability`, which is null without a model."""
     if model is None:
         return messages.withColumn("probability", F.lit(None).cast("double"))
-    log_odds = words.with_sums(messages, F.col(_WORDS), model.apply)
+    log_odds = words.with_sums(messages, F.col(_WORDS), model.predictor())
     return log_odds.select(*messages.columns, (1 / (1 + F.exp(-F.col("vector")[0]))).alias("probability"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from postlens.functions.matrices import to_matrix, unit_rows
 from postlens.learning.vectors import features
 from postlens.operators.frames import from_records
+from postlens.operators.word_model import Finish
 from postlens.session import checkpoint
 from postlens.sinks.versioned import VersionedTable
 
@@ -28,17 +29,23 @@ class LinearModel(NamedTuple):
     weights: list[float]
     intercept: float
 
-    def apply(self, sums: np.ndarray) -> np.ndarray:
-        """The prediction for each row of summed word vectors, as one column."""
-        varying = unit_rows(sums) @ np.array(self.weights) if self.weights else np.zeros(len(sums))
-        return (varying + self.intercept)[:, None]
+    def predictor(self) -> Finish:
+        """A function from rows of summed word vectors to one column of predictions, for use in tasks."""
+        weights, intercept = np.array(self.weights), self.intercept
+
+        def predict(sums: np.ndarray) -> np.ndarray:
+            varying = unit_rows(sums) @ weights if weights.size else np.zeros(len(sums))
+            return (varying + intercept)[:, None]
+
+        return predict
 
     def column(self, vector: str) -> Column:
         """The prediction for a column of vectors."""
+        predict = self.predictor()
 
         @F.arrow_udf("double")
         def apply_linear_model(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.apply(to_matrix(vectors))[:, 0])
+            return pa.array(predict(to_matrix(vectors))[:, 0])
 
         return apply_linear_model(vector)
 

@@ -1,4 +1,7 @@
-"""Queries that run a streaming job over a table until it is used up, and return what the job wrote."""
+"""Queries that run a streaming job over a table until it is used up, and return what the job wrote.
+
+A table's files need not be in arrival order, so by default all that are there form one batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,11 +34,12 @@ def queue_to_store_stream(spark: SparkSession, folder: str) -> DataFrame:
     return store_summary(store)
 
 
-def saver_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def saver_stream_upsert(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The store after the analysers' deliveries have streamed into the stored messages."""
     store = new_store(spark)
     earlier = read_table(spark, folder, "stored_messages", spread=True)
-    saver.follow_deliveries(_deliveries(spark, folder), store, earlier).awaitTermination()
+    deliveries = stream_table(spark, folder, "save_queue", files_per_batch=files_per_batch)
+    saver.follow_deliveries(deliveries, store, earlier).awaitTermination()
     return store_summary(store)
 
 

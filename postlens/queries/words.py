@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import joined
 from postlens.learning import corpus, seeds
+from postlens.learning.embeddings import Training
 from postlens.learning.neighbours import nearest_neighbours
 from postlens.learning.vectors import directions
 from postlens.operators.cleaning import LENIENT
@@ -45,6 +46,11 @@ def train_post_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return train_model(texts, new_folder(spark, "model"))
 
 
+def wiki_skip_gram_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Word vectors learned from the encyclopedia by skip-gram, to compare with the default method."""
+    return train_model(_encyclopedia(spark, folder).articles, new_folder(spark, "model"), Training(method="skip-gram"))
+
+
 def train_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """The stored messages' topic scores under a model freshly trained on the encyclopedia."""
     path = new_folder(spark, "model")

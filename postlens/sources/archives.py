@@ -30,7 +30,7 @@ def read_archives(spark: SparkSession, source: files.Source, step: int = 1) -> D
     """Every `step`-th `line` of the archives, with its `file_name` and its `line_no` from 0."""
 
     def read(paths: list[str]) -> DataFrame:
-        # Spark picks the codec by the extension, so a name like 'posts.gz.1' is unpacked separately.
+        # Spark picks the codec by the extension, so a name like 'posts.gz.1' is fetched whole, up to 2 GB.
         frames = []
         if usual := [files.literally(path) for path in paths if path.endswith(FILE_MARKER)]:
             frames.append(spark.read.text(usual).select(files.file_path(), F.col("value").alias("line")))

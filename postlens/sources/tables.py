@@ -45,10 +45,13 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return _spread(table, folder, name) if spread else table
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, name: str, spread: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """Read a table's files as a stream; `spread` is as in `read_table`."""
     # A stream takes a single file only by way of a wildcard pattern.
-    stream = read_stream(spark, f"{literally(folder.rstrip('/'))}/{{{name}.parquet}}", TABLES[name])
+    pattern = f"{literally(folder.rstrip('/'))}/{{{name}.parquet}}"
+    stream = read_stream(spark, pattern, TABLES[name], files_per_batch=files_per_batch)
     return _spread(stream, folder, name) if spread else stream
 
 

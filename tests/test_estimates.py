@@ -6,6 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from postlens.analytics.sketches import frequent_words
 from postlens.learning.neighbours import nearest_neighbours
 from postlens.queries import insights, insights_sql, messages, models, words
 from tests import brute_force as plain
@@ -49,6 +50,13 @@ def test_frequent_words(spark, folder):
         assert row["known"] == (row["word"] in known)
 
 
+def test_frequent_words_among_far_more_rare_ones_than_the_sketch_has_counters(spark):
+    word = "CASE WHEN id % 100 = 0 THEN 'vaak' WHEN id % 300 = 1 THEN 'soms' ELSE string(id) END"
+    texts = spark.range(0, 300_000, numPartitions=7).selectExpr(f"array({word}) AS words")
+    [reported] = rows_of(frequent_words(texts, one_in=100))
+    assert reported["word"] == "vaak" and 3000 <= reported["occurrences"] <= 4500
+
+
 def test_mention_influence(spark, folder):
     edges = run_sql(folder, insights_sql.MENTION_GRAPH)
     accounts = {name: no for no, name in enumerate({edge[end] for edge in edges for end in ("author", "mentioned")})}

@@ -201,6 +201,12 @@ def test_post_vectors_on_the_routes_for_huge_inputs(spark, rough_folder, as_if_h
     assert trained_post_vectors(spark, rough_folder)
 
 
+def test_skip_gram_vectors_cover_the_vocabulary_and_carry_meaning(spark, sample_folder):
+    model = words.wiki_skip_gram_vectors(spark, sample_folder)
+    assert_same_rows(model.drop("vector"), run_sql(sample_folder, words_sql.VOCABULARY_COUNTS))
+    assert plain.words_near_their_kind(rows_of(model)) >= 14
+
+
 def test_a_freshly_trained_model_finds_the_stored_hits(spark, sample_folder):
     vocabulary = {row["word"] for row in run_sql(sample_folder, words_sql.VOCABULARY_COUNTS)}
     active, stored = plain.active_seeds(sample_folder, vocabulary), table(sample_folder, "stored_messages")
