@@ -5,6 +5,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens import schemas
@@ -90,7 +91,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     try:
         args.command(spark or build_session(), args)
-    except (FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"postlens: {problem}\n")
 
 

@@ -1,5 +1,8 @@
 """Report definitions: which analyses exist, who runs them and whether they can run."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ ILLNESS_REPORT = {
 # Every message gets a result per enabled report, so a longer list can only be a mistake.
 MAX_REPORTS = 10_000
 
+_FIELD_TYPES = {"_id": str, "name": str, "enabled": bool, "type": str, "mode": str, "parameters": list | tuple}
+
 
 def analyser_name() -> Column:
     """The analyser that runs a report, or null if it is not enabled or has no analyser."""
@@ -32,6 +37,15 @@ def snapshot(reports: DataFrame, analyser: str) -> list[Row]:
     return rows
 
 
+def check_definition(definition: Mapping[str, Any]) -> None:
+    """Refuse a user's definition that lacks a name or has a field of an unknown name or type."""
+    if not isinstance(definition, Mapping) or definition.get("name") is None:
+        raise ValueError(f"A report needs a name: {definition}")
+    for field, value in definition.items():
+        if field not in _FIELD_TYPES or not isinstance(value, _FIELD_TYPES[field] | None):
+            raise ValueError(f"Report {definition['name']!r} cannot have {field} = {value!r}.")
+
+
 def upsert_reports(reports: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply `changes` by name: their non-null fields overwrite, other fields and existing ids survive."""
     both = reports.alias("old").join(changes.alias("new"), "name", "full")

@@ -4,19 +4,19 @@ The jobs that rewrite a store leave its old files readable, and imports may go o
 `source` table of stored messages, they fill the store from that instead of from its own content.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from postlens import schemas
 from postlens.functions.messages import result_count
 from postlens.operators import rescoring
 from postlens.operators.frames import from_records, union_all
 from postlens.operators.merge import has_url, in_stored_order, starts_record
-from postlens.operators.reports import ILLNESS_REPORT, MAX_REPORTS, upsert_reports
+from postlens.operators.reports import ILLNESS_REPORT, MAX_REPORTS, check_definition, upsert_reports
 from postlens.operators.topics import TopicAnalyser
 from postlens.session import checkpoint
 from postlens.sinks.store import MessageStore
@@ -32,11 +32,9 @@ def initialize_reports(
 
     A table that does not exist yet starts from the `earlier` reports, if any are given.
     """
-    schema = StructType.fromDDL(schemas.REPORT)
     changes: dict[str, dict[str, Any]] = {}
     for definition in (ILLNESS_REPORT, *definitions):
-        if definition.get("name") is None or not definition.keys() <= set(schema.names):
-            raise ValueError(f"A report needs a name and may have the fields {schema.names}: {definition}")
+        check_definition(definition)
         changes.setdefault(definition["name"], {}).update(definition)
     supplied = from_records(spark, list(changes.values()), schemas.REPORT)
     table = VersionedTable(spark, path, schemas.REPORT)
@@ -46,13 +44,10 @@ def initialize_reports(
 
 def read_definitions(spark: SparkSession, source: Source) -> list[dict[str, Any]]:
     """The report definitions in files of plain or Extended JSON lines, each with the fields it supplies."""
-    lines = dumps.read_dump(spark, source).filter(F.trim("line") != "")
-    parsed = dumps.parse_reports(lines).take(MAX_REPORTS + 1)
-    if len(parsed) > MAX_REPORTS:
+    lines = dumps.read_dump(spark, source).filter(F.trim("line") != "").take(MAX_REPORTS + 1)
+    if len(lines) > MAX_REPORTS:
         raise ValueError(f"{source} holds more than {MAX_REPORTS} report definitions.")
-    if unreadable := [row.line for row in parsed if row.reason]:
-        raise ValueError(f"Not a report definition with a name: {unreadable[0]}")
-    return [{name: value for name, value in row.record.asDict().items() if value is not None} for row in parsed]
+    return [json.loads(row.line, object_hook=lambda fields: fields.get("$oid", fields)) for row in lines]
 
 
 def compact(store: MessageStore, source: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Extended JSON dumps of a document database: one message or report per line."""
+"""Extended JSON dumps of a document database: one document per line."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ _MESSAGE = (
     "_id variant, message string, author string, reports variant, metadata struct<date variant, url variant, "
     "type string, source string, source_import string, lang string, message_words variant>"
 )
-_REPORT = "_id variant, name variant, enabled boolean, type string, mode string, parameters variant"
 
 
 def read_dump(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,20 +42,12 @@ def parse_messages(lines: DataFrame) -> DataFrame:
         ).alias("metadata"),
         F.transform(variants.as_list(F.col("json.reports")), _result).alias("reports"),
     )
-    return _parse(lines, _MESSAGE, record, keys=("_id", "metadata.url"))
-
-
-def parse_reports(lines: DataFrame) -> DataFrame:
-    """Like `parse_messages`, for report definitions; they need only a name."""
-    record = F.struct(
-        _object_id(F.col("json._id")).alias("_id"),
-        variants.as_string(F.col("json.name")).alias("name"),
-        "json.enabled",
-        "json.type",
-        "json.mode",
-        variants.as_strings(F.col("json.parameters")).alias("parameters"),
+    reason = (
+        F.when(F.isnull("json"), "malformed")
+        .when(F.isnull("record._id"), "_id")
+        .when(F.isnull("record.metadata.url"), "metadata.url")
     )
-    return _parse(lines, _REPORT, record, keys=("name",))
+    return with_computed(with_json(lines, _MESSAGE), "record", record).withColumn("reason", reason).drop("json")
 
 
 def loaded(parsed: DataFrame) -> DataFrame:
@@ -91,14 +82,6 @@ def schema_violations(lines: DataFrame) -> DataFrame:
     return with_json(lines, fields).withColumn("violation", F.explode(violations)).drop("json")
 
 
-def _parse(lines: DataFrame, schema: str, record: Column, keys: tuple[str, ...]) -> DataFrame:
-    reason = F.when(F.col("json").isNull(), "malformed")
-    for key in keys:
-        reason = reason.when(F.col(f"record.{key}").isNull(), key)
-    parsed = with_computed(with_json(lines, schema), "record", record)
-    return parsed.withColumn("reason", reason).drop("json")
-
-
 def _object_id(value: Column) -> Column:
     return variants.as_string(F.coalesce(variants.member(value, "$oid"), value))
 

@@ -1,12 +1,13 @@
 """Semicolon-separated exports of a media-monitoring service."""
 
 import csv
-from collections import defaultdict
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from postlens.functions import times
 from postlens.functions.locales import DUTCH, LOCALES
@@ -32,8 +33,11 @@ def read_exports(spark: SparkSession, source: files.Source, step: int = 1) -> Da
     """
 
     def read_alike(header: tuple[str, ...], paths: list[str]) -> DataFrame:
-        cells = spark.read.csv(paths, ", ".join(f"cell_{no} string" for no in range(len(header))), **_DIALECT)
-        used = [F.col(f"cell_{header.index(name)}").alias(column) for name, column in _COLUMNS.items()]
+        # Spark refuses a schema in which a name is empty or, in any case, repeated.
+        spellings = Counter(name.lower() for name in header)
+        names = [name if name and spellings[name.lower()] == 1 else f"{name} ({no})" for no, name in enumerate(header)]
+        cells = spark.read.csv(paths, StructType([StructField(name, StringType()) for name in names]), **_DIALECT)
+        used = [F.col(names[header.index(name)]).alias(column) for name, column in _COLUMNS.items()]
         return cells.select(files.file_path(), *used)
 
     def read(paths: list[str]) -> DataFrame:

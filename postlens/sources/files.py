@@ -1,5 +1,6 @@
 """Finding input files on any Hadoop file system, and numbering their records."""
 
+import logging
 import math
 import re
 from collections import Counter
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from postlens.operators.frames import empty, union_all
 
+log = logging.getLogger(__name__)
+
 # A folder, a file, or a list of either.
 Source = str | Sequence[str]
 
@@ -77,6 +80,8 @@ def find_files(spark: SparkSession, source: Source, marker: str = "") -> list[In
             name = file.rpartition("/")[2]
             if status.isFile() and not name.startswith((".", "_")) and (marker in name or not is_folder):
                 found[file] = status.getLen()
+    if not found:
+        log.warning("Found no file like *%s* in %s.", marker, source)
     return [InputFile(*entry) for entry in sorted(found.items())]
 
 

@@ -19,5 +19,5 @@ def with_json(lines: DataFrame, schema: str) -> DataFrame:
     reading = F.from_json(wrapped, f"fields struct<{schema}>, reached boolean, flawed string", _STRICT)
     second_look = F.from_json(wrapped, "reached boolean", _STRICT)["reached"]
     reached = F.when(F.isnull("json.flawed"), F.col("json.reached")).otherwise(second_look)
-    is_closed = F.endswith(F.rtrim("line", F.lit(" \t\r\n")), F.lit("}"))
+    is_closed = F.btrim("line", F.lit(" \t\r\n")).endswith("}")
     return with_computed(lines, "json", reading).withColumn("json", F.when(is_closed & reached, F.col("json.fields")))

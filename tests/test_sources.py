@@ -57,7 +57,7 @@ def test_a_folder_yields_its_marked_files_and_a_list_any_file(spark, tmp_path):
 
 def test_each_export_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER + '1-7-2018 12:00;u1;post;anna;" a;""b""\n\\"\n')
-    reordered = "bericht tekst;extra;auteur;type;url;datum\r\nhoi;x;;comment;u2;nooit\r\n"
+    reordered = "bericht tekst;nr.;auteur;type;url;datum;URL;\r\nhoi;1;;comment;u2;nooit;anders;\r\n"
     (tmp_path / "b.csv").write_bytes(reordered.encode("utf-8-sig"))
     (tmp_path / "header only.csv").write_text(HEADER)
     (tmp_path / "empty.csv").touch()

@@ -170,5 +170,16 @@ def test_initialising_reports_is_safe_at_every_start(spark, tmp_path):
     assert_same_rows(maintenance.initialize_reports(spark, str(tmp_path), [mine]), first)
     switched_off = maintenance.initialize_reports(spark, str(tmp_path), [{"name": "Weer", "enabled": False}])
     assert_same_rows(switched_off, [row | {"enabled": row["name"] != "Weer"} for row in first])
-    with pytest.raises(ValueError, match="needs a name"):
-        maintenance.initialize_reports(spark, str(tmp_path), [{"name": "Weer", "enabeld": True}])
+
+
+@pytest.mark.parametrize(
+    ("definition", "complaint"),
+    [
+        ({"enabled": True}, "needs a name"),
+        ({"name": "Weer", "enabeld": True}, "cannot have enabeld"),
+        ({"name": "Weer", "enabled": "no"}, "cannot have enabled = 'no'"),
+    ],
+)
+def test_a_mistyped_definition_is_refused(spark, tmp_path, definition, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        maintenance.initialize_reports(spark, str(tmp_path), [definition])
