@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.joins import find_hot_keys, fits_broadcast, lookup_join, salted_join
+from postlens.operators.joins import find_hot_keys, fits_broadcast, lookup_join, salted_join, shuffle_join
 from postlens.session import TASK_ROWS, checkpoint, materialise
 
 _STEPS_PER_CYCLE = 10
@@ -73,12 +73,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
 
     `edges` is read several times, so it should be stored or checkpointed.
     """
-    ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
-    nodes = checkpoint(ends.groupBy("source").agg(F.sum("weight").alias("sent")))
-    passing = lookup_join(edges, nodes, "source").selectExpr("source", "target", f"{damping}D * weight / sent AS share")
-    # Along a loop without a share, each node keeps what it has from one step to the next.
-    shares = Edges(passing.union(nodes.select("source", "source", F.lit(None))))
-    state = nodes.selectExpr("source AS node", "0D AS rank", "1D AS step_0")
+    nodes, shares = _numbered_shares(edges, damping)
+    state = nodes.selectExpr("number AS node", "0D AS rank", "1D AS step_0")
     for cycle in count():
         pushed = _push(state, shares)
         mix = _best_mix(pushed) if cycle < _EXTRAPOLATED_CYCLES else np.ones(_STEPS_PER_CYCLE)
@@ -86,7 +82,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         state = pushed.selectExpr("node", f"rank + {_mixed(mix)} AS rank", f"{_mixed(remainder)} AS step_0")
         lowest, highest, total = state.agg(F.min("step_0"), F.max("step_0"), F.sum("rank")).first()
         if total is None or highest - lowest <= tolerance * (1 - highest):
-            return state.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
+            break
+    ranks = state.select(F.col("node").alias("number"), (F.col("rank") / F.lit(total)).alias("rank"))
+    return shuffle_join(nodes, ranks, "number").select("node", "rank")
 
 
 def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -108,6 +106,20 @@ def _finish_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
 
 
+def _numbered_shares(edges: DataFrame, damping: float) -> tuple[DataFrame, Edges]:
+    """Give each `node` a `number`, cheaper to shuffle than its name, and each edge its `share` of the source's rank."""
+    ends = edges.selectExpr("source AS node", "weight").union(edges.select("target", F.lit(0)))
+    totals = ends.groupBy("node").agg(F.sum("weight").alias("sent"))
+    nodes = checkpoint(totals.withColumn("number", F.monotonically_increasing_id()))
+    size = nodes.count()
+    for end in ("source", "target"):
+        edges = lookup_join(edges, nodes.toDF(end, f"{end}_sent", f"{end}_number"), end, size=size)
+    passing = edges.select("source_number", "target_number", damping * F.col("weight") / F.col("source_sent"))
+    # Along a loop without a share, each node keeps what it has from one step to the next.
+    keeping = nodes.select("number", "number", F.lit(None))
+    return nodes, Edges(passing.union(keeping).toDF("source", "target", "share"))
+
+
 def _push(state: DataFrame, shares: Edges) -> DataFrame:
     """Add the columns `step_1` and up: what arrives at each node when `step_0` is passed on that often."""
     steps = [f"step_{no}" for no in range(_STEPS_PER_CYCLE + 1)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.analytics.graphs import connected_components, page_rank
 from postlens.functions.text import mentioned_pseudonyms
-from postlens.operators.joins import lookup_join
+from postlens.operators.joins import lookup_join, shuffle_join
 from postlens.session import checkpoint
 
 
@@ -41,11 +41,11 @@ def circles(stored: DataFrame) -> DataFrame:
     mutual = mention_graph(stored).filter(F.col("mutual") & (F.col("author") < F.col("mentioned")))
     links = checkpoint(mutual.select(F.col("author").alias("source"), F.col("mentioned").alias("target")))
     contacts = links.select(F.explode(F.array("source", "target")).alias("node")).groupBy("node").count()
-    members = checkpoint(connected_components(links).join(contacts, "node"))
+    members = checkpoint(shuffle_join(connected_components(links), contacts, "node"))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = lookup_join(members, groups, "component").withColumnRenamed("node", "author")
     authors = stored.select("author").dropna().distinct()
-    return authors.join(linked, "author", "left").select(
+    return shuffle_join(authors, linked, "author", "left").select(
         "author",
         F.coalesce("group_id", "author").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -58,5 +58,5 @@ def influence(stored: DataFrame) -> DataFrame:
     weighted = mention_graph(stored).select("author", "mentioned", "messages")
     edges = checkpoint(weighted.toDF("source", "target", "weight"))
     audience = edges.groupBy(F.col("target").alias("node")).count()
-    ranked = page_rank(edges).join(audience, "node", "left").fillna(0, "count")
+    ranked = shuffle_join(page_rank(edges), audience, "node", "left").fillna(0, "count")
     return ranked.select("node", "rank", "count").toDF("account", "influence", "mentioned_by")

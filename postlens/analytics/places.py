@@ -14,7 +14,7 @@ from postlens.functions.pseudonyms import pseudonym
 from postlens.functions.times import from_feed_text, utc_week
 from postlens.operators.cleaning import STRICT
 from postlens.operators.frames import union_all
-from postlens.operators.joins import lookup_join
+from postlens.operators.joins import lookup_join, shuffle_join
 from postlens.operators.topics import HIT_SCORE, TopicAnalyser
 from postlens.session import checkpoint
 from postlens.sources.live import first_deliveries, position
@@ -57,7 +57,7 @@ def home_cells(statuses: DataFrame, secret: str, region: Region = NETHERLANDS) -
         votes = contacts.leaving(layers[-1]).selectExpr("target AS node", "cell")
         # Contacts go both ways, so whoever is reached again lies in one of the last two layers.
         layers.append(_place(votes, layers[-2:], len(layers)))
-    homes = people.join(union_all(layers), "node", "left")
+    homes = shuffle_join(people, union_all(layers), "node", "left")
     return homes.select(pseudonym("node", secret).alias("person"), "cell.*", "round_no")
 
 

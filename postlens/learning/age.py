@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.vectors import map_vectors
+from postlens.learning.features import author_vectors
 from postlens.learning.labels import OLDEST, YOUNGEST
 from postlens.learning.linear import LinearModel, fit_ridge
-from postlens.learning.vectors import author_vectors
+from postlens.operators.joins import shuffle_join
 from postlens.operators.word_model import WordModel
 
 
 def author_features(stored: DataFrame, words: WordModel) -> DataFrame:
     """Every `author` with the direction of all their words as `vector`, which is zero if there is none."""
-    authors = stored.select("author").dropna().distinct().join(author_vectors(stored, words), "author", "left")
+    names = stored.select("author").dropna().distinct()
+    authors = shuffle_join(names, author_vectors(stored, words), "author", "left")
     return authors.withColumn("vector", F.coalesce("vector", F.array_repeat(F.lit(0.0), max(words.dimension, 1))))
 
 
@@ -24,5 +27,5 @@ def predict(authors: DataFrame, model: LinearModel | None) -> DataFrame:
     """Add a plausible `predicted_age` to `author_features`; it is null without a model."""
     if model is None:
         return authors.withColumn("predicted_age", F.lit(None).cast("double"))
-    age = F.greatest(F.lit(float(YOUNGEST)), F.least(F.lit(float(OLDEST)), model.column("vector")))
-    return authors.withColumn("predicted_age", age)
+    age = map_vectors("vector", model.predictor())[0]
+    return authors.withColumn("predicted_age", F.greatest(F.lit(YOUNGEST), F.least(F.lit(OLDEST), age)))

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.matrices import to_matrix
-from postlens.learning.vectors import author_vectors, features
+from postlens.learning.features import author_vectors, features
 from postlens.operators.frames import sum_over_batches
+from postlens.operators.joins import shuffle_join
 from postlens.operators.word_model import WordModel
 from postlens.session import checkpoint
 
@@ -34,7 +35,7 @@ def author_groups(stored: DataFrame, model: WordModel, groups: int, seed: int =
         centres, means = _filled_groups(points, np.vstack([means, worst.vector]))
     placed = points.select("author", _placement(centres, means).alias("placement"))
     messages = stored.groupBy("author").agg(F.count("*").alias("messages"))
-    return placed.join(messages, "author").select("author", "messages", "placement.*")
+    return shuffle_join(placed, messages, "author").select("author", "messages", "placement.*")
 
 
 def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -17,8 +17,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.vectors import is_nonzero
 from postlens.learning.corpus import MIN_OCCURRENCES, vocabulary
-from postlens.operators.joins import lookup_join
+from postlens.operators.joins import lookup_join, shuffle_join
 from postlens.operators.word_model import WordModel, bags
 from postlens.session import MODEL_BYTES, checkpoint
 
@@ -60,9 +61,8 @@ def train_vectors(texts: DataFrame, training: Training = DEFAULT_TRAINING) -> Da
     if size == 0:
         return words.withColumn("vector", fallback)
     learned = (_factorise if training.method == "pmi" else _skip_gram)(texts, words, size, training)
-    has_meaning = (F.array_min("vector") < 0) | (F.array_max("vector") > 0)
-    vector = F.when(has_meaning, F.col("vector")).otherwise(fallback)
-    return words.join(learned, "word", "left").select("word", "occurrences", vector.alias("vector"))
+    vector = F.when(is_nonzero("vector"), F.col("vector")).otherwise(fallback)
+    return shuffle_join(words, learned, "word", "left").select("word", "occurrences", vector.alias("vector"))
 
 
 def _neighbour_counts(texts: DataFrame, window: int) -> DataFrame:

@@ -1,29 +1,16 @@
-"""Operations on tables that hold one `vector` per row."""
+"""Unit vectors of words and authors, the input of the learned jobs."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.matrices import to_lists, to_matrix, unit_rows
+from postlens.functions.matrices import unit_rows
+from postlens.functions.vectors import is_nonzero, map_vectors
 from postlens.operators.frames import with_computed
 from postlens.operators.joins import lookup_join
 from postlens.operators.word_model import WordModel, bags
 
 
-def unit_vector(vector: Column | str) -> Column:
-    """The vector scaled to length 1, or null if it is zero."""
-
-    @F.arrow_udf("array<double>")
-    def scale_to_unit(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        rows = pa.array(np.arange(len(matrix)), mask=~matrix.any(axis=1))
-        return to_lists(unit_rows(matrix)).take(rows)
-
-    return scale_to_unit(vector)
-
-
 def features() -> Column:
     """Column `vector` in the form that MLlib takes."""
     return array_to_vector(F.col("vector")).alias("features")
@@ -31,7 +18,7 @@ def features() -> Column:
 
 def directions(vectors: DataFrame) -> DataFrame:
     """The rows whose `vector` is not zero, with that vector scaled to length 1."""
-    return with_computed(vectors, "vector", unit_vector("vector")).filter(F.col("vector").isNotNull())
+    return vectors.filter(is_nonzero("vector")).withColumn("vector", map_vectors("vector", unit_rows))
 
 
 def author_vectors(stored: DataFrame, model: WordModel) -> DataFrame:
@@ -43,4 +30,5 @@ def author_vectors(stored: DataFrame, model: WordModel) -> DataFrame:
     tokens = stored.select("author", F.explode("metadata.message_words").alias("word")).dropna()
     known = lookup_join(tokens, model.vectors.select("word"), "word", "semi", model.size)
     counts = known.groupBy("author", "word").agg(F.count("*").alias("weight"))
-    return directions(model.sum_bags(bags(counts, "author", model.size), "author"))
+    units = model.sum_bags(bags(counts, "author", model.size), "author", unit_rows)
+    return with_computed(units, "vector", F.col("vector")).filter(is_nonzero("vector"))

@@ -3,16 +3,15 @@
 from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.matrices import to_matrix, unit_rows
-from postlens.learning.vectors import features
+from postlens.functions.matrices import unit_rows
+from postlens.functions.vectors import RowMap
+from postlens.learning.features import features
 from postlens.operators.frames import from_records
-from postlens.operators.word_model import Finish
 from postlens.session import checkpoint
 from postlens.sinks.versioned import VersionedTable
 
@@ -29,7 +28,7 @@ class LinearModel(NamedTuple):
     weights: list[float]
     intercept: float
 
-    def predictor(self) -> Finish:
+    def predictor(self) -> RowMap:
         """A function from rows of summed word vectors to one column of predictions, for use in tasks."""
         weights, intercept = np.array(self.weights), self.intercept
 
@@ -39,16 +38,6 @@ class LinearModel(NamedTuple):
 
         return predict
 
-    def column(self, vector: str) -> Column:
-        """The prediction for a column of vectors."""
-        predict = self.predictor()
-
-        @F.arrow_udf("double")
-        def apply_linear_model(vectors: pa.Array) -> pa.Array:
-            return pa.array(predict(to_matrix(vectors))[:, 0])
-
-        return apply_linear_model(vector)
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model; it supersedes one saved there earlier."""
         VersionedTable(spark, path).replace(from_records(spark, [self._asdict()], _SCHEMA))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.matrices import row_slices, to_matrix, unit_rows
-from postlens.learning.vectors import features
+from postlens.learning.features import features
 from postlens.operators.ordering import top_per_group
 from postlens.session import checkpoint
 

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that broadcast only what has been counted, and stay balanced when a few keys hold most rows."""
 
 import math
 from collections.abc import Sequence
@@ -40,6 +40,14 @@ def lookup_join(
     return salted_join(rows, lookup, keys, find_hot_keys(rows, keys), how)
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that grow with the data and have no hot keys.
+
+    Spark's size estimates miss what explodes and vectors add, so it is kept from broadcasting either side.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count the rows per key and return those that would overload a task."""
     task_rows = TASK_ROWS.of(rows.sparkSession)
@@ -54,8 +62,8 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join in which only the hot keys are split, and only their lookup rows copied."""
     if not hot.hashes:
-        return rows.join(lookup, list(keys), how)
+        return shuffle_join(rows, lookup, list(keys), how)
     salts = F.when(F.xxhash64(*keys).isin(hot.hashes), hot.salts).otherwise(1)
     split = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return shuffle_join(split, copied, [*keys, "_salt"], how).drop("_salt")

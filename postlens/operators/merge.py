@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.messages import MEASURES, derived_id, no_results
 from postlens.functions.numbers import largest_finite
-from postlens.operators.joins import lookup_join
+from postlens.operators.joins import lookup_join, shuffle_join
 from postlens.operators.results import grouped_results
 from postlens.session import RECORD_RESULTS, materialise
 
@@ -96,9 +96,9 @@ def _merge_in_parts(keyed: DataFrame) -> DataFrame:
     contents = dealt.groupBy("url", "share").agg(F.sort_array(F.collect_list("result")).alias("reports"))
     # By chance a share may stay empty, so the parts are numbered over those in use.
     in_use = dealt.groupBy("url").agg(F.sort_array(F.collect_set("share")).alias("in_use"))
-    heads = keyed.groupBy("url").agg(_first_message()).join(in_use, "url", "left")
+    heads = shuffle_join(keyed.groupBy("url").agg(_first_message()), in_use, "url", "left")
     slots = heads.withColumn("parts", F.size("in_use")).select("*", F.posexplode_outer("in_use").alias("no", "share"))
-    return slots.join(contents, ["url", "share"], "left").select(
+    return shuffle_join(slots, contents, ["url", "share"], "left").select(
         "url",
         "first",
         F.coalesce("reports", no_results()).alias("reports"),

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.matrices import run_sums, to_lists, to_matrix
+from postlens.functions.vectors import RowMap, map_vectors, sum_of
 from postlens.operators.frames import sum_over_batches
-from postlens.operators.joins import find_hot_keys, lookup_join, salted_join
+from postlens.operators.joins import find_hot_keys, lookup_join, salted_join, shuffle_join
 from postlens.session import MODEL_BYTES, materialise
 
 # The number of words that one row of `bags` is expected to hold at most.
@@ -27,8 +28,6 @@ BAG_WORDS = 50_000
 # An allowance for a word's text and its slot in the hash table.
 _BYTES_PER_WORD = 100
 
-Finish = Callable[[np.ndarray], np.ndarray]
-
 
 class _Table(NamedTuple):
     words: pd.Index
@@ -60,9 +59,14 @@ class WordModel:
         return {word: table.matrix[row].astype(np.float64) for word, row in zip(wanted, rows) if row >= 0}
 
     def with_sums(
-        self, rows: DataFrame, words: Column, finish: Finish | None = None, weights: Column | None = None
+        self,
+        rows: DataFrame,
+        words: Column,
+        finish: RowMap | None = None,
+        weights: Column | None = None,
+        average: bool = False,
     ) -> DataFrame:
-        """Add `known_words`, those of `words` that have a vector, and `vector`, the sum of their vectors.
+        """Add `known_words`, those of `words` that have a vector, and `vector`, the sum or `average` of their vectors.
 
         Order and repeats are kept, and a null list is empty. `finish` turns a matrix of sums into
         the values wanted instead, such as a few cosines, so that whole vectors need not leave the task.
@@ -71,26 +75,21 @@ class WordModel:
         if self._whole:
             shared = self._shared
         else:
-            rows = materialise(rows.withColumn("_words", words), "texts")
-            shared, rows = self._split_by_use(rows)
+            shared, rows = self._split_by_use(materialise(rows.withColumn("_words", words), "texts"))
             inputs |= {name: F.col(f"_{name}") for name in ("words", "rare") if f"_{name}" in rows.columns}
         packed = F.struct(*(column.alias(name) for name, column in inputs.items()))
-        summed = _summing_udf(shared, self.dimension, finish)(packed)
+        summed = _summing_udf(shared, self.dimension, finish, average)(packed)
         added = rows.withColumns({"known_words": summed["known_words"], "vector": summed["vector"]})
         return added.drop("_words", "_text", "_rare")
 
-    def sum_bags(self, word_bags: DataFrame, key: str, finish: Finish | None = None) -> DataFrame:
-        """The weighted sum of word vectors per key of `bags`; `finish` must be linear."""
-        parts = self.with_sums(word_bags, F.col("words"), finish, F.col("weights")).select(key, "vector")
+    def sum_bags(self, word_bags: DataFrame, key: str, finish: RowMap) -> DataFrame:
+        """Per key of `bags`, the weighted sum of word vectors, passed through `finish`."""
+        words, weights = F.col("words"), F.col("weights")
         if self.size <= BAG_WORDS:
-            return parts
+            return self.with_sums(word_bags, words, finish, weights).select(key, "vector")
+        parts = self.with_sums(word_bags, words, weights=weights)
         gathered = parts.groupBy(key).agg(F.collect_list("vector").alias("parts"))
-        total = F.aggregate(
-            F.slice("parts", 2, F.size("parts")),
-            F.col("parts")[0],
-            lambda so_far, part: F.zip_with(so_far, part, lambda left, right: left + right),
-        )
-        return gathered.select(key, total.alias("vector"))
+        return gathered.select(key, map_vectors(sum_of("parts"), finish).alias("vector"))
 
     def gram_matrix(self) -> np.ndarray:
         """The matrix of all vectors, transposed and multiplied by itself: `dimension` rows and columns."""
@@ -117,7 +116,7 @@ class WordModel:
         """Broadcast the most used words. If those are not all, attach each row's other vectors as `_rare`."""
         keyed = rows.withColumn("_text", F.unhex(F.sha2(F.to_json("_words"), 224)))
         uses = keyed.select("_text", F.explode(F.array_distinct("_words")).alias("word"))
-        counts = uses.groupBy("word").count().join(self.vectors, "word", "semi")
+        counts = shuffle_join(uses.groupBy("word").count(), self.vectors, "word", "semi")
         most_used = materialise(counts.orderBy(F.desc("count"), "word").limit(self._room), "common-words")
         common = F.broadcast(most_used.select("word"))
         table = _collect(self.vectors.join(common, "word", "semi"))
@@ -127,7 +126,7 @@ class WordModel:
         # A word without a vector may be frequent too, so those go before the plain join.
         known_uses = lookup_join(rare_uses, self.vectors.select("word"), "word", "semi", self.size)
         rare = (
-            known_uses.join(self.vectors, "word")
+            shuffle_join(known_uses, self.vectors, "word")
             .groupBy("_text")
             .agg(F.collect_list(F.struct("word", "vector")).alias("_rare"))
         )
@@ -140,8 +139,11 @@ def bags(pairs: DataFrame, key: str, vocabulary_size: int) -> DataFrame:
     Each word must be in the vocabulary and stand once per key. A large vocabulary is divided over
     several rows per key, which bounds the lists.
     """
-    shard = F.pmod(F.xxhash64("word"), F.lit(max(math.ceil(vocabulary_size / BAG_WORDS), 1)))
-    gathered = pairs.groupBy(key, shard).agg(F.collect_list(F.struct("word", "weight")).alias("bag"))
+    shards, row_key = math.ceil(vocabulary_size / BAG_WORDS), [key]
+    if shards > 1:
+        pairs, row_key = pairs.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(shards))), [key, "shard"]
+    # Gathering before the shuffle would make nothing smaller.
+    gathered = pairs.repartition(*row_key).groupBy(row_key).agg(F.collect_list(F.struct("word", "weight")).alias("bag"))
     return gathered.select(
         key, F.col("bag.word").alias("words"), F.col("bag.weight").cast("array<double>").alias("weights")
     )
@@ -149,9 +151,8 @@ def bags(pairs: DataFrame, key: str, vocabulary_size: int) -> DataFrame:
 
 def mean_vectors(messages: DataFrame, model: WordModel) -> DataFrame:
     """Add each message's `known_words` and their mean `vector`, which is null if there are none."""
-    summed = model.with_sums(messages, F.col("metadata.message_words"))
-    count = F.size("known_words")
-    return summed.withColumn("vector", F.when(count > 0, F.transform("vector", lambda total: total / count)))
+    averaged = model.with_sums(messages, F.col("metadata.message_words"), average=True)
+    return averaged.withColumn("vector", F.when(F.size("known_words") > 0, F.col("vector")))
 
 
 def _collect(vectors: DataFrame) -> _Table:
@@ -162,7 +163,7 @@ def _collect(vectors: DataFrame) -> _Table:
     return _Table(words, to_matrix(table["vector"]))
 
 
-def _summing_udf(shared: Broadcast, dimension: int, finish: Finish | None) -> Callable[[Column], Column]:
+def _summing_udf(shared: Broadcast, dimension: int, finish: RowMap | None, average: bool) -> Callable[[Column], Column]:
     @F.arrow_udf("known_words array<string>, vector array<double>")
     def sum_word_vectors(batch: pa.Array) -> pa.Array:
         inputs = dict(zip(batch.type.names, batch.flatten()))
@@ -176,6 +177,8 @@ def _summing_udf(shared: Broadcast, dimension: int, finish: Finish | None) -> Ca
         offsets = np.append(0, np.cumsum(known))[np.append(0, list_ends)]
         weights = inputs["weights"].flatten().to_numpy()[known] if "weights" in inputs else None
         sums = run_sums(matrix, codes[known], np.diff(offsets), weights)
+        if average:
+            sums /= np.maximum(np.diff(offsets), 1)[:, None]
 
         known_words = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.filter(known))
         vectors = to_lists(finish(sums) if finish else sums)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from postlens.functions.locales import DUTCH
 from postlens.functions.text import tokens
 from postlens.learning import age, clustering, illness, location
+from postlens.learning.features import author_vectors
 from postlens.learning.labels import age_labels, illness_labels, split, training_rows
 from postlens.learning.mixture import fit_mixture
 from postlens.learning.neighbours import nearest_neighbours
-from postlens.learning.vectors import author_vectors
-from postlens.operators.joins import lookup_join
+from postlens.operators.joins import lookup_join, shuffle_join
 from postlens.queries.common import word_model
 from postlens.session import checkpoint, new_folder
 from postlens.sinks.versioned import VersionedTable
@@ -49,7 +49,7 @@ def predict_author_age(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's age, predicted from their words."""
     stored = read_table(spark, folder, "stored_messages")
     labels = age_labels(stored, read_table(spark, folder, "annotations"))
-    labelled = age.author_features(stored, word_model(spark, folder)).join(labels, "author", "left")
+    labelled = shuffle_join(age.author_features(stored, word_model(spark, folder)), labels, "author", "left")
     authors = checkpoint(labelled.withColumn("split", split("label", F.col("author").rlike(r"[0-3]\z"))))
     if model := age.fit(training_rows(authors)):
         model.save(spark, new_folder(spark, "age-model"))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from postlens.functions.text import joined
 from postlens.learning import corpus, seeds
 from postlens.learning.embeddings import Training
+from postlens.learning.features import directions
 from postlens.learning.neighbours import nearest_neighbours
-from postlens.learning.vectors import directions
 from postlens.operators.cleaning import LENIENT
 from postlens.operators.search import distinct_posts
 from postlens.operators.topics import TopicAnalyser

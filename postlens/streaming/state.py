@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.joins import lookup_join
+from postlens.operators.joins import lookup_join, shuffle_join
 from postlens.session import cached
 from postlens.sinks.versioned import VERSION, VersionedTable
 
@@ -21,10 +21,13 @@ def with_earlier(batch: DataFrame, state: VersionedTable, keys: Sequence[str]) -
 
     The state is narrowed to the batch's keys while it is scanned, so only matches are shuffled.
     """
+    segments = state.segments()
+    written = state.read_segments(segments)
     with cached(batch):
-        segments = state.segments()
-        written = state.read_segments(segments)
-        matches = lookup_join(written, batch.select(*keys), keys, "semi") if segments else written
+        if not segments:
+            yield batch.withColumn("earlier", F.lit(None).cast(written.drop(VERSION).schema))
+            return
+        matches = lookup_join(written, batch.select(*keys), keys, "semi")
         earlier = state.fold(matches).drop(VERSION).select(*keys, F.struct("*").alias("earlier"))
-        with cached(batch.join(earlier, list(keys), "left")) as found:
+        with cached(shuffle_join(batch, earlier, list(keys), "left")) as found:
             yield found

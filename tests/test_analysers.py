@@ -92,7 +92,7 @@ def test_a_key_with_more_words_than_one_bag_holds_is_summed_whole(spark, monkeyp
     model = WordModel(vectors_of(spark, VECTORS))
     bags = word_model.bags(model.vectors.selectExpr("'k' AS key", "word", "2 AS weight"), "key", model.size)
     assert bags.count() > 1
-    assert rows_of(model.sum_bags(bags, "key")) == [{"key": "k", "vector": [8, 2]}]
+    assert rows_of(model.sum_bags(bags, "key", np.square)) == [{"key": "k", "vector": [64, 4]}]
 
 
 def test_unknown_seeds_and_skipped_reports_are_named(spark, caplog):
