@@ -87,6 +87,7 @@ def load_store(
             raise ValueError("Name at least one source.")
         analysed = caches.enter_context(cached(chain(unite(*sources))))
         store.upsert(analysed if earlier is None else unite(in_stored_order(earlier), analysed))
+    store.records.settle()
 
 
 def import_dump(spark: SparkSession, source: Source, folder: str) -> DataFrame:

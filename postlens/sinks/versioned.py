@@ -72,7 +72,7 @@ class VersionedTable:
         if version is not None and segments and segments[-1].last >= version:
             return
         if len(segments) >= MAX_SEGMENTS:
-            self._combine(self._recent(segments))
+            self._combine(self._recent(segments, at_least=2))
         path = self._write(rows)
         version = self._now() if version is None else version
         self._commit(Segment(version, version, path))
@@ -83,9 +83,9 @@ class VersionedTable:
         self._commit(Segment(0, self._now() if up_to is None else up_to + 1, path))
         return _scan(self.spark, path, rows.schema)
 
-    def compact(self) -> None:
-        """Fold all increments into one segment, so that reading is a plain scan."""
-        self._combine(self.segments())
+    def settle(self) -> None:
+        """Fold increments into older segments of a similar size, so that readers need not do it each time."""
+        self._combine(self._recent(self.segments(), at_least=1))
 
     def segments(self) -> list[Segment]:
         """The segments that make up the current content, oldest first."""
@@ -105,11 +105,11 @@ class VersionedTable:
         """Microseconds since the epoch, but well after the newest version even if this clock is behind."""
         return max(time.time_ns() // 1000, self.version() + 1000)
 
-    def _recent(self, segments: list[Segment]) -> list[Segment]:
-        """The segments worth combining: an old one is left alone while it outweighs all newer ones."""
+    def _recent(self, segments: list[Segment], at_least: int) -> list[Segment]:
+        """The segments worth combining: an old one is left alone while it is twice the size of all newer ones."""
         sizes = [files.content_size(self.spark, segment.path)[1] for segment in segments]
         start = 0
-        while start < len(segments) - 2 and sizes[start] > sum(sizes[start + 1 :]):
+        while start < len(segments) - at_least and sizes[start] > 2 * sum(sizes[start + 1 :]):
             start += 1
         return segments[start:]
 

@@ -78,8 +78,12 @@ def find_files(spark: SparkSession, source: Source, marker: str = "") -> list[In
         for status in file_system.listStatus(location):
             file = status.getPath().toString()
             name = file.rpartition("/")[2]
-            if status.isFile() and not name.startswith((".", "_")) and (marker in name or not is_folder):
+            if (is_folder and marker not in name) or not status.isFile():
+                continue
+            if not name.startswith((".", "_")):
                 found[file] = status.getLen()
+            elif status.getLen():
+                log.warning("Skipping the hidden file %s.", file)
     if not found:
         log.warning("Found no file like *%s* in %s.", marker, source)
     return [InputFile(*entry) for entry in sorted(found.items())]

@@ -44,7 +44,7 @@ def read_live_import(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_archives(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the `path` of each archive that appears in a folder; the files are not opened."""
+    """A stream of the `path` of each archive that appears in a folder. Move files there only when complete."""
     pattern = f"{literally(inbox.rstrip('/'))}/*{archives.FILE_MARKER}*"
     return read_stream(spark, pattern, _FILE, "binaryFile", files_per_batch).select("path")
 

@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 
 from postlens.functions.geo import NETHERLANDS
+from postlens.learning import illness
 from postlens.learning.embeddings import train_vectors
+from postlens.learning.linear import LinearModel
 from postlens.queries import models, words, words_sql
+from postlens.queries.common import word_model
 from tests import brute_force as plain
 from tests import rough_tables
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql, table
@@ -65,6 +68,15 @@ def test_illness_probability_ranks_held_out_labels(spark, sample_folder):
     assert np.square(chances - labels).mean() < np.square(of_split(rows, "train", "label").mean() - labels).mean()
 
 
+def test_a_saved_model_rates_new_messages(spark, rough_folder, tmp_path):
+    examples = [{"metadata": {"message_words": [word]}, "label": word == "ziek"} for word in ["ziek", "regen"] * 20]
+    fresh = [{"metadata": {"message_words": [word]}} for word in ("griep", "storm")]
+    schema, vectors = "metadata struct<message_words array<string>>, label boolean", word_model(spark, rough_folder)
+    illness.fit(frame(spark, examples, schema), vectors).save(spark, str(tmp_path))
+    flu, storm = rows_of(illness.predict(frame(spark, fresh, schema), vectors, LinearModel.load(spark, str(tmp_path))))
+    assert flu["probability"] > 0.8 and storm["probability"] < 0.3
+
+
 def age_rows(spark, folder):
     triples = {(row["url"], row["annotator"], row["author_age"]) for row in table(folder, "annotations")}
     estimates = plain.grouped((triple for triple in triples if 10 <= (triple[2] or 0) <= 100), lambda triple: triple[0])

@@ -5,14 +5,16 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from postlens.analytics.graphs import connected_components, page_rank
 from postlens.operators.joins import lookup_join
-from postlens.operators.ordering import number_within, top_per_group
+from postlens.operators.ordering import number_rows, number_within, top_per_group
 from postlens.queries import deliveries, insights, messages, words
-from postlens.queries.common import topic_chain
+from postlens.queries.common import store_summary, topic_chain
 from postlens.session import BROADCAST_ROWS, TASK_ROWS, shared_folder
+from postlens.sinks.store import MessageStore
 from postlens.sources.tables import read_table
 from tests import rough_tables
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
@@ -54,6 +56,25 @@ def test_top_rows_of_a_hot_group(skewed):
     assert sorted(map(tuple, top.collect())) == [(1, 7998), (2, 7996)]
 
 
+def test_tasks_that_fail_halfway_and_are_retried_change_nothing(spark, rough_folder, tmp_path, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+
+    def fail_once(batches):
+        for no, batch in enumerate(batches):
+            if no == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost on purpose")
+            yield batch
+
+    sound = read_table(spark, rough_folder, "save_queue").repartition(2)
+    flaky = sound.mapInArrow(fail_once, sound.schema)
+    stores = [MessageStore(spark, str(tmp_path / name)) for name in ("sound", "flaky")]
+    for store, rows in zip(stores, (sound, flaky)):
+        store.upsert(rows)
+    assert_same_rows(*map(store_summary, stores))
+    assert_same_rows(*(store.keyless.read().select("arrival") for store in stores))
+    assert_same_rows(*(number_rows(rows.select("arrival"), ["arrival"], "no") for rows in (sound, flaky)))
+
+
 def test_all_stages_run_without_a_shuffle_and_with_one_trip_to_python(spark, sample_folder):
     plan = physical_plan(topic_chain(spark, sample_folder)(read_table(spark, sample_folder, "incoming_messages")))
     assert "Exchange" not in plan and "BatchEvalPython" not in plan

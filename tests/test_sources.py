@@ -41,7 +41,7 @@ def write_dump_of_pages(path, texts):
     return str(path)
 
 
-def test_a_folder_yields_its_marked_files_and_a_list_any_file(spark, tmp_path):
+def test_a_folder_yields_its_marked_files_and_a_list_any_file(spark, tmp_path, caplog):
     (tmp_path / "old.csv").mkdir()
     for name in ("a.csv", "b.csv.bak", "c.CSV", ".d.csv", "old.csv/e.csv"):
         (tmp_path / name).write_text(HEADER)
@@ -50,6 +50,7 @@ def test_a_folder_yields_its_marked_files_and_a_list_any_file(spark, tmp_path):
         return [file.path.split("/")[-1] for file in files.find_files(spark, source, ".csv")]
 
     assert names(str(tmp_path)) == ["a.csv", "b.csv.bak"]
+    assert ".d.csv" in caplog.text
     assert names([str(tmp_path / "c.CSV")]) == ["c.CSV"]
     with pytest.raises(FileNotFoundError, match="gone.csv"):
         names([str(tmp_path / "gone.csv")])
@@ -100,6 +101,7 @@ def test_importing_again_or_in_two_steps_leaves_the_same_store(spark, rough_fold
 
     imports.load_store(store, chain, archive_files=source)
     assert_same_rows(store.read(), once)
+    assert len(store.records.segments()) == 1
     assert imports.rejected_lines(spark, store.path).read().collect() == [("a.gz", 1, "{kapot", "malformed")]
 
     imports.import_archives(spark, source, str(tmp_path / "import"), DEMO_SECRET)

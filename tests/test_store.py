@@ -63,7 +63,8 @@ def test_the_first_write_fixes_the_message_and_results_pile_up(spark, store, set
 
     store.upsert(second)
     store.upsert(first)
-    store.records.compact()
+    store.records.settle()
+    assert len(store.records.segments()) == 1
     assert_same_rows(store.read(), before)
     assert [row["message"] for row in rows_of(store.keyless.read())] == ["los"]
 
