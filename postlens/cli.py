@@ -47,7 +47,7 @@ _OPTIONS = {
     "inbox": {"help": "the folder in which new files appear"},
     "imported": {"help": "the folder that an import or watch-archives wrote to"},
     "view": {"choices": list(_MONITORS)},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "as listed by the command 'queries'"},
     "table": {"help": "a table that a job keeps current, such as <store>/messages"},
     "tables": {"help": "a folder with one <table>.parquet per table"},
     "--to": {"required": True, "help": "the folder to write to"},
@@ -88,7 +88,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         own.set_defaults(command=command)
         for option in options:
             own.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     args = parser.parse_args(argv)
+    if args.command is None:
+        print("\n".join(f"{name:26}{function.__doc__}" for name, function in QUERIES.items()))
+        return
     try:
         args.command(spark or build_session(), args)
     except (AnalysisException, FileNotFoundError, ValueError) as problem:

@@ -55,6 +55,12 @@ def test_from_files_and_a_feed_to_a_maintained_store_and_its_dump(spark, tmp_pat
     assert_same_rows(MessageStore(spark, str(tmp_path / "copy")).read(), in_order)
 
 
+def test_the_queries_are_listed_with_their_purpose(capsys):
+    main(["queries"])
+    listing = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert "topic_scores" in listing and all(purpose.endswith(".") for purpose in listing.values())
+
+
 def test_a_ready_made_query_shows_its_rows(spark, rough_folder, capsys):
     main(["query", "check_reports", rough_folder], spark)
     assert "Word vectoring" in capsys.readouterr().out
