@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     row group; a larger table is never shuffled for it.
     """
     table = spark.read.schema(TABLES[name]).parquet(literally(table_path(folder, name)))
-    return _spread(table, folder, name) if spread else table
+    return spread_table(table, folder, name) if spread else table
 
 
 def stream_table(
@@ -52,7 +52,7 @@ def stream_table(
     # A stream takes a single file only by way of a wildcard pattern.
     pattern = f"{literally(folder.rstrip('/'))}/{{{name}.parquet}}"
     stream = read_stream(spark, pattern, TABLES[name], files_per_batch=files_per_batch)
-    return _spread(stream, folder, name) if spread else stream
+    return spread_table(stream, folder, name) if spread else stream
 
 
 def read_stream(
@@ -66,7 +66,8 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").load(path)
 
 
-def _spread(table: DataFrame, folder: str, name: str) -> DataFrame:
+def spread_table(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Deal out a table whose files are too few and too small to give every core a row group."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     files, size = content_size(table.sparkSession, table_path(folder, name))
     starves_cores = files < cores and _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES
