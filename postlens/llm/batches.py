@@ -49,7 +49,8 @@ def with_fields(rows: DataFrame, value: Column) -> DataFrame:
     """Compute a struct once per row and add its fields as columns, in place of any that have their names."""
     name = f"fields_{uuid.uuid4().hex}"
     computed = with_computed(rows, name, value)
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = computed.schema[name].dataType.names
+    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:

@@ -1,4 +1,4 @@
-"""A chain of sparse logistic models, in which each also sees the probabilities of those before it (Read et al., 2011)."""
+"""A chain of sparse logistic models, each of which sees the probabilities of those before it (Read et al., 2011)."""
 
 from typing import NamedTuple
 

@@ -54,6 +54,7 @@ def _is_literal(value: str) -> bool:
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_PASSWORD_KEYS = "pass(?:word|wd|phrase)?|pwd|secret"
 _USER_KEYS = "user(?:_?name)?|login|uid|(?:client|account|app|key|access)_?(?:id|sid|name)"
 _HOST_KEYS = "host(?:name)?|server|endpoint|(?:base|api|database|db)_?ur[il]"
 _SERVICES = "postgres(?:ql)?|mysql|mariadb|mongodb(?:[+]srv)?|rediss?|amqps?|s?ftp|ldaps?|smtps?|ssh|sqlserver"
@@ -69,7 +70,7 @@ RULES = (
     Rule("access", IDENTIFIER, r"(AKIA[A-Z0-9]{16,})", weak=False),
     Rule("hex", SECRET, r"([0-9a-f]{24,})", weak=False),
     Rule("random_key", SECRET, r"([A-Za-z0-9+/_-]{32,}={0,2})", _looks_random),
-    Rule("password", SECRET, rf"""(?i)(?:\b|_)(?:pass(?:word|wd|phrase)?|pwd|secret){_ASSIGNED}([^\s"',;]+)""", _is_literal),
+    Rule("password", SECRET, rf"""(?i)(?:\b|_)(?:{_PASSWORD_KEYS}){_ASSIGNED}([^\s"',;]+)""", _is_literal),
     Rule("url_password", SECRET, r"://[^\s:/@]*:([^\s/@]+)@", _is_literal),
     Rule("session_access", IDENTIFIER, r"\b(ASIA[A-Z0-9]{16})\b"),
     Rule("user", IDENTIFIER, rf"(?i)(?:\b|_)(?:{_USER_KEYS}){_ASSIGNED}([\w.@-]{{2,}})", _is_literal),

@@ -100,11 +100,13 @@ class _Items:
         reach, longest = np.zeros(len(text), np.int64), np.zeros((5, 0), np.int64)
         for starts, item_starts, lengths in self._maximal_matches(SuffixArray(text)):
             np.maximum.at(reach, starts, starts + lengths)
-            doc, item = np.searchsorted(firsts, starts, "right") - 1, np.searchsorted(self.firsts, item_starts, "right") - 1
+            doc = np.searchsorted(firsts, starts, "right") - 1
+            item = np.searchsorted(self.firsts, item_starts, "right") - 1
             found = np.stack([doc, item, -lengths, starts - firsts[doc], item_starts - self.firsts[item]])
             longest = _first_per_pair(np.concatenate([longest, found], axis=1))
 
-        spans = np.flatnonzero(np.diff(np.maximum.accumulate(reach) > np.arange(len(text)), prepend=False)).reshape(-1, 2)
+        is_hit = np.maximum.accumulate(reach) > np.arange(len(text))
+        spans = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2)
         span_offsets = np.searchsorted(spans[:, 0], firsts)
         spans -= firsts[owners(span_offsets), None]
         doc, item, minus_length, start, item_start = longest

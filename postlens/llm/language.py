@@ -88,7 +88,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
         return partial(_label, LanguageModel(*shared.value[0]), shared.value[1], round(switch_penalty * _UNITS))
 
     # Every word has a score for every language, so more languages mean smaller slices.
-    return with_fields(docs, by_slices(text_of("text"), prepare, _RESULT, 8 * SLICE_BYTES // max(len(model.languages), 8)))
+    limit = 8 * SLICE_BYTES // max(len(model.languages), 8)
+    return with_fields(docs, by_slices(text_of("text"), prepare, _RESULT, limit))
 
 
 def _grams(words: ScriptWords, bits: int) -> tuple[list[np.ndarray], np.ndarray]:

@@ -128,7 +128,7 @@ def _tile_links(
 
     tile, links, least = ["bucket", "first_block", "second_block"], arrow_schema(_LINK), method.least_agreement()
     labelled = lookup_join(members, components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = labelled.select("bucket", "band", "doc_id", F.coalesce("component", "doc_id").alias("component"), "weight")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     placed = shuffle_join(_tiles(labelled, block_shingles), candidates, "doc_id")
     return placed.repartition(*tile).sortWithinPartitions(*tile, "block").mapInArrow(compare, _LINK)
 
@@ -154,7 +154,8 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     partners = f"explode(sequence(0, mixed_blocks + if({apart}, 0, main_blocks) - 1))"
     keep = "bucket", "band", "doc_id", "component"
     paired = planned.selectExpr(*keep, f"{block} AS block", f"{partners} AS other")
-    return paired.selectExpr(*keep, "block", "least(block, other) AS first_block", "greatest(block, other) AS second_block")
+    tile = "least(block, other) AS first_block", "greatest(block, other) AS second_block"
+    return paired.selectExpr(*keep, "block", *tile)
 
 
 def _joining_links(tile: list[dict], method: MinHash, least_agreement: int) -> Iterator[dict]:

@@ -136,7 +136,8 @@ def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return credentials.find_secrets(read_corpus_table(spark, sf_dir, "documents")).select(
         "doc_id",
@@ -167,4 +168,5 @@ def _digest_parts(parts: Iterator[dict]) -> dict:
         trained.update(part["trained"].encode())
         part |= {"n_turns": len(part["turns"]), "loss_chars": len(part["trained"])}
         totals = {name: total + part[name] for name, total in totals.items()}
-    return totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": trained.hexdigest(), "ends_well": part["ends_well"]}
+    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": trained.hexdigest()}
+    return totals | digests | {"ends_well": part["ends_well"]}

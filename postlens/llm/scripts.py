@@ -12,7 +12,7 @@ from postlens.llm.batches import cut_bytes, flat_bytes, offsets_of
 
 # The Unicode blocks of each script, both ends included. Letters outside them all form one more script.
 SCRIPT_RANGES = {
-    "Latin": [(0x0041, 0x02FF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFB00, 0xFB06), (0xFF21, 0xFF5A)],
+    "Latin": [(0x41, 0x02FF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFB00, 0xFB06), (0xFF21, 0xFF5A)],
     "Greek": [(0x0370, 0x03FF), (0x1F00, 0x1FFF)],
     "Cyrillic": [(0x0400, 0x052F), (0xA640, 0xA69F)],
     "Armenian": [(0x0530, 0x058F)],

@@ -77,7 +77,8 @@ def train_toxicity_model(
         values.flatten().to_numpy(),
     )
     targets = known.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
-    return ToxicityModel(list(categories), terms, fit_chain(features, len(terms), targets, rows["hash"].to_numpy() % folds))
+    links = fit_chain(features, len(terms), targets, rows["hash"].to_numpy() % folds)
+    return ToxicityModel(list(categories), terms, links)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -136,13 +136,14 @@ def _index_entries(path: str) -> Iterator[dict]:
             raise ValueError("its archives are compressed as a whole, so no record can be read by itself")
         starts = {archive: zip_directory.data_offset(file, archive) for archive in archives}
         by_name = {archive.name.rpartition("/")[2]: archive for archive in archives}
-        by_name |= {name: archive for archive in archives for name in (archive.name.removeprefix("archive/"), archive.name)}
+        by_name |= {name: one for one in archives for name in (one.name.removeprefix("archive/"), one.name)}
         lines = (line for index in indexes for line in _lines(file, index))
         for url, name, offset, length in filter(None, map(warc_records.parse_index_line, lines)):
             archive = by_name.get(name)
             if not archive or not 0 <= offset <= archive.size - length:
                 raise ValueError(f"its index has a record that is not in {name}")
-            yield {"path": path, "member": archive.name, "url": url, "offset": starts[archive] + offset, "length": length}
+            place = {"offset": starts[archive] + offset, "length": length}
+            yield {"path": path, "member": archive.name, "url": url} | place
 
 
 def _lines(file: pa.NativeFile, member: zip_directory.Member) -> Iterator[bytes]:
@@ -155,7 +156,8 @@ def _lines(file: pa.NativeFile, member: zip_directory.Member) -> Iterator[bytes]
 
 def _records(path: str, entries: Iterator[dict]) -> Iterator[dict]:
     with _opened(path) as file:
-        yield from map(warc_records.parse_record, storage.read_ranges(file, map(itemgetter("offset", "length"), entries)))
+        ranges = storage.read_ranges(file, map(itemgetter("offset", "length"), entries))
+        yield from map(warc_records.parse_record, ranges)
 
 
 def _write_package(folder: str, pages: Iterator[dict], captured: datetime, package_bytes: int) -> dict:
