@@ -1,23 +1,43 @@
 """Strict parsing of lines that should each be one JSON object."""
 
+import json
+import sys
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.frames import with_computed
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
-
 
 def with_json(lines: DataFrame, schema: str) -> DataFrame:
     """Add the fields of each `line` as the struct `json`, which is null unless the line is exactly one object.
 
-    Spark ignores whatever follows the first value, so the line is wrapped in an object whose last
-    field must be reached. It also treats a syntax error inside a field like a value of the wrong
-    type, so the few lines with such a flaw are checked once more, with no field extracted.
+    Keys are case-sensitive, and of a repeated key the last counts, at any depth.
+
+    Spark ignores whatever follows a value, so the line is read as the first of two list elements, the
+    second being a mark that no line can know. Spark also refuses repeated keys. Only the lines that it
+    refuses go to an exact parser, which writes out again those that are sound.
     """
-    wrapped = F.concat(F.lit('{"fields":'), "line", F.lit(',"reached":true}'))
-    reading = F.from_json(wrapped, f"fields struct<{schema}>, reached boolean, flawed string", _STRICT)
-    second_look = F.from_json(wrapped, "reached boolean", _STRICT)["reached"]
-    reached = F.when(F.isnull("json.flawed"), F.col("json.reached")).otherwise(second_look)
-    is_closed = F.btrim("line", F.lit(" \t\r\n")).endswith("}")
-    return with_computed(lines, "json", reading).withColumn("json", F.when(is_closed & reached, F.col("json.fields")))
+    mark = uuid.uuid4().hex
+    listed = with_computed(lines, "json", F.try_parse_json(F.concat(F.lit("["), "line", F.lit(f',"{mark}"]'))))
+    stands_alone = F.try_variant_get("json", "$[1]", "string") == mark
+    rewritten = F.arrow_udf(_without_repeated_keys, "string")(F.when(F.isnull("json"), F.col("line")))
+    document = F.when(stands_alone, F.col("json")).otherwise(F.try_parse_json(rewritten))
+    return with_computed(listed, "json", F.try_variant_get(document, "$[0]", f"struct<{schema}>"))
+
+
+def _without_repeated_keys(lines: pa.Array) -> pa.Array:
+    """Each valid line as a list of its one value."""
+
+    def finite(number: str) -> float:
+        return max(min(float(number), sys.float_info.max), -sys.float_info.max)
+
+    def rewrite(line: str) -> str | None:
+        try:
+            return json.dumps([json.loads(line, parse_float=finite)], allow_nan=False)
+        except (ValueError, RecursionError):
+            return None
+
+    return pa.array([rewrite(line) if line else None for line in lines.to_numpy(zero_copy_only=False)], pa.string())

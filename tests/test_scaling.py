@@ -85,8 +85,9 @@ def test_flat_scores_take_one_trip_to_python(spark, sample_folder):
     assert physical_plan(messages.topic_scores(spark, sample_folder)).count("ArrowEvalPython") == 1
 
 
-def test_archive_lines_are_checked_and_parsed_once(spark, sample_folder):
-    assert physical_plan(deliveries.archive_locale_mix(spark, sample_folder)).count("from_json") == 2
+def test_archive_lines_are_parsed_once_and_only_refused_ones_again(spark, sample_folder):
+    plan = physical_plan(deliveries.archive_locale_mix(spark, sample_folder))
+    assert (plan.count("parseJson"), plan.count("ArrowEvalPython")) == (2, 1)
 
 
 @pytest.mark.parametrize(
