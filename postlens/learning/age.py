@@ -1,6 +1,6 @@
 """The age of an author, learned from hand estimates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.vectors import map_vectors
@@ -27,5 +27,9 @@ def predict(authors: DataFrame, model: LinearModel | None) -> DataFrame:
     """Add a plausible `predicted_age` to `author_features`; it is null without a model."""
     if model is None:
         return authors.withColumn("predicted_age", F.lit(None).cast("double"))
-    age = map_vectors("vector", model.predictor())[0]
-    return authors.withColumn("predicted_age", F.greatest(F.lit(YOUNGEST), F.least(F.lit(OLDEST), age)))
+    return authors.withColumn("predicted_age", plausible(map_vectors("vector", model.predictor())[0]))
+
+
+def plausible(age: Column) -> Column:
+    """An estimate, kept within the ages that labels can have."""
+    return F.greatest(F.lit(YOUNGEST), F.least(F.lit(OLDEST), age))

@@ -6,12 +6,12 @@ neighbouring words in one aggregation, and from then on works on the counts alon
 and no machine has to hold the model. MLlib's skip-gram is offered too, for vocabularies that fit one.
 """
 
-import logging
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from postlens.functions.vectors import is_nonzero
 from postlens.learning.corpus import MIN_OCCURRENCES, vocabulary
-from postlens.operators.joins import lookup_join, shuffle_join
+from postlens.operators.frames import with_computed
+from postlens.operators.joins import fits_broadcast, lookup_join, shuffle_join
 from postlens.operators.word_model import WordModel, bags
-from postlens.session import MODEL_BYTES, checkpoint
-
-log = logging.getLogger(__name__)
+from postlens.session import MODEL_BYTES, checkpoint, materialise
 
 METHODS = ("pmi", "skip-gram")
 # Skip-gram averages what its tasks have learned, so with very many each learns too little.
@@ -65,12 +64,24 @@ def train_vectors(texts: DataFrame, training: Training = DEFAULT_TRAINING) -> Da
     return shuffle_join(words, learned, "word", "left").select("word", "occurrences", vector.alias("vector"))
 
 
-def _neighbour_counts(texts: DataFrame, window: int) -> DataFrame:
+def _without_rare(hashed: DataFrame, words: DataFrame) -> DataFrame:
+    """Put null in the place of each hash that is not one of the `words`, so that its pairs are never shuffled."""
+    known = words.sparkSession.sparkContext.broadcast(np.sort(words.selectExpr("xxhash64(word)").toArrow()[0]))
+
+    @F.arrow_udf("array<bigint>")
+    def keep_known(lists: pa.Array) -> pa.Array:
+        hashes, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0))
+        is_rare = known.value.take(np.searchsorted(known.value, hashes), mode="clip") != hashes
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(hashes, mask=is_rare))
+
+    return with_computed(hashed, "words", keep_known("words"))
+
+
+def _neighbour_counts(hashed: DataFrame, window: int) -> DataFrame:
     """How often two words stand within `window` of each other; nearer counts more.
 
     Each pair stands once, as the hashes `first` and `second`, which are much cheaper to group by.
     """
-    hashed = texts.select(F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
     ahead = [F.slice("words", gap + 1, F.size("words")).alias(f"ahead_{gap}") for gap in range(window + 1)]
     followers = F.array(*(f"ahead_{gap}" for gap in range(1, window + 1)))
     return (
@@ -87,7 +98,13 @@ def _positive_pmi(texts: DataFrame, words: DataFrame, size: int, window: int) ->
     gaps = range(1, window + 1)
     pairs_in_text = " + ".join(f"greatest(size(words) - {gap}, 0) * {window + 1 - gap}D" for gap in gaps)
     tokens, all_pairs = texts.selectExpr("sum(array_size(words))", f"sum({pairs_in_text}) / {window}").first()
-    pairs = _neighbour_counts(texts, window)
+    hashed = texts.select(F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
+    if fits_broadcast(words, size):
+        pairs = _neighbour_counts(hashed, window)
+    else:
+        # The joins below then look for hot words first, and would count the pairs again each time.
+        hashes_fit = 8 * size <= MODEL_BYTES.of(texts.sparkSession)
+        pairs = materialise(_neighbour_counts(_without_rare(hashed, words) if hashes_fit else hashed, window), "pairs")
     shares = words.selectExpr("xxhash64(word)", "word", f"occurrences / {tokens}")
     for end in ("first", "second"):
         pairs = lookup_join(pairs, shares.toDF(end, f"{end}_word", f"{end}_share"), end, size=size)
@@ -127,8 +144,10 @@ def _whitening(gram: np.ndarray) -> np.ndarray:
 def _skip_gram(texts: DataFrame, words: DataFrame, size: int, training: Training) -> DataFrame:
     spark = texts.sparkSession
     if 4 * size * training.dimension > MODEL_BYTES.of(spark):
-        log.warning("Skip-gram would broadcast %d vectors, beyond %s; factorising instead.", size, MODEL_BYTES.setting)
-        return _factorise(texts, words, size, training)
+        raise ValueError(
+            f"Skip-gram holds all {size} vectors on one machine, which is beyond {MODEL_BYTES.setting}. "
+            "Raise that or min_occurrences, or use the method 'pmi', which has no such limit."
+        )
     trainer = Word2Vec(
         inputCol="words",
         vectorSize=training.dimension,

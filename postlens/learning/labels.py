@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.joins import lookup_join
+from postlens.session import materialise
 
 # Estimates outside these ages are slips of the pen.
 YOUNGEST, OLDEST = 10, 100
@@ -22,7 +23,7 @@ def age_labels(stored: DataFrame, annotations: DataFrame) -> DataFrame:
     estimates = plausible.select("url", "annotator", "author_age").distinct()
     per_url = estimates.groupBy("url").agg(F.sum("author_age").alias("years"), F.count("*").alias("estimates"))
     wrote = stored.select("author", "metadata.url").dropna()
-    labelled = lookup_join(wrote, per_url, "url").distinct()
+    labelled = lookup_join(wrote, materialise(per_url, "ages"), "url").distinct()
     return labelled.groupBy("author").agg((F.sum("years") / F.sum("estimates")).alias("label"))
 
 

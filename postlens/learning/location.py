@@ -4,7 +4,9 @@ The model is naive Bayes over quarter-degree cells. Each word has a vector of ev
 applying it is the same summing of word vectors that topic scores use, at any vocabulary size.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -12,49 +14,75 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.functions.geo import NETHERLANDS, Region, grid_cell
+from postlens.functions.geo import grid_cell
 from postlens.operators.frames import from_records
 from postlens.operators.word_model import WordModel
 from postlens.sinks.versioned import VersionedTable
 
 # Each word is taken to have been seen this often more, spread like all words, so rare ones say little.
 SMOOTHING = 20.0
-# Naive Bayes is too sure of itself, so this share of the belief stays with where posts usually come from.
-DOUBT = 0.2
+# Naive Bayes is too sure of itself, so one of these shares of the belief stays with where posts usually come from.
+DOUBTS = (0.1, 0.2, 0.4, 0.6, 0.8, 1.0)
+_FOLDS = 4
 MAX_CELLS = 4096
 
 _CELL = "cell_no int, cell_x int, cell_y int, lon double, lat double, posts bigint, words bigint"
+_SETTINGS = f"cells array<struct<{_CELL}>>, doubt double"
 
 
 @dataclass(frozen=True)
 class LocationModel:
-    """The occupied `cells` with their mean points, and per word the log-likelihood ratio of each cell."""
+    """The occupied `cells` with their median points, per word the log-likelihood ratio of each cell, and the doubt."""
 
     cells: list[dict[str, float]]
     evidence: DataFrame
+    doubt: float = DOUBTS[-1]
+
+    @cached_property
+    def words(self) -> WordModel:
+        """The evidence, loaded once however often the model is applied."""
+        return WordModel(self.evidence)
 
     def save(self, path: str) -> None:
         """Write the model; it supersedes one saved there earlier."""
         spark = self.evidence.sparkSession
-        cells = from_records(spark, [{"cells": self.cells}], f"cells array<struct<{_CELL}>>")
+        cells = from_records(spark, [{"cells": self.cells, "doubt": self.doubt}], _SETTINGS)
         VersionedTable(spark, path).replace(self.evidence.unionByName(cells, allowMissingColumns=True))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a saved model."""
-        rows = VersionedTable(spark, path, f"{schemas.WORD_VECTOR}, cells array<struct<{_CELL}>>").read()
-        cells = [cell.asDict() for cell in rows.select(F.inline("cells")).collect()]
-        if not cells:
+        rows = VersionedTable(spark, path, f"{schemas.WORD_VECTOR}, {_SETTINGS}").read()
+        if not (saved := rows.dropna(subset="doubt").first()):
             raise FileNotFoundError(f"No location model in {path}")
-        return cls(cells, rows.drop("cells").dropna(subset="word"))
+        return cls([cell.asDict() for cell in saved.cells], rows.select("word", "vector").dropna(), saved.doubt)
 
 
 def fit(posts: DataFrame) -> LocationModel | None:
-    """Learn from posts with `words`, `lon` and `lat`; None without any."""
+    """Learn from posts with `words`, `lon` and `lat`; None without any. They are read several times.
+
+    The doubt is the one that does best on a fold which a trial model has not seen. The highest gives
+    the best constant guess, so words that tell nothing do no harm.
+    """
+    in_fold = F.pmod(F.xxhash64("words", "lon", "lat"), F.lit(_FOLDS)) == 0
+    model, trial = _count(posts), _count(posts.filter(~in_fold))
+    if trial is None:
+        return model
+    guessed = trial.words.with_sums(posts.filter(in_fold), F.col("words"), partial(_guesses, trial.cells, DOUBTS))
+    misses = (f"avg(hypot(vector[{2 * no}] - lon, vector[{2 * no + 1}] - lat))" for no in range(len(DOUBTS)))
+    errors = guessed.selectExpr(*misses).first()
+    return model if None in errors else replace(model, doubt=min(zip(errors, DOUBTS), key=_error_then_caution)[1])
+
+
+def _error_then_caution(trial: tuple[float, float]) -> tuple[float, float]:
+    return round(trial[0], 9), -trial[1]
+
+
+def _count(posts: DataFrame) -> LocationModel | None:
     placed = posts.select(*grid_cell(), "lon", "lat", F.array_distinct("words").alias("words"))
     per_cell = placed.groupBy("cell_x", "cell_y").agg(
-        F.avg("lon").alias("lon"),
-        F.avg("lat").alias("lat"),
+        F.percentile_approx("lon", 0.5).alias("lon"),
+        F.percentile_approx("lat", 0.5).alias("lat"),
         F.count("*").alias("posts"),
         F.sum(F.size("words")).alias("words"),
     )
@@ -80,21 +108,29 @@ def fit(posts: DataFrame) -> LocationModel | None:
     return LocationModel(cells, per_word.select("word", evidence.alias("vector")))
 
 
-def predict(posts: DataFrame, model: LocationModel | None, region: Region = NETHERLANDS) -> DataFrame:
-    """Set `lon` and `lat` from `words` alone: the cell's point with the least expected distance from the truth."""
+def predict(posts: DataFrame, model: LocationModel | None) -> DataFrame:
+    """Set `lon` and `lat` from `words` alone: the point with the least expected distance from the truth."""
     if model is None:
         return posts.withColumns({axis: F.lit(None).cast("double") for axis in ("lon", "lat")})
-    # Averaging can push a point on the border just outside.
-    points = np.clip([[cell["lon"], cell["lat"]] for cell in model.cells], region[:2], region[2:])
-    posts_per_cell = np.array([cell["posts"] for cell in model.cells])
-    prior = posts_per_cell / posts_per_cell.sum()
-
-    def best_points(evidence: np.ndarray) -> np.ndarray:
-        log_odds = np.log(prior) + (evidence if evidence.size else np.zeros((len(evidence), 1)))
-        odds = np.exp(log_odds - log_odds.max(axis=1, keepdims=True))
-        chances = (1 - DOUBT) * odds / odds.sum(axis=1, keepdims=True) + DOUBT * prior
-        distances = np.hypot(*(np.subtract.outer(axis, axis) for axis in points.T))
-        return points[(chances @ distances).argmin(axis=1)]
-
-    placed = WordModel(model.evidence).with_sums(posts, F.col("words"), best_points)
+    placed = model.words.with_sums(posts, F.col("words"), partial(_guesses, model.cells, [model.doubt]))
     return placed.withColumns({"lon": F.col("vector")[0], "lat": F.col("vector")[1]}).drop("known_words", "vector")
+
+
+def _guesses(cells: list[dict[str, float]], doubts: Sequence[float], evidence: np.ndarray) -> np.ndarray:
+    """Per row of summed evidence, a longitude and a latitude for each doubt: a cell's median or that of all posts."""
+    points = np.array([[cell["lon"], cell["lat"]] for cell in cells])
+    posts = np.array([cell["posts"] for cell in cells])
+    prior, candidates = posts / posts.sum(), np.vstack([points, _geometric_median(points, posts)])
+    distances = np.hypot(*(np.subtract.outer(own, other) for own, other in zip(points.T, candidates.T)))
+    log_odds = np.log(prior) + (evidence if evidence.size else np.zeros((len(evidence), 1)))
+    odds = np.exp(log_odds - log_odds.max(axis=1, keepdims=True))
+    by_words, as_usual = odds / odds.sum(axis=1, keepdims=True) @ distances, prior @ distances
+    return np.hstack([candidates[((1 - doubt) * by_words + doubt * as_usual).argmin(axis=1)] for doubt in doubts])
+
+
+def _geometric_median(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weiszfeld's iteration. Averaging can push a point on the border just outside, hence the clip."""
+    median = np.average(points, axis=0, weights=weights)
+    for _ in range(100):
+        median = np.average(points, axis=0, weights=weights / (np.linalg.norm(points - median, axis=1) + 1e-12))
+    return np.clip(median, points.min(axis=0), points.max(axis=0))

@@ -1,22 +1,26 @@
-"""A Gaussian mixture of posting locations, from a single pass over the posts.
+"""A Gaussian mixture of posting locations, by expectation-maximisation over all points.
 
-Spark reduces the points to the count, sums and sums of products of each tile of a fine grid. The
-expectation-maximisation steps then need only those moments (Verbeek, Nunnink and Vlassis, 2006), so
-their cost does not depend on the number of posts, and every point still counts exactly.
+In each step the executors share every point out among the components, and add up the count, sums and
+sums of products that each component gets. Few steps are needed, because the first starts from a rough
+fit to the same moments of the tiles of a grid (Verbeek, Nunnink and Vlassis, 2006).
 """
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.geo import NETHERLANDS, Region
-from postlens.operators.frames import from_records
+from postlens.operators.frames import from_records, sum_over_batches
+from postlens.session import materialise
 
 MIXTURE = (
     "component int, weight double, mean_lon double, mean_lat double, "
     "var_lon double, var_lat double, covariance double, points bigint"
 )
-# Tiles along each side of the region; their number bounds what is collected.
+# Tiles along each side of the region for the rough fit; their number bounds what is collected.
 _TILES = 256
 # Added to each variance when densities are evaluated, so that a much-repeated point does no harm.
 _VARIANCE_FLOOR = 1e-6
@@ -25,11 +29,13 @@ _ATTEMPTS, _MAX_STEPS, _MIN_GAIN = 4, 100, 1e-3
 
 def fit_mixture(points: DataFrame, components: int, region: Region = NETHERLANDS, seed: int = 1) -> DataFrame:
     """One row per component fitted to `lon` and `lat` in the region; none if there are fewer distinct points."""
+    points = materialise(points.select("lon", "lat"), "points")
     moments = _tile_moments(points, region)
     if len(moments) < components and points.select("lon", "lat").distinct().limit(components).count() < components:
         return from_records(points.sparkSession, [], MIXTURE)
     random = np.random.default_rng(seed)
-    _, best = max((_climb(moments, components, random) for _ in range(_ATTEMPTS)), key=lambda fit: fit[0])
+    _, start = max((_climb(moments, components, random) for _ in range(_ATTEMPTS)), key=lambda fit: fit[0])
+    best = _refine(points.select(F.col("lon") - region.west, F.col("lat") - region.south), start)
     total = moments[:, 0, 0].sum()
     rows = [
         {
@@ -47,6 +53,31 @@ def fit_mixture(points: DataFrame, components: int, region: Region = NETHERLANDS
     return from_records(points.sparkSession, rows, MIXTURE)
 
 
+def _refine(offsets: DataFrame, owned: np.ndarray) -> np.ndarray:
+    """Take steps over all points until their mean log density hardly rises, and return the components' moments."""
+    fit = -np.inf
+    for _ in range(_MAX_STEPS):
+        sums = sum_over_batches(offsets, partial(_share_out, owned), (owned.size + 1,))
+        owned = sums[1:].reshape(owned.shape)
+        earlier, fit = fit, sums[0] / owned[:, 0, 0].sum()
+        if fit - earlier < _MIN_GAIN:
+            break
+    return owned
+
+
+def _share_out(owned: np.ndarray, points: pa.RecordBatch) -> np.ndarray:
+    """The summed log density of some points, followed by the moments that each component gets from them."""
+    rows = np.column_stack([np.ones(len(points)), *points.columns])
+    moments = rows[:, :, None] * rows[:, None, :]
+    log_density = _log_density(moments, owned)
+    return np.append(np.logaddexp.reduce(log_density, axis=1).sum(), _owned_moments(moments, log_density))
+
+
+def _owned_moments(moments: np.ndarray, log_density: np.ndarray) -> np.ndarray:
+    shares = np.exp(log_density - log_density.max(axis=1, keepdims=True)) + 1e-15
+    return np.tensordot((shares / shares.sum(axis=1, keepdims=True)).T, moments, axes=1)
+
+
 def _tile_moments(points: DataFrame, region: Region) -> np.ndarray:
     """Per occupied tile, the sum of the outer products of (1, x, y), measured from the south-west corner."""
     x, y = F.col("lon") - region.west, F.col("lat") - region.south
@@ -60,13 +91,11 @@ def _tile_moments(points: DataFrame, region: Region) -> np.ndarray:
 
 
 def _climb(moments: np.ndarray, components: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """Expectation-maximisation from one random start: the mean log density, and the components' moments."""
+    """The rough fit to the tiles from one random start: the mean log density, and the components' moments."""
     counts = moments[:, 0, 0]
     log_density, fit = _spread_out_start(moments, components, random), -np.inf
     for _ in range(_MAX_STEPS):
-        shares = np.exp(log_density - log_density.max(axis=1, keepdims=True)) + 1e-15
-        shares /= shares.sum(axis=1, keepdims=True)
-        owned = np.tensordot(shares.T, moments, axes=1)
+        owned = _owned_moments(moments, log_density)
         log_density = _log_density(moments, owned)
         earlier, fit = fit, np.average(np.logaddexp.reduce(log_density, axis=1), weights=counts)
         if fit - earlier < _MIN_GAIN:

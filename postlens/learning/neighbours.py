@@ -15,24 +15,30 @@ from pyspark.sql import functions as F
 from postlens.functions.matrices import row_slices, to_matrix, unit_rows
 from postlens.learning.features import features
 from postlens.operators.ordering import top_per_group
-from postlens.session import checkpoint
+from postlens.session import MODEL_BYTES, checkpoint
 
-_TRAINING_POINTS_PER_CELL = 100
 _TRAINING_STEPS = 5
-# This bounds everything that is collected or broadcast per cell.
-_MAX_CELLS = 65_536
 
 
 def nearest_neighbours(
-    directions: DataFrame, key: str, k: int, probes: int = 6, block_rows: int = 20_000, seed: int = 1
+    directions: DataFrame,
+    key: str,
+    k: int,
+    probes: int = 6,
+    block_rows: int = 20_000,
+    seed: int = 1,
+    cells: int | None = None,
 ) -> DataFrame:
     """For each text `key` with a unit `vector`, about its `k` nearest: `rank_no`, `neighbour`, true `similarity`.
 
     More `probes` search more cells and find more of the truly nearest. A crowded cell is searched in
     full, in blocks of about `block_rows` filed vectors and as many seekers.
+
+    The centres of the `cells`, by default the square root of the number of vectors, are fitted on all
+    vectors. They are broadcast, so more of them than the session's model size allows raise `ValueError`.
     """
     points = checkpoint(directions.select(F.col(key).alias("item"), F.col("vector").cast("array<float>")))
-    centres = _centres(points, probes, seed)
+    centres = _centres(points, cells, probes, seed)
 
     # Ties go by key, so of many equal vectors only the first k + 1 can be anybody's neighbour.
     eligible = top_per_group(points.withColumn("digest", F.xxhash64("vector")), "digest", ["item"], k + 1)
@@ -49,15 +55,16 @@ def nearest_neighbours(
     return ranked.select(F.col("item").alias(key), "rank_no", "neighbour", "similarity")
 
 
-def _centres(points: DataFrame, probes: int, seed: int) -> np.ndarray:
-    count = points.count()
-    cells = min(math.isqrt(count), _MAX_CELLS)
+def _centres(points: DataFrame, cells: int | None, probes: int, seed: int) -> np.ndarray:
+    count, dimension = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    cells = min(cells or math.isqrt(count), count)
     if cells <= probes:
         return np.array([point.vector for point in points.take(1)], dtype=np.float32)
-    sample = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / count), seed)
+    if 8 * cells * dimension > MODEL_BYTES.of(points.sparkSession):
+        raise ValueError(f"The centres of {cells} cells exceed {MODEL_BYTES.setting}; raise it or ask for fewer.")
     # A random start puts more centres where the points are dense, which keeps the cells even.
     trainer = KMeans(k=cells, initMode="random", maxIter=_TRAINING_STEPS, seed=seed)
-    return unit_rows(trainer.fit(sample.select(features())).clusterCenters()).astype(np.float32)
+    return unit_rows(trainer.fit(points.select(features())).clusterCenters()).astype(np.float32)
 
 
 def _nearest_cells(points: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: int, min_members: int) -> Column:

@@ -16,7 +16,7 @@ from postlens.operators.ordering import top_per_group
 from postlens.operators.search import RANKING_DECIMALS
 from postlens.operators.topics import Topic
 from postlens.operators.word_model import WordModel
-from postlens.session import MODEL_BYTES, checkpoint
+from postlens.session import MODEL_BYTES, checkpoint, materialise
 
 _KEY = ["report_id", "word"]
 
@@ -53,7 +53,7 @@ def grow_seeds(topics: Sequence[Topic], model: WordModel, min_cosine: float) ->
     layers = [checkpoint(seeds.join(model.vectors, "word").withColumn("hops", F.lit(0)))]
     sizes = [layers[0].count()]
     while sizes[-1]:
-        # A layer that is too large to broadcast is taken in shares.
+        # A layer that is too large to broadcast is taken in shares, one after the other.
         shares = math.ceil(sizes[-1] / room)
         portions = (layers[-1].filter(f"pmod(xxhash64(report_id, word), {shares}) = {no}") for no in range(shares))
         near = union_all([_near(portion, model.vectors, min_cosine) for portion in portions])
@@ -66,7 +66,10 @@ def grow_seeds(topics: Sequence[Topic], model: WordModel, min_cosine: float) ->
 
 
 def _near(sources: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """Per report, the rows of `vectors` that are close to at least one of its source words."""
+    """Per report, the rows of `vectors` that are close to at least one of its source words.
+
+    They are computed here, so that the broadcast of the sources can be released before the next.
+    """
     table = sources.select("report_id", "vector").toArrow()
     by_report = {
         report_id: unit_rows(to_matrix(table.filter(pc.field("report_id") == report_id)["vector"]))
@@ -82,4 +85,6 @@ def _near(sources: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFram
                 close = batch.filter(np.concatenate(best) >= min_cosine)
                 yield close.append_column("report_id", pa.repeat(report_id, len(close)))
 
-    return vectors.mapInArrow(compare, "word string, vector array<float>, report_id string")
+    near = materialise(vectors.mapInArrow(compare, "word string, vector array<float>, report_id string"), "near")
+    shared.destroy()
+    return near

@@ -7,6 +7,7 @@ from postlens.analytics import audits, authors, mentions, places, sketches, tren
 from postlens.learning.labels import illness_labels
 from postlens.operators.reports import ILLNESS_REPORT
 from postlens.queries.common import DEMO_SECRET, topic_analyser
+from postlens.session import materialise
 from postlens.sources.tables import read_table
 
 
@@ -58,7 +59,7 @@ def vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def threshold_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of the illness score against hand labels, at thresholds from 5% to 95%."""
     report = read_table(spark, folder, "report_defs").filter(F.col("name") == ILLNESS_REPORT["name"]).first()
-    labels = illness_labels(read_table(spark, folder, "annotations"))
+    labels = materialise(illness_labels(read_table(spark, folder, "annotations")), "labels")
     report_id = report["_id"] if report else None
     return audits.threshold_evaluation(_stored(spark, folder), labels, report_id, range(5, 100, 5))
 

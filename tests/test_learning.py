@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from postlens.functions.geo import NETHERLANDS
-from postlens.learning import illness
-from postlens.learning.embeddings import train_vectors
+from postlens.learning import illness, location
+from postlens.learning.embeddings import Training, train_vectors
 from postlens.learning.linear import LinearModel
 from postlens.queries import models, words, words_sql
 from postlens.queries.common import word_model
+from postlens.session import BROADCAST_ROWS, MODEL_BYTES
 from tests import brute_force as plain
 from tests import rough_tables
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql, table
@@ -146,15 +147,50 @@ def test_predictions_are_null_without_anything_to_learn_from(spark, tmp_path):
 
 def test_held_out_data_has_no_influence(spark, rough_folder, tmp_path):
     tables = rough_tables.build()
+    trained_on = [row for row in tables["stored_messages"] if not (row["author"] or "x").endswith(tuple("0123"))]
+    urls_trained_on = {plain.field(row, "metadata", "url") for row in trained_on}
     for row in {id(row): row for row in tables["annotations"]}.values():
+        if row["url"] not in urls_trained_on and 10 <= (row["author_age"] or 0) <= 100:
+            row["author_age"] = 110 - row["author_age"]
         if row["url"].endswith(tuple("012")) and row["ill"] is not None:
             row["ill"] = not row["ill"]
     for status in tables["live_statuses"]:
         if status["id"] % 5 == 0 and plain.point_of(status):
             status["coordinates"] = {"coordinates": [7.0, 51.0]}
     altered = rough_tables.write(tmp_path, tables)
-    for query in (models.illness_probability, models.predict_post_location):
-        assert_same_rows(query(spark, altered).drop("label"), query(spark, rough_folder).drop("label"))
+    for query in (models.illness_probability, models.predict_author_age, models.predict_post_location):
+        assert_same_rows(*(query(spark, each).drop("label", "label_age") for each in (altered, rough_folder)))
+
+
+def test_location_does_not_lose_to_a_point_that_holds_most_posts(spark):
+    random, towns = np.random.default_rng(1), np.array([[4.3, 52.1], [5.5, 51.4], [6.6, 53.2], [4.9, 52.4]])
+    town = random.integers(0, 4, 4500)
+    points = np.where(random.random((4500, 1)) < 0.6, [5.12, 52.09], towns[town] + random.normal(0, 0.05, (4500, 2)))
+    rows = [
+        {"id": no, "lon": lon, "lat": lat, "words": [f"town {town[no]}", *map(str, random.integers(0, 900, 8))]}
+        for no, (lon, lat) in enumerate(points)
+    ]
+    posts = frame(spark, rows, "id int, lon double, lat double, words array<string>")
+    guesses = location.predict(posts.filter("id < 900"), location.fit(posts.filter("id >= 900"))).orderBy("id")
+    error = np.linalg.norm(np.array(guesses.select("lon", "lat").collect()) - points[:900], axis=1).mean()
+    assert error <= np.linalg.norm([5.12, 52.09] - points[:900], axis=1).mean() + 1e-9
+
+
+def test_skip_gram_beyond_the_model_size_is_refused_and_not_swapped(spark, settings):
+    settings(MODEL_BYTES.setting, 10)
+    with pytest.raises(ValueError, match="use the method 'pmi'"):
+        train_vectors(frame(spark, [{"words": ["a", "b"] * 10}], "words array<string>"), Training(method="skip-gram"))
+
+
+def test_dropping_rare_words_before_counting_pairs_changes_no_vector(spark, settings):
+    random = np.random.default_rng(1)
+    rows = [{"words": [str(number) for number in random.zipf(1.5, 12)]} for _ in range(300)]
+    texts, training = frame(spark, [*rows, {}, {"words": [None, "1"]}], "words array<string>"), Training(4, passes=1)
+    usual = dict(train_vectors(texts, training).select("word", "vector").collect())
+    settings(BROADCAST_ROWS.setting, 0)
+    for row in rows_of(train_vectors(texts, training)):
+        assert row["vector"] == pytest.approx(usual.pop(row["word"]), abs=1e-4)
+    assert not usual
 
 
 def test_location_mixture_fits_far_better_than_one_gaussian(spark, folder):
