@@ -49,10 +49,9 @@ def locale_mix(archive_lines: DataFrame) -> DataFrame:
 
 def source_overlap(export_rows: DataFrame, archive_lines: DataFrame, statuses: DataFrame) -> DataFrame:
     """The post ids found in at least two sources, with their records in each. Exports hold the id in a link."""
-    linked_id = F.regexp_extract("url", r"/status/([0-9]*)", 1).try_cast("bigint")
     posts = archives.accepted(archives.parse_posts(archive_lines))
     sightings = (
-        export_rows.select(linked_id.alias("post_id"), F.lit("export").alias("source"))
+        export_rows.select(exports.linked_post_id("url").alias("post_id"), F.lit("export").alias("source"))
         .union(posts.select("post.id", F.lit("archive")))
         .union(statuses.select("id", F.lit("live")))
     )

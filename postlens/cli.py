@@ -4,6 +4,8 @@ import inspect
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from zoneinfo import available_timezones
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +14,24 @@ from postlens import schemas
 from postlens.functions.geo import NETHERLANDS, Region
 from postlens.functions.locales import DUTCH
 from postlens.learning.embeddings import DEFAULT_TRAINING, METHODS, Training
-from postlens.operators.analysers import Chain, load_analysers
+from postlens.operators.analysers import Chain
 from postlens.operators.cleaning import LINK_RULES, RETWEET_RULES, STRICT, CleaningRules
+from postlens.operators.frames import from_records
 from postlens.operators.merge import in_stored_order
-from postlens.operators.reports import NLP, WORDVEC
+from postlens.operators.reports import WORDVEC
 from postlens.operators.topics import TopicAnalyser
-from postlens.plans import imports, maintenance, training
+from postlens.plans import deployment, imports, maintenance, purge, report_dumps, searches, training
 from postlens.queries import deliveries, insights, messages, models, store, streams, words
 from postlens.session import build_session
 from postlens.sinks.dumps import write_dump
 from postlens.sinks.store import MessageStore
 from postlens.sinks.versioned import VersionedTable, read_current
-from postlens.sources.tables import read_stream
+from postlens.sources.exports import DateFormat
+from postlens.sources.live import stream_raw_statuses
+from postlens.sources.tables import FolderWith, read_stream, read_table
 from postlens.streaming import imports as stream_imports
 from postlens.streaming import monitors, saver
+from postlens.streaming.feed import WRITE_BATCH_SIZE
 
 SECRET_VARIABLE = "POSTLENS_SECRET"
 
@@ -57,22 +63,32 @@ _OPTIONS = {
     "--definitions": {"nargs": "+", "help": "files of report definitions, as (Extended) JSON lines"},
     "--vectors": {"help": "a saved word model; needed for topic scores"},
     "--lexicon": {"help": "a sentiment lexicon; needed for the nlp analyser"},
-    "--analysers": {"nargs": "*", "choices": [WORDVEC, NLP], "default": [WORDVEC]},
+    "--analysers": {"nargs": "*", "choices": deployment.ANALYSERS, "default": [WORDVEC]},
+    "--models": {"help": "the folder that train-predictors wrote; needed for the location and age analysers"},
     "--language": {"default": DUTCH, "help": "the language code to admit"},
     "--retweets": {"choices": list(RETWEET_RULES), "default": STRICT.retweets},
     "--links": {"choices": LINK_RULES, "default": STRICT.links},
     "--region": {"nargs": 4, "type": float, "default": NETHERLANDS, "metavar": ("WEST", "SOUTH", "EAST", "NORTH")},
     "--step": {"type": int, "default": 1, "help": "read only every STEP-th record of each file"},
+    "--date-formats": {"nargs": "+", "default": (), "help": "how exports write dates, such as 'dd-MM-yyyy HH:mm'"},
+    "--zone": {"default": "UTC", "help": "the time zone of the exports' dates, such as Europe/Amsterdam"},
+    "--min-score": {"type": float, "default": searches.MIN_SCORE},
+    "--top": {"type": int, "default": searches.TOP_K, "help": "how many records to find per report"},
+    "--between": {"nargs": 2, "type": datetime.fromisoformat, "metavar": ("START", "END"), "help": "UTC by default"},
+    "--urls": {"nargs": "+", "help": "the urls to find"},
+    "--url-table": {"help": "a table whose column url holds the urls to find"},
     "--exports": {"nargs": "+", "help": "semicolon-separated files, or their folders"},
     "--archives": {"nargs": "+", "help": "gzip archives of JSON posts, or their folders"},
     "--statuses": {"help": "a Parquet recording of the live feed"},
     "--earlier": {"help": "a table of messages that are already analysed"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet"},
     "--files-per-batch": {"type": int, "default": 100},
+    "--batch-size": {"type": int, "default": WRITE_BATCH_SIZE, "help": "the messages per entry of the latest feed"},
+    "--log": {"action": "store_true", "help": "also log what each write batch did to the store"},
     "--interval": {"help": "keep running, with a batch every INTERVAL ('1 minute'); otherwise stop when done"},
     "--method": {"choices": METHODS, "default": DEFAULT_TRAINING.method},
 }
-_CHAIN = "--store --reports --vectors --lexicon --analysers --language --retweets --links"
+_CHAIN = "--store --reports --vectors --lexicon --models --analysers --language --retweets --links"
 _STREAM = "inbox --format --files-per-batch --interval"
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -87,7 +103,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         for option in options:
-            own.add_argument(option, **_OPTIONS[option])
+            name = option.removesuffix("?")
+            own.add_argument(name, **_OPTIONS[name] | ({} if name == option else {"required": False}))
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     args = parser.parse_args(argv)
     if args.command is None:
@@ -100,6 +117,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _command(*options: str) -> Callable[[Command], Command]:
+    """Register a command with its options; a trailing '?' makes a required one optional."""
+
     def register(command: Command) -> Command:
         _COMMANDS[command] = " ".join(options).split()
         return command
@@ -114,7 +133,13 @@ def init_reports(spark: SparkSession, args: Namespace) -> None:
     maintenance.initialize_reports(spark, args.reports, definitions)
 
 
-@_command("--exports --archives --statuses --earlier --step --region", _CHAIN)
+@_command("files --reports")
+def import_reports(spark: SparkSession, args: Namespace) -> None:
+    """Upsert a dump of report definitions by name, and quarantine the lines that are none."""
+    report_dumps.import_report_dump(spark, args.files, args.reports)
+
+
+@_command("--exports --archives --statuses --earlier --step --region --date-formats --zone", _CHAIN)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Take files and recorded statuses through all stages into the store."""
     imports.load_store(
@@ -126,13 +151,14 @@ def load(spark: SparkSession, args: Namespace) -> None:
         earlier=_optional(spark, args.earlier, schemas.STORED_MESSAGE),
         step=args.step,
         region=Region(*args.region),
+        dates=_dates(args),
     )
 
 
-@_command("files --to --step")
+@_command("files --to --step --date-formats --zone")
 def import_exports(spark: SparkSession, args: Namespace) -> None:
     """Turn export files into pseudonymised messages."""
-    imports.import_exports(spark, args.files, args.to, _secret(), args.step)
+    imports.import_exports(spark, args.files, args.to, _secret(), args.step, _dates(args))
 
 
 @_command("files --to --step --language")
@@ -144,7 +170,7 @@ def import_archives(spark: SparkSession, args: Namespace) -> None:
 @_command(_STREAM, "--to --region --language")
 def import_live(spark: SparkSession, args: Namespace) -> None:
     """Turn a stream of live statuses into pseudonymised messages."""
-    statuses, region = _stream(spark, args, schemas.LIVE_STATUS), Region(*args.region)
+    statuses, region = _statuses(spark, args), Region(*args.region)
     stream_imports.import_live(statuses, args.to, _secret(), region, args.language, args.interval).awaitTermination()
 
 
@@ -152,8 +178,7 @@ def import_live(spark: SparkSession, args: Namespace) -> None:
 def watch_archives(spark: SparkSession, args: Namespace) -> None:
     """Import each archive that appears in a folder, and keep daily totals."""
     watcher = stream_imports.ArchiveWatcher(spark, args.to, _secret(), args.language)
-    arrivals = stream_imports.new_archives(spark, args.inbox, args.files_per_batch)
-    watcher.start(arrivals, args.interval).awaitTermination()
+    watcher.watch(args.inbox, args.files_per_batch, args.interval).awaitTermination()
 
 
 @_command("imported", _CHAIN)
@@ -162,25 +187,27 @@ def store_imported(spark: SparkSession, args: Namespace) -> None:
     imports.store_imported(args.imported, MessageStore(spark, args.store), _chain(spark, args))
 
 
-@_command(_STREAM, _CHAIN, "--region")
+@_command(_STREAM, _CHAIN, "--region --batch-size")
 def follow_live(spark: SparkSession, args: Namespace) -> None:
     """Keep the store current from a stream of live statuses."""
-    statuses, target = _stream(spark, args, schemas.LIVE_STATUS), MessageStore(spark, args.store)
-    saver.follow_live(statuses, target, _chain(spark, args), Region(*args.region), args.interval).awaitTermination()
+    statuses, target = _statuses(spark, args), MessageStore(spark, args.store)
+    chain, region = _chain(spark, args), Region(*args.region)
+    saver.follow_live(statuses, target, chain, region, args.interval, args.batch_size).awaitTermination()
 
 
-@_command(_STREAM, _CHAIN)
+@_command(_STREAM, _CHAIN, "--batch-size")
 def follow_queue(spark: SparkSession, args: Namespace) -> None:
     """Keep the store current from a stream of raw messages."""
     incoming, target = _stream(spark, args, schemas.INCOMING_MESSAGE), MessageStore(spark, args.store)
-    saver.follow_queue(incoming, target, _chain(spark, args), args.interval).awaitTermination()
+    saver.follow_queue(incoming, target, _chain(spark, args), args.interval, args.batch_size).awaitTermination()
 
 
-@_command(_STREAM, "--store --earlier")
+@_command(_STREAM, "--store --earlier --batch-size --log")
 def follow_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Keep the store current from a stream of analysed messages."""
     analysed, earlier = _stream(spark, args, schemas.DELIVERY), _optional(spark, args.earlier, schemas.STORED_MESSAGE)
-    saver.follow_deliveries(analysed, MessageStore(spark, args.store), earlier, args.interval).awaitTermination()
+    target = MessageStore(spark, args.store)
+    saver.follow_deliveries(analysed, target, earlier, args.interval, args.batch_size, args.log).awaitTermination()
 
 
 @_command("view", _STREAM, "--to")
@@ -240,10 +267,36 @@ def train(spark: SparkSession, args: Namespace) -> None:
     training.model_from_dump(spark, args.files, args.to, Training(method=args.method))
 
 
-@_command("name tables --save")
+@_command("tables --to --store?")
+def train_predictors(spark: SparkSession, args: Namespace) -> None:
+    """Learn the models for the location and age analysers."""
+    folder, names = _tables(spark, args), ("live_statuses", "stored_messages", "annotations", "word_vectors")
+    deployment.train_predictors(args.to, *(read_table(spark, folder, name) for name in names))
+
+
+@_command("tables --to --store? --save")
+def purge_deleted(spark: SparkSession, args: Namespace) -> None:
+    """Write the store and the raw tables anew, without the posts that the archives have a delete notice for."""
+    _show(purge.purge_deleted(spark, _tables(spark, args), args.to), args)
+
+
+@_command("--store --reports? --min-score --top --between --urls --url-table --save")
+def search(spark: SparkSession, args: Namespace) -> None:
+    """Find the store's best records per report, those posted between two times, or those with certain urls."""
+    listed = from_records(spark, [{"url": url} for url in args.urls], "url string") if args.urls else None
+    in_table = _optional(spark, args.url_table, "url string")
+    urls = listed.union(in_table) if listed and in_table else listed or in_table
+    searched, reports = _existing_store(spark, args), _optional(spark, args.reports, schemas.REPORT)
+    _show(searches.search_store(searched, reports, args.between, urls, args.min_score, args.top), args)
+
+
+@_command("name tables --store? --save")
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a folder of tables."""
-    result = QUERIES[args.name](spark, args.tables)
+    """Run a ready-made query over a folder of tables; a store takes the place of stored_messages."""
+    _show(QUERIES[args.name](spark, _tables(spark, args)), args)
+
+
+def _show(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -256,16 +309,27 @@ def _secret() -> str:
     return secret
 
 
+def _tables(spark: SparkSession, args: Namespace) -> str:
+    return FolderWith(args.tables, stored_messages=_existing_store(spark, args).read()) if args.store else args.tables
+
+
+def _dates(args: Namespace) -> DateFormat:
+    if args.zone not in {"UTC", *available_timezones()}:
+        raise ValueError(f"Unknown time zone: {args.zone}")
+    return DateFormat(args.zone, args.date_formats)
+
+
 def _optional(spark: SparkSession, path: str | None, schema: str) -> DataFrame | None:
     return read_current(spark, path, schema) if path else None
 
 
 def _chain(spark: SparkSession, args: Namespace) -> Chain:
-    analysers = load_analysers(
+    analysers = deployment.load_all_analysers(
         args.analysers,
         read_current(spark, args.reports, schemas.REPORT),
         _optional(spark, args.vectors, schemas.WORD_VECTOR),
         _optional(spark, args.lexicon, schemas.LEXICON_WORD),
+        args.models,
     )
     return Chain(_secret(), analysers, args.language, CleaningRules(args.retweets, args.links))
 
@@ -280,6 +344,12 @@ def _stream(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
     return read_stream(spark, args.inbox, schema, args.format, args.files_per_batch)
 
 
+def _statuses(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.format == "json":
+        return stream_raw_statuses(spark, args.inbox, args.files_per_batch)
+    return _stream(spark, args, schemas.LIVE_STATUS)
+
+
 def _existing_store(spark: SparkSession, args: Namespace) -> MessageStore:
     found = MessageStore(spark, args.store)
     if not found.records.exists():

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PLAIN = "yyyy-MM-dd HH:mm:ss"
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
@@ -16,14 +17,19 @@ _FEED = rf"\A[A-Za-z]{{3}} ([A-Za-z]{{3}} \d\d {_CLOCK} [+-]\d{{4}} {_YEAR})\z"
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def from_plain_text(text: Column, zone: str = "UTC") -> Column:
-    """Read 'yyyy-MM-dd HH:mm:ss' as a time in `zone`; anything else gives null."""
-    return F.when(text.rlike(_PLAIN), from_pattern(text, "yyyy-MM-dd HH:mm:ss", zone))
+def from_plain_text(text: Column) -> Column:
+    """Read 'yyyy-MM-dd HH:mm:ss' as a time in UTC; anything else gives null."""
+    return F.when(text.rlike(_PLAIN), _parse(text, PLAIN, "UTC"))
 
 
 def from_pattern(text: Column, pattern: str, zone: str = "UTC") -> Column:
-    """Read a time in `zone` by a Spark datetime pattern; what does not fit gives null."""
-    return F.try_to_timestamp(F.concat(text, F.lit(f" {zone}")), F.lit(f"{pattern} VV"))
+    """Read a time in `zone` that is written exactly by a Spark datetime pattern; anything else gives null.
+
+    So does a clock time that the zone skips. One that it has twice is the earlier instant.
+    """
+    time, style = _parse(text, pattern, zone), {"timestampFormat": pattern, "timeZone": zone}
+    reads_back = F.to_json(F.array(time), style) == F.to_json(F.array(text))
+    return F.when(reads_back & F.unix_millis(time).between(*_MILLIS_RANGE), time)
 
 
 def from_iso_text(text: Column) -> Column:
@@ -59,3 +65,7 @@ def utc_day(time: Column | str) -> Column:
 def utc_week(time: Column | str) -> Column:
     """The Monday of the UTC week."""
     return F.trunc(utc_day(time), "week")
+
+
+def _parse(text: Column, pattern: str, zone: str) -> Column:
+    return F.try_to_timestamp(F.concat(text, F.lit(f" {zone}")), F.lit(f"{pattern} VV"))

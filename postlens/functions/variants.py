@@ -29,6 +29,11 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def as_boolean(value: Column) -> Column:
+    """A JSON true or false, else null."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
 def as_strings(value: Column) -> Column:
     """The strings in a JSON array; null if the value is no array."""
     return F.array_compact(F.transform(as_list(value), as_string))

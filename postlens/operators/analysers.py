@@ -12,7 +12,7 @@ from postlens.operators.sentiment import SentimentAnalyser
 from postlens.operators.topics import TopicAnalyser
 from postlens.operators.word_model import WordModel
 
-# An analyser appends results to the `reports` of tokenised messages and changes nothing else.
+# An analyser appends results to the `reports` of tokenised messages, or sets their `predictions`.
 Analyser = Callable[[DataFrame], DataFrame]
 
 

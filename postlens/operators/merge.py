@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.messages import MEASURES, derived_id, no_results
+from postlens.functions.messages import MEASURES, derived_id, result
 from postlens.functions.numbers import largest_finite
-from postlens.operators.joins import lookup_join, shuffle_join
 from postlens.operators.results import grouped_results
-from postlens.session import RECORD_RESULTS, materialise
 
 
 def has_url() -> Column:
@@ -17,99 +15,49 @@ def has_url() -> Column:
     return F.isnotnull("metadata.url")
 
 
-def starts_record(stored: DataFrame) -> Column:
-    """Whether a stored row is a record's only row, or the first of its parts."""
-    return F.coalesce("part", F.lit(1)) == 1 if "part" in stored.columns else F.lit(True)
-
-
 def in_stored_order(stored: DataFrame) -> DataFrame:
     """Stored messages as a batch that can be merged: they arrive in the order of their ids."""
     return stored.withColumn("arrival", F.col("_id"))
 
 
-def irregular_urls(messages: DataFrame) -> DataFrame:
-    """Each `url` that comes with more than `RECORD_RESULTS` results, and null if some message has no url."""
-    sizes = messages.groupBy("metadata.url").agg(F.sum(F.array_size("reports.id")).alias("results"))
-    return sizes.filter(f"url IS NULL OR results > {RECORD_RESULTS.of(messages.sparkSession)}").select("url")
-
-
-def merge_by_url(messages: DataFrame, crowded: bool | None = None) -> DataFrame:
-    """One record per url; messages without one are left out. Merging again changes nothing.
-
-    The message with the lowest `arrival` supplies text, author, metadata and, if it has one, `_id`.
-    The results are the sorted distinct results of all of them.
+def merge_by_url(messages: DataFrame, also_first: Sequence[str] = ()) -> DataFrame:
+    """One record per url, at any size; a message without one stays a record of its own. Merging again changes nothing.
 
-    `part` is null, except for a url with more than `RECORD_RESULTS` distinct results. No row could
-    hold those, so its record is repeated as parts 1, 2, ... that share the results between them.
-    A caller who has already looked at `irregular_urls` can say whether any url is that `crowded`.
+    The message with the lowest `arrival` supplies text, author, metadata, the columns in `also_first`
+    and, if it has one, `_id`. The results are the sorted distinct results of all of them. Redeliveries
+    are dropped before the shuffle, so a stuck url costs no more than what its record holds.
     """
     if "_id" not in messages.columns:
         messages = messages.withColumn("_id", F.lit(None).cast("string"))
-    keyed = messages.filter(has_url()).select("*", "metadata.url")
-    if crowded is None:
-        crowded = not irregular_urls(keyed).isEmpty()
-    if not crowded:
-        return _as_records(_merge_whole(keyed))
-    crowded_urls = materialise(irregular_urls(keyed), "crowded-urls")
-    whole = _merge_whole(lookup_join(keyed, crowded_urls, "url", "anti"))
-    return _as_records(whole.unionByName(_merge_in_parts(lookup_join(keyed, crowded_urls, "url", "semi"))))
+    message = F.struct("_id", "message", "author", "metadata", *also_first)
+    on_its_own = F.when(~has_url(), F.sha2(F.to_json(F.struct("arrival", message, "reports")), 256))
+    merged = messages.groupBy("metadata.url", on_its_own).agg(
+        F.min_by(message, "arrival").alias("first"), F.sort_array(F.flatten(F.collect_set("reports"))).alias("results")
+    )
+    # Nulls sort first and so equal their missing predecessor. `array_distinct` would take quadratic time.
+    distinct = F.filter("results", lambda entry, index: ~F.equal_null(entry, F.get("results", index - 1)))
+    return merged.select(
+        F.coalesce("first._id", derived_id("url")).alias("_id"),
+        *(f"first.{name}" for name in ("message", "author", "metadata")),
+        F.transform(distinct, _without_negative_zero).alias("reports"),
+        *(f"first.{name}" for name in also_first),
+    )
 
 
 def results_by_report(records: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per merged record and report id: its number of `entries` and largest finite `measures`.
 
-    A record without results gives one row with a null `report_id` and no entries.
+    A record without results gives one row with a null `report_id` and no entries. Nothing is shuffled.
     """
     posted_at = F.col("metadata.date").alias("posted_at")
-    own = grouped_results(
-        records, measures, "metadata.url", "author", "message", posted_at, "metadata.source_import", "part"
-    )
-    message = ["url", "report_id", "author", "message", "posted_at", "source_import"]
-    per_row = own.select(
-        *message,
-        "part",
+    own = grouped_results(records, measures, "metadata.url", "author", "message", posted_at, "metadata.source_import")
+    return own.select(
+        *("url", "report_id", "author", "message", "posted_at", "source_import"),
         F.coalesce(F.array_size("results"), F.lit(0)).cast("bigint").alias("entries"),
         *(largest_finite(f"results.{name}").alias(name) for name in measures),
     )
-    # Only the rare records that come in parts need a shuffle.
-    recombined = (
-        per_row.filter("part IS NOT NULL")
-        .groupBy(*message)
-        .agg(F.sum("entries").alias("entries"), *(F.max(name).alias(name) for name in measures))
-    )
-    return per_row.filter("part IS NULL").drop("part").unionByName(recombined)
-
-
-def _merge_whole(keyed: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.flatten(F.collect_set("reports")))
-    merged = keyed.groupBy("url").agg(_first_message(), in_order.alias("results"))
-    # Nulls sort first and so equal their missing predecessor. `array_distinct` would take quadratic time.
-    distinct = F.filter("results", lambda result, index: ~F.equal_null(result, F.get("results", index - 1)))
-    return merged.select("url", "first", distinct.alias("reports"), F.lit(None).cast("int").alias("part"))
-
-
-def _merge_in_parts(keyed: DataFrame) -> DataFrame:
-    exploded = keyed.select("url", F.explode("reports").alias("result")).dropna()
-    results = materialise(exploded.distinct(), "crowded-results")
-    shares = results.groupBy("url").agg(F.ceil(F.count("*") / RECORD_RESULTS.of(keyed.sparkSession)).alias("shares"))
-    dealt = lookup_join(results, shares, "url").withColumn("share", F.pmod(F.xxhash64("result"), "shares"))
-    contents = dealt.groupBy("url", "share").agg(F.sort_array(F.collect_list("result")).alias("reports"))
-    # By chance a share may stay empty, so the parts are numbered over those in use.
-    in_use = dealt.groupBy("url").agg(F.sort_array(F.collect_set("share")).alias("in_use"))
-    heads = shuffle_join(keyed.groupBy("url").agg(_first_message()), in_use, "url", "left")
-    slots = heads.withColumn("parts", F.size("in_use")).select("*", F.posexplode_outer("in_use").alias("no", "share"))
-    return shuffle_join(slots, contents, ["url", "share"], "left").select(
-        "url",
-        "first",
-        F.coalesce("reports", no_results()).alias("reports"),
-        F.when(F.col("parts") > 1, F.col("no") + 1).alias("part"),
-    )
-
-
-def _first_message() -> Column:
-    return F.min_by(F.struct("_id", "message", "author", "metadata"), "arrival").alias("first")
 
 
-def _as_records(merged: DataFrame) -> DataFrame:
-    record_id = F.coalesce("first._id", derived_id("url")).alias("_id")
-    return merged.select(record_id, "first.message", "first.author", "first.metadata", "reports", "part")
+def _without_negative_zero(entry: Column) -> Column:
+    """The two zeros are equal, so which of them survives a merge would depend on how the rows were dealt out."""
+    return result(entry["id"], scored_words=entry["scored_words"], **{name: entry[name] + 0.0 for name in MEASURES})

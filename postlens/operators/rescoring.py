@@ -5,21 +5,20 @@ from pyspark.sql import functions as F
 
 from postlens.functions.messages import appended, no_results, only_metadata
 from postlens.functions.numbers import largest_finite
-from postlens.operators.merge import starts_record
 from postlens.operators.results import slim_results
 from postlens.operators.topics import HIT_SCORE, TopicAnalyser
 
 
 def rescore(stored: DataFrame, analyser: TopicAnalyser) -> DataFrame:
-    """Add each message's current results, unless an equal one is there.
+    """Add as `new_results` each message's current results, except those of which it has an equal one.
 
-    The further column `changes` lists per report the new and old score, whether the result was
-    added, and the number of entries afterwards.
+    The further column `changes` lists per report the new and old score, whether the result is
+    new, and the number of entries afterwards.
     """
     scored = analyser.with_results(stored.withColumn("reports", appended(no_results())), "fresh")
 
     def is_new(result: Column) -> Column:
-        return starts_record(stored) & ~F.exists("reports", lambda old: old.eqNullSafe(result))
+        return ~F.exists("reports", lambda old: old.eqNullSafe(result))
 
     def change(result: Column) -> Column:
         earlier = F.filter("reports", lambda old: old["id"] == result["id"])
@@ -31,23 +30,21 @@ def rescore(stored: DataFrame, analyser: TopicAnalyser) -> DataFrame:
             (F.size(earlier) + is_new(result).cast("bigint")).alias("entries"),
         )
 
-    compared = scored.withColumn("changes", F.transform("fresh", change))
-    return compared.withColumn("reports", F.concat("reports", F.filter("fresh", is_new))).drop("fresh")
+    added = {"changes": F.transform("fresh", change), "new_results": F.filter("fresh", is_new)}
+    return scored.withColumns(added).drop("fresh")
 
 
 def fill_missing(stored: DataFrame, analyser: TopicAnalyser) -> DataFrame:
-    """Add results only for the reports that a message has none for; `changes` lists them.
+    """Add as `new_results`, and as `changes`, results for just the reports that a message has none for.
 
     The words of a message that lacks nothing are not looked up.
     """
     present = F.coalesce("reports.id", F.array())
-    missing = F.when(starts_record(stored), F.array_except(analyser.report_ids(), present)).otherwise(F.array())
-    lacks_any = F.size("missing") > 0
-    words = F.when(lacks_any, F.col("metadata.message_words"))
+    missing = F.array_except(analyser.report_ids(), present)
+    words = F.when(F.size("missing") > 0, F.col("metadata.message_words"))
     scored = analyser.with_results(stored.withColumn("missing", missing), "changes", words)
     needed = scored.withColumn("changes", F.filter("changes", lambda new: F.array_contains("missing", new["id"])))
-    reports = F.when(lacks_any, appended(F.col("changes"))).otherwise(F.col("reports"))
-    return needed.withColumn("reports", reports).drop("missing")
+    return needed.withColumn("new_results", F.col("changes")).drop("missing")
 
 
 def model_drift(stored: DataFrame, analyser: TopicAnalyser, hit_score: float = HIT_SCORE) -> DataFrame:

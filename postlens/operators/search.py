@@ -12,6 +12,7 @@ from postlens.operators.merge import has_url
 from postlens.operators.ordering import first_per_key, number_rows, top_per_group
 from postlens.operators.results import best_scores
 from postlens.operators.topics import TopicAnalyser
+from postlens.session import materialise
 
 # Scores that agree in this many decimals are tied, so rounding noise cannot reorder a list.
 RANKING_DECIMALS = 9
@@ -28,6 +29,13 @@ def top_messages(stored: DataFrame, reports: DataFrame, k: int, min_score: float
     )
 
 
+def top_records(records: DataFrame, reports: DataFrame, k: int, min_score: float) -> DataFrame:
+    """Each defined report's `k` best records from `min_score` up, with `rank_no` and `score`; near ties go by url."""
+    scores = best_scores(records, only_metadata("url", "date"), "author", "message").filter(F.col("score") >= min_score)
+    top = top_per_group(scores, "report_id", [F.round("score", RANKING_DECIMALS).desc(), "metadata.url"], k)
+    return lookup_join(top, reports.select(F.col("_id").alias("report_id")), "report_id", "semi")
+
+
 def distinct_posts(incoming: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """The first raw message of each url that passes gate and cleaning, with its words in `metadata`."""
     passed = screen(incoming, rules=rules).filter(has_url())
@@ -44,8 +52,8 @@ def top_posts(incoming: DataFrame, analyser: TopicAnalyser, k: int) -> DataFrame
     return top.select("report_id", name.alias("report_name"), "rank_no", "url", "score", "scored_words")
 
 
-def messages_between(stored: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The messages posted from `start` up to but excluding `end`, numbered by date in `seq_no`.
+def messages_between(stored: DataFrame, start: datetime, end: datetime, ties: str = "_id") -> DataFrame:
+    """The messages posted from `start` up to but excluding `end`, numbered in `seq_no` by date and `ties`.
 
     Times without a zone are UTC. In a store that is laid out by day, only those days are read.
     """
@@ -53,10 +61,10 @@ def messages_between(stored: DataFrame, start: datetime, end: datetime) -> DataF
     if "post_day" in stored.columns:
         stored = stored.filter(F.col("post_day").between(start.date(), end.date()))
     posted = F.col("metadata.date")
-    return number_rows(stored.filter((posted >= start) & (posted < end)), ["metadata.date", "_id"], "seq_no", 1)
+    return number_rows(stored.filter((posted >= start) & (posted < end)), ["metadata.date", ties], "seq_no", 1)
 
 
 def lookup_by_url(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored messages whose url stands in the column `url` of `keys`, however long that list is."""
     keyed = stored.filter(has_url()).withColumn("url", F.col("metadata.url"))
-    return lookup_join(keyed, keys.select("url").distinct(), "url", "semi").drop("url")
+    return lookup_join(keyed, materialise(keys.select("url").distinct(), "urls"), "url", "semi").drop("url")

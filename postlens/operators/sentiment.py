@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens import schemas
+from postlens.functions.locales import language_of
 from postlens.functions.messages import appended, result
 from postlens.operators.reports import NLP, snapshot
-from postlens.operators.word_lists import with_matches
+from postlens.operators.word_lists import WordList
 
 SENTIMENT_MODE = "sentiment"
 # 'Not good' is milder than 'bad': a negator turns polarity around and halves it.
@@ -25,20 +26,25 @@ class SentimentAnalyser:
 
     def __init__(self, reports: DataFrame, lexicon: DataFrame) -> None:
         self.reports = snapshot(reports, NLP)
-        self.lexicon = lexicon
+        self.lexicon = WordList(lexicon)
 
     def __call__(self, messages: DataFrame) -> DataFrame:
         """Append one result per report to `reports`."""
-        rated = self._rate(messages, messages.columns)
+        rated = self._rate(messages)
         return rated.withColumn("reports", appended(self._results())).select(messages.columns)
 
     def scores(self, messages: DataFrame, keep: Sequence[str] = ("arrival",)) -> DataFrame:
         """One row per message and report: the columns to `keep`, `report_id`, `polarity` and `subjectivity`."""
-        flat = self._rate(messages, keep).select(*keep, F.inline(self._results()))
+        flat = self._rate(messages).select(*keep, F.inline(self._results()))
         return flat.select(*keep, F.col("id").alias("report_id"), "polarity", "subjectivity")
 
-    def _rate(self, messages: DataFrame, keep: Sequence[str]) -> DataFrame:
-        terms = with_matches(messages, self.lexicon, keep).withColumn("terms", _contributions())
+    def rated_ids(self) -> list[str]:
+        """The reports whose results have measures."""
+        return [report["_id"] for report in self.reports if report.mode == SENTIMENT_MODE]
+
+    def _rate(self, messages: DataFrame) -> DataFrame:
+        matched = self.lexicon.with_matches(messages, language_of("metadata.lang"), F.col("metadata.message_words"))
+        terms = matched.withColumn("terms", _contributions())
         return terms.withColumns({"_polarity": _mean("polarity"), "_subjectivity": _mean("subjectivity")})
 
     def _results(self) -> Column:

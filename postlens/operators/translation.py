@@ -1,50 +1,41 @@
-"""Word-for-word translation by a glossary, so that an English lexicon can rate posts in other languages.
+"""Word-for-word translation by the caller's glossary, so that an English lexicon can rate other languages.
 
-It is a join, not a translation service: word order stays, which is all that lexicon sentiment needs.
+It is a lookup, not a translation service: word order stays, which is all that lexicon sentiment needs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.locales import DUTCH, ENGLISH, LOCALES
-from postlens.operators.frames import from_records
-from postlens.operators.word_lists import with_matches
-
-GLOSSARY = "lang string, word string, english string"
-
-# Everyday Dutch words of feeling, degree and denial, by the plainest English word for them.
-DUTCH_BY_ENGLISH = {
-    "bad": "akelig beroerd belabberd ellendig rot slecht slechte stom vervelend vies vreselijk waardeloos",
-    "good": "goed goede goeie prima uitstekend",
-    "happy": "blij blije gelukkig opgewekt tevreden vrolijk",
-    "never": "nimmer nooit",
-    "nice": "aardig fijn fijne gezellig heerlijk lekker lekkere leuk leuke lief mooi mooie prachtig prettig",
-    "not": "geen nauwelijks niet",
-    "really": "echt werkelijk",
-    "sad": "bedroefd droevig somber treurig triest verdrietig",
-    "super": "fantastisch geweldig",
-    "top": "top",
-    "very": "enorm erg hartstikke heel ontzettend super zeer",
-}
-
-
-def starter_glossary(spark: SparkSession) -> DataFrame:
-    """A small built-in Dutch glossary; a full dictionary in the same columns does better."""
-    entries = [
-        {"lang": DUTCH, "word": word, "english": english}
-        for english, words in DUTCH_BY_ENGLISH.items()
-        for word in words.split()
-    ]
-    return from_records(spark, entries, GLOSSARY)
-
-
-def to_english(messages: DataFrame, glossary: DataFrame) -> DataFrame:
-    """Turn tokenised messages into English ones, and count their `translated_words`.
-
-    A word that the glossary lacks stays as it is, which is right for names and English loanwords.
+from postlens.functions.text import tokens
+from postlens.operators.word_lists import WordList
+
+
+def to_english(messages: DataFrame, glossary: DataFrame, language: str = DUTCH) -> DataFrame:
+    """Turn tokenised messages in `language` into English ones, by a table of `lang`, `word` and `english`.
+
+    A word is replaced by the words of its translation, which are not translated again. One that has no
+    translation with a word in it stays, which is right for names and loanwords. Added are `n_words` of
+    the original, the number of `translated_words` among them, and the list of `untranslated` ones.
     """
-    matched = with_matches(messages, glossary, messages.columns, unlisted_too=True)
-    words = F.transform("matches", lambda match: F.coalesce(match["english"], match["word"]))
-    metadata = F.col("metadata").withField("message_words", words).withField("lang", F.lit(LOCALES[ENGLISH]))
-    translated = F.size(F.array_compact("matches.english"))
-    return matched.withColumns({"metadata": metadata, "translated_words": translated}).drop("matches")
+    usable = glossary.filter(F.col("lang") == language).select("lang", "word", tokens("english").alias("english"))
+    words = F.coalesce("metadata.message_words", F.array())
+    matched = WordList(usable.filter(F.size("english") > 0)).with_matches(messages, F.lit(language), words)
+
+    def left_before(number: Column) -> Column:
+        start = F.coalesce(F.get("matches", number - 1)["place"] + 1, F.lit(0))
+        return F.slice(words, start + 1, F.coalesce(F.get("matches", number)["place"], F.size(words)) - start)
+
+    stretches = matched.withColumn("left", F.transform(F.sequence(F.lit(0), F.size("matches")), left_before))
+    pieces = F.zip_with("left", "matches", lambda left, match: F.concat(left, F.coalesce(match["english"], F.array())))
+    in_english = F.col("metadata").withField("lang", F.lit(LOCALES[ENGLISH]))
+    metadata = in_english.withField("message_words", F.flatten(pieces))
+    counts = {"n_words": F.size(words).cast("bigint"), "translated_words": F.size("matches").cast("bigint")}
+    added = {"metadata": metadata, **counts, "untranslated": F.flatten("left")}
+    return stretches.withColumns(added).drop("matches", "left")
+
+
+def untranslated_words(translated: DataFrame) -> DataFrame:
+    """Each `word` that `to_english` left as it was, with its `occurrences`: what the glossary should get next."""
+    words = translated.select(F.explode("untranslated").alias("word"))
+    return words.groupBy("word").agg(F.count("*").alias("occurrences"))

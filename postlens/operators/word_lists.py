@@ -1,35 +1,69 @@
 """Matching the words of messages with a word list per language, such as a lexicon or a glossary."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from postlens.functions.locales import language_of
-from postlens.operators.joins import lookup_join
-
-_KEY = ["lang", "word"]
+from postlens.operators.joins import fits_broadcast, lookup_join, shuffle_join
+from postlens.session import materialise
 
 
-def with_matches(
-    messages: DataFrame, word_list: DataFrame, keep: Sequence[str], unlisted_too: bool = False
-) -> DataFrame:
-    """The columns to `keep`, and `matches`: `place`, `word` and entry of each listed word, in text order.
+class WordList:
+    """A table that holds each `lang` and `word` once, fixed as it stands when the list is created.
 
-    `word_list` holds each `lang` and `word` once. Messages with the same `arrival` must be copies, and
-    give one row. The kept columns travel with a message's first word, so no join back is needed.
+    A list within the broadcast limit is looked up inside each row, with no shuffle. A larger one is
+    joined with the words, and its matches find their way back by a row number. Either way, every row
+    that goes in comes out once.
     """
-    packed = messages.select(
-        "arrival", F.struct(*keep).alias("kept"), language_of("metadata.lang").alias("lang"), "metadata.message_words"
-    )
-    words = packed.select("arrival", "kept", "lang", F.posexplode_outer("message_words").alias("place", "word"))
-    carried = words.withColumn("kept", F.expr("if(coalesce(place, 0) = 0, kept, NULL)"))
-    entries = word_list.select(*_KEY, F.struct(*word_list.drop(*_KEY).columns).alias("entry"))
-    is_wanted = F.isnotnull("place" if unlisted_too else "entry")
-    looked_up = lookup_join(carried, entries, _KEY, "left").filter(is_wanted | F.isnotnull("kept"))
-    match = F.when(is_wanted, F.struct("place", "word", "entry.*"))
-    # `first` would copy the kept columns again for every further word.
-    gathered = looked_up.groupBy("arrival").agg(
-        F.collect_set("kept")[0].alias("kept"), F.sort_array(F.collect_set(match)).alias("matches")
-    )
-    return gathered.select("kept.*", "matches")
+
+    def __init__(self, entries: DataFrame) -> None:
+        self._fields = entries.drop("lang", "word").schema
+        keyed = entries.select(F.concat(_prefix(F.col("lang")), "word").alias("key"), *self._fields.names)
+        keyed = keyed.dropna(subset="key")
+        self._size, self._shared = keyed.count(), None
+        if fits_broadcast(keyed, self._size):
+            table = keyed.toArrow()
+            keys = pd.Index(table["key"].to_pylist(), dtype=object)
+            if not keys.is_unique:
+                raise ValueError("A word list must hold each word once per language.")
+            self._shared = entries.sparkSession.sparkContext.broadcast((keys, table.drop_columns("key")))
+        else:
+            self._entries = materialise(keyed, "word-list")
+
+    def with_matches(self, rows: DataFrame, language: Column, words: Column) -> DataFrame:
+        """Add `matches`: the `place` and the entry of each of the `words` that is listed, in text order."""
+        if self._shared is not None:
+            return rows.withColumn("matches", self._look_up(_prefix(language), words))
+        numbered = materialise(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
+        uses = numbered.select("_row", _prefix(language).alias("prefix"), F.posexplode(words).alias("place", "word"))
+        listed = lookup_join(uses.withColumn("key", F.concat("prefix", "word")), self._entries, "key", size=self._size)
+        in_order = F.sort_array(F.collect_list(F.struct("place", *self._fields.names))).alias("matches")
+        joined = shuffle_join(numbered, listed.groupBy("_row").agg(in_order), "_row", "left")
+        return joined.withColumn("matches", F.coalesce("matches", F.array())).drop("_row")
+
+    def _look_up(self, prefix: Column, words: Column) -> Column:
+        shared = self._shared
+
+        @F.arrow_udf(ArrayType(StructType([StructField("place", IntegerType()), *self._fields])))
+        def find_listed_words(prefixes: pa.Array, lists: pa.Array) -> pa.Array:
+            keys, entries = shared.value
+            sizes = lists.value_lengths().fill_null(0).to_numpy()
+            rows, starts = np.repeat(np.arange(len(lists)), sizes), np.append(0, np.cumsum(sizes))
+            used = pc.binary_join_element_wise(prefixes.take(rows), lists.flatten(), "").dictionary_encode("encode")
+            found = keys.get_indexer(used.dictionary.to_numpy(zero_copy_only=False))[used.indices.to_numpy()]
+            hits = np.flatnonzero(found >= 0)
+            places = pa.array(hits - starts[rows[hits]], pa.int32())
+            columns = [column.combine_chunks() for column in entries.take(found[hits]).columns]
+            matches = pa.StructArray.from_arrays([places, *columns], ["place", *entries.column_names])
+            return pa.ListArray.from_arrays(np.searchsorted(hits, starts).astype(np.int32), matches)
+
+        return find_listed_words(prefix, words)
+
+
+def _prefix(language: Column) -> Column:
+    """What a key starts with; the length tells where the word begins."""
+    return F.concat(F.length(language).cast("string"), F.lit(" "), language)

@@ -3,11 +3,7 @@
 Every job may be run again, also after a stop, and then leaves the same content.
 """
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.functions.geo import NETHERLANDS, Region
@@ -20,10 +16,11 @@ from postlens.sinks.quarantine import quarantine
 from postlens.sinks.store import MessageStore
 from postlens.sinks.versioned import VersionedTable, read_current
 from postlens.sources import archives, dumps, exports, live
+from postlens.sources.exports import DateFormat
 from postlens.sources.files import Source
 
 _FILE_MESSAGE = (
-    "arrival struct<file_name string, record_no bigint>, message string, author string, "
+    "arrival struct<file_name string, folder string, record_no bigint>, message string, author string, "
     f"metadata {schemas.METADATA}, reports {schemas.RESULTS}"
 )
 
@@ -38,9 +35,11 @@ def rejected_lines(spark: SparkSession, folder: str) -> VersionedTable:
     return quarantine(spark, folder, "archive_lines", f"{schemas.ARCHIVE_LINE}, reason string")
 
 
-def import_exports(spark: SparkSession, source: Source, folder: str, secret: str, step: int = 1) -> DataFrame:
+def import_exports(
+    spark: SparkSession, source: Source, folder: str, secret: str, step: int = 1, dates: DateFormat = DateFormat()
+) -> DataFrame:
     """Write the messages of export files to `folder`, in place of an earlier import, and return them."""
-    messages = exports.export_messages(exports.read_exports(spark, source, step))
+    messages = exports.export_messages(exports.read_exports(spark, source, step), dates)
     return imported_messages(spark, folder).replace(ingest(messages, secret))
 
 
@@ -48,8 +47,8 @@ def import_archives(
     spark: SparkSession, source: Source, folder: str, secret: str, step: int = 1, language: str = DUTCH
 ) -> DataFrame:
     """Write the messages of archives to `folder`, in place of an earlier import, and return them."""
-    with sound_posts(archives.read_archives(spark, source, step), folder) as messages:
-        return imported_messages(spark, folder).replace(ingest(messages, secret, language))
+    messages = sound_posts(spark, source, folder, step)
+    return imported_messages(spark, folder).replace(ingest(messages, secret, language))
 
 
 def store_imported(folder: str, store: MessageStore, chain: Chain) -> None:
@@ -66,27 +65,25 @@ def load_store(
     earlier: DataFrame | None = None,
     step: int = 1,
     region: Region = NETHERLANDS,
+    dates: DateFormat = DateFormat(),
 ) -> None:
     """Take any of the three sources through the chain and merge them into the store with one shuffle.
 
     What the store holds comes first, then the `earlier` messages of another store, which are neither
     cleaned nor scored again, then exports, archives and recorded live statuses. With a `step`, only
-    every step-th record of each file is read.
+    every step-th record of each file is read. `dates` says how the exports write theirs.
     """
-    spark = store.spark
-    with ExitStack() as caches:
-        sources = []
-        if export_files is not None:
-            sources.append(exports.export_messages(exports.read_exports(spark, export_files, step)))
-        if archive_files is not None:
-            lines = archives.read_archives(spark, archive_files, step)
-            sources.append(caches.enter_context(sound_posts(lines, store.path)))
-        if statuses is not None:
-            sources.append(live.live_messages(statuses, region, chain.language))
-        if not sources:
-            raise ValueError("Name at least one source.")
-        analysed = caches.enter_context(cached(chain(unite(*sources))))
-        store.upsert(analysed if earlier is None else unite(in_stored_order(earlier), analysed))
+    spark, sources = store.spark, []
+    if export_files is not None:
+        sources.append(exports.export_messages(exports.read_exports(spark, export_files, step), dates))
+    if archive_files is not None:
+        sources.append(sound_posts(spark, archive_files, store.path, step))
+    if statuses is not None:
+        sources.append(live.live_messages(statuses, region, chain.language))
+    if not sources:
+        raise ValueError("Name at least one source.")
+    analysed = chain(unite(*sources))
+    store.upsert(analysed if earlier is None else unite(in_stored_order(earlier), analysed))
     store.records.settle()
 
 
@@ -97,10 +94,8 @@ def import_dump(spark: SparkSession, source: Source, folder: str) -> DataFrame:
         return VersionedTable(spark, f"{folder}/dumped").replace(dumps.loaded(parsed))
 
 
-@contextmanager
-def sound_posts(lines: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """Parse archive lines once, quarantine the rejected ones under `folder`, and yield the raw messages."""
-    parsed = archives.parse_posts(lines)
-    with cached(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))) as slim:
-        rejected_lines(lines.sparkSession, folder).append(archives.rejected(slim))
-        yield archives.archive_messages(slim)
+def sound_posts(spark: SparkSession, source: Source, folder: str, step: int = 1) -> DataFrame:
+    """Parse archives once, quarantine the rejected lines under `folder`, and return the others as raw messages."""
+    parsed = archives.read_archives(spark, source, step)
+    rejected_lines(spark, folder).append(archives.rejected(parsed))
+    return archives.archive_messages(parsed)

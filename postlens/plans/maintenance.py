@@ -1,7 +1,7 @@
 """Jobs that keep the report table and the store in shape. Each may be run again safely.
 
-The jobs that rewrite a store leave its old files readable, and imports may go on meanwhile. Given a
-`source` table of stored messages, they fill the store from that instead of from its own content.
+Imports may go on meanwhile: new results are ordinary upserts, and compacting leaves the old files
+readable. Given a `source` table of stored messages, a job works on that and merges it into the store.
 """
 
 import json
@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.functions.messages import result_count
+from postlens.functions.messages import appended, only_metadata, result_count
 from postlens.operators import rescoring
-from postlens.operators.frames import from_records, union_all
-from postlens.operators.merge import has_url, in_stored_order, starts_record
+from postlens.operators.frames import from_records, union_all, with_computed
+from postlens.operators.merge import in_stored_order
 from postlens.operators.reports import ILLNESS_REPORT, MAX_REPORTS, check_definition, upsert_reports
 from postlens.operators.topics import TopicAnalyser
-from postlens.session import checkpoint
+from postlens.session import checkpoint, materialise
 from postlens.sinks.store import MessageStore
 from postlens.sinks.versioned import VersionedTable
 from postlens.sources import dumps
@@ -51,62 +51,58 @@ def read_definitions(spark: SparkSession, source: Source) -> list[dict[str, Any]
 
 
 def compact(store: MessageStore, source: DataFrame | None = None) -> DataFrame:
-    """Rewrite the store with each url once, laid out by day; check it, and describe each day."""
-    version, stored = _starting_point(store, source)
-    written = store.rewrite(store.admit(in_stored_order(stored)), version, by_day=True)
-    days = checkpoint(
-        _tally_per_url(stored, written)
-        .groupBy("post_day")
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum(F.col("read") - 1).alias("merged_away"),
-            F.sum("entries").alias("entries"),
-            F.min("_id").alias("first_id"),
-            F.every(F.col("written") == 1).alias("is_sound"),
-        )
-    )
-    if not days.filter("NOT is_sound").isEmpty():
-        raise RuntimeError(f"The compacted store in {store.path} lacks a url or holds one twice.")
+    """Rewrite the store with each url once, laid out by day, and describe each day. It is checked before it counts."""
+    days = None
+
+    def check(read: DataFrame, written: DataFrame) -> None:
+        nonlocal days
+        days = checkpoint(_describe_days(read, written))
+        if not days.filter("NOT is_sound").isEmpty():
+            raise RuntimeError(f"Compacting {store.path} would lose a url or hold one twice; the store is unchanged.")
+
+    store.compact(check, None if source is None else in_stored_order(source))
     return days.drop("is_sound")
 
 
 def rescore(store: MessageStore, analyser: TopicAnalyser, source: DataFrame | None = None) -> DataFrame:
-    """Rewrite the store with current results beside the old ones, and list the changes."""
-    version, stored = _starting_point(store, source)
-    return _write_with_changes(rescoring.rescore(stored, analyser), store, version)
+    """Add the current results beside the old ones, and list per message and report what changed."""
+    return _add_results(rescoring.rescore(store.read() if source is None else source, analyser), store, source is None)
 
 
 def fill_missing(store: MessageStore, analyser: TopicAnalyser, source: DataFrame | None = None) -> DataFrame:
-    """Rewrite the store with the results its messages lacked, and list those results."""
-    version, stored = _starting_point(store, source)
-    return _write_with_changes(rescoring.fill_missing(stored, analyser), store, version)
-
-
-def _starting_point(store: MessageStore, source: DataFrame | None) -> tuple[int, DataFrame]:
-    version = store.records.version()
-    return version, store.read() if source is None else source
-
-
-def _tally_per_url(stored: DataFrame, written: DataFrame) -> DataFrame:
-    """Per url, the records `read` and `written`, and the day, id and entries of what was written."""
-    before = stored.filter(has_url()).select("metadata.url", starts_record(stored).alias("read"))
-    after = written.select(
-        "metadata.url", "post_day", "_id", starts_record(written).alias("written"), result_count().alias("entries")
+    """Add the results that messages lacked, and list those."""
+    scored = rescoring.fill_missing(store.read() if source is None else source, analyser)
+    return _add_results(scored, store, source is None)
+
+
+def _describe_days(read: DataFrame, written: DataFrame) -> DataFrame:
+    before = read.select("metadata.url", F.lit(False).alias("written"))
+    after = written.select("metadata.url", "post_day", "_id", result_count().alias("size"))
+    after = after.withColumn("written", F.lit(True))
+    per_url = union_all([before, after]).groupBy("url").agg(
+        F.count_if(~F.col("written")).alias("read"),
+        F.count_if("written").alias("written"),
+        *(F.max(name).alias(name) for name in ("post_day", "_id", "size")),
     )
-    return (
-        union_all([before, after])
-        .groupBy("url")
-        .agg(
-            F.count_if("read").alias("read"),
-            F.count_if("written").alias("written"),
-            F.max("post_day").alias("post_day"),
-            F.max("_id").alias("_id"),
-            F.sum("entries").alias("entries"),
-        )
+    return per_url.groupBy("post_day").agg(
+        F.count("*").alias("messages"),
+        F.sum(F.col("read") - 1).alias("merged_away"),
+        F.sum("size").alias("entries"),
+        F.min("_id").alias("first_id"),
+        F.every(F.col("written") == 1).alias("is_sound"),
     )
 
 
-def _write_with_changes(updated: DataFrame, store: MessageStore, version: int) -> DataFrame:
-    """To score only once, the changes are written beside each record, where readers of the store ignore them."""
-    written = store.rewrite(updated, version, by_day="post_day" in updated.columns)
-    return written.select(F.col("_id").alias("message_id"), F.inline("changes"))
+def _add_results(scored: DataFrame, store: MessageStore, is_stored: bool) -> DataFrame:
+    """Upsert the `new_results`; the messages themselves only if the store does not have them yet."""
+    if is_stored:
+        # The record is there, so its url is all that the new results need.
+        key = F.from_json(F.to_json(only_metadata("url")), schemas.TOKENISED_METADATA).alias("metadata")
+        blanks = (F.lit(None).cast("string").alias(name) for name in ("message", "author"))
+        changed = with_computed(scored, "changes", F.col("changes")).filter(F.size("changes") > 0)
+        rows = materialise(changed.select("_id", *blanks, key, F.col("new_results").alias("reports"), "changes"), "new")
+        store.upsert(in_stored_order(rows.filter(F.size("reports") > 0)))
+    else:
+        rows = materialise(scored.withColumn("reports", appended(F.col("new_results"))).drop("new_results"), "scored")
+        store.upsert(in_stored_order(rows))
+    return rows.select(F.col("_id").alias("message_id"), F.inline("changes"))

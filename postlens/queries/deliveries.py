@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postlens.analytics import intake
 from postlens.operators.sampling import LARGE_ANALYSIS_STEP, sample_files
 from postlens.plans.imports import rejected_lines
+from postlens.plans.purge import purge_deleted
 from postlens.session import new_folder
 from postlens.sources import archives, dumps, live
 from postlens.sources.tables import read_table
@@ -43,6 +44,11 @@ def cross_source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return intake.source_overlap(exports, _archive_lines(spark, folder), statuses)
 
 
+def purge_deleted_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post with a delete notice, the rows that went when the store and the raw tables were written without it."""
+    return purge_deleted(spark, folder, new_folder(spark, "purged"))
+
+
 def region_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The live posts in the monitored region, and whether their point or their place put them there."""
     kept = live.in_region(read_table(spark, folder, "live_statuses")).select("id", "received_at", *live.position())

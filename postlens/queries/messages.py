@@ -15,7 +15,8 @@ from postlens.operators.reports import NLP, WORDVEC, analyser_name
 from postlens.operators.sentiment import SentimentAnalyser
 from postlens.operators.stages import apply_rule, keep_tagged
 from postlens.queries.common import DEMO_SECRET, new_store, topic_analyser
-from postlens.session import cached
+from postlens.session import materialise, new_folder
+from postlens.sinks.versioned import VersionedTable
 from postlens.sources.tables import read_table
 
 
@@ -67,12 +68,19 @@ def sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _sentiment_analyser(spark, folder).scores(cleaning.split_words(_incoming(spark, folder)))
 
 
-def translated_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every Dutch message glossed into `english`, and its sentiment by the English lexicon."""
-    dutch = cleaning.split_words(language_gate(_incoming(spark, folder))).select("arrival", "metadata")
-    english = translation.to_english(dutch, translation.starter_glossary(spark))
+def translated_sentiment(spark: SparkSession, folder: str, untranslated: str | None = None) -> DataFrame:
+    """Every Dutch message in `english` by the glossary, with its sentiment; the words it lacks go to `untranslated`."""
+    dutch = cleaning.split_words(language_gate(_incoming(spark, folder)))
+    slim = dutch.select("arrival", only_metadata("lang", "message_words"))
+    english = materialise(translation.to_english(slim, read_table(spark, folder, "glossary")), "english")
+    report = VersionedTable(spark, untranslated or new_folder(spark, "untranslated"))
+    report.replace(translation.untranslated_words(english))
+    analyser, details = _sentiment_analyser(spark, folder), ["english", "n_words", "translated_words"]
     readable = english.withColumn("english", text.joined("metadata.message_words"))
-    return _sentiment_analyser(spark, folder).scores(readable, keep=["arrival", "english", "translated_words"])
+    scores = analyser.scores(readable, ["arrival", *details])
+    is_rated = F.col("report_id").isin(analyser.rated_ids())
+    shown = (F.when(is_rated, F.col(name)).alias(name) for name in details)
+    return scores.select("arrival", "report_id", *shown, "polarity", "subjectivity")
 
 
 def analyser_fan_out(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +89,7 @@ def analyser_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     models = (read_table(spark, folder, "word_vectors"), read_table(spark, folder, "sentiment_lexicon"))
     chain = Chain(DEMO_SECRET, load_analysers([NLP, WORDVEC], reports, *models))
     store = new_store(spark)
-    with cached(chain(_incoming(spark, folder).filter(has_url()))) as analysed:
-        store.upsert(analysed)
+    store.upsert(chain(_incoming(spark, folder).filter(has_url())))
     analysers = reports.select(F.col("_id").alias("report_id"), analyser_name().alias("analyser"))
     return lookup_join(results_by_report(store.read()), analysers, "report_id").select(
         "url", "report_id", "analyser", "entries", "score", "polarity", "subjectivity"

@@ -6,14 +6,13 @@ Part of the labels is held out by a fixed rule on the key; those rows have the `
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.locales import DUTCH
-from postlens.functions.text import tokens
 from postlens.learning import age, clustering, illness, location
 from postlens.learning.features import author_vectors
-from postlens.learning.labels import age_labels, illness_labels, split, training_rows
+from postlens.learning.labels import illness_labels, split, training_rows
 from postlens.learning.mixture import fit_mixture
 from postlens.learning.neighbours import nearest_neighbours
-from postlens.operators.joins import lookup_join, shuffle_join
+from postlens.operators.joins import lookup_join
+from postlens.plans.deployment import labelled_authors, located_posts
 from postlens.queries.common import word_model
 from postlens.session import checkpoint, new_folder
 from postlens.sinks.versioned import VersionedTable
@@ -48,9 +47,7 @@ def illness_probability(spark: SparkSession, folder: str) -> DataFrame:
 def predict_author_age(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's age, predicted from their words."""
     stored = read_table(spark, folder, "stored_messages")
-    labels = age_labels(stored, read_table(spark, folder, "annotations"))
-    labelled = shuffle_join(age.author_features(stored, word_model(spark, folder)), labels, "author", "left")
-    authors = checkpoint(labelled.withColumn("split", split("label", F.col("author").rlike(r"[0-3]\z"))))
+    authors = labelled_authors(stored, read_table(spark, folder, "annotations"), word_model(spark, folder))
     if model := age.fit(training_rows(authors)):
         model.save(spark, new_folder(spark, "age-model"))
     return age.predict(authors, model).select("author", "split", F.col("label").alias("label_age"), "predicted_age")
@@ -58,12 +55,7 @@ def predict_author_age(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_post_location(spark: SparkSession, folder: str) -> DataFrame:
     """Where each Dutch live post was written, predicted from its words."""
-    statuses = first_deliveries(read_table(spark, folder, "live_statuses"), "lang", "text", *position())
-    posts = checkpoint(
-        statuses.filter(F.col("lang") == DUTCH).select(
-            "id", split("lon", F.col("id") % 5 == 0).alias("split"), "lon", "lat", tokens("text").alias("words")
-        )
-    )
+    posts = located_posts(read_table(spark, folder, "live_statuses"))
     if model := location.fit(training_rows(posts)):
         path = new_folder(spark, "location-model")
         model.save(path)

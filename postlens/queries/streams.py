@@ -1,72 +1,114 @@
-"""Queries that run a streaming job over a table until it is used up, and return what the job wrote.
+"""Queries that run a streaming job until its input is used up, and return what the job wrote.
 
-A table's files need not be in arrival order, so by default all that are there form one batch.
+Each takes any `stream` of its table's rows, in batches of any size. Without one it streams the table
+in the data folder. A table's files need not be in arrival order, so they then form a single batch.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postlens.functions.numbers import largest_finite
+from postlens.operators.analysers import Chain
+from postlens.plans import deployment
 from postlens.queries.common import DEMO_SECRET, flat_message, new_store, store_summary, topic_analyser, topic_chain
 from postlens.session import new_folder
 from postlens.sources.tables import read_table, stream_table
 from postlens.streaming import imports, monitors, saver
+from postlens.streaming.feed import WRITE_BATCH_SIZE
 
 
-def live_import_stream(spark: SparkSession, folder: str) -> DataFrame:
+def live_import_stream(spark: SparkSession, folder: str, stream: DataFrame | None = None) -> DataFrame:
     """The region's Dutch live posts as pseudonymised messages."""
     output = new_folder(spark, "live-import")
-    imports.import_live(stream_table(spark, folder, "live_statuses"), output, DEMO_SECRET).awaitTermination()
+    imports.import_live(stream or stream_table(spark, folder, "live_statuses"), output, DEMO_SECRET).awaitTermination()
     return imports.read_live_import(spark, output).select("arrival.received_at", *flat_message())
 
 
-def live_stream_to_store(spark: SparkSession, folder: str) -> DataFrame:
+def live_stream_to_store(spark: SparkSession, folder: str, stream: DataFrame | None = None) -> DataFrame:
     """The store that results from following the live feed."""
     store = new_store(spark)
-    statuses = stream_table(spark, folder, "live_statuses", spread=True)
+    statuses = stream or stream_table(spark, folder, "live_statuses", spread=True)
     saver.follow_live(statuses, store, topic_chain(spark, folder)).awaitTermination()
     return store_summary(store)
 
 
-def queue_to_store_stream(spark: SparkSession, folder: str) -> DataFrame:
+def raw_feed_all_analysers_stream(
+    spark: SparkSession, folder: str, stream: DataFrame | None = None, analysers: Sequence[str] = deployment.ANALYSERS
+) -> DataFrame:
+    """Per stored live post, its best topic score, its polarity, and its predicted place and author's age."""
+    names = ("report_defs", "word_vectors", "sentiment_lexicon", "live_statuses", "stored_messages", "annotations")
+    reports, vectors, lexicon, recorded, stored, annotations = (read_table(spark, folder, name) for name in names)
+    store, models = new_store(spark), new_folder(spark, "models")
+    deployment.train_predictors(models, recorded, stored, annotations, vectors)
+    chain = Chain(DEMO_SECRET, deployment.load_all_analysers(analysers, reports, vectors, lexicon, models))
+    statuses = stream or stream_table(spark, folder, "live_statuses", spread=True)
+    saver.follow_live(statuses, store, chain).awaitTermination()
+    return store.read().select(
+        "metadata.url",
+        "author",
+        F.col("metadata.date").alias("posted_at"),
+        largest_finite("reports.score").alias("top_score"),
+        largest_finite("reports.polarity").alias("polarity"),
+        "predictions.lon",
+        "predictions.lat",
+        F.col("predictions.age").alias("predicted_age"),
+    )
+
+
+def queue_to_store_stream(spark: SparkSession, folder: str, stream: DataFrame | None = None) -> DataFrame:
     """The store that results from running all stages on the arriving messages."""
     store = new_store(spark)
-    messages = stream_table(spark, folder, "incoming_messages", spread=True)
+    messages = stream or stream_table(spark, folder, "incoming_messages", spread=True)
     saver.follow_queue(messages, store, topic_chain(spark, folder)).awaitTermination()
     return store_summary(store)
 
 
-def saver_stream_upsert(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def saver_stream_upsert(
+    spark: SparkSession, folder: str, stream: DataFrame | None = None, batch_size: int = WRITE_BATCH_SIZE
+) -> DataFrame:
     """The store after the analysers' deliveries have streamed into the stored messages."""
-    store = new_store(spark)
-    earlier = read_table(spark, folder, "stored_messages", spread=True)
-    deliveries = stream_table(spark, folder, "save_queue", files_per_batch=files_per_batch)
-    saver.follow_deliveries(deliveries, store, earlier).awaitTermination()
+    store, earlier = new_store(spark), read_table(spark, folder, "stored_messages", spread=True)
+    deliveries = stream or _deliveries(spark, folder)
+    saver.follow_deliveries(deliveries, store, earlier, batch_size=batch_size).awaitTermination()
     return store_summary(store)
 
 
-def hourly_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+def saver_write_log_stream(
+    spark: SparkSession, folder: str, stream: DataFrame | None = None, batch_size: int = WRITE_BATCH_SIZE
+) -> DataFrame:
+    """What each write batch of deliveries inserted, extended or left unchanged in the store."""
+    store, earlier = new_store(spark), read_table(spark, folder, "stored_messages", spread=True)
+    deliveries = stream or _deliveries(spark, folder)
+    saver.follow_deliveries(deliveries, store, earlier, batch_size=batch_size, logged=True).awaitTermination()
+    return saver.write_log(store)
+
+
+def hourly_topic_stream(spark: SparkSession, folder: str, stream: DataFrame | None = None) -> DataFrame:
     """Posts, hits and mean score per topic and hour of posting, late posts included."""
     job = monitors.HourlyTopics(spark, new_folder(spark, "hours"), topic_analyser(spark, folder))
-    return job.drain(stream_table(spark, folder, "incoming_messages", spread=True))
+    return job.drain(stream or stream_table(spark, folder, "incoming_messages", spread=True))
 
 
-def author_profile_stream(spark: SparkSession, folder: str) -> DataFrame:
+def author_profile_stream(spark: SparkSession, folder: str, stream: DataFrame | None = None) -> DataFrame:
     """Each author's topic profile after all deliveries, redeliveries and revisions."""
-    return monitors.AuthorProfiles(spark, new_folder(spark, "profiles")).drain(_deliveries(spark, folder))
+    return monitors.AuthorProfiles(spark, new_folder(spark, "profiles")).drain(stream or _deliveries(spark, folder))
 
 
-def top_messages_stream(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+def top_messages_stream(spark: SparkSession, folder: str, stream: DataFrame | None = None, k: int = 20) -> DataFrame:
     """Each report's highest-scoring delivered posts."""
-    return monitors.TopPosts(spark, new_folder(spark, "top-posts"), k).drain(_deliveries(spark, folder))
+    return monitors.TopPosts(spark, new_folder(spark, "top-posts"), k).drain(stream or _deliveries(spark, folder))
 
 
-def analysis_pairing_stream(spark: SparkSession, folder: str) -> DataFrame:
+def analysis_pairing_stream(spark: SparkSession, folder: str, stream: DataFrame | None = None) -> DataFrame:
     """Per delivered post, which of the two analysers have reported."""
-    return monitors.AnalysisPairing(spark, new_folder(spark, "pairing")).drain(_deliveries(spark, folder))
+    return monitors.AnalysisPairing(spark, new_folder(spark, "pairing")).drain(stream or _deliveries(spark, folder))
 
 
-def latest_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+def latest_feed_stream(spark: SparkSession, folder: str, stream: DataFrame | None = None) -> DataFrame:
     """The last delivery of every write batch."""
-    return monitors.LatestFeed(spark, new_folder(spark, "feed")).drain(_deliveries(spark, folder))
+    return monitors.LatestFeed(spark, new_folder(spark, "feed")).drain(stream or _deliveries(spark, folder))
 
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ METADATA = f"struct<{_METADATA_FIELDS}>"
 TOKENISED_METADATA = f"struct<{_METADATA_FIELDS}, message_words array<string>>"
 RESULT = "struct<id string, score double, scored_words array<string>, polarity double, subjectivity double>"
 RESULTS = f"array<{RESULT}>"
+PREDICTIONS = "struct<lon double, lat double, age double>"
 
 ANALYSED_MESSAGE = f"message string, author string, metadata {TOKENISED_METADATA}, reports {RESULTS}"
 INCOMING_MESSAGE = f"arrival bigint, message string, author string, metadata {METADATA}"
@@ -18,6 +19,7 @@ STORED_MESSAGE = f"_id string, {ANALYSED_MESSAGE}"
 REPORT = "_id string, name string, enabled boolean, type string, mode string, parameters array<string>"
 WORD_VECTOR = "word string, vector array<float>"
 LEXICON_WORD = "lang string, word string, role string, polarity double, subjectivity double, intensity double"
+GLOSSARY_WORD = "lang string, word string, english string"
 ANNOTATION = "url string, annotator string, ill boolean, author_age int"
 
 EXPORT_ROW = (
@@ -26,9 +28,10 @@ EXPORT_ROW = (
 )
 ARCHIVE_LINE = "file_name string, line_no bigint, line string"
 DUMP_LINE = "line_id bigint, line string"
+ACCOUNT = "struct<name string, screen_name string>"
 LIVE_STATUS = (
     "id bigint, received_at timestamp, created_at string, text string, lang string, "
-    "author struct<name string, screen_name string>, coordinates struct<coordinates array<double>>, "
+    f"author {ACCOUNT}, coordinates struct<coordinates array<double>>, "
     "place struct<name string, bounding_box struct<coordinates array<array<array<double>>>>>"
 )
 WIKI_PAGE = "id bigint, title string, ns int, redirect string, revision struct<text string>"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Limit(NamedTuple):
-    """A size at which a job changes strategy. Results never depend on it."""
+    """A size at which a job changes strategy, or refuses to run. Results never depend on it."""
 
     setting: str
     default: int
@@ -26,8 +26,6 @@ BROADCAST_ROWS = Limit("spark.postlens.broadcastRows", 500_000)
 MODEL_BYTES = Limit("spark.postlens.modelBytes", 256 * 2**20)
 # The rows of one join key, or the edges of one graph, that a single task may be given.
 TASK_ROWS = Limit("spark.postlens.taskRows", 500_000)
-# The results that one stored row may hold before its record continues in further rows.
-RECORD_RESULTS = Limit("spark.postlens.recordResults", 100_000)
 
 # Streams remember every url, which is more than the default state store can hold on the heap.
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

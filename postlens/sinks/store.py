@@ -1,27 +1,32 @@
 """The message store: one nested record per url, with its words and the results of all analyses."""
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType, TimestampType
 
 from postlens import schemas
 from postlens.functions.times import utc_day
 from postlens.operators.frames import union_all
 from postlens.operators.joins import fits_broadcast
-from postlens.operators.merge import has_url, irregular_urls, merge_by_url
+from postlens.operators.merge import has_url, merge_by_url
 from postlens.sinks.quarantine import quarantine
 from postlens.sinks.versioned import VERSION, VersionedTable
+from postlens.sources import files
 
-_RECORD = f"{schemas.STORED_MESSAGE}, part int"
+# `origin` says how early a record's message came: in which writer's turn, and at which place in it.
+_RECORD = f"{schemas.STORED_MESSAGE}, predictions {schemas.PREDICTIONS}, origin struct<turn bigint, place string>"
 _KEYLESS = f"arrival string, {schemas.STORED_MESSAGE}"
-_MESSAGE_COLUMNS = ("message", "author", "metadata", "reports")
 
 
 class MessageStore:
     """A store in a folder of its own.
 
     An upsert writes only its own batch, whatever the size of the store, and `read` merges the recent
-    batches with the rest. Merging is idempotent, so a replayed batch changes nothing, and
-    several imports may run at once.
+    batches with the rest. Every record knows how early it came, so merging gives the same in any order
+    and grouping. Hence a replayed batch changes nothing, and imports and upkeep may run at once.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -31,52 +36,98 @@ class MessageStore:
         self.keyless = quarantine(spark, self.path, "without_url", _KEYLESS)
 
     def read(self) -> DataFrame:
-        """The merged records, with a `post_day` to filter on once the store is laid out by day."""
+        """One record per url, with a `post_day` to filter on once the store is laid out by day."""
+        return self._merged().drop("origin")
+
+    def upsert(self, messages: DataFrame, stream: str | None = None) -> None:
+        """Merge analysed messages into the store in one pass over them; those without a url are set aside.
+
+        They come after all that is stored, in the order of their `arrival`. Batches of one named `stream`
+        are ordered by `arrival` among each other too, until another writer takes a turn.
+        """
+        self.records.append(self._admit(messages, stream), check=self._set_aside)
+
+    def compact(self, check: Callable[[DataFrame, DataFrame], None], further: DataFrame | None = None) -> None:
+        """Rewrite the store as one segment laid out by day, with any `further` messages merged in.
+
+        `check` gets what was read and what was written, before the latter counts. Whatever is upserted
+        meanwhile stays on top.
+        """
+
+        def verify(written: DataFrame) -> None:
+            check(read, written.filter(has_url()))
+            self._set_aside(written)
+
+        version = self.records.version()
+        read = records = self._merged()
+        if further is not None:
+            read = union_all([rows.select("metadata") for rows in (records, further.filter(has_url()))])
+            admitted = self._admit(further, None)
+            records = admitted if version < 0 else _merge(union_all([records, admitted]), F.col("origin"))
+        # Unlike a repartition, a rebalance splits a day that is too large for one task.
+        days = _with_day(records).hint("rebalance", "post_day").sortWithinPartitions("post_day", "metadata.url")
+        self.records.replace(days, "post_day", version, verify)
+
+    def _merged(self) -> DataFrame:
         segments = self.records.segments()
-        bulk = self.records.read_segments(segments[:1])
+        bulk = self.records.read_segments(segments[:1]).filter(has_url())
         if len(segments) < 2:
             return bulk.drop(VERSION)
         recent = self.records.read_segments(segments[1:])
         if not fits_broadcast(recent):
             return _merge_versions(union_all([bulk, recent]))
-        # While the recent batches are small, only the records they touch are shuffled.
+        # No segment holds a url twice. So while the recent batches are small, only what they touch is shuffled.
         urls = F.broadcast(recent.select(F.col("metadata.url").alias("recent_url")))
         is_recent = F.col("metadata.url") == F.col("recent_url")
         changed = _merge_versions(union_all([bulk.join(urls, is_recent, "semi"), recent]))
         return bulk.join(urls, is_recent, "anti").drop(VERSION).unionByName(changed)
 
-    def upsert(self, messages: DataFrame) -> None:
-        """Merge analysed messages, ordered by `arrival`, into the store; those without a url are set aside.
+    def _admit(self, messages: DataFrame, stream: str | None) -> DataFrame:
+        """The messages merged among themselves. One without a url has its arrival as its place, for the quarantine."""
+        in_stream = _sortable(F.col("arrival"), messages.schema["arrival"].dataType) if stream else None
+        place = F.when(has_url(), in_stream).otherwise(F.col("arrival").cast("string"))
+        origin = F.struct(F.lit(self._take_turn(stream)).cast("bigint").alias("turn"), place.alias("place"))
+        if "predictions" not in messages.columns:
+            messages = messages.withColumn("predictions", F.lit(None).cast(schemas.PREDICTIONS))
+        return _merge(messages.withColumn("origin", origin), F.col("arrival"))
 
-        Their urls are looked over first, so messages that are costly to compute should be cached.
-        """
-        self.records.append(self.admit(messages))
+    def _take_turn(self, stream: str | None) -> int:
+        """The number of the last turn if this stream had it, or else a higher one."""
+        note = f"{self.path}/last-writer"
+        number, _, writer = files.read_note(self.spark, note).partition(" ")
+        if writer != stream:
+            number = max(time.time_ns() // 1000, int(number or 0) + 1)
+            files.write_note(self.spark, note, f"{number} {stream or ''}")
+        return int(number)
 
-    def admit(self, messages: DataFrame) -> DataFrame:
-        """Quarantine the messages that have no url, and return the others merged among themselves."""
-        irregular = [row.url for row in irregular_urls(messages).orderBy(F.asc_nulls_first("url")).take(2)]
-        if None in irregular:
-            stored_id = "_id" if "_id" in messages.columns else "CAST(NULL AS string) AS _id"
-            keyless = messages.filter(~has_url())
-            self.keyless.append(keyless.selectExpr("CAST(arrival AS string)", stored_id, *_MESSAGE_COLUMNS))
-        return merge_by_url(messages, crowded=any(url is not None for url in irregular))
+    def _set_aside(self, written: DataFrame) -> None:
+        keyless = written.filter(~has_url())
+        if keyless.count():
+            self.keyless.append(keyless.selectExpr("origin.place AS arrival", *StructType.fromDDL(_KEYLESS).names[1:]))
 
-    def rewrite(self, records: DataFrame, up_to: int, by_day: bool = False) -> DataFrame:
-        """Put `records` in place of the versions `up_to` one, and return them as written.
 
-        Take that version before reading the store: whatever is upserted meanwhile then stays on top.
-        """
-        if not by_day:
-            return self.records.replace(records, up_to=up_to)
-        # Unlike a repartition, a rebalance splits a day that is too large for one task.
-        days = _with_day(records).hint("rebalance", "post_day")
-        return self.records.replace(days.sortWithinPartitions("post_day", "metadata.url"), "post_day", up_to)
+def _merge(records: DataFrame, order: Column) -> DataFrame:
+    return merge_by_url(records.withColumn("arrival", order), also_first=["predictions", "origin"])
 
 
 def _merge_versions(rows: DataFrame) -> DataFrame:
-    merged = merge_by_url(rows.withColumn("arrival", F.struct(VERSION, "_id")))
+    """Rows without a url went to the quarantine before their segment counted."""
+    merged = _merge(rows.filter(has_url()), F.struct("origin", VERSION))
     return _with_day(merged) if "post_day" in rows.columns else merged
 
 
 def _with_day(records: DataFrame) -> DataFrame:
     return records.withColumn("post_day", utc_day("metadata.date"))
+
+
+def _sortable(value: Column, kind: DataType) -> Column:
+    """A text that sorts as the value does, so that one column can hold the arrivals of any stream."""
+    match kind:
+        case StructType():
+            return F.concat_ws("\0", *(_sortable(value[field.name], field.dataType) for field in kind))
+        case TimestampType() | IntegralType():
+            number = F.unix_micros(value) if isinstance(kind, TimestampType) else value.cast("bigint")
+            return F.coalesce(F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0"), F.lit(""))
+        case StringType():
+            return F.coalesce(value, F.lit(""))
+    raise ValueError(f"A stream's arrival must be made of integers, times and texts, not of {kind.simpleString()}.")

@@ -1,8 +1,8 @@
 """Parquet tables that can be updated safely, because every write goes to a new subfolder.
 
-A subfolder counts once it holds an empty marker file `_versions-<first>-<last>`, which is created
-last. A stopped write is therefore invisible, readers are never disturbed, and nothing has to be
-renamed or deleted, so this also works on object stores.
+A subfolder counts once there is an empty marker file `_versions/<first>-<last>-<subfolder>`, which is
+created last. A stopped write is therefore invisible, readers are never disturbed, and no data has to
+be renamed or deleted, so this also works on object stores.
 """
 
 import time
@@ -19,10 +19,12 @@ from postlens.sources import files
 
 VERSION = "_version"
 MAX_SEGMENTS = 12
-_MARKER = "/_versions-"
+_RETIRED = "/_superseded"
 
 # Reduces the rows of several versions, told apart by the column `VERSION`, to the table's content.
 Fold = Callable[[DataFrame], DataFrame]
+# Looks at rows that are written but do not count yet; if it raises, they never will.
+Check = Callable[[DataFrame], None]
 
 
 class Segment(NamedTuple):
@@ -41,6 +43,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.fold = fold or (lambda rows: rows)
+        self._own: set[Segment] = set()
 
     def version(self) -> int:
         """The newest version, or -1 if nothing has been written completely."""
@@ -63,7 +66,7 @@ class VersionedTable:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return empty(self.spark, f"{self.schema}, {VERSION} bigint")
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, rows: DataFrame, version: int | None = None, check: Check | None = None) -> None:
         """Add an increment. With a `version`, such as a stream's batch id, a repeated call does nothing.
 
         Otherwise its version is the time at which it is complete, so several jobs may append at once.
@@ -74,14 +77,26 @@ class VersionedTable:
         if len(segments) >= MAX_SEGMENTS:
             self._combine(self._recent(segments, at_least=2))
         path = self._write(rows)
+        if check:
+            check(_scan(self.spark, path, rows.schema))
         version = self._now() if version is None else version
         self._commit(Segment(version, version, path))
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, up_to: int | None = None) -> DataFrame:
-        """Put `rows` in place of the whole content, or only of the versions `up_to` one; return them as written."""
+    def replace(
+        self, rows: DataFrame, partition_by: str | None = None, up_to: int | None = None, check: Check | None = None
+    ) -> DataFrame:
+        """Put `rows` in place of the whole content, or only of the versions `up_to` one; return them as written.
+
+        If another job has folded those versions into a newer segment meanwhile, that stays and this fails.
+        """
         path = self._write(rows, partition_by)
-        self._commit(Segment(0, self._now() if up_to is None else up_to + 1, path))
-        return _scan(self.spark, path, rows.schema)
+        written = _scan(self.spark, path, rows.schema)
+        if check:
+            check(written)
+        self._commit(segment := Segment(0, self._now() if up_to is None else up_to + 1, path))
+        if segment not in self.segments():
+            raise RuntimeError(f"Another job rewrote {self.path} at the same time; run this one again.")
+        return written
 
     def settle(self) -> None:
         """Fold increments into older segments of a similar size, so that readers need not do it each time."""
@@ -93,13 +108,14 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The subfolders that may be deleted once their last reader has finished."""
-        complete = self._complete()
-        return sorted(segment.path for segment in set(complete) - set(_current(complete)))
+        complete, retired = self._complete(), files.glob(self.spark, f"{files.literally(self.path)}/*{_RETIRED}")
+        paths = {segment.path for segment in set(complete) - set(_current(complete))}
+        return sorted(paths | {f"{self.path}/{marker.split('/')[-2]}" for marker in retired})
 
     def _complete(self) -> list[Segment]:
-        markers = files.glob(self.spark, f"{files.literally(self.path)}/*{_MARKER}*-*")
-        parts = (marker.rpartition(_MARKER) for marker in markers)
-        return [Segment(*map(int, versions.split("-")), path) for path, _, versions in parts]
+        markers = files.glob(self.spark, f"{files.literally(self.path)}/_versions/*-*-*")
+        parts = (marker.rpartition("/")[2].split("-") for marker in markers)
+        return [Segment(int(first), int(last), f"{self.path}/{name}") for first, last, name in parts]
 
     def _now(self) -> int:
         """Microseconds since the epoch, but well after the newest version even if this clock is behind."""
@@ -127,7 +143,17 @@ class VersionedTable:
         return path
 
     def _commit(self, segment: Segment) -> None:
-        files.touch(self.spark, f"{segment.path}{_MARKER}{segment.first}-{segment.last}")
+        """Also retires the markers that this writer made and has now superseded, so the listing stays short."""
+        files.write_note(self.spark, self._marker(segment))
+        self._own.add(segment)
+        for earlier in self._own - set(_current(list(self._own))):
+            files.write_note(self.spark, f"{earlier.path}{_RETIRED}")
+            file_system, marker = files.hadoop_path(self.spark, self._marker(earlier))
+            file_system.delete(marker, False)
+            self._own.remove(earlier)
+
+    def _marker(self, segment: Segment) -> str:
+        return f"{self.path}/_versions/{segment.first}-{segment.last}-{segment.path.rpartition('/')[2]}"
 
 
 def latest_per_key(*keys: str) -> Fold:

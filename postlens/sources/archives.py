@@ -1,21 +1,13 @@
 """Gzip archives with one JSON post per line."""
 
-import gzip
-import io
-from collections.abc import Iterator
-from itertools import islice
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens import schemas
 from postlens.functions import variants
 from postlens.functions.locales import locale_of
 from postlens.functions.messages import POST, metadata
 from postlens.functions.times import from_epoch_millis
-from postlens.operators.frames import union_all, with_computed
-from postlens.operators.sampling import every_nth
+from postlens.operators.frames import with_computed
 from postlens.sources import files
 from postlens.sources.json_lines import with_json
 
@@ -23,23 +15,24 @@ IMPORTER = "twinl"
 FILE_MARKER = ".gz"
 
 _POST = "id variant, text variant, user struct<name variant>, lang variant, timestamp_ms variant"
-_LINES_PER_BATCH = 10_000
 
 
 def read_archives(spark: SparkSession, source: files.Source, step: int = 1) -> DataFrame:
-    """Every `step`-th `line` of the archives, with its `file_name` and its `line_no` from 0."""
+    """Every `step`-th line of the archives as `parse_posts` gives it, with `file_name`, `folder` and `line_no` from 0.
+
+    Only a rejected line keeps its text.
+    """
 
     def read(paths: list[str]) -> DataFrame:
-        # Spark picks the codec by the extension, so a name like 'posts.gz.1' is fetched whole, up to 2 GB.
-        frames = []
-        if usual := [files.literally(path) for path in paths if path.endswith(FILE_MARKER)]:
-            frames.append(spark.read.text(usual).select(files.file_path(), F.col("value").alias("line")))
-        if renamed := [files.literally(path) for path in paths if not path.endswith(FILE_MARKER)]:
-            packed = spark.read.format("binaryFile").load(renamed).select(files.file_path(), "content")
-            frames.append(packed.mapInArrow(_unpack, "path string, line string"))
-        return every_nth(files.number_records(union_all(frames), "line_no"), "line_no", step)
+        lines = spark.read.text([files.literally(path) for path in paths])
+        return lines.select(*files.record_origin(), F.col("value").alias("line"))
 
-    return files.read_balanced(spark, files.find_files(spark, source, FILE_MARKER), read, schemas.ARCHIVE_LINE)
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_posts(lines).withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+
+    # Spark picks the codec by the extension, which a name like 'posts.gz.1' hides.
+    archives = files.readable(spark, files.find_files(spark, source, FILE_MARKER), FILE_MARKER)
+    return files.read_numbered(spark, archives, read, "line string", "line_no", step, parse)
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:
@@ -83,16 +76,8 @@ def archive_messages(parsed: DataFrame) -> DataFrame:
     """The accepted lines as raw messages, keyed by the post id."""
     date = from_epoch_millis(F.col("post.timestamp_ms"))
     return accepted(parsed).select(
-        F.struct("file_name", F.col("line_no").alias("record_no")).alias("arrival"),
+        files.record_arrival("line_no"),
         F.col("post.text").alias("message"),
         F.col("post.user").alias("author"),
         metadata(date, F.col("post.id"), F.lit(POST), IMPORTER, locale_of("post.lang")),
     )
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            with gzip.open(io.BytesIO(content.as_py()), "rt", encoding="utf-8-sig", errors="replace") as file:
-                while lines := [line.removesuffix("\n") for line in islice(file, _LINES_PER_BATCH)]:
-                    yield pa.record_batch({"path": pa.repeat(path, len(lines)), "line": lines})

@@ -12,6 +12,8 @@ from postlens.sources.json_lines import with_json
 # The fields that the message schema requires.
 REQUIRED_FIELDS = ("_id", "metadata", "message", "author", "reports")
 REQUIRED_METADATA = ("type", "message_words", "source", "source_import")
+# The fields of a report that a definition can change.
+REPORT_FIELDS = ("enabled", "type", "mode", "parameters")
 
 _MESSAGE = (
     "_id variant, message string, author string, reports variant, metadata struct<date variant, url variant, "
@@ -19,9 +21,35 @@ _MESSAGE = (
 )
 
 
-def read_dump(spark: SparkSession, source: Source) -> DataFrame:
-    """The lines of UTF-8 dump files, as column `line`."""
-    return spark.read.text(source if isinstance(source, str) else list(source)).toDF("line")
+def read_dump(spark: SparkSession, source: Source, ordered: bool = False) -> DataFrame:
+    """The lines of UTF-8 dump files, as column `line`; if `ordered`, with an `order` by file name and place."""
+    lines = spark.read.text(source if isinstance(source, str) else list(source))
+    order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("no"))
+    return lines.select(F.col("value").alias("line"), *([order.alias("order")] if ordered else []))
+
+
+def parse_reports(lines: DataFrame) -> DataFrame:
+    """Add to each line the `name`, `_id` and fields of its report definition, and a `reason` unless it is valid.
+
+    Each of `REPORT_FIELDS` is null if the line lacks it, and else a struct with its `value`, which may
+    be null. The reason is 'malformed', or the first field that has the wrong type.
+    """
+    given = {name: F.col(f"json.{name}") for name in ("name", "_id", *REPORT_FIELDS)}
+    words = variants.as_strings(given["parameters"])
+    typed = {
+        "name": variants.as_string(given["name"]),
+        "_id": _object_id(given["_id"]),
+        "enabled": variants.as_boolean(given["enabled"]),
+        "type": variants.as_string(given["type"]),
+        "mode": variants.as_string(given["mode"]),
+        "parameters": F.when(F.array_size(words) == F.array_size(variants.as_list(given["parameters"])), words),
+    }
+    reason = F.when(F.isnull("json"), "malformed").when(F.isnull("name"), "name")
+    for name, value in given.items():
+        reason = reason.when(F.isnull(name) & ~variants.is_missing(value), name)
+    supplied = {name: F.when(given[name].isNotNull(), F.struct(F.col(name).alias("value"))) for name in REPORT_FIELDS}
+    parsed = with_json(lines, ", ".join(f"{name} variant" for name in given))
+    return parsed.withColumns(typed).withColumns({"reason": reason, **supplied}).drop("json")
 
 
 def parse_messages(lines: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Semicolon-separated exports of a media-monitoring service."""
 
 import csv
+import io
+import re
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -13,7 +17,6 @@ from postlens.functions import times
 from postlens.functions.locales import DUTCH, LOCALES
 from postlens.functions.messages import metadata
 from postlens.operators.frames import union_all
-from postlens.operators.sampling import every_nth
 from postlens.sources import files
 
 IMPORTER = "coosto"
@@ -22,50 +25,71 @@ FILE_MARKER = ".csv"
 HEADERS = ("datum", "url", "type", "auteur", "bericht tekst")
 
 _COLUMNS = {header: header.replace(" ", "_") for header in HEADERS}
-_SCHEMA = ", ".join(["file_name string", "row_no bigint", *(f"{name} string" for name in _COLUMNS.values())])
-_DIALECT = {"sep": ";", "escape": '"', "header": True, "multiLine": True, "encoding": "UTF-8"}
+_SCHEMA = ", ".join(f"{name} string" for name in _COLUMNS.values())
+# Left to itself, the parser takes NUL for the character that escapes an escape.
+_DIALECT = {"sep": ";", "escape": '"', "charToEscapeQuoteEscaping": '"', "header": True, "multiLine": True}
+
+
+class DateFormat(NamedTuple):
+    """How an export writes its dates: in which zone, and by which Spark patterns if not as 'yyyy-MM-dd HH:mm:ss'."""
+
+    zone: str = "UTC"
+    patterns: Sequence[str] = ()
+
+    def read(self, written: Column) -> Column:
+        """The instant by the first pattern that fits exactly, or null."""
+        if self.zone == "UTC" and not self.patterns:
+            return times.from_plain_text(written)
+        return F.coalesce(*(times.from_pattern(written, each, self.zone) for each in self.patterns or [times.PLAIN]))
 
 
 def read_exports(spark: SparkSession, source: files.Source, step: int = 1) -> DataFrame:
-    """Every `step`-th record of the export files, with its `file_name` and its `row_no` from 0.
+    """Every `step`-th record of the export files, with its `file_name`, `folder` and its `row_no` from 0.
 
-    Spark would apply one file's header to all, so the files are grouped by their column layout first.
+    Spark would apply one file's header to all, and would alter line breaks in cells unless it is told
+    how lines end. So the files are grouped by both first.
     """
 
-    def read_alike(header: tuple[str, ...], paths: list[str]) -> DataFrame:
+    def read_alike(header: tuple[str, ...], line_end: str, paths: list[str]) -> DataFrame:
         # Spark refuses a schema in which a name is empty or, in any case, repeated.
         spellings = Counter(name.lower() for name in header)
         names = [name if name and spellings[name.lower()] == 1 else f"{name} ({no})" for no, name in enumerate(header)]
-        cells = spark.read.csv(paths, StructType([StructField(name, StringType()) for name in names]), **_DIALECT)
+        schema = StructType([StructField(name, StringType()) for name in names])
+        cells = spark.read.csv(paths, schema, lineSep=line_end, **_DIALECT)
         used = [F.col(names[header.index(name)]).alias(column) for name, column in _COLUMNS.items()]
-        return cells.select(files.file_path(), *used)
+        return cells.select(*files.record_origin(), *used)
 
     def read(paths: list[str]) -> DataFrame:
         layouts = defaultdict(list)
         with ThreadPoolExecutor() as pool:
-            for path, header in zip(paths, pool.map(partial(_header, spark), paths)):
-                layouts[header].append(files.literally(path))
-        records = union_all([read_alike(*layout) for layout in layouts.items()])
-        return every_nth(files.number_records(records, "row_no"), "row_no", step)
+            for path, layout in zip(paths, pool.map(partial(_layout, spark), paths)):
+                layouts[layout].append(files.literally(path))
+        return union_all([read_alike(*layout, alike) for layout, alike in layouts.items()])
+
+    exports = files.readable(spark, files.find_files(spark, source, FILE_MARKER))
+    return files.read_numbered(spark, exports, read, _SCHEMA, "row_no", step)
+
 
-    return files.read_balanced(spark, files.find_files(spark, source, FILE_MARKER), read, _SCHEMA)
+def linked_post_id(url: Column | str) -> Column:
+    """The id that a link holds after its first '/status/', or null."""
+    return F.regexp_extract(url, r"/status/([0-9]*)", 1).try_cast("bigint")
 
 
-def export_messages(records: DataFrame, zone: str = "UTC", date_pattern: str | None = None) -> DataFrame:
+def export_messages(records: DataFrame, dates: DateFormat = DateFormat()) -> DataFrame:
     """The records that have a text, as raw messages. A date that cannot be read becomes null."""
-    written = F.col("datum")
-    date = times.from_pattern(written, date_pattern, zone) if date_pattern else times.from_plain_text(written, zone)
+    date = dates.read(F.col("datum"))
     return records.filter(F.col("bericht_tekst") != "").select(
-        F.struct("file_name", F.col("row_no").alias("record_no")).alias("arrival"),
+        files.record_arrival("row_no"),
         F.col("bericht_tekst").alias("message"),
         F.col("auteur").alias("author"),
         metadata(date, F.col("url"), F.col("type"), IMPORTER, F.lit(LOCALES[DUTCH])),
     )
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    with files.open_lines(spark, path) as lines:
-        header = tuple(next(filter(None, csv.reader(lines, delimiter=_DIALECT["sep"])), HEADERS))
+def _layout(spark: SparkSession, path: str) -> tuple[tuple[str, ...], str]:
+    """A file's header, and how that line ends."""
+    head = io.StringIO(files.read_head(spark, path), newline="")
+    header = tuple(next(filter(None, csv.reader(head, delimiter=_DIALECT["sep"])), HEADERS))
     if absent := [name for name in HEADERS if name not in header]:
         raise ValueError(f"The header of {path} lacks: {', '.join(absent)}")
-    return header
+    return header, re.search(r"\r?\n?\Z", head.getvalue()[: head.tell()])[0] or "\n"

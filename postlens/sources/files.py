@@ -3,27 +3,33 @@
 import logging
 import math
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing, contextmanager
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.frames import empty, union_all
+from postlens.operators.joins import lookup_join
+from postlens.operators.sampling import every_nth
+from postlens.session import materialise, new_folder
 
 log = logging.getLogger(__name__)
 
 # A folder, a file, or a list of either.
 Source = str | Sequence[str]
 
+# The paths that Spark's readers pass over.
+HIDDEN = r"/[._][^/]*$|\._COPYING_$"
+
 _SMALLEST_SHARE, _LARGEST_SHARE = 2**20, 64 * 2**20
+_HEAD_BYTES = 2**16
+_FILE_SYSTEM = r"^[^/]*(//[^/]*)?"
+_COPIES = "copies"
+_COPY = rf"^.*/postlens-{_COPIES}-[0-9a-f]{{32}}(.*/)copy-([^/]*)-copy[^/]*$"
 
 
 class InputFile(NamedTuple):
@@ -50,10 +56,31 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a file of a few bytes."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """What `write_note` wrote; empty if there is no such file, or if it is being written just now."""
+    file_system, location = hadoop_path(spark, path)
+    try:
+        return read_head(spark, path) if file_system.exists(location) else ""
+    except Py4JJavaError as error:
+        if not re.search("(FileNotFound|EOF|Checksum)Exception", error.java_exception.toString()):
+            raise
+        return ""
+
+
+def read_head(spark: SparkSession, path: str) -> str:
+    """The start of a UTF-8 file, compressed or not."""
     file_system, location = hadoop_path(spark, path)
-    file_system.createNewFile(location)
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    codec = codecs.getCodec(location)
+    with closing(codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)) as file:
+        return file.readNBytes(_HEAD_BYTES).decode("utf-8-sig", errors="replace")
 
 
 def content_size(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -64,11 +91,7 @@ def content_size(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 def find_files(spark: SparkSession, source: Source, marker: str = "") -> list[InputFile]:
-    """The listed files, and from each listed folder those whose name contains `marker`.
-
-    Subfolders are not entered. As everywhere in Spark, a name that starts with '.' or '_' marks a
-    file that is hidden or still being written.
-    """
+    """The listed files, and from each listed folder, but not its subfolders, those whose name contains `marker`."""
     found = {}
     for path in [source] if isinstance(source, str) else source:
         file_system, location = hadoop_path(spark, path)
@@ -77,74 +100,87 @@ def find_files(spark: SparkSession, source: Source, marker: str = "") -> list[In
         is_folder = file_system.getFileStatus(location).isDirectory()
         for status in file_system.listStatus(location):
             file = status.getPath().toString()
-            name = file.rpartition("/")[2]
-            if (is_folder and marker not in name) or not status.isFile():
-                continue
-            if not name.startswith((".", "_")):
+            if (not is_folder or marker in file.rpartition("/")[2]) and status.isFile():
                 found[file] = status.getLen()
-            elif status.getLen():
-                log.warning("Skipping the hidden file %s.", file)
     if not found:
         log.warning("Found no file like *%s* in %s.", marker, source)
     return [InputFile(*entry) for entry in sorted(found.items())]
 
 
-def read_balanced(
-    spark: SparkSession, files: Sequence[InputFile], read: Callable[[list[str]], DataFrame], schema: str
-) -> DataFrame:
-    """Read files that cannot be split.
+def readable(spark: SparkSession, files: Sequence[InputFile], extension: str = "") -> list[InputFile]:
+    """The files, with a copy in the shared folder for each that Spark would skip or, lacking `extension`, misread.
 
-    The records of files that are far larger than a task's fair share are dealt out before any real
-    work is done on them. The other files are not shuffled.
+    The copies are streamed, so size is no limit. `read_numbered` gives their records the original names.
     """
-    fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
-    share = min(max(fair_share, _SMALLEST_SHARE), _LARGEST_SHARE)
-    large = [file for file in files if file.size > 2 * share]
-    small = [file for file in files if file.size <= 2 * share]
-    frames = [read([file.path for file in small])] if small else []
-    if large:
-        tasks = math.ceil(sum(file.size for file in large) / share)
-        frames.append(read([file.path for file in large]).repartition(tasks))
-    return union_all(frames) if frames else empty(spark, schema)
 
+    def copied(file: InputFile) -> InputFile:
+        folder, _, name = re.sub(_FILE_SYSTEM, "", file.path).rpartition("/")
+        copy = f"{copies}{folder}/copy-{name}-copy{extension or ''.join(re.findall(r'[.][a-z0-9]+$', name))}"
+        source, target = hadoop_path(spark, file.path), hadoop_path(spark, copy)
+        _java(spark, "org.apache.hadoop.fs.FileUtil").copy(*source, *target, False, source[0].getConf())
+        return InputFile(copy, file.size)
+
+    awkward = {file for file in files if re.search(HIDDEN, file.path) or not file.path.endswith(extension)}
+    copies = new_folder(spark, _COPIES)
+    with ThreadPoolExecutor() as pool:
+        return sorted([*set(files) - awkward, *pool.map(copied, awkward)])
 
-def file_path() -> Column:
-    """The URI of the file that a row was read from, as column `path`."""
-    return F.col("_metadata.file_path").alias("path")
 
+def record_origin() -> list[Column]:
+    """What `read_numbered` needs to know of each record; it must be selected straight from the scan."""
+    return [F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_count")]
 
-def number_records(records: DataFrame, position: str) -> DataFrame:
-    """Replace the `file_path` of freshly read records by a `file_name` and their `position` in it, from 0.
 
-    The files must be ones that cannot be split. A task reads those from start to end, so counting
-    along takes no shuffle.
+def read_numbered(
+    spark: SparkSession,
+    files: Sequence[InputFile],
+    read: Callable[[list[str]], DataFrame],
+    schema: str,
+    position: str,
+    step: int = 1,
+    convert: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Every `step`-th record of files that cannot be split, with its `file_name`, `folder` and `position` from 0.
+
+    `read` gives the `record_origin` and the columns of `schema`, and `convert` runs once on the records
+    that are wanted. The result lies in the shared folder, so it is cheap to read twice. A task counts
+    through a file from start to end; a position is that count less the file's lowest, with no shuffle.
     """
 
-    def count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
-        for batch in batches:
-            runs = pc.run_end_encode(batch["path"])
-            for path, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
-                run = batch.slice(start, end - start).drop_columns("path")
-                names = pa.repeat(unquote(path.rpartition("/")[2]), len(run))
-                positions = pa.array(seen[path] + np.arange(len(run)))
-                seen[path] += len(run)
-                yield run.add_column(0, "file_name", names).add_column(1, position, positions)
+    def numbered(records: DataFrame) -> DataFrame:
+        stored = materialise(records, "records")
+        path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+        path = F.regexp_replace(F.regexp_replace(path, _COPY, "$1$2"), _FILE_SYSTEM, "")
+        names = {"file_name": F.substring_index(path, "/", -1), "folder": F.regexp_replace(path, r"/[^/]*\z", "")}
+        firsts = stored.groupBy("_file").agg(F.min("_count").alias("_first")).withColumns(names)
+        place, content = (F.col("_count") - F.col("_first")).alias(position), stored.drop("_file", "_count").columns
+        return lookup_join(stored, firsts, "_file", size=len(files)).select(*names, place, *content)
 
-    fields = [("file_name", "string"), (position, "bigint"), *records.drop("path").dtypes]
-    return records.mapInArrow(count_along, ", ".join(f"{name} {kind}" for name, kind in fields))
+    records = _read_balanced(spark, files, read) if files else empty(spark, f"_file string, _count bigint, {schema}")
+    if step == 1 and convert:
+        return numbered(convert(records))
+    sampled = every_nth(numbered(records), position, step)
+    return materialise(convert(sampled), "sample") if convert else sampled
 
 
-@contextmanager
-def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
-    """Open a UTF-8 file, compressed or not, to look at its first lines."""
-    file_system, location = hadoop_path(spark, path)
-    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
-    codec = codecs.getCodec(location)
-    stream = codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)
-    with closing(stream):
-        reader = _java(spark, "java.io.BufferedReader")(_java(spark, "java.io.InputStreamReader")(stream, "UTF-8"))
-        yield (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+def record_arrival(position: str) -> Column:
+    """The order of numbered records. The folder tells equally named files apart."""
+    return F.struct("file_name", "folder", F.col(position).alias("record_no")).alias("arrival")
+
+
+def _read_balanced(
+    spark: SparkSession, files: Sequence[InputFile], read: Callable[[list[str]], DataFrame]
+) -> DataFrame:
+    """The records of files far larger than a task's fair share are dealt out; the others are not shuffled."""
+    fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
+    share = min(max(fair_share, _SMALLEST_SHARE), _LARGEST_SHARE)
+    large = [file for file in files if file.size > 2 * share]
+    small = [file for file in files if file.size <= 2 * share]
+    frames = [read([file.path for file in small])] if small else []
+    if large:
+        tasks = math.ceil(sum(file.size for file in large) / share)
+        frames.append(read([file.path for file in large]).repartition(tasks))
+    return union_all(frames)
 
 
 def _java(spark: SparkSession, class_name: str) -> Any:

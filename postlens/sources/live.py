@@ -1,13 +1,15 @@
-"""Statuses of the live feed. Apart from `first_deliveries`, all of this works on streams too."""
+"""Statuses of the live feed. Apart from `first_deliveries` and `in_line_order`, all of this works on streams too."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens import schemas
 from postlens.functions.geo import NETHERLANDS, Region, is_point
 from postlens.functions.locales import DUTCH, locale_of
 from postlens.functions.messages import POST, metadata
 from postlens.functions.times import from_feed_text
 from postlens.operators.ordering import first_per_key
+from postlens.sources.tables import read_stream
 
 IMPORTER = "live_twitter"
 
@@ -15,6 +17,28 @@ _POINT = "coordinates.coordinates"
 _PLACE = "place.bounding_box.coordinates"
 
 
+def stream_raw_statuses(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder of statuses as JSON lines, the way the feed sends them: with the author as `user`.
+
+    A status without a `received_at` was received when its file was written. Recorded statuses, which
+    have that field and an `author`, are read too.
+    """
+    raw = read_stream(spark, inbox, f"{schemas.LIVE_STATUS}, user {schemas.ACCOUNT}", "json", files_per_batch)
+    known = {
+        "author": F.coalesce(raw["user"], "author"),
+        "received_at": F.coalesce("received_at", "_metadata.file_modification_time"),
+        "block": F.struct("_metadata.file_path", "_metadata.file_block_start"),
+    }
+    return raw.withColumns(known).drop("user")
+
+
+def in_line_order(statuses: DataFrame) -> DataFrame:
+    """Add to an unshuffled batch of raw statuses their `line`, which orders those received at the same time."""
+    if "block" not in statuses.columns:
+        return statuses
+    return statuses.withColumn("line", F.struct("block", F.monotonically_increasing_id().alias("no")))
+
+
 def in_region(statuses: DataFrame, region: Region = NETHERLANDS) -> DataFrame:
     """The statuses whose point lies in the region, or that have no point and a place that touches it."""
     point = F.col(_POINT)
@@ -36,7 +60,7 @@ def first_deliveries(statuses: DataFrame, *keep: Column | str) -> DataFrame:
 def live_messages(statuses: DataFrame, region: Region = NETHERLANDS, language: str = DUTCH) -> DataFrame:
     """The region's statuses in exactly this language, as raw messages keyed by the post id."""
     return in_region(statuses.filter(F.col("lang") == language), region).select(
-        F.struct("received_at", "id").alias("arrival"),
+        F.struct("received_at", "line" if "line" in statuses.columns else "id").alias("arrival"),
         F.col("text").alias("message"),
         F.col("author.name").alias("author"),
         metadata(from_feed_text("created_at"), F.col("id"), F.lit(POST), IMPORTER, locale_of("lang")),

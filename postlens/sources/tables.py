@@ -1,5 +1,7 @@
 """A data folder: one Parquet file or folder per table, named `<table>.parquet`."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens import schemas
@@ -10,9 +12,11 @@ TABLES = {
     "archive_lines": schemas.ARCHIVE_LINE,
     "dump_lines": schemas.DUMP_LINE,
     "export_rows": schemas.EXPORT_ROW,
+    "glossary": schemas.GLOSSARY_WORD,
     "incoming_messages": schemas.INCOMING_MESSAGE,
     "live_statuses": schemas.LIVE_STATUS,
     "report_defs": schemas.REPORT,
+    "report_dump_lines": schemas.DUMP_LINE,
     "save_queue": schemas.DELIVERY,
     "sentiment_lexicon": schemas.LEXICON_WORD,
     "stored_messages": schemas.STORED_MESSAGE,
@@ -30,6 +34,15 @@ _WORTH_SPREADING_BYTES = 2**19
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
+class FolderWith(str):
+    """The path of a data folder in which some tables are given from elsewhere, such as from a message store."""
+
+    def __new__(cls, folder: str, **tables: DataFrame) -> Self:
+        path = super().__new__(cls, folder)
+        path.tables = tables
+        return path
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a data folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -41,17 +54,17 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     `spread` is for costly per-row work. It deals out a table that is too small to give every core a
     row group; a larger table is never shuffled for it.
     """
+    if isinstance(folder, FolderWith) and name in folder.tables:
+        return folder.tables[name]
     table = spark.read.schema(TABLES[name]).parquet(literally(table_path(folder, name)))
     return spread_table(table, folder, name) if spread else table
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, spread: bool = False, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table's files as a stream; `spread` is as in `read_table`."""
+def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table's files as a stream of one batch; `spread` is as in `read_table`."""
     # A stream takes a single file only by way of a wildcard pattern.
     pattern = f"{literally(folder.rstrip('/'))}/{{{name}.parquet}}"
-    stream = read_stream(spark, pattern, TABLES[name], files_per_batch=files_per_batch)
+    stream = read_stream(spark, pattern, TABLES[name])
     return spread_table(stream, folder, name) if spread else stream
 
 

@@ -1,5 +1,10 @@
 """Continuous imports that stop at pseudonymised messages."""
 
+import hashlib
+import json
+import time
+from threading import Thread
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,20 +14,21 @@ from postlens.functions.geo import NETHERLANDS, Region
 from postlens.functions.locales import DUTCH
 from postlens.functions.times import utc_day
 from postlens.operators.ingest import ingest
+from postlens.operators.joins import lookup_join, shuffle_join
 from postlens.plans.imports import imported_messages, sound_posts
-from postlens.sinks.versioned import VersionedTable, sum_per_key
-from postlens.sources import archives
-from postlens.sources.files import literally
+from postlens.session import cached
+from postlens.sinks.versioned import VERSION, VersionedTable, sum_per_key
+from postlens.sources import archives, files
 from postlens.sources.live import live_messages
 from postlens.sources.tables import read_stream
 from postlens.streaming.job import StreamJob, launch
-from postlens.streaming.state import with_earlier
 
 _LIVE_MESSAGE = (
     "arrival struct<received_at timestamp, id bigint>, message string, author string, "
     f"metadata {schemas.METADATA}, reports {schemas.RESULTS}"
 )
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN_FILE_SECONDS = 30
 
 
 def import_live(
@@ -43,16 +49,11 @@ def read_live_import(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_LIVE_MESSAGE).parquet(f"{folder}/imported")
 
 
-def new_archives(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the `path` of each archive that appears in a folder. Move files there only when complete."""
-    pattern = f"{literally(inbox.rstrip('/'))}/*{archives.FILE_MARKER}*"
-    return read_stream(spark, pattern, _FILE, "binaryFile", files_per_batch).select("path")
-
-
 class ArchiveWatcher(StreamJob):
-    """Imports each file of `new_archives` once, and keeps exact totals per posting day.
+    """Imports each archive that appears in a folder once, and keeps exact totals per posting day.
 
     A batch adds to the totals only the urls, authors and files that their day has not seen before.
+    What has been seen is kept in day order, so a batch reads of it only the days that it has posts for.
     """
 
     def __init__(self, spark: SparkSession, folder: str, secret: str, language: str = DUTCH) -> None:
@@ -60,15 +61,34 @@ class ArchiveWatcher(StreamJob):
         self._secret = secret
         self.language = language
         self.messages = imported_messages(spark, self.folder)
-        self.seen = VersionedTable(spark, f"{self.folder}/seen", "post_day date, kind string, value string")
+        seen = "post_day date, kind string, value string"
+        self.seen = VersionedTable(spark, f"{self.folder}/seen", seen, lambda rows: rows.orderBy("post_day", "value"))
         totals = "post_day date, messages bigint, posts bigint, authors bigint, files bigint"
         self.totals = VersionedTable(spark, f"{self.folder}/totals", totals, sum_per_key("post_day"))
 
+    def watch(self, inbox: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
+        """Start or resume on a folder. Move files there only when they are complete, whatever their name."""
+
+        def keep_noting_hidden() -> None:
+            while query.isActive:
+                time.sleep(_HIDDEN_FILE_SECONDS)
+                self._note_hidden(inbox, notes)
+
+        notes = f"{self.folder}/hidden"
+        self._note_hidden(inbox, notes)
+        pattern = f"{files.literally(inbox.rstrip('/'))}/*{archives.FILE_MARKER}*"
+        listed = read_stream(self.spark, pattern, _FILE, "binaryFile", files_per_batch).select("path")
+        visible = listed.filter(~F.col("path").rlike(files.HIDDEN))
+        noted = read_stream(self.spark, f"{files.literally(notes)}/*", "path string", "json", files_per_batch)
+        query = self.start(visible.union(noted), interval)
+        if interval:
+            Thread(target=keep_noting_hidden, daemon=True).start()
+        return query
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.messages.version() < batch_id:
-            lines = archives.read_archives(self.spark, [file.path for file in batch.collect()])
-            with sound_posts(lines, self.folder) as messages:
-                self.messages.append(ingest(messages, self._secret, self.language), batch_id)
+            messages = sound_posts(self.spark, [file.path for file in batch.collect()], self.folder)
+            self.messages.append(ingest(messages, self._secret, self.language), batch_id)
         imported = self.messages.read_segments(self.messages.segments()[-1:])
 
         counted = {"posts": "metadata.url", "authors": "author", "files": "arrival.file_name"}
@@ -76,8 +96,8 @@ class ArchiveWatcher(StreamJob):
             utc_day("metadata.date").alias("post_day"), *(F.col(source).alias(kind) for kind, source in counted.items())
         ).unpivot("post_day", list(counted), "kind", "value")
         keys = ["post_day", "kind", "value"]
-        with with_earlier(values.dropna().groupBy(*keys).count(), self.seen, keys) as found:
-            is_new, kind = F.col("earlier").isNull(), F.col("kind")
+        with cached(values.dropna().groupBy(*keys).count()) as counts, cached(self._with_seen(counts)) as found:
+            is_new, kind = F.col(VERSION).isNull(), F.col("kind")
             increments = found.groupBy("post_day").agg(
                 F.sum(F.when(kind == "posts", F.col("count"))).alias("messages"),
                 *(F.count_if(is_new & (kind == name)).alias(name) for name in counted),
@@ -87,3 +107,20 @@ class ArchiveWatcher(StreamJob):
 
     def read(self) -> DataFrame:
         return self.totals.read()
+
+    def _with_seen(self, counts: DataFrame) -> DataFrame:
+        """Add the `VERSION` in which each value was seen on its day, or null."""
+        keys = counts.drop("count")
+        days = [row.post_day for row in keys.select("post_day").distinct().collect()]
+        on_those_days = self.seen.read_segments(self.seen.segments()).filter(F.col("post_day").isin(days))
+        return shuffle_join(counts, lookup_join(on_those_days, keys, keys.columns, "semi"), keys.columns, "left")
+
+    def _note_hidden(self, inbox: str, notes: str) -> None:
+        """Spark lists no hidden file, so for each a note with its path is put where the stream does see it."""
+        for path in files.glob(self.spark, f"{files.literally(inbox.rstrip('/'))}/{{[._]*,*._COPYING_}}"):
+            name = hashlib.sha256(path.encode()).hexdigest()
+            source, archive = files.hadoop_path(self.spark, path)
+            file_system, note = files.hadoop_path(self.spark, f"{notes}/{name}")
+            if archives.FILE_MARKER in archive.getName() and source.isFile(archive) and not file_system.exists(note):
+                files.write_note(self.spark, f"{notes}/_{name}", json.dumps({"path": path}))
+                file_system.rename(files.hadoop_path(self.spark, f"{notes}/_{name}")[1], note)

@@ -1,22 +1,30 @@
 """Live tables for a dashboard. Each batch writes only what it changes."""
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postlens.functions import text
 from postlens.functions.messages import result_count
 from postlens.functions.numbers import largest_finite
 from postlens.functions.times import utc_hour
 from postlens.operators.cleaning import screen
+from postlens.operators.frames import union_all
 from postlens.operators.merge import has_url
-from postlens.operators.ordering import number_rows, top_per_group
+from postlens.operators.ordering import top_per_group
 from postlens.operators.results import best_scores, with_best_scores
 from postlens.operators.topics import HIT_SCORE, TopicAnalyser
 from postlens.sinks.versioned import VersionedTable, latest_per_key, sum_per_key
+from postlens.streaming.feed import WRITE_BATCH_SIZE, Feed
 from postlens.streaming.job import StreamJob, advance_state
-from postlens.streaming.state import with_earlier
 
-WRITE_BATCH_SIZE = 100
+_POST_STATE = "author string, report_ids array<string>, scores array<double>"
+_RAISED_SCORE = "author string, report_id string, old double, new double"
 
 
 class AnalysisPairing(StreamJob):
@@ -63,7 +71,8 @@ class AnalysisPairing(StreamJob):
 class HourlyTopics(StreamJob):
     """Posts, hits and mean score per topic and posting hour, from a stream of raw messages.
 
-    Only the first message of a url counts. Batches must come in arrival order.
+    Only the first message of a url counts, and a count per url is all the state.
+    Batches must come in arrival order.
     """
 
     output_mode = "update"
@@ -75,15 +84,12 @@ class HourlyTopics(StreamJob):
         self.hours = VersionedTable(spark, f"{self.folder}/hours", schema, sum_per_key("report_id", "hour_start"))
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        # `dropDuplicates` would keep any one of a batch's copies, and shuffle them all. An aggregate keeps
-        # the lowest arrival; a url is new if its first and last batch, told by the batch's clock, are the same.
-        post = F.struct("metadata.date", "metadata.type", text.tokens("message").alias("message_words"))
+        # `dropDuplicates` would keep any one of a batch's copies, and shuffle them all. So the messages pass
+        # by the state, together with how often each of their urls has come so far.
         passed = screen(stream).filter(has_url())
-        stamped = passed.select("metadata.url", "arrival", post.alias("post"), F.current_timestamp().alias("batch"))
-        firsts = stamped.groupBy("url").agg(
-            F.min_by("post", "arrival").alias("post"), (F.min("batch") == F.max("batch")).alias("is_new")
-        )
-        return firsts.filter(F.col("is_new") & F.col("post.date").isNotNull()).select("post")
+        post = F.struct("metadata.date", "metadata.type", "message")
+        posts = passed.select("metadata.url", "arrival", post.alias("post"))
+        return union_all([posts, posts.groupBy("url").agg(F.count("*").alias("so_far"))])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.hours.version() >= batch_id:
@@ -95,7 +101,11 @@ class HourlyTopics(StreamJob):
         return self.hours.read().withColumn("mean_score", F.col("score_sum") / F.col("posts")).drop("score_sum")
 
     def _increments(self, batch: DataFrame) -> DataFrame:
-        scores = self.analyser.scores(batch.select(F.col("post").alias("metadata")))
+        is_new = (F.count("arrival") == F.max("so_far")).alias("is_new")
+        firsts = batch.groupBy("url").agg(F.min_by("post", "arrival").alias("post"), is_new)
+        metadata = F.struct("post.date", "post.type", text.tokens("post.message").alias("message_words"))
+        counted = firsts.filter("is_new AND post.date IS NOT NULL")
+        scores = self.analyser.scores(counted.select(metadata.alias("metadata")))
         return scores.groupBy("report_id", utc_hour("metadata.date").alias("hour_start")).agg(
             F.count("*").alias("posts"),
             F.count_if(F.col("score") >= HIT_SCORE).alias("hits"),
@@ -107,63 +117,71 @@ class AuthorProfiles(StreamJob):
     """Posts, hits, mean and highest score per author and report, from a stream of deliveries.
 
     A post belongs to the author of its first delivery, and a higher score replaces its earlier one.
+    Spark's state store holds each post's author and best scores, so a batch touches only its own posts.
     Batches must come in arrival order.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        posts = "url string, author string, best map<string, double>"
-        self.posts = VersionedTable(spark, f"{self.folder}/posts", posts, latest_per_key("url"))
         profiles = "author string, report_id string, posts bigint, hits bigint, score_sum double, max_score double"
         fold = sum_per_key("author", "report_id", largest=("max_score",))
         self.profiles = VersionedTable(spark, f"{self.folder}/profiles", profiles, fold)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return with_best_scores(stream.filter(has_url()), "metadata.url", F.struct("arrival", "author").alias("first"))
+        best = with_best_scores(stream.filter(has_url()), "metadata.url", "arrival", "author")
+        scores = best.select("url", "author", "arrival", F.inline_outer("best"))
+        return (
+            scores.mapInArrow(_fold_redeliveries, scores.schema)
+            .groupBy("url")
+            .applyInPandasWithState(_raise_scores, _RAISED_SCORE, _POST_STATE, "append", GroupStateTimeout.NoTimeout)
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with with_earlier(self._per_post(batch), self.posts, ["url"]) as found:
-            is_new = F.col("earlier").isNull()
-            old_best = F.coalesce("earlier.best", F.create_map())
-            posts = found.select(
-                "url",
-                F.when(is_new, F.col("author")).otherwise(F.col("earlier.author")).alias("author"),
-                old_best.alias("old_best"),
-                F.map_zip_with(old_best, "best", lambda _, old, new: F.greatest(old, new)).alias("best"),
-            )
-            self.profiles.append(self._increments(posts), batch_id)
-            self.posts.append(posts.select("url", "author", "best"), batch_id)
+        if self.profiles.version() >= batch_id:
+            advance_state(batch)
+        else:
+            self.profiles.append(self._increments(batch), batch_id)
 
     def read(self) -> DataFrame:
         mean = (F.col("score_sum") / F.col("posts")).alias("mean_score")
         return self.profiles.read().select("author", "report_id", "posts", "hits", mean, "max_score")
 
     @staticmethod
-    def _per_post(batch: DataFrame) -> DataFrame:
-        per_report = (
-            batch.select("url", "first", F.inline_outer("best"))
-            .groupBy("url", "report_id")
-            .agg(F.min("first").alias("first"), F.max("score").alias("score"))
-        )
-        best = F.collect_list(F.when(F.col("report_id").isNotNull(), F.struct("report_id", "score")))
-        return per_report.groupBy("url").agg(
-            F.min("first")["author"].alias("author"), F.map_from_entries(best).alias("best")
+    def _increments(raised: DataFrame) -> DataFrame:
+        old, new = F.col("old"), F.col("new")
+        return raised.groupBy("author", "report_id").agg(
+            F.count_if(old.isNull()).alias("posts"),
+            (F.count_if(new >= HIT_SCORE) - F.count_if(old >= HIT_SCORE)).alias("hits"),
+            F.sum(new - F.coalesce(old, F.lit(0.0))).alias("score_sum"),
+            F.max(new).alias("max_score"),
         )
 
-    @staticmethod
-    def _increments(posts: DataFrame) -> DataFrame:
-        scores = posts.dropna(subset="author").select("author", "old_best", F.explode("best").alias("report_id", "new"))
-        old, new = F.try_element_at("old_best", F.col("report_id")), F.col("new")
-        return (
-            scores.filter(~old.eqNullSafe(new))
-            .groupBy("author", "report_id")
-            .agg(
-                F.count_if(old.isNull()).alias("posts"),
-                (F.count_if(new >= HIT_SCORE) - F.count_if(old >= HIT_SCORE)).alias("hits"),
-                F.sum(new - F.coalesce(old, F.lit(0.0))).alias("score_sum"),
-                F.max(new).alias("max_score"),
-            )
-        )
+
+def _fold_redeliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stateful operator has no partial aggregation, so this keeps a stuck url from flooding one task."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(["url", "author", "report_id"], use_threads=False)
+        folded = groups.aggregate([("arrival", "min"), ("score", "max")])
+        names = {"arrival_min": "arrival", "score_max": "score"}
+        yield from folded.rename_columns(names).select(batch.schema.names).to_batches()
+
+
+def _raise_scores(url: tuple[str], deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Bring one post's state up to date, and give the `old` and `new` value of each best score that rose."""
+    author, report_ids, scores = state.get if state.exists else (None, [], [])
+    earlier = dict(zip(report_ids, scores))
+    best, first_arrival = dict(earlier), -math.inf if state.exists else math.inf
+    for rows in deliveries:
+        for _, writer, arrival, report_id, score in rows.to_numpy():
+            if arrival < first_arrival:
+                author, first_arrival = writer, arrival
+            if isinstance(report_id, str):
+                best[report_id] = max(score, best.get(report_id, score))
+    author = author if isinstance(author, str) else None
+    state.update((author, list(best), list(best.values())))
+    raised = [(author, key, earlier.get(key, math.nan), new) for key, new in best.items() if new != earlier.get(key)]
+    if raised and author is not None:
+        yield pd.DataFrame(raised, columns=["author", "report_id", "old", "new"])
 
 
 class TopPosts(StreamJob):
@@ -191,41 +209,21 @@ class TopPosts(StreamJob):
 
 
 class LatestFeed(StreamJob):
-    """The last of every `size` consecutive deliveries, however the stream is cut while reading.
-
-    A group that is not full yet is published too, and replaced as it fills. Batches must come in arrival order.
-    """
+    """A `Feed` of deliveries on its own, without a store."""
 
     def __init__(self, spark: SparkSession, folder: str, size: int = WRITE_BATCH_SIZE) -> None:
         super().__init__(spark, folder)
-        self.size = size
         schema = (
             "batch_no bigint, deliveries bigint, arrival bigint, "
             "url string, author string, message string, entries bigint"
         )
-        self.feed = VersionedTable(spark, f"{self.folder}/feed", schema, latest_per_key("batch_no"))
+        self.feed = Feed(spark, f"{self.folder}/feed", size, schema)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream.select("arrival", "metadata.url", "author", "message", result_count().alias("entries"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.feed.version() >= batch_id:
-            return
-        before = self._delivered()
-        numbered = number_rows(batch, ["arrival"], "place", start=before)
-        if count := numbered.count():
-            deliveries = F.col("place") % self.size + 1
-            closes_group = (deliveries == self.size) | (F.col("place") == before + count - 1)
-            batch_no = F.floor(F.col("place") / self.size)
-            last = numbered.filter(closes_group).withColumns({"batch_no": batch_no, "deliveries": deliveries})
-            self.feed.append(last.drop("place"), batch_id)
+        self.feed.publish(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.feed.read()
-
-    def _delivered(self) -> int:
-        """The number of deliveries so far, which the feed's newest entry tells."""
-        if not (segments := self.feed.segments()):
-            return 0
-        newest = self.feed.read_segments(segments[-1:])
-        return newest.agg(F.max(F.col("batch_no") * self.size + F.col("deliveries"))).first()[0]

@@ -2,58 +2,157 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.geo import NETHERLANDS, Region
 from postlens.operators.analysers import Chain
+from postlens.operators.frames import union_all
 from postlens.operators.merge import in_stored_order
+from postlens.operators.search import lookup_by_url
 from postlens.session import cached
 from postlens.sinks.store import MessageStore
-from postlens.sinks.versioned import VersionedTable
-from postlens.sources.live import live_messages
+from postlens.sinks.versioned import VersionedTable, sum_per_key
+from postlens.sources.live import in_line_order, live_messages
+from postlens.streaming.feed import WRITE_BATCH_SIZE, Feed
 from postlens.streaming.job import StreamJob
 
+_LOG = (
+    "batch_no bigint, last_arrival bigint, deliveries bigint, set_aside bigint, inserted bigint, extended bigint, "
+    "unchanged bigint, entries_added bigint, store_records bigint"
+)
+
 
 class Saver(StreamJob):
-    """Upserts every batch into the store, and publishes its last message to the feed `latest`.
+    """Upserts a stream into the store, and publishes the last of every `batch_size` messages to the feed `latest`.
 
-    `stages` runs on each batch first. The store is the only state, so a repeat merges whenever it comes.
+    `stages` runs on the messages first. The store is the only state, so a repeat merges whenever it
+    comes, and the lowest arrival fixes a record even if its file is read later.
     """
 
-    def __init__(self, store: MessageStore, name: str, stages: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def __init__(
+        self,
+        store: MessageStore,
+        name: str,
+        stages: Callable[[DataFrame], DataFrame] | None = None,
+        batch_size: int = WRITE_BATCH_SIZE,
+    ) -> None:
         super().__init__(store.spark, f"{store.path}/streams/{name}")
-        self.store = store
-        self.stages = stages
-        self.latest = VersionedTable(self.spark, f"{self.folder}/latest")
+        self.store, self.name, self.stages = store, name, stages
+        self.latest = Feed(self.spark, f"{self.folder}/latest", batch_size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.stages(batch) if self.stages else batch) as messages:
-            last = messages.orderBy(F.desc("arrival")).limit(1)
-            self.latest.append(last.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-            self.store.upsert(messages)
+            self.latest.publish(messages, batch_id)
+            self.store.upsert(messages, stream=self.name)
 
     def read(self) -> DataFrame:
         return self.store.read()
 
 
-def follow_queue(messages: DataFrame, store: MessageStore, chain: Chain, interval: str | None = None) -> StreamingQuery:
+class LoggingSaver(Saver):
+    """A saver of deliveries that also keeps a `log` of what each write batch did to the store.
+
+    A delivery meets the store as all lower arrivals left it. It is `set_aside` without a url,
+    `inserted` if its url is new, `extended` if it brings a new result, and else `unchanged`. The log is
+    written before the store, so a replay never judges a delivery against itself. Batches must come in
+    arrival order, and `store_records` assumes that nothing else writes to the store.
+    """
+
+    def __init__(self, store: MessageStore, name: str, batch_size: int = WRITE_BATCH_SIZE) -> None:
+        super().__init__(store, name, batch_size=batch_size)
+        self._log = VersionedTable(
+            self.spark, f"{self.folder}/log", _LOG, sum_per_key("batch_no", largest=("last_arrival", "store_records"))
+        )
+
+    def log(self) -> DataFrame:
+        """One row per write batch so far."""
+        return self._log.read()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if self._log.version() < batch_id and batch.count():
+                self._log.append(self._outcomes(batch), batch_id)
+            super().process(batch, batch_id)
+
+    def _outcomes(self, batch: DataFrame) -> DataFrame:
+        deliveries = self.latest.number(batch.select("arrival", "metadata.url", "reports"))
+        stored = lookup_by_url(self.store.read(), deliveries).selectExpr("metadata.url", "reports", "-1L AS place")
+        # The null entry stands for the url itself.
+        entry = F.explode_outer(F.array_append("reports", None)).alias("entry")
+        entries = union_all([stored, deliveries.dropna(subset="url")]).select("url", "place", entry)
+        news = entries.groupBy("url", "entry").agg(F.min("place").alias("place")).filter("place >= 0")
+        judged = union_all([news.selectExpr("place", "entry IS NULL AS is_url"), deliveries.drop("reports")])
+        per_delivery = judged.groupBy("place").agg(
+            F.max("arrival").alias("arrival"),
+            (F.count("url") > 0).alias("keyed"),
+            (F.count_if("is_url") > 0).alias("is_new"),
+            F.count_if(~F.col("is_url")).alias("added"),
+        )
+        outcomes = {
+            "set_aside": "NOT keyed",
+            "inserted": "is_new",
+            "extended": "NOT is_new AND added > 0",
+            "unchanged": "keyed AND NOT is_new AND added = 0",
+        }
+        per_batch = per_delivery.groupBy(self.latest.batch_no()).agg(
+            F.max("arrival").alias("last_arrival"),
+            F.count("*").alias("deliveries"),
+            *(F.count_if(F.expr(test)).alias(name) for name, test in outcomes.items()),
+            F.sum("added").alias("entries_added"),
+        )
+        # This window sees one row per write batch of one bounded batch of the stream.
+        inserted_so_far = F.sum("inserted").over(Window.orderBy("batch_no"))
+        return per_batch.withColumn("store_records", self._records_before() + inserted_so_far)
+
+    def _records_before(self) -> int:
+        if segments := self._log.segments():
+            return self._log.read_segments(segments[-1:]).agg(F.max("store_records")).first()[0]
+        return self.store.read().count()
+
+
+def follow_queue(
+    messages: DataFrame,
+    store: MessageStore,
+    chain: Chain,
+    interval: str | None = None,
+    batch_size: int = WRITE_BATCH_SIZE,
+) -> StreamingQuery:
     """Run all stages on a stream of raw messages. The store is created if need be."""
-    return Saver(store, "queue", chain).start(messages, interval)
+    return Saver(store, "queue", chain, batch_size).start(messages, interval)
 
 
 def follow_live(
-    statuses: DataFrame, store: MessageStore, chain: Chain, region: Region = NETHERLANDS, interval: str | None = None
+    statuses: DataFrame,
+    store: MessageStore,
+    chain: Chain,
+    region: Region = NETHERLANDS,
+    interval: str | None = None,
+    batch_size: int = WRITE_BATCH_SIZE,
 ) -> StreamingQuery:
-    """Run all stages on the region's posts in a stream of live statuses."""
-    return Saver(store, "live", chain).start(live_messages(statuses, region, chain.language), interval)
+    """Run all stages on the region's posts in a stream of live statuses, recorded or raw."""
+
+    def stages(batch: DataFrame) -> DataFrame:
+        return chain(live_messages(in_line_order(batch), region, chain.language))
+
+    return Saver(store, "live", stages, batch_size).start(statuses, interval)
 
 
 def follow_deliveries(
-    deliveries: DataFrame, store: MessageStore, earlier: DataFrame | None = None, interval: str | None = None
+    deliveries: DataFrame,
+    store: MessageStore,
+    earlier: DataFrame | None = None,
+    interval: str | None = None,
+    batch_size: int = WRITE_BATCH_SIZE,
+    logged: bool = False,
 ) -> StreamingQuery:
     """Merge a stream of analysed messages into the store; a new store starts from the `earlier` messages."""
     if earlier is not None and not store.records.exists():
         store.upsert(in_stored_order(earlier))
-    return Saver(store, "deliveries").start(deliveries, interval)
+    return (LoggingSaver if logged else Saver)(store, "deliveries", batch_size=batch_size).start(deliveries, interval)
+
+
+def write_log(store: MessageStore) -> DataFrame:
+    """What each write batch of a `logged` `follow_deliveries` did to the store."""
+    return LoggingSaver(store, "deliveries").log()

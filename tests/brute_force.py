@@ -90,6 +90,31 @@ def reject_reason(line):
     return next((name for name, passed in checks.items() if not passed), None)
 
 
+def report_definition(line):
+    """The known fields that a line supplies, or None if it is no valid definition."""
+    document = json_object(line) or {}
+    types = {"_id": str, "name": str, "enabled": bool, "type": str, "mode": str, "parameters": list}
+    given = {name: document[name] for name in types if name in document}
+    if isinstance(given.get("_id"), dict) and isinstance(given["_id"].get("$oid"), str):
+        given["_id"] = given["_id"]["$oid"]
+    if given.get("name") is None or not all(isinstance(value, types[name] | None) for name, value in given.items()):
+        return None
+    return given if all(isinstance(word, str) for word in given.get("parameters") or []) else None
+
+
+def dumped_reports(folder):
+    """The report table after the dump, with None for the ids that have to be made."""
+    reports = {row["name"]: dict(row) for row in table(folder, "report_defs")}
+    taken = {row["_id"] for row in reports.values()}
+    lines = sorted(table(folder, "report_dump_lines"), key=lambda row: row["line_id"])
+    for given in filter(None, (report_definition(row["line"]) for row in lines)):
+        own_id = given.pop("_id", None)
+        new = dict.fromkeys(["enabled", "type", "mode", "parameters"]) | {"_id": None if own_id in taken else own_id}
+        reports.setdefault(given["name"], new).update(given)
+        taken.add(own_id)
+    return list(reports.values())
+
+
 def numbered(folder, name, order):
     for _, records in sorted(grouped(table(folder, name), lambda row: row["file_name"]).items()):
         yield from enumerate(sorted(records, key=lambda row: row[order]))
@@ -233,13 +258,13 @@ def analysed(folder, messages):
         yield row | {"message": text.lower(), "results": results}
 
 
-def stored(folder):
-    """The stored messages in the form of `analysed`."""
+def stored(folder, name="stored_messages", order="_id"):
+    """The stored messages, or the deliveries, in the form of `analysed`."""
 
     def hashable(value):
         return tuple(value) if isinstance(value, list) else math.nan if value != value else value
 
-    for row in sorted(table(folder, "stored_messages"), key=lambda row: row["_id"]):
+    for row in sorted(table(folder, name), key=lambda row: row[order]):
         meta = row["metadata"] or defaultdict(lambda: None)
         results = {tuple(map(hashable, entry.values())) for entry in row["reports"] or [] if entry}
         yield row | meta | {"url": meta["url"], "posted_at": meta["date"], "results": results}
@@ -256,6 +281,25 @@ def store_summary(messages):
             yield first | {"report_id": report_id, "entries": len(results), "best_score": best}
 
 
+def write_log(folder, size=100):
+    results, log = defaultdict(set), {}
+    for row in stored(folder):
+        results[row["url"]] |= row["results"]
+    results.pop(None, None)
+    for no, row in enumerate(stored(folder, "save_queue", "arrival")):
+        counts = ("deliveries", "set_aside", "inserted", "extended", "unchanged", "entries_added")
+        batch, url = log.setdefault(no // size, dict.fromkeys(counts, 0)), row["url"]
+        new = set() if url is None else row["results"] - results.get(url, set())
+        outcome = "inserted" if url not in results else "extended" if new else "unchanged"
+        batch["set_aside" if url is None else outcome] += 1
+        batch["deliveries"] += 1
+        batch["entries_added"] += len(new)
+        if url is not None:
+            results[url] |= new
+        batch |= {"batch_no": no // size, "last_arrival": row["arrival"], "store_records": len(results)}
+    return list(log.values())
+
+
 def best_scores(folder):
     """Triples of stored message, report id and best score."""
     for row in table(folder, "stored_messages"):

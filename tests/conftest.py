@@ -5,10 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from postlens.session import BROADCAST_ROWS, MODEL_BYTES, RECORD_RESULTS, TASK_ROWS, build_session
+from postlens.session import BROADCAST_ROWS, MODEL_BYTES, TASK_ROWS, build_session
 from tests import rough_tables
 
 
+def given_folder(name):
+    if "TEST_DATA_DIR" not in os.environ or not (folder := Path(os.environ["TEST_DATA_DIR"]) / name).is_dir():
+        pytest.fail(f"This test needs sample tables: set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -30,7 +36,7 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_folder():
     """Tables that are large enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -48,7 +54,7 @@ def empty_folder(spark, tmp_path_factory):
 @pytest.fixture(scope="session", params=["rough", *os.environ.get("TEST_DATA_SETS", "sf0.01").split()])
 def folder(request, rough_folder):
     """In turn the rough tables, and each subfolder of the test data that TEST_DATA_SETS names."""
-    return rough_folder if request.param == "rough" else str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return rough_folder if request.param == "rough" else given_folder(request.param)
 
 
 @pytest.fixture
@@ -74,7 +80,6 @@ def as_if_huge(settings):
     settings(BROADCAST_ROWS.setting, 0)
     settings(MODEL_BYTES.setting, 700)
     settings(TASK_ROWS.setting, 5)
-    settings(RECORD_RESULTS.setting, 6)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)

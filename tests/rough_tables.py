@@ -66,12 +66,23 @@ LEXICON = [
     ("en", "heel", "term", -0.25, 0.125, None),
     ("en", "not", "negator", None, None, None),
 ]
+GLOSSARY = [
+    *(("nl", "goed", " Good! "), ("nl", "niet", "not"), ("nl", "zomaar", "heel niet"), ("nl", "slecht", "not good")),
+    *(("nl", "moe", None), ("nl", "ziek", "?!"), ("nl", "Regen", "rain"), ("NL", "storm", "gale"), ("de", "goed", "x")),
+]
 POINTS = [[WEST, SOUTH], [EAST, NORTH], [52.0, 5.0], [0.0, 0.0], [5.0], [5.0, 52.0, 1.0], [math.nan, 52.0], [5.0, None]]
 RINGS = [
     *([[[4.0, 51.0], [5.0, 52.0]]], [[[0.0, 40.0], [20.0, 60.0]]], [[[0.0, 40.0]], None, [[WEST, SOUTH]]]),
     *([[[8.0, 51.0], [9.0, 52.0], [-math.inf, 52.0]]], [[[5.0], None]], [[]], [], None),
 ]
 BROKEN_LINES = ["", " ", "null", "[]", "42", "geen json", "{}", "{'id': 1}", '{"id": NaN}', '{"id": 01}']
+NOTICED_IDS = [FIRST_ID, FIRST_ID, FIRST_ID + 9, 7, -1, 2**63, "0", 0.0]
+NOTICES = [
+    *(json.dumps({"delete": {"status": {"id": no}}}) for no in NOTICED_IDS),
+    '{"delete": 1, "\\u0064elete": {"status": {"id": 1, "id": 12}}}',
+    '{"Delete": {"status": {"id": 0}}}',
+    '{"delete": {"status": {"id": 0}}} x',
+]
 JSON_VALUES = [None, True, 1.5, 7, "7", "", [], {}, ["a", 1, None], 2**63, -5, 1e22]
 MARKUP = [
     *("{{a|{{b|{{c}}}}}}", "{{open", "}}", "{{{x}}}", "<!-- weg\n-->", "<!-- open"),
@@ -86,14 +97,15 @@ def build(seed=7):
     make = _Maker(seed)
     statuses = [make.status(no) for no in range(300)]
     annotations = [make.annotation() for _ in range(250)]
-    export_files = ["a.csv", "a.csv", "b +1%20[x].csv.bak", "c.CSV", "é.csv"]
-    archive_files = ["a.json.gz", "a.json.gz", "b +1%20[x].gz", "c.jsonl", "d.gz.1"]
+    export_files = ["a.csv", "a.csv", "b +1%20[x].csv.bak", "c.CSV", "é.csv", "_f.csv", ".g.csv"]
+    archive_files = ["a.json.gz", "a.json.gz", "b +1%20[x].gz", "c.jsonl", "d.gz.1", "_e.gz"]
     return {
         "export_rows": [make.export_row(make.pick(export_files), no * 3 - 9) for no in range(200)],
         "archive_lines": [
             {"file_name": make.pick(archive_files), "line_no": no * 5 - 20, "line": make.post_line()}
             for no in range(400)
-        ],
+        ]
+        + [{"file_name": "c.jsonl", "line_no": 5000 + no, "line": line} for no, line in enumerate(NOTICES)],
         "live_statuses": statuses + statuses[:20],
         "incoming_messages": [make.incoming(no * 7 - 30) for no in range(450)],
         "save_queue": [make.analysed() | {"arrival": no * 3 - 10} for no in range(230)],
@@ -106,6 +118,8 @@ def build(seed=7):
         "sentiment_lexicon": [
             dict(zip(("lang", "word", "role", "polarity", "subjectivity", "intensity"), row)) for row in LEXICON
         ],
+        "glossary": [dict(zip(("lang", "word", "english"), row)) for row in GLOSSARY],
+        "report_dump_lines": [{"line_id": no * 2, "line": make.report_line()} for no in range(300)],
     }
 
 
@@ -262,6 +276,19 @@ class _Maker(random.Random):
         }
         return self.line(self.damaged(document, 0.05))
 
+    def report_line(self):
+        report_id = f"r{self.randrange(90)}"
+        definition = {
+            "_id": self.pick([report_id, {"$oid": report_id}]),
+            "name": self.pick(["Weer", "weer", *(f"Nieuw {no}" for no in range(60))]),
+            "enabled": self.random() < 0.5,
+            "type": self.pick(["nlp", None]),
+            self.pick(["mode", "Mode"]): "sentiment",
+            "parameters": self.choices(WORDS, k=self.randint(0, 2)),
+        }
+        line = self.line(self.damaged({key: definition[key] for key in self.sample(list(definition), 5)}, 0.06))
+        return self.mostly(line, line[:-1] + ', "enabled": null}', '{"name": 5, ' + line[1:])
+
     def page(self, no):
         vocabulary = [f"{first}{second}" for first in "bdfgklmnprstvwz" for second in ("aar", "ëen", "oot", "ijs")]
         own_words = ["de", "het", *self.sample(vocabulary, 5)]

@@ -8,6 +8,7 @@ from postlens.operators import word_model
 from postlens.operators.analysers import analyse, load_analysers
 from postlens.operators.sentiment import SentimentAnalyser
 from postlens.operators.topics import TopicAnalyser
+from postlens.operators.translation import to_english
 from postlens.operators.word_model import WordModel
 from postlens.session import MODEL_BYTES
 from postlens.sources.tables import read_table
@@ -130,3 +131,13 @@ def test_the_caller_chooses_the_analysers(spark, rough_folder, enabled, ids):
 def test_a_broken_model_is_refused(spark, rows, complaint):
     with pytest.raises(ValueError, match=complaint):
         WordModel(frame(spark, [{"word": word, "vector": vector} for word, vector in rows], schemas.WORD_VECTOR))
+
+
+def test_translating_sentences_by_a_supplied_glossary(spark):
+    pairs = {"ik": "I", "ben": "am", "doodziek": "deathly ill", "niet": "not", "kind": "child", "aardig": "kind"}
+    entries = [{"lang": "nl", "word": word, "english": english} for word, english in pairs.items()]
+    posts = messages_of(spark, [("ik ben niet doodziek", "post"), ("utrecht aardig kind hoor", "post"), ("", "post")])
+    english = to_english(posts, frame(spark, entries, schemas.GLOSSARY_WORD))
+    rows = english.selectExpr("array_join(metadata.message_words, ' ')", "translated_words", "untranslated").collect()
+    expected = [("", 0, []), ("i am not deathly ill", 4, []), ("utrecht kind child hoor", 2, ["utrecht", "hoor"])]
+    assert sorted(map(tuple, rows)) == expected

@@ -24,11 +24,11 @@ def run(spark, tmp_path, rough_folder, monkeypatch):
 def test_from_files_and_a_feed_to_a_maintained_store_and_its_dump(spark, tmp_path, run, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "feed").mkdir()
-    export = "datum;url;type;auteur;bericht tekst\n2018-01-01 10:00:00;u1;post;anna;Koorts!\n"
+    export = "datum;url;type;auteur;bericht tekst\n01/01/2018_00:30;u1;post;anna;Koorts!\n"
     (tmp_path / "in/a.csv").write_text(export)
     post = {"id": 2, "text": "niet goed", "user": {"name": "piet"}, "lang": "nl", "timestamp_ms": "1000"}
     (tmp_path / "in/b.gz").write_bytes(gzip.compress(json.dumps(post).encode()))
-    status = {"id": 3, "received_at": "2018-01-02T00:00:00Z", "lang": "nl", "coordinates": {"coordinates": [5, 52]}}
+    status = {"id": 3, "user": {"name": "anna"}, "lang": "nl", "coordinates": {"coordinates": [5, 52]}}
     (tmp_path / "feed/1.json").write_text(json.dumps(status))
     (tmp_path / "mood.json").write_text(
         '{"_id": {"$oid": "abc"}, "name": "Stemming", "enabled": true, "type": "nlp", "mode": "sentiment"}\n\n'
@@ -38,7 +38,8 @@ def test_from_files_and_a_feed_to_a_maintained_store_and_its_dump(spark, tmp_pat
 
     run("init-reports --reports ~reports --definitions ~mood.json")
     both_analysers = f"{models} --lexicon %sentiment_lexicon --analysers nlp wordvec"
-    run(f"load --exports ~in --archives ~in {both_analysers} --retweets marker")
+    dates = "--date-formats dd/MM/yyyy_HH:mm --zone Europe/Amsterdam"
+    run(f"load --exports ~in --archives ~in {both_analysers} {dates} --retweets marker")
     run(f"follow-live ~feed --format json {models}")
     run("compact --store ~store")
     run("superseded ~store/messages")
@@ -53,6 +54,14 @@ def test_from_files_and_a_feed_to_a_maintained_store_and_its_dump(spark, tmp_pat
     assert sorted(r["polarity"] for row in stored for r in row["reports"] if r["id"] == "abc") == [-0.375, 0]
     in_order = [row | {"reports": sorted(row["reports"], key=lambda result: result["id"])} for row in stored]
     assert_same_rows(MessageStore(spark, str(tmp_path / "copy")).read(), in_order)
+    authors = {row["metadata"]["url"]: row["author"] for row in stored}
+    assert authors["3"] == authors["u1"] is not None
+
+    run("search --store ~store --between 2017-12-31T23:30 2018-01-01 --urls 3 2 gone --save ~found")
+    found = spark.read.parquet(str(tmp_path / "found")).select("search", "rank_no", "url")
+    assert sorted(map(tuple, found.collect())) == [("date", 1, "u1"), ("url", 1, "2"), ("url", 2, "3")]
+    run("query export_store_dump ~no_tables --store ~store --save ~lines")
+    assert spark.read.parquet(str(tmp_path / "lines")).count() == 3
 
 
 def test_the_queries_are_listed_with_their_purpose(capsys):
@@ -70,6 +79,8 @@ def test_a_ready_made_query_shows_its_rows(spark, rough_folder, capsys):
     ("line", "complaint"),
     [
         ("train ~missing.xml.bz2 --to ~work", "No such file"),
+        ("load --store ~store --reports %report_defs --analysers age", "trained models"),
+        ("import-exports ~in --to ~out --zone Europe/Nowhere", "Unknown time zone"),
         ("compact --store ~nothing", "No message store"),
         ("load --store ~store --reports %report_defs --analysers", "at least one source"),
         ("load --store ~store --reports %report_defs --exports ~x", "with word vectors"),

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 import regex
 
-from postlens.operators.translation import DUTCH_BY_ENGLISH
+from postlens.plans.purge import purge_deleted
 from postlens.queries import deliveries, insights, messages, messages_sql, store, streams, words
+from postlens.sinks.versioned import read_current
 from tests import brute_force as plain
 from tests import rough_tables
 from tests.helpers import assert_same_rows, rows_of, run_sql, table
@@ -133,20 +134,58 @@ def test_queue_to_store_stream(spark, folder):
     assert_same_rows(streams.queue_to_store_stream(spark, folder), expected)
 
 
-def test_translated_sentiment_equals_rating_the_translated_posts(spark, sample_folder, tmp_path):
-    english_for = {dutch: english for english, listed in DUTCH_BY_ENGLISH.items() for dutch in listed.split()}
-    translated = [
-        {"arrival": row["arrival"], "metadata": {"lang": "en"}}
-        | {"message": " ".join(english_for.get(word, word) for word in plain.tokens(row["message"]))}
-        for row in plain.dutch_messages(sample_folder)
-    ]
-    unchanged = {name: table(sample_folder, name) for name in ("report_defs", "sentiment_lexicon")}
-    english_folder = rough_tables.write(tmp_path, unchanged | {"incoming_messages": translated})
-    expected = run_sql(english_folder, messages_sql.SENTIMENT_SCORES)
-    assert {np.sign(row["polarity"] or 0) for row in expected} == {-1, 0, 1}
-    english = {row["arrival"]: row["message"] for row in translated}
-    result = messages.translated_sentiment(spark, sample_folder).drop("translated_words")
-    assert_same_rows(result, [row | {"english": english[row["arrival"]]} for row in expected])
+def test_saver_write_log_stream(spark, folder):
+    assert_same_rows(streams.saver_write_log_stream(spark, folder), plain.write_log(folder))
+
+
+def test_translated_sentiment_equals_rating_the_translated_posts(spark, folder, tmp_path):
+    glossary = {row["word"]: plain.tokens(row["english"]) for row in table(folder, "glossary") if row["lang"] == "nl"}
+    details, untranslated = {}, Counter()
+    for row in plain.dutch_messages(folder):
+        own = plain.tokens(row["message"])
+        left = [word for word in own if not glossary.get(word)]
+        english = " ".join(new for word in own for new in glossary.get(word) or [word])
+        details[row["arrival"]] = {"english": english, "n_words": len(own), "translated_words": len(own) - len(left)}
+        untranslated.update(left)
+    posts = [{"arrival": no, "metadata": {"lang": "en"}, "message": row["english"]} for no, row in details.items()]
+    unchanged = {name: table(folder, name) for name in ("report_defs", "sentiment_lexicon")}
+    english_folder = rough_tables.write(tmp_path, unchanged | {"incoming_messages": posts})
+    rated = run_sql(english_folder, messages_sql.SENTIMENT_SCORES)
+    assert {np.sign(row["polarity"] or 0) for row in rated} == {-1, 0, 1}
+    expected = [row | (dict.fromkeys if row["polarity"] is None else dict)(details[row["arrival"]]) for row in rated]
+    assert_same_rows(messages.translated_sentiment(spark, folder, str(tmp_path / "left")), expected)
+    assert dict(read_current(spark, str(tmp_path / "left")).collect()) == untranslated
+
+
+def test_purging_deleted_posts(spark, folder, tmp_path):
+    def number(digits):
+        return int(digits) if digits and int(digits) < 2**63 else None
+
+    def linked(url):
+        return number(next(iter(regex.findall("/status/([0-9]*)", url or "")), None))
+
+    def stored_id(row):
+        url = plain.field(row, "metadata", "url") or ""
+        return number(url) if regex.fullmatch("[0-9]+", url) else linked(url)
+
+    def noticed(line):
+        match plain.json_object(line):
+            case {"delete": {"status": {"id": post_id}}} if type(post_id) is int and -(2**63) <= post_id < 2**63:
+                yield post_id
+
+    ids = {
+        "stored_messages": stored_id,
+        "export_rows": lambda row: linked(row["url"]),
+        "archive_lines": lambda row: None if plain.reject_reason(row["line"]) else json.loads(row["line"])["id"],
+        "live_statuses": lambda row: row["id"],
+    }
+    notices = Counter(post_id for row in table(folder, "archive_lines") for post_id in noticed(row["line"]))
+    held = [Counter(map(id_of, table(folder, name))) for name, id_of in ids.items()]
+    expected = [(post_id, count, *(own[post_id] for own in held)) for post_id, count in sorted(notices.items())]
+    assert sorted(map(tuple, purge_deleted(spark, folder, str(tmp_path)).collect())) == expected != []
+    for name, id_of in ids.items():
+        kept = [row for row in table(folder, name) if id_of(row) not in notices]
+        assert_same_rows(read_current(spark, str(tmp_path / f"{name}.parquet")), kept)
 
 
 def test_home_location_spread(spark, folder):
@@ -196,17 +235,24 @@ def test_routes_for_huge_inputs_give_the_same_rows(spark, rough_folder, as_if_hu
     check(spark, rough_folder)
 
 
+def test_a_glossary_too_large_to_broadcast_gives_the_same_rows(spark, rough_folder, as_if_huge, tmp_path):
+    test_translated_sentiment_equals_rating_the_translated_posts(spark, rough_folder, tmp_path)
+
+
 @pytest.mark.parametrize(
     "query",
     [
         messages.ingest_messages,
         messages.translated_sentiment,
         deliveries.archive_rejects,
+        deliveries.purge_deleted_posts,
         deliveries.import_file_manifest,
         store.export_store_dump,
         streams.live_import_stream,
         streams.live_stream_to_store,
         streams.queue_to_store_stream,
+        streams.raw_feed_all_analysers_stream,
+        streams.saver_write_log_stream,
         insights.home_location_spread,
         words.seed_set_growth,
     ],

@@ -41,7 +41,7 @@ def write_dump_of_pages(path, texts):
     return str(path)
 
 
-def test_a_folder_yields_its_marked_files_and_a_list_any_file(spark, tmp_path, caplog):
+def test_a_folder_yields_its_marked_files_and_a_list_any_file(spark, tmp_path):
     (tmp_path / "old.csv").mkdir()
     for name in ("a.csv", "b.csv.bak", "c.CSV", ".d.csv", "old.csv/e.csv"):
         (tmp_path / name).write_text(HEADER)
@@ -49,8 +49,7 @@ def test_a_folder_yields_its_marked_files_and_a_list_any_file(spark, tmp_path, c
     def names(source):
         return [file.path.split("/")[-1] for file in files.find_files(spark, source, ".csv")]
 
-    assert names(str(tmp_path)) == ["a.csv", "b.csv.bak"]
-    assert ".d.csv" in caplog.text
+    assert names(str(tmp_path)) == [".d.csv", "a.csv", "b.csv.bak"]
     assert names([str(tmp_path / "c.CSV")]) == ["c.CSV"]
     with pytest.raises(FileNotFoundError, match="gone.csv"):
         names([str(tmp_path / "gone.csv")])
@@ -64,8 +63,8 @@ def test_each_export_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER};u3;;;ingepakt".encode()))
     records = exports.read_exports(spark, str(tmp_path))
-    messages = exports.export_messages(records, "Europe/Amsterdam", "d-M-yyyy HH:mm").orderBy("arrival")
-    assert rows_of(messages.select("message", "author", "metadata.url", "metadata.date")) == [
+    messages = exports.export_messages(records, exports.DateFormat("Europe/Amsterdam", ["d-M-yyyy HH:mm"]))
+    assert rows_of(messages.orderBy("arrival").select("message", "author", "metadata.url", "metadata.date")) == [
         {"message": ' a;"b"\n\\', "author": "anna", "url": "u1", "date": datetime(2018, 7, 1, 10, tzinfo=UTC)},
         {"message": "hoi", "author": None, "url": "u2", "date": None},
         {"message": "ingepakt", "author": None, "url": "u3", "date": None},
@@ -87,7 +86,7 @@ def test_positions_restart_in_each_file_and_survive_dealing_out_a_large_one(spar
     lines = archives.read_archives(spark, str(tmp_path), step=10)
     sampled = [(name, no) for name, size in sizes.items() for no in range(0, size, 10)]
     expected = [{"file_name": name, "line_no": no, "line": str(no)} for name, no in sampled]
-    assert_same_rows(lines, expected)
+    assert_same_rows(lines.select("file_name", "line_no", "line"), expected)
     assert lines.filter("file_name = 'large.gz'").selectExpr("spark_partition_id()").distinct().count() > 1
 
 

@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.operators.merge import results_by_report
+from postlens.operators.merge import in_stored_order
 from postlens.operators.search import messages_between
 from postlens.plans import maintenance
 from postlens.queries.common import topic_analyser
-from postlens.session import BROADCAST_ROWS, RECORD_RESULTS
+from postlens.queries.insights import daily_topic_trend
+from postlens.session import BROADCAST_ROWS
 from postlens.sinks import versioned
+from postlens.sinks.dumps import to_dump_lines
 from postlens.sinks.store import MessageStore
 from postlens.sinks.versioned import VersionedTable, latest_per_key
-from postlens.sources.tables import read_table
+from postlens.sources.tables import FolderWith, read_table
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
 
 
@@ -75,26 +77,46 @@ def test_stored_ids_survive(spark, store):
     assert [row["_id"] for row in rows_of(store.read())] == ["kept"]
 
 
-def test_a_url_with_too_many_results_continues_in_parts(spark, store, settings):
-    settings(RECORD_RESULTS.setting, 10)
+def test_a_stuck_url_is_one_record_however_many_results_it_has(spark, store, as_if_huge):
     stuck = [(no, "stuck", f"copy {no}", [("r1", no / 100)]) for no in range(100)]
     redelivered = [(no, "same", "again", [("r1", 0.5)]) for no in range(100, 200)]
     store.upsert(deliveries(spark, *stuck[:70], *redelivered))
     store.upsert(deliveries(spark, *stuck[50:]))
-    rows = rows_of(store.read())
-    parts = [row for row in rows if row["message"] == "copy 0"]
-    assert [row["part"] for row in rows if row not in parts] == [None]
-    assert sorted(row["part"] for row in parts) == list(range(1, 11))
-    assert max(len(row["reports"]) for row in parts) < 25
-    summary = results_by_report(store.read()).select("url", "entries", "score")
-    assert sorted(map(tuple, summary.collect())) == [("same", 1, 0.5), ("stuck", 100, 0.99)]
+    assert content(store) == [("same", "again", [("r1", 0.5)]), ("stuck", "copy 0", [row[3][0] for row in stuck])]
+
+
+def test_what_is_read_does_not_depend_on_size(spark, rough_folder, stored, tmp_path, request):
+    def views(name):
+        store = MessageStore(spark, str(tmp_path / name))
+        maintenance.rescore(store, topic_analyser(spark, rough_folder), stored)
+        store.upsert(queue)
+        records = store.read()
+        assert records.count() == records.select("metadata.url").dropna().distinct().count()
+        keyless = sum(rows.filter("metadata.url IS NULL").count() for rows in (stored, queue))
+        assert store.keyless.read().count() == keyless
+        trend = daily_topic_trend(spark, FolderWith(rough_folder, stored_messages=records))
+        return [rows_of(view) for view in (records, trend, to_dump_lines(records))]
+
+    queue = read_table(spark, rough_folder, "save_queue")
+    usual = views("usual")
+    request.getfixturevalue("as_if_huge")
+    for pair in zip(views("huge"), usual):
+        assert_same_rows(*pair)
+
+
+def test_arrival_decides_within_a_stream_until_another_writer_comes_between(spark, store):
+    store.upsert(deliveries(spark, (9, "u1", "laat", []), (9, "u2", "eerst", [])), stream="queue")
+    store.upsert(deliveries(spark, (-1, "u1", "vroeg", []), (10, "u2", "later", [])), stream="queue")
+    store.upsert(deliveries(spark, (5, "u3", "geladen", [])))
+    store.upsert(deliveries(spark, (1, "u3", "daarna", [])), stream="queue")
+    assert [message for _, message, _ in content(store)] == ["vroeg", "eerst", "geladen"]
 
 
 def test_a_write_that_stopped_is_invisible(spark, store):
     store.upsert(deliveries(spark, (1, "u1", "heel", [])))
     stopped = store.read().withColumn("message", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
-        store.rewrite(stopped, store.records.version())
+        store.upsert(in_stored_order(stopped))
     assert content(store) == [("u1", "heel", [])]
 
 
@@ -117,7 +139,7 @@ def test_what_another_job_upserts_during_a_slow_write_is_kept(spark, store, monk
     assert content(store) == expected
 
 
-def test_increments_are_combined_as_they_pile_up_and_nothing_is_deleted(spark, tmp_path, monkeypatch):
+def test_increments_are_combined_as_they_pile_up_and_no_data_is_deleted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_SEGMENTS", 3)
     table = VersionedTable(spark, str(tmp_path), "id bigint, batch int", latest_per_key("id"))
     table.append(spark.range(50_000).withColumn("batch", F.lit(0)), 0)
@@ -126,7 +148,8 @@ def test_increments_are_combined_as_they_pile_up_and_nothing_is_deleted(spark, t
         table.append(spark.range(batch, 7).withColumn("batch", F.lit(batch)), batch)
     assert table.segments()[0] == bulk and len(table.segments()) == 3
     assert [row.batch for row in table.read().orderBy("id").take(8)] == [0, 1, 2, 3, 3, 5, 5, 0]
-    assert len(list(tmp_path.iterdir())) == len(table.segments()) + len(table.superseded())
+    assert len(list(tmp_path.glob("[!_]*"))) == len(table.segments()) + len(table.superseded())
+    assert len(list(tmp_path.glob("_versions/[!.]*"))) == 3
 
 
 def test_compacting_lays_the_store_out_by_day_and_can_be_repeated(store, stored):
@@ -154,14 +177,56 @@ def test_adjacent_date_ranges_share_no_message_and_miss_none(store, stored):
 @pytest.mark.parametrize("job", [maintenance.rescore, maintenance.fill_missing])
 def test_scoring_again_only_appends_and_a_second_run_adds_nothing(spark, rough_folder, store, stored, job):
     analyser = topic_analyser(spark, rough_folder)
-    job(store, analyser, stored)
-    once = {row["_id"]: row for row in rows_of(store.read().drop("part"))}
-    earlier = [row | {"reports": row["reports"] or []} for row in rows_of(stored)]
-    cut_back = [once[row["_id"]] | {"reports": once[row["_id"]]["reports"][: len(row["reports"])]} for row in earlier]
-    assert_same_rows(cut_back, earlier)
-    assert all({"r1", "r2", "r3"} <= {result and result["id"] for result in row["reports"]} for row in once.values())
+    store.upsert(in_stored_order(stored))
+    earlier = {row["_id"]: row for row in rows_of(store.read())}
+    added = sum(change.get("added", True) for change in rows_of(job(store, analyser)))
+    written = store.records.read_segments(store.records.segments()[1:])
+    assert written.selectExpr("sum(size(reports))", "count(message)").first() == (added, 0)
+
+    once = rows_of(store.read())
+    assert_same_rows([row | {"reports": earlier[row["_id"]]["reports"]} for row in once], earlier.values())
+    assert all({*map(repr, earlier[row["_id"]]["reports"])} <= {*map(repr, row["reports"])} for row in once)
+    assert all({"r1", "r2", "r3"} <= {result["id"] for result in row["reports"]} for row in once)
     assert not any(change.get("added", True) for change in rows_of(job(store, analyser)))
-    assert_same_rows(store.read().drop("part"), once.values())
+    assert_same_rows(store.read(), once)
+
+
+def during_its_write(store, monkeypatch, other_job):
+    """Let another job upsert a large batch and settle, once `store` has begun to write."""
+    write = store.records._write
+
+    def write_slowly(*args):
+        other_job.upsert(deliveries(store.spark, *((no, f"new {no}", "intussen", []) for no in range(50))))
+        other_job.records.settle()
+        return write(*args)
+
+    monkeypatch.setattr(store.records, "_write", write_slowly)
+
+
+def test_a_rescore_survives_a_load_that_settles_meanwhile(spark, rough_folder, store, monkeypatch):
+    store.upsert(deliveries(spark, (1, "u1", "eerst", [])))
+    maintenance.compact(store)
+    during_its_write(store, monkeypatch, MessageStore(spark, store.path))
+    maintenance.rescore(store, topic_analyser(spark, rough_folder))
+    assert content(store)[50:] == [("u1", "eerst", [("r1", 0), ("r2", 0), ("r3", 0)])]
+
+
+def test_a_compaction_that_is_overtaken_says_so_and_loses_nothing(spark, store, monkeypatch):
+    store.upsert(deliveries(spark, (1, "u1", "eerst", [])))
+    maintenance.compact(store)
+    during_its_write(store, monkeypatch, MessageStore(spark, store.path))
+    with pytest.raises(RuntimeError, match="run this one again"):
+        maintenance.compact(store)
+    assert len(content(store)) == 51
+
+
+def test_a_faulty_compaction_never_counts(spark, store, monkeypatch):
+    store.upsert(deliveries(spark, (1, "u1", "heel", [])))
+    segments, write = store.records.segments(), store.records._write
+    monkeypatch.setattr(store.records, "_write", lambda rows, *layout: write(rows.union(rows), *layout))
+    with pytest.raises(RuntimeError, match="hold one twice"):
+        maintenance.compact(store)
+    assert store.records.segments() == segments
 
 
 def test_initialising_reports_is_safe_at_every_start(spark, tmp_path):

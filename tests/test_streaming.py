@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postlens.plans.imports import rejected_lines
-from postlens.queries import store_sql, streams_sql
+from postlens.queries import store_sql, streams, streams_sql
 from postlens.queries.common import DEMO_SECRET, flat_message, store_summary, topic_analyser, topic_chain
 from postlens.sinks import versioned
 from postlens.sinks.store import MessageStore
@@ -92,15 +92,26 @@ def test_hourly_topics(spark, rough_folder, tmp_path, with_stops):
     assert_same_rows(job.read(), run_sql(rough_folder, streams_sql.HOURLY_TOPIC_STREAM))
 
 
-def test_saver_and_its_feed(spark, rough_folder, tmp_path, with_stops):
+def test_saver_with_its_feed_and_its_log(spark, rough_folder, tmp_path, with_stops):
+    def save():
+        saver.follow_deliveries(inbox.stream, store, earlier, batch_size=40, logged=True).awaitTermination()
+
     inbox, store = Inbox(spark, tmp_path, rough_folder, "save_queue"), MessageStore(spark, str(tmp_path / "store"))
     earlier = read_table(spark, rough_folder, "stored_messages")
-    run_in_three_sittings(
-        inbox, lambda: saver.follow_deliveries(inbox.stream, store, earlier).awaitTermination(), with_stops
-    )
+    run_in_three_sittings(inbox, save, with_stops)
     assert_same_rows(store_summary(store), run_sql(rough_folder, store_sql.MESSAGE_UPSERT))
-    feed = saver.Saver(store, "deliveries").latest.read().orderBy("batch_id")
-    assert [row["arrival"] for row in rows_of(feed)] == [piece[-1]["arrival"] for piece in inbox.pieces if piece]
+    assert_same_rows(saver.write_log(store), plain.write_log(rough_folder, 40))
+    arrivals = [row["arrival"] for piece in inbox.pieces for row in piece]
+    feed = saver.Saver(store, "deliveries").latest.read().orderBy("batch_no")
+    assert [row["arrival"] for row in rows_of(feed)] == [*arrivals[39::40], arrivals[-1]]
+
+
+def test_the_saver_follows_arrival_and_not_the_order_of_the_files(spark, rough_folder, tmp_path):
+    inbox = Inbox(spark, tmp_path, rough_folder, "save_queue")
+    inbox.pieces.reverse()
+    inbox.deliver(4)
+    result = streams.saver_stream_upsert(spark, rough_folder, inbox.stream)
+    assert_same_rows(result, run_sql(rough_folder, store_sql.MESSAGE_UPSERT))
 
 
 def test_all_stages_on_the_queue(spark, rough_folder, tmp_path, with_stops):
@@ -138,7 +149,7 @@ def test_archive_watcher_reads_each_file_once_however_old(spark, rough_folder, t
     watcher = imports.ArchiveWatcher(spark, str(tmp_path / "out"), DEMO_SECRET)
 
     def drain():
-        watcher.drain(imports.new_archives(spark, str(inbox)))
+        watcher.watch(str(inbox)).awaitTermination()
 
     for age, name in enumerate(sorted(lines, reverse=True)):
         (inbox / name).write_bytes(gzip.compress("\n".join(row["line"] for _, row in lines[name]).encode() + b"\n"))
@@ -146,7 +157,7 @@ def test_archive_watcher_reads_each_file_once_however_old(spark, rough_folder, t
         with_stops(drain) if age == 2 else drain()
 
     messages = plain.archive_messages(rough_folder)
-    assert_same_rows(watcher.messages.read().select("arrival.*", *flat_message()), messages)
+    assert_same_rows(watcher.messages.read().select("arrival.*", *flat_message()).drop("folder"), messages)
     assert_same_rows(watcher.read(), plain.daily_totals(messages))
     rejects = [
         {"file_name": row["file_name"], "line_no": no, "line": row["line"], "reason": reason}
