@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from postlens.llm.batches import list_array, owners, struct_array
 from postlens.llm.stable_hashing import HashTables, Tuning, tune
-from postlens.operators.frames import empty
+from postlens.operators.frames import empty, union_all
 from postlens.operators.joins import lookup_join, shuffle_join
 from postlens.operators.ordering import top_per_group
 from postlens.session import materialise
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _HITS = "query_id bigint, ids array<bigint>, scores array<double>"
+_FITTED_PASSES = 2
 _ROWS_AT_ONCE = 256
 _SCORES_AT_ONCE = 2**18
 _KEY_MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -37,25 +38,26 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`. Every vector is indexed, and none is a candidate for the
     query with its own id. Scores are exact, in double precision; ties go to the smaller id. Only the
     shape of the tables is fitted on a sample, as `Tuning` describes. A task holds about `task_bytes` of
-    vectors and as much of queries.
+    vectors and as much of queries. Queries that find fewer than `k`, because they lie far from
+    everything, are searched again with tables fitted to them, and at last with a single bucket.
 
     A row takes no part if its id or vector is null, or if the vector is zero or holds a null or
     non-finite number. Shorter vectors are padded with zeros. Of rows that share an id, the greatest
     vector is used. Other columns are ignored; without vectors or queries the result is empty.
     """
     vectors, queries, dimensions = _prepare(vectors, queries)
-    index = _fit(vectors, queries, dimensions, k, tuning)
-    if index is None:
-        return empty(vectors.sparkSession, _RESULT)
-    indexed, probing = _deal(vectors, queries, index, dimensions, task_bytes)
-
-    def search(own_vectors: pa.Table, own_queries: pa.Table) -> pa.Table:
-        return _search_cell(own_vectors, own_queries, dimensions, k)
-
-    tile = "cell", "vector_part", "query_part"
-    hits = indexed.groupBy(*tile).cogroup(probing.groupBy(*tile)).applyInArrow(search, _HITS)
-    merged = hits.repartition("query_id").sortWithinPartitions("query_id")
-    return merged.mapInArrow(lambda batches: _merge(batches, k), _RESULT)
+    longest, rows = vectors.agg(F.max("norm"), F.count("*")).first()
+    answered = [empty(vectors.sparkSession, _RESULT)]
+    while rows and not queries.isEmpty():
+        if rows <= k or len(answered) > _FITTED_PASSES:
+            answered.append(_search(vectors, queries, HashTables.one_bucket(dimensions, longest), k, task_bytes))
+            break
+        index = tune(*_sample_with_truth(vectors, queries, dimensions, k, tuning.sample), longest, rows, tuning)
+        found = materialise(_search(vectors, queries, index, k, task_bytes), "neighbours")
+        complete = found.filter(F.col("rank") == k).select("query_id")
+        answered.append(lookup_join(found, complete, "query_id", "semi"))
+        queries = materialise(lookup_join(queries, complete.toDF("vec_id"), "vec_id", "anti"), "vectors")
+    return union_all(answered)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, most_queries: int = 1000) -> DataFrame:
@@ -125,7 +127,8 @@ class _Leaders:
         scores = np.zeros(len(queries))
         for first in range(0, len(queries), 8 * _ROWS_AT_ONCE):
             some = slice(first, first + 8 * _ROWS_AT_ONCE)
-            scores[some] = np.cumsum(self._queries.matrix[queries[some]] * self._vectors.matrix[vectors[some]], axis=1)[:, -1]
+            products = self._queries.matrix[queries[some]] * self._vectors.matrix[vectors[some]]
+            scores[some] = np.cumsum(products, axis=1)[:, -1]
         kept = _top(queries, self._vectors.ids[vectors], scores, self._k)
         return queries[kept], vectors[kept], scores[kept]
 
@@ -178,15 +181,25 @@ def _brute_force(vectors: DataFrame, queries: _Points, k: int) -> DataFrame:
     return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
 
 
-def _fit(vectors: DataFrame, queries: DataFrame, dimensions: int, k: int, tuning: Tuning) -> HashTables | None:
-    """Tables that reach the wanted recall on a sample of the queries; None if no query has a candidate."""
-    sample = _draw(queries, max(tuning.sample, 2), dimensions)
+def _sample_with_truth(
+    vectors: DataFrame, queries: DataFrame, dimensions: int, k: int, most: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The vectors of some queries, and for each those of its true neighbours."""
+    sample = _draw(queries, most, dimensions)
     truth = lookup_join(vectors, _brute_force(vectors, sample, k), "vec_id", size=k * len(sample.ids)).toArrow()
-    if not len(truth):
-        return None
     neighbours, asked_by = _Points.of(truth, dimensions).matrix, truth["query_id"].to_numpy()
-    longest, rows = vectors.agg(F.max("norm"), F.count("*")).first()
-    return tune(sample.matrix, [neighbours[asked_by == query] for query in sample.ids], longest, rows, tuning)
+    return sample.matrix, [neighbours[asked_by == query] for query in sample.ids]
+
+
+def _search(vectors: DataFrame, queries: DataFrame, index: HashTables, k: int, task_bytes: int) -> DataFrame:
+    def search(own_vectors: pa.Table, own_queries: pa.Table) -> pa.Table:
+        return _search_cell(own_vectors, own_queries, dimensions, k)
+
+    dimensions, tile = index.directions.shape[2] - 1, ("cell", "vector_part", "query_part")
+    indexed, probing = _deal(vectors, queries, index, dimensions, task_bytes)
+    hits = indexed.groupBy(*tile).cogroup(probing.groupBy(*tile)).applyInArrow(search, _HITS)
+    by_query = hits.repartition("query_id").sortWithinPartitions("query_id")
+    return by_query.mapInArrow(lambda batches: _merge(batches, k), _RESULT)
 
 
 def _deal(
@@ -212,7 +225,8 @@ def _deal(
 
     def split(rows: DataFrame, own: str, other: str) -> DataFrame:
         part, every = f"pmod(xxhash64(vec_id), {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}"
-        return lookup_join(rows, plan, "cell", size=cells).selectExpr("vec_id", "embedding", "keys", "cell", part, every)
+        planned = lookup_join(rows, plan, "cell", size=cells)
+        return planned.selectExpr("vec_id", "embedding", "keys", "cell", part, every)
 
     indexed, probing = by_cell(vectors, index.buckets), by_cell(queries, index.probe_sequence)
     plan = materialise(shuffle_join(parts(indexed, "vector_parts"), parts(probing, "query_parts"), "cell"), "plan")

@@ -5,7 +5,6 @@ more coordinate that brings it to a common length; the nearest to a query then h
 """
 
 import heapq
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -57,6 +56,11 @@ class HashTables(NamedTuple):
         sets = perturbation_sets(hashes, max(2 * probes // tables, 1))
         return cls(directions, random.random((tables, hashes)), strides, longest, sets, min(probes, tables * len(sets)))
 
+    @classmethod
+    def one_bucket(cls, dimensions: int, longest: float) -> "HashTables":
+        """The table without hashes, in which every vector is a candidate."""
+        return cls.draw(dimensions, longest, tables=1, hashes=0, width=1.0, probes=1, seed=0)
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The key of each vector in each table."""
         return self._keys((np.floor(self._project(lift(vectors, self.longest))) * self.strides).sum(axis=2)[..., None])
@@ -122,14 +126,14 @@ def tune(queries: np.ndarray, neighbours: list[np.ndarray], longest: float, rows
     """
     distances = [np.linalg.norm(lift(own, longest) - at, axis=1) for at, own in zip(lift_queries(queries), neighbours)]
     width = _WIDTH_IN_DISTANCES * max(np.quantile(np.concatenate(distances), tuning.recall), 1e-3)
-    draw = partial(HashTables.draw, queries.shape[1], longest, width=width, seed=tuning.seed)
+    dimensions = queries.shape[1]
     for hashes in range(min(rows.bit_length() - _BUCKET_BITS, _MOST_HASHES), 0, -1):
-        index = draw(tuning.tables, hashes, probes=tuning.most_probes)
+        index = HashTables.draw(dimensions, longest, tuning.tables, hashes, width, tuning.most_probes, tuning.seed)
         needed = map(_probes_needed, index.probe_sequence(queries), map(index.buckets, neighbours))
         probes = int(np.quantile(np.concatenate(list(needed)), tuning.recall, method="higher"))
         if probes <= index.probes:
             return index._replace(probes=max(probes, min(tuning.tables, index.probes)))
-    return draw(1, 0, probes=1)
+    return HashTables.one_bucket(dimensions, longest)
 
 
 def _probes_needed(sequence: np.ndarray, buckets: np.ndarray) -> np.ndarray:

@@ -55,6 +55,14 @@ def test_recall_on_queries_that_the_index_was_not_fitted_on(spark, shape):
     assert recall_of(result, matrix, 20) >= 0.9
 
 
+def test_a_query_far_from_everything_still_gets_all_its_neighbours(spark):
+    matrix = np.repeat(clustered(20), 50, axis=0).astype(np.float32).astype(float)
+    matrix[500] = -matrix.mean(axis=0).astype(np.float32)
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    result = nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), tuning=Tuning(sample=5))
+    assert recall_of(result, matrix, 20) >= 0.99
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0]), (1, [2.0, 5.0]), (2, [-9.0, 0.0, 1.0]), (None, [7.0, 0.0])]
