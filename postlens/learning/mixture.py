@@ -35,7 +35,7 @@ def fit_mixture(points: DataFrame, components: int, region: Region = NETHERLANDS
         return from_records(points.sparkSession, [], MIXTURE)
     random = np.random.default_rng(seed)
     _, start = max((_climb(moments, components, random) for _ in range(_ATTEMPTS)), key=lambda fit: fit[0])
-    best = _refine(points.select(F.col("lon") - region.west, F.col("lat") - region.south), start)
+    best = _refine(points.select(F.col("lon") - region.west, F.col("lat") - region.south).toDF("x", "y"), start)
     total = moments[:, 0, 0].sum()
     rows = [
         {
