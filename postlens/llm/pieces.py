@@ -1,4 +1,4 @@
-"""Tokenizing each distinct piece of text once per task.
+"""Tokenizing each distinct piece of text once per worker.
 
 A BPE tokenizer never looks across certain places, such as the end of a word before a space. Texts are
 cut there; most pieces have then been seen before, and their ids are only gathered.
@@ -12,10 +12,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from postlens.llm.batches import cut_bytes, flat_bytes, list_array
 
-PIECE_SLICE_BYTES = 2**22
+PIECE_SLICE_BYTES = 2**23
 _REMEMBERED_BYTES = 2**25
 
 # The two styles of normalizer and pre-tokenizer for which `cut_places` is known to be safe.
@@ -108,7 +109,24 @@ class PieceEncoder:
             # Frequent pieces turn up early, so the older half is the one worth keeping.
             known //= 2
         coded = pa.concat_arrays([self._pieces[:known], pieces]).dictionary_encode()
-        self._pieces = coded.dictionary
-        new = self._pieces[known:].cast(pa.large_string())
-        self._ids = pa.concat_arrays([self._ids[:known], self._encode_pieces(new)])
+        new_ids = self._encode_pieces(coded.dictionary[known:].cast(pa.large_string()))
+        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids[:known], new_ids])
         return self._ids.take(coded.indices[known:])
+
+
+def shared_encoder(
+    spark: SparkSession, definition: dict, load: Callable[[str], Callable[[pa.Array], pa.Array]]
+) -> Callable[[], PieceEncoder]:
+    """A way for tasks to get an encoder, whose `encode_pieces` is what `load` makes of the definition as JSON.
+
+    A Python worker keeps a broadcast value from one task of a job to the next. The encoder is kept in
+    that value, so it is loaded once, and what it remembers does not depend on how small the tasks are.
+    """
+    shared, style = spark.sparkContext.broadcast({"definition": json.dumps(definition)}), style_of(definition)
+
+    def encoder() -> PieceEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = PieceEncoder(style, load(shared.value["definition"]))
+        return shared.value["encoder"]
+
+    return encoder

@@ -1,6 +1,5 @@
 """Writing a corpus as compressed token ids in document order, and reading any of its documents back."""
 
-import json
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
@@ -27,7 +26,15 @@ from postlens.llm.batches import (
     slices,
     text_of,
 )
-from postlens.llm.pieces import KEEPS_BYTES, PIECE_SLICE_BYTES, PieceEncoder, cut_places, pack_ids, read_tokenizer, style_of
+from postlens.llm.pieces import (
+    KEEPS_BYTES,
+    PIECE_SLICE_BYTES,
+    cut_places,
+    pack_ids,
+    read_tokenizer,
+    shared_encoder,
+    style_of,
+)
 from postlens.llm.seekable import ShardReader, ShardWriter
 
 _SHARD = "task int, number int, file string, first_id bigint, last_id bigint, documents bigint, tokens bigint"
@@ -50,19 +57,17 @@ def write_token_shards(
     """
     spark = docs.sparkSession
     settings = read_tokenizer(tokenizer_path)
-    definition = spark.sparkContext.broadcast(json.dumps(settings))
-    vocabulary = Tokenizer.from_str(definition.value).get_vocab()
+    vocabulary = Tokenizer.from_file(tokenizer_path).get_vocab()
     width = 2 if max(end_id, *vocabulary.values()) < 2**16 else 4
     end = end_id.to_bytes(width, "little")
-    style = style_of(settings)
-    sizes = _token_sizes(vocabulary, settings) if style == KEEPS_BYTES else None
+    sizes = _token_sizes(vocabulary, settings) if style_of(settings) == KEEPS_BYTES else None
+    encoder = shared_encoder(spark, settings, lambda text: partial(_encode_pieces, Tokenizer.from_str(text), sizes))
     address = storage.make_folder(spark, folder)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-        encode = PieceEncoder(style, partial(_encode_pieces, Tokenizer.from_str(definition.value), sizes))
         for batch in batches:
             for part in slices(batch["text"], PIECE_SLICE_BYTES):
-                lists = encode(batch["text"][part])
+                lists = encoder()(batch["text"][part])
                 ids, offsets = lists.values.to_numpy().astype(f"<u{width}"), lists.offsets.to_numpy().tolist()
                 for doc_id, first, last in zip(batch["doc_id"][part].to_pylist(), offsets, offsets[1:]):
                     yield doc_id, ids[first:last].tobytes() + end
