@@ -21,10 +21,10 @@ from postlens.llm.batches import SliceFunction, by_slices, int_lists, list_array
 from postlens.llm.pieces import (
     LOWER_CASE_WORDS,
     PIECE_SLICE_BYTES,
-    PieceEncoder,
     is_literal,
     pack_ids,
     read_tokenizer,
+    shared_encoder,
     style_of,
     unpack_ids,
 )
@@ -53,11 +53,10 @@ def bpe_encode(
     has no ids, and time is linear in the length of a text, even if that is one word. Rows are encoded
     where they lie, so repeated rows stay and an empty table gives an empty one.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(_read_bpe(tokenizer_path))
+    encoder = shared_encoder(docs.sparkSession, _read_bpe(tokenizer_path), lambda text: _TextEncoder(text).encode)
 
     def prepare() -> SliceFunction:
-        encode = PieceEncoder(style_of(definition.value), _TextEncoder(definition.value).encode)
-        return (lambda texts: pack_ids(encode(texts))) if packed else encode
+        return (lambda texts: pack_ids(encoder()(texts))) if packed else encoder()
 
     ids = by_slices(text_of(text), prepare, "binary" if packed else "array<int>", PIECE_SLICE_BYTES)
     return with_computed(docs, output, ids)
@@ -154,7 +153,8 @@ class PrefixEncoder:
 class _TextEncoder:
     """Finds the added tokens and the words of a text, and hands the words to a `PrefixEncoder`."""
 
-    def __init__(self, definition: dict) -> None:
+    def __init__(self, definition_text: str) -> None:
+        definition = json.loads(definition_text)
         # Where words end depends on Unicode tables, so that step alone is the library's; it gets no vocabulary.
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
         splitter = Tokenizer.from_str(json.dumps(definition | no_model))
