@@ -31,7 +31,7 @@ _KEY_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, tuning: Tuning = Tuning(), task_bytes: int = 2**24
+    vectors: DataFrame, queries: DataFrame, k: int = 20, tuning: Tuning = Tuning(), task_bytes: int = 2**26
 ) -> DataFrame:
     """For each query, the `k` vectors found with the largest inner product: `query_id`, `rank`, `vec_id`, `score`.
 
