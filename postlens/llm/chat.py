@@ -98,31 +98,7 @@ def turn_segments(turns: DataFrame, template: Template = CHAT, turns_per_part: i
     or role is the empty one. Rows go by turn with null last, and ties by role and then text; repeated
     rows are repeated turns. Rows without an id form one conversation. Other columns are ignored.
     """
-    key = F.struct("conv_id", F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(2**63 - 1)).alias("part"))
-    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select(key.alias("key"), "turn", *filled)
-
-    parts = rows.groupBy("key").agg(F.count("*").alias("size"), F.max(F.struct("turn", "role"))["role"].alias("exit"))
-    across = Window.partitionBy("key.conv_id").orderBy("key.part")
-    entries = parts.select(
-        "key",
-        F.lag("exit").over(across).alias("entry"),
-        (F.sum("size").over(across) - F.col("size")).alias("before"),
-        F.when(F.lead("size").over(across).isNull(), F.col("size")).alias("last_number"),
-    )
-
-    within, role = Window.partitionBy("key").orderBy("turn", "role", "text"), F.col("role")
-    number = F.row_number().over(within)
-    may_end = role.isin([name for name, speaker in template.roles.items() if speaker.may_end])
-    return rows.join(entries.hint("merge"), "key").select(
-        "key.*",
-        "turn",
-        "role",
-        (F.col("before") + number - 1).alias("position"),
-        template.allows(F.coalesce(F.lag(role).over(within), "entry"), role).alias("allowed"),
-        F.when(number == F.col("last_number"), may_end).alias("ends_well"),
-        _segments(template, role, F.col("text")).alias("segments"),
-    )
+    return _judged_turns(turns, template, turns_per_part).select("key.*", "*").drop("key")
 
 
 def format_conversations(
@@ -130,18 +106,19 @@ def format_conversations(
 ) -> DataFrame:
     """The `formatted` text of each `conv_id` and `part`, with its `loss_spans` in code points, end excluded.
 
-    All but very long conversations have one part; the others are their parts in order. `violations`
-    lists the positions of turns out of order, and `ends_well` is set on the last part. Odd rows are
-    treated as in `turn_segments`, no text is cut off, and an empty table gives an empty one.
+    All but very long conversations have one part; the others are their parts in order. A part begins
+    with the turn at `first_position`, `violations` lists the positions of turns out of order, and
+    `ends_well` is set on the last part. Odd rows are treated as in `turn_segments`, no text is cut off,
+    and an empty table gives an empty one.
     """
-    parts = turn_segments(turns, template, turns_per_part).groupBy("conv_id", "part")
-    joined = parts.agg(
+    joined = _judged_turns(turns, template, turns_per_part).groupBy("key").agg(
+        F.min("position").alias("first_position"),
         F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"]).alias("segments"),
         F.sort_array(F.collect_list(F.when(~F.col("allowed"), F.col("position")))).alias("violations"),
         F.bool_and("ends_well").alias("ends_well"),
     )
     formatted, spans = F.array_join("segments.text", ""), _loss_spans(F.col("segments"))
-    return joined.withColumns({"formatted": formatted, "loss_spans": spans}).drop("segments")
+    return joined.select("key.*", formatted.alias("formatted"), spans.alias("loss_spans"), "*").drop("key", "segments")
 
 
 def parse_turns(formatted: Column, template: Template = CHAT) -> Column:
@@ -157,6 +134,35 @@ def parse_turns(formatted: Column, template: Template = CHAT) -> Column:
     return F.transform(F.array_remove(F.split(formatted, re.escape(template.turn_end)), ""), parse)
 
 
+def _judged_turns(turns: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
+    """The texts are shuffled once, by the `key` of their part, which the join, the window and any grouping share."""
+    key = F.struct("conv_id", F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(2**63 - 1)).alias("part"))
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select(key.alias("key"), "turn", *filled)
+
+    parts = rows.groupBy("key").agg(F.count("*").alias("size"), F.max(F.struct("turn", "role"))["role"].alias("exit"))
+    across = Window.partitionBy("key.conv_id").orderBy("key.part")
+    entries = parts.select(
+        "key",
+        F.lag("exit").over(across).alias("entry"),
+        (F.sum("size").over(across) - F.col("size")).alias("before"),
+        F.when(F.lead("size").over(across).isNull(), F.col("size")).alias("last_number"),
+    )
+
+    within, role = Window.partitionBy("key").orderBy("turn", "role", "text"), F.col("role")
+    number = F.row_number().over(within)
+    may_end = role.isin([name for name, speaker in template.roles.items() if speaker.may_end])
+    return rows.join(entries.hint("merge"), "key").select(
+        "key",
+        "turn",
+        "role",
+        (F.col("before") + number - 1).alias("position"),
+        template.allows(F.coalesce(F.lag(role).over(within), "entry"), role).alias("allowed"),
+        F.when(number == F.col("last_number"), may_end).alias("ends_well"),
+        _segments(template, role, F.col("text")).alias("segments"),
+    )
+
+
 def _segments(template: Template, role: Column, text: Column) -> Column:
     labels = {name: speaker.label for name, speaker in template.roles.items()}
     label = F.coalesce(_look_up(labels, role), F.concat(F.lit("?"), F.url_encode(role)))

@@ -63,24 +63,32 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def audit_chat_format(turns: DataFrame, template: chat.Template = chat.CHAT) -> DataFrame:
     """Format conversations, parse the output again, and give each one's digests of its turns and its trained text.
 
-    The digests run over the parts of a conversation as they stream by, so none is held as a whole.
+    A conversation of one part is digested where it lies. Only the text of longer ones is shuffled again,
+    and their digests run over the parts as they stream by, so none is held as a whole.
     """
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(each_row(batches), itemgetter("conv_id"))
-        return in_batches(({"conv_id": conv_id} | _digest_parts(parts) for conv_id, parts in conversations), rows)
+        return in_batches((_digest_parts(parts) for _, parts in conversations), rows)
 
     schema = f"conv_id {dict(turns.dtypes)['conv_id']}, {_CHAT_AUDIT}"
     rows, formatted = arrow_schema(schema), F.col("formatted")
     masked = F.transform("loss_spans", lambda span: formatted.substr(span["start"] + 1, span["end"] - span["start"]))
-    parts = chat.format_conversations(turns, template).select(
+    parsed = chat.parse_turns(formatted, template)
+    lines = F.transform(parsed, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    read_back = {"lines": lines, "trained": template.unescape(F.array_join(masked, ""))}
+    whole = (F.col("first_position") == 0) & F.isnotnull("ends_well")
+    contents = {"turns": F.array_join("lines", ""), "loss": F.col("trained")}
+    parts = chat.format_conversations(turns, template).withColumns(read_back).select(
         "conv_id",
         "part",
-        chat.parse_turns(formatted, template).alias("turns"),
-        template.unescape(F.array_join(masked, "")).alias("trained"),
+        "ends_well",
+        F.size("lines").alias("n_turns"),
+        F.length("trained").alias("loss_chars"),
         F.length(formatted).alias("formatted_chars"),
         F.size("violations").alias("n_violations"),
-        "ends_well",
+        *(F.when(whole, F.sha2(text, 256)).alias(f"{name}_sha256") for name, text in contents.items()),
+        *(F.when(~whole, text).alias(name) for name, text in contents.items()),
     )
     return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(audit, schema)
 
@@ -161,12 +169,12 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _digest_parts(parts: Iterator[dict]) -> dict:
-    turns, trained = hashlib.sha256(), hashlib.sha256()
+    digests = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
     totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_violations"], 0)
     for part in parts:
-        turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
-        trained.update(part["trained"].encode())
-        part |= {"n_turns": len(part["turns"]), "loss_chars": len(part["trained"])}
+        if part["turns_sha256"]:
+            return part
+        for name, digest in digests.items():
+            digest.update(part[name].encode())
         totals = {name: total + part[name] for name, total in totals.items()}
-    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": trained.hexdigest()}
-    return totals | digests | {"ends_well": part["ends_well"]}
+    return part | totals | {f"{name}_sha256": digest.hexdigest() for name, digest in digests.items()}
