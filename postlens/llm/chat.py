@@ -92,33 +92,36 @@ def turn_segments(turns: DataFrame, template: Template = CHAT, turns_per_part: i
 
     The segments are a header, the escaped text and the end of the turn, each with a `loss` flag.
     `position` counts turns from 0, `allowed` says whether the machine had a move for this turn, and
-    `ends_well` is set on the last turn only. A `part` spans `turns_per_part` turn numbers.
+    `ends_well` is set on the last turn only. A part spans `turns_per_part` turn numbers.
 
     No turn is dropped: one out of order is flagged, and the machine goes on from its role. A null text
     or role is the empty one. Rows go by turn with null last, and ties by role and then text; repeated
     rows are repeated turns. Rows without an id form one conversation. Other columns are ignored.
     """
-    return _judged_turns(turns, template, turns_per_part).select("key.*", "*").drop("key")
+    return _judged_turns(turns, template, turns_per_part).select("key.conv_id", "*").drop("key", "number")
 
 
 def format_conversations(
     turns: DataFrame, template: Template = CHAT, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """The `formatted` text of each `conv_id` and `part`, with its `loss_spans` in code points, end excluded.
+    """The `formatted` text of each `conv_id`, with its `loss_spans` in code points, end excluded.
 
-    All but very long conversations have one part; the others are their parts in order. A part begins
-    with the turn at `first_position`, `violations` lists the positions of turns out of order, and
-    `ends_well` is set on the last part. Odd rows are treated as in `turn_segments`, no text is cut off,
-    and an empty table gives an empty one.
+    A row holds at most `turns_per_part` turns, so a very long conversation is its rows in the order of
+    `first_position`. `violations` lists the positions of turns out of order, and `ends_well` is set on
+    the last row. Odd rows are treated as in `turn_segments`, no text is cut off, and an empty table
+    gives an empty one.
     """
-    joined = _judged_turns(turns, template, turns_per_part).groupBy("key").agg(
+    # Ties can crowd any number of turns into one part, hence the second key.
+    portion = F.expr(f"(number - 1) div {turns_per_part}").alias("portion")
+    joined = _judged_turns(turns, template, turns_per_part).groupBy("key", portion).agg(
         F.min("position").alias("first_position"),
         F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"]).alias("segments"),
         F.sort_array(F.collect_list(F.when(~F.col("allowed"), F.col("position")))).alias("violations"),
         F.bool_and("ends_well").alias("ends_well"),
     )
     formatted, spans = F.array_join("segments.text", ""), _loss_spans(F.col("segments"))
-    return joined.select("key.*", formatted.alias("formatted"), spans.alias("loss_spans"), "*").drop("key", "segments")
+    verdicts = "first_position", "violations", "ends_well"
+    return joined.select("key.conv_id", formatted.alias("formatted"), spans.alias("loss_spans"), *verdicts)
 
 
 def parse_turns(formatted: Column, template: Template = CHAT) -> Column:
@@ -154,6 +157,7 @@ def _judged_turns(turns: DataFrame, template: Template, turns_per_part: int) ->
     may_end = role.isin([name for name, speaker in template.roles.items() if speaker.may_end])
     return rows.join(entries.hint("merge"), "key").select(
         "key",
+        number.alias("number"),
         "turn",
         "role",
         (F.col("before") + number - 1).alias("position"),

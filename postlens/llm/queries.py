@@ -81,7 +81,7 @@ def audit_chat_format(turns: DataFrame, template: chat.Template = chat.CHAT) ->
     contents = {"turns": F.array_join("lines", ""), "loss": F.col("trained")}
     parts = chat.format_conversations(turns, template).withColumns(read_back).select(
         "conv_id",
-        "part",
+        "first_position",
         "ends_well",
         F.size("lines").alias("n_turns"),
         F.length("trained").alias("loss_chars"),
@@ -90,7 +90,12 @@ def audit_chat_format(turns: DataFrame, template: chat.Template = chat.CHAT) ->
         *(F.when(whole, F.sha2(text, 256)).alias(f"{name}_sha256") for name, text in contents.items()),
         *(F.when(~whole, text).alias(name) for name, text in contents.items()),
     )
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(audit, schema)
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_position").mapInArrow(audit, schema)
+
+
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation as training text with its loss spans, and the turns that are out of order."""
+    return chat.format_conversations(read_corpus_table(spark, sf_dir, "conversations"))
 
 
 def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

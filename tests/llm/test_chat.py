@@ -51,6 +51,7 @@ def test_everything_can_be_read_back(spark, sample_folder, template):
     texts = [*ODD_TEXTS, prose(1, 30_000), *("".join(draw.choices(parts, k=8)) for _ in range(900))]
     numbers = [None, -300, *range(0, 900, 5)]
     rows = [(draw.choice([-1, -1, -2, None]), draw.choice(numbers), draw.choice(roles), text) for text in texts]
+    rows += [(-3, 1, "assistant", "all tied")] * 600
     rows += rows[:20] + [tuple(row.values()) for row in table(sample_folder, "conversations")]
     turns = turns_of(spark, rows).withColumns({"part": F.lit("mine"), "key": F.lit(0)})
     audit = audit_chat_format(turns, template).drop("formatted_chars", "n_violations", "ends_well")
@@ -67,7 +68,7 @@ def test_the_machine_flags_turns_out_of_order_across_parts(spark, turns_per_part
         "user robot user assistant": ([1, 2], True),
     }
     rows = [(no, turn, role, "x") for no, roles in enumerate(cases) for turn, role in enumerate(roles.split())]
-    parts = by_id(format_conversations(turns_of(spark, rows), turns_per_part=turns_per_part), "part")
+    parts = by_id(format_conversations(turns_of(spark, rows), turns_per_part=turns_per_part), "first_position")
     for no, own in grouped(parts, lambda row: row["conv_id"]).items():
         assert (sum((row["violations"] for row in own), []), own[-1]["ends_well"]) == list(cases.values())[no]
         assert all(row["ends_well"] is None for row in own[:-1])
@@ -87,6 +88,11 @@ def test_one_huge_conversation_is_spread_over_tasks(spark, as_if_huge):
     assert all(size < 10_000 and is_sound for _, size, is_sound in tasks)
 
 
+def test_no_row_grows_with_ties(spark):
+    formatted = format_conversations(turns_of(spark, [(1, None, "assistant", "x")] * 10), turns_per_part=4)
+    assert [len(row["loss_spans"]) for row in by_id(formatted, "first_position")] == [4, 4, 2]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(audit_chat_format(turns_of(spark, []))) == []
 

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from postlens.llm import queries
+from postlens.llm.__main__ import main
 from postlens.llm.pieces import tokenizer_file
 from postlens.session import materialise
 from tests.helpers import arrow_table, assert_same_rows, rows_of, table
@@ -109,6 +110,12 @@ def test_embedding_neighbours(spark, sample_folder):
     assert recall_of(queries.embedding_neighbours(spark, sample_folder), matrix, 20) >= 0.9
 
 
+def test_the_command_line_saves_a_query(spark, sample_folder, tmp_path):
+    main(["formatted_chats", sample_folder, "--save", str(tmp_path / "chats")], spark)
+    saved = pq.read_table(tmp_path / "chats")["conv_id"].to_pylist()
+    assert sorted(saved) == sorted({row["conv_id"] for row in table(sample_folder, "conversations")})
+
+
 def corpus_folder(folder, docs, labels, items):
     document = "doc_id bigint, text string, lang string, source string, n_chars bigint, row int, n_hit int, `a.b` int"
     tables = {

@@ -8,9 +8,10 @@ import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from postlens.llm import zip_directory
+from postlens.llm import warc_records, zip_directory
 from postlens.llm.web_archives import find_packages, read_indexes, read_records, write_web_archives
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.texts import ODD_TEXTS, prose
@@ -54,6 +55,20 @@ def test_round_trip(spark, tmp_path, as_if_huge, least):
                 assert resource["hash"] == f"sha256:{hashlib.sha256(package.read(resource['path'])).hexdigest()}"
 
 
+def test_files_of_a_lost_attempt_are_never_read(spark, tmp_path, monkeypatch):
+    format_record, pages = warc_records.format_record, odd_pages()
+
+    def fail_once(page, captured):
+        if page["page_id"] == 0 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+        return format_record(page, captured)
+
+    monkeypatch.setattr(warc_records, "format_record", fail_once)
+    packages = write_web_archives(frame(spark, pages, PAGE).coalesce(1), str(tmp_path), package_bytes=3000)
+    assert len(list(tmp_path.glob("*.wacz"))) > packages.count()
+    assert_same_rows(read_records(read_indexes(packages)).select(FIELDS), plain_records(pages))
+
+
 def test_an_empty_table_gives_no_packages(spark, tmp_path):
     assert rows_of(read_records(read_indexes(write_web_archives(frame(spark, [], PAGE), str(tmp_path))))) == []
 

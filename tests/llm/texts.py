@@ -37,5 +37,5 @@ def prose(seed, words, syllables=("ba", "do", "ki", "lum", "ne", "or", "sta", "v
 
 def jumbles(count):
     """Short runs of the characters at which tokenizers split."""
-    parts = [*"  \n\n\t.,'aZé1", "'s", "'re", "\u00a0", "\u2003", "\u0301", "я", "東", "word", "<|endoftext|>"]
+    parts = [*"  \n\n\t.,'aZé1÷×", "'s", "'re", "\u00a0", "\u2003", "\u0301", "я", "東", "word", "<|endoftext|>"]
     return ["".join(random.Random(no).choices(parts, k=12)) for no in range(count)]
