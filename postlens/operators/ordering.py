@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.joins import lookup_join
-from postlens.session import checkpoint
+from postlens.session import TASK_ROWS, checkpoint
 
 _HEATS = 256
 
@@ -32,12 +32,18 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k:
     return leaders(leaders(heats, group, "_heat"), group).drop("_heat")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, size: int | None = None
+) -> DataFrame:
     """Number all rows without gaps by `order`, which must have no ties; the result is in that order.
 
     The rows are sorted into ranges, and only the size of each range is collected. The ranges are
-    sampled, so they are fixed by a checkpoint before anything is counted.
+    sampled, so they are fixed by a checkpoint before anything is counted. If the caller knows that the
+    `size` fits one task, that task does it all.
     """
+    if size is not None and size <= TASK_ROWS.of(rows.sparkSession):
+        in_order = rows.repartition(1).sortWithinPartitions(*order)
+        return in_order.withColumn(name, F.monotonically_increasing_id() + start)
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = checkpoint(rows.orderBy(*order).withColumns(places))
     ranges = sorted(placed.groupBy("_range").agg(F.count("*"), F.min("_place")).collect())

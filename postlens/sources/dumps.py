@@ -1,12 +1,14 @@
 """Extended JSON dumps of a document database: one document per line."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import times, variants
 from postlens.functions.messages import COMMENT, MEASURES, POST, result
 from postlens.operators.frames import with_computed
-from postlens.sources.files import Source
+from postlens.sources.files import HIDDEN, Source, find_files, literally, readable
 from postlens.sources.json_lines import with_json
 
 # The fields that the message schema requires.
@@ -23,7 +25,11 @@ _MESSAGE = (
 
 def read_dump(spark: SparkSession, source: Source, ordered: bool = False) -> DataFrame:
     """The lines of UTF-8 dump files, as column `line`; if `ordered`, with an `order` by file name and place."""
-    lines = spark.read.text(source if isinstance(source, str) else list(source))
+    paths = [source] if isinstance(source, str) else list(source)
+    if hidden := [path for path in paths if re.search(HIDDEN, f"/{path}")]:
+        copies = [literally(file.path) for file in readable(spark, find_files(spark, hidden))]
+        paths = [path for path in paths if path not in hidden] + copies
+    lines = spark.read.text(paths)
     order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("no"))
     return lines.select(F.col("value").alias("line"), *([order.alias("order")] if ordered else []))
 

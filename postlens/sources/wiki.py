@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.sources.files import Source, find_files, literally
+from postlens.sources.files import Source, find_files, literally, readable
 
 _PAGE = "id bigint, title string, ns int, redirect struct<_title string>, revision struct<text string>"
 _XML_OPTIONS = {"mode": "FAILFAST", "ignoreSurroundingSpaces": "false"}
@@ -15,7 +15,7 @@ def read_pages(spark: SparkSession, source: Source) -> DataFrame:
     Spark's XML source gives each file to one task. Cut at `</page>` as text instead, even a single
     compressed dump is read by many.
     """
-    files = find_files(spark, source)
+    files = readable(spark, [file for file in find_files(spark, source) if file.size])
     if not files:
         raise FileNotFoundError(f"No encyclopedia dump in {source}")
     pieces = spark.read.text([literally(file.path) for file in files], lineSep="</page>")

@@ -22,14 +22,16 @@ class Feed:
             raise ValueError("A write batch must hold at least one message.")
         self.size = size
         self.table = VersionedTable(spark, path, schema, latest_per_key("batch_no"))
+        # A version of the table, and the number of messages up to it.
+        self._known = -1, 0
 
     def read(self) -> DataFrame:
         """The feed so far."""
         return self.table.read()
 
-    def number(self, messages: DataFrame) -> DataFrame:
-        """Give messages that are not published yet their `place` in the whole stream, from 0."""
-        return number_rows(messages, ["arrival"], "place", start=self._delivered())
+    def number(self, messages: DataFrame, count: int) -> DataFrame:
+        """Give the `count` messages that are not published yet their `place` in the whole stream, from 0."""
+        return number_rows(messages, ["arrival"], "place", self._delivered(), count)
 
     def batch_no(self) -> Column:
         """The write batch that a `place` falls in."""
@@ -39,19 +41,20 @@ class Feed:
         """Add one of Spark's batches, unless it is there. It is read twice, so it should be cached or cheap."""
         if self.table.version() >= batch_id:
             return
-        numbered = self.number(messages.select("arrival"))
-        count, last_place = numbered.agg(F.count("*"), F.max("place")).first()
-        if count or not self.table.exists():
+        if (count := messages.count()) or not self.table.exists():
+            numbered, last_place = self.number(messages.select("arrival"), count), self._delivered() + count - 1
             deliveries = F.col("place") % self.size + 1
             closing = numbered.filter((deliveries == self.size) | (F.col("place") == last_place))
             # Copies of a message may share their arrival, and so close several batches.
             closed = F.collect_list(F.struct(self.batch_no(), deliveries.alias("deliveries"))).alias("closed")
             last = lookup_join(messages, closing.groupBy("arrival").agg(closed), "arrival", size=count // self.size + 2)
             self.table.append(last.dropDuplicates(["arrival"]).select(F.inline("closed"), *messages.columns), batch_id)
+            self._known = batch_id, last_place + 1
 
     def _delivered(self) -> int:
         """The number of messages so far, which the feed's newest entry tells."""
-        if not (segments := self.table.segments()):
-            return 0
-        newest = self.table.read_segments(segments[-1:])
-        return newest.agg(F.max(F.col("batch_no") * self.size + F.col("deliveries"))).first()[0] or 0
+        segments = self.table.segments()
+        if segments and segments[-1].last != self._known[0]:
+            total = F.max(F.col("batch_no") * self.size + F.col("deliveries"))
+            self._known = segments[-1].last, self.table.read_segments(segments[-1:]).agg(total).first()[0] or 0
+        return self._known[1]

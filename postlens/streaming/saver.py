@@ -72,12 +72,12 @@ class LoggingSaver(Saver):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if self._log.version() < batch_id and batch.count():
-                self._log.append(self._outcomes(batch), batch_id)
+            if self._log.version() < batch_id and (count := batch.count()):
+                self._log.append(self._outcomes(batch, count), batch_id)
             super().process(batch, batch_id)
 
-    def _outcomes(self, batch: DataFrame) -> DataFrame:
-        deliveries = self.latest.number(batch.select("arrival", "metadata.url", "reports"))
+    def _outcomes(self, batch: DataFrame, count: int) -> DataFrame:
+        deliveries = self.latest.number(batch.select("arrival", "metadata.url", "reports"), count)
         stored = lookup_by_url(self.store.read(), deliveries).selectExpr("metadata.url", "reports", "-1L AS place")
         # The null entry stands for the url itself.
         entry = F.explode_outer(F.array_append("reports", None)).alias("entry")

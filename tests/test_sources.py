@@ -14,7 +14,7 @@ from postlens.queries.common import DEMO_SECRET, topic_chain
 from postlens.sinks.dumps import write_dump
 from postlens.sinks.quarantine import quarantine
 from postlens.sinks.store import MessageStore
-from postlens.sources import archives, exports, files, wiki
+from postlens.sources import archives, dumps, exports, files, wiki
 from postlens.sources.tables import read_table
 from tests.helpers import assert_same_rows, rows_of
 
@@ -117,6 +117,12 @@ def test_a_dump_survives_the_round_trip(spark, sample_folder, tmp_path):
     assert [row.reason for row in refused.collect()] == ["metadata.url"] * (stored.count() - loaded.count())
 
 
+def test_dumps_with_hidden_names_are_read(spark, tmp_path):
+    (tmp_path / "_dump.json").write_text("{}")
+    assert dumps.read_dump(spark, str(tmp_path / "_dump.json")).count() == 1
+    assert wiki.read_pages(spark, write_dump_of_pages(tmp_path / ".pages.xml.bz2", ["tekst"])).count() == 1
+
+
 def test_one_compressed_encyclopedia_dump_is_read_by_several_tasks(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", 50_000)
     texts = [" " + random.Random(no).randbytes(500).hex() for no in range(600)]
