@@ -39,13 +39,15 @@ def nearest_neighbours(
     query with its own id. Scores are exact, in double precision; ties go to the smaller id. Only the
     shape of the tables is fitted on a sample, as `Tuning` describes. A task holds about `task_bytes` of
     vectors and as much of queries. Queries that find fewer than `k`, because they lie far from
-    everything, are searched again with tables fitted to them, and at last with a single bucket.
+    everything, are searched again with tables fitted to them, and at last with a single bucket. Equal
+    vectors are indexed under their `k + 1` smallest ids, as the tie rule lets no other be returned.
 
     A row takes no part if its id or vector is null, or if the vector is zero or holds a null or
     non-finite number. Shorter vectors are padded with zeros. Of rows that share an id, the greatest
     vector is used. Other columns are ignored; without vectors or queries the result is empty.
     """
     vectors, queries, dimensions = _prepare(vectors, queries)
+    vectors = _fold_copies(vectors, k)
     longest, rows = vectors.agg(F.max("norm"), F.count("*")).first()
     answered = [empty(vectors.sparkSession, _RESULT)]
     while rows and not queries.isEmpty():
@@ -99,6 +101,10 @@ class _Leaders:
         for first in range(0, len(queries), step):
             some = queries[first : first + step]
             scores = self._queries.matrix[some] @ block
+            if len(vectors) > 16 * self._k:
+                # A crowded bucket sets a floor by itself. One of its best may be the query's own row.
+                reached = np.partition(scores, -self._k - 1, axis=1)[:, -self._k - 1]
+                self._floors[some] = np.maximum(self._floors[some], reached - self._slack[some])
             rows, columns = np.nonzero(scores >= self._floors[some, None])
             self._held.append((some[rows], vectors[columns], scores[rows, columns]))
             self._unsorted += len(rows)
@@ -164,6 +170,17 @@ def _prepare(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFra
     return vectors, queries, sizes.groupBy().max().first()[0] or 1
 
 
+def _fold_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Without this, a vector that a third of the rows share would tie with itself a quadratic number of times."""
+    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
+    crowded = materialise(hashed.groupBy("hash").count().filter(F.col("count") > k + 1).select("hash"), "copies")
+    if crowded.isEmpty():
+        return vectors
+    firsts = top_per_group(lookup_join(hashed, crowded, "hash", "semi"), "embedding", ["vec_id"], k + 1)
+    folded = union_all([lookup_join(hashed, crowded, "hash", "anti"), firsts])
+    return materialise(folded.select(vectors.columns), "vectors")
+
+
 def _draw(queries: DataFrame, most: int, dimensions: int) -> _Points:
     return _Points.of(queries.orderBy(F.xxhash64("vec_id")).limit(most).toArrow().sort_by("vec_id"), dimensions)
 

@@ -48,7 +48,8 @@ def test_recall_on_queries_that_the_index_was_not_fitted_on(spark, shape):
     if shape != "uneven lengths":
         loners = matrix[20::1000] / np.linalg.norm(matrix[20::1000], axis=1, keepdims=True)
         matrix = clustered(3000)
-        matrix[::3], matrix[20::1000] = matrix[0], loners
+        matrix[1::6] = matrix[1] + 1e-3 * random.standard_normal((500, 24))
+        matrix[::3], matrix[20::1000], matrix[40] = matrix[0], loners, matrix[1]
     matrix = matrix.astype(np.float32).astype(float)
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
     result = nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), 20, Tuning(sample=50), task_bytes=2**18)
