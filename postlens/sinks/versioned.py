@@ -108,9 +108,10 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The subfolders that may be deleted once their last reader has finished."""
-        complete, retired = self._complete(), files.glob(self.spark, f"{files.literally(self.path)}/*{_RETIRED}")
-        paths = {segment.path for segment in set(complete) - set(_current(complete))}
-        return sorted(paths | {f"{self.path}/{marker.split('/')[-2]}" for marker in retired})
+        complete, pattern = self._complete(), f"{files.literally(self.path)}/*"
+        names = {segment.path.rpartition("/")[2] for segment in set(complete) - set(_current(complete))}
+        names |= {marker.split("/")[-2] for marker in files.glob(self.spark, f"{pattern}{_RETIRED}")}
+        return sorted(path for path in files.glob(self.spark, pattern) if path.rpartition("/")[2] in names)
 
     def _complete(self) -> list[Segment]:
         markers = files.glob(self.spark, f"{files.literally(self.path)}/_versions/*-*-*")
