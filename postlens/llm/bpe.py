@@ -21,6 +21,10 @@ from postlens.llm.batches import SliceFunction, by_slices, int_lists, list_array
 from postlens.llm.pieces import (
     LOWER_CASE_WORDS,
     PIECE_SLICE_BYTES,
+    PLAIN_LETTER,
+    SYMBOL_OF_BYTE,
+    in_symbols,
+    interleave,
     is_literal,
     pack_ids,
     read_tokenizer,
@@ -30,16 +34,10 @@ from postlens.llm.pieces import (
 )
 from postlens.operators.frames import with_computed
 
-# Byte-level vocabularies spell the visible Latin-1 bytes as themselves, and the others from U+0100 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
-    chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)))
-}
+_BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
 # Where words have an end mark, their last symbol is a symbol of its own, this far up in Unicode.
 _WORD_END_SHIFT = 0x200
-_SYMBOL_OF_BYTE = {byte: symbol for symbol, byte in _BYTE_OF_SYMBOL.items()}
-# One word of Latin-1 letters, on which all versions of Unicode agree.
-_PLAIN_WORD = r"^[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PLAIN_WORD = rf"^[ \n]*{PLAIN_LETTER}+$"
 _REMEMBERED_PAIRS = 2**19
 
 
@@ -171,11 +169,9 @@ class _TextEncoder:
         is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._lowers_words
         words = pc.utf8_lower(pc.ascii_ltrim_whitespace(texts.filter(is_plain)))
         distinct = words.unique().sort()
-        spelled = (word.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE) for word in python_values(distinct))
-        ids = [*map(self._encode_word, spelled), *map(self._encode_text, python_values(texts.filter(~is_plain)))]
-        places = len(distinct) - 1 + np.cumsum(~is_plain)
-        places[is_plain] = pc.index_in(words, distinct).to_numpy()
-        return int_lists(ids).take(places)
+        of_words = int_lists([self._encode_word(in_symbols(word.encode())) for word in python_values(distinct)])
+        of_others = int_lists([self._encode_text(text) for text in python_values(texts.filter(~is_plain))])
+        return interleave(is_plain, of_words.take(pc.index_in(words, distinct)), of_others)
 
     def _encode_text(self, text: str) -> list[int]:
         ids = []

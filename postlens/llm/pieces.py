@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from postlens.llm.batches import cut_bytes, flat_bytes, list_array
@@ -19,6 +20,14 @@ from postlens.llm.batches import cut_bytes, flat_bytes, list_array
 PIECE_SLICE_BYTES = 2**23
 _REMEMBERED_BYTES = 2**25
 
+# Byte-level vocabularies spell the visible Latin-1 bytes as themselves, and the others from U+0100 on.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+SYMBOL_OF_BYTE = {byte: chr(byte) for byte in _VISIBLE_BYTES} | {
+    byte: chr(0x100 + place) for place, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)))
+}
+# The letters of Latin-1, on which all versions of Unicode agree.
+PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+
 # The two styles of normalizer and pre-tokenizer for which `cut_places` is known to be safe.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -61,17 +70,34 @@ def style_of(definition: dict) -> str | None:
 
 
 def cut_places(data: np.ndarray) -> np.ndarray:
-    """Per offset into UTF-8 bytes: does white space follow a visible character, or a comma or stop a letter?"""
+    """Per offset into UTF-8 bytes, whether a text may be cut there.
+
+    That is before white space that follows a visible character, before a comma or stop that follows a
+    letter, and after a single line break if a letter comes next.
+    """
     lead, before, here = data[:-2], data[1:-1], data[2:]
     # No character from U+00C0 to U+07FF is white space.
     after_visible = ((before > 0x20) & (before < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    after_letter = ((before >= ord("a")) & (before <= ord("z"))) | ((lead == 0xC3) & (before | 0x20 != "÷".encode()[1]))
     is_space, is_stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(",")) | (here == ord("."))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[2:-1] = (after_visible & is_space) | (after_letter & is_stop)
+    breaks = np.flatnonzero(is_cut[1:-2] & (before == ord("\n")))
+    is_cut[breaks + 2] = (here[breaks] == 0xC3) | ((here[breaks] | 0x20) - ord("a") < 26)
     return is_cut
 
 
+def in_symbols(text: bytes) -> str:
+    """Bytes as a byte-level vocabulary spells them."""
+    return text.decode("latin-1").translate(SYMBOL_OF_BYTE)
+
+
+def interleave(from_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Put values that were split by a mask back in their order."""
+    places = np.where(from_first, np.cumsum(from_first), len(first) + np.cumsum(~from_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def pack_ids(ids: pa.Array) -> pa.Array:
     """Lists of ids as binary values of little-endian unsigned 32-bit integers."""
     return cut_bytes(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()).cast(pa.binary())
@@ -104,14 +130,20 @@ class PieceEncoder:
         return list_array(ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)], ids.values)
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        known = len(self._pieces)
-        if self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        known, ids = self._pieces, self._ids
+        if known.nbytes + ids.nbytes > _REMEMBERED_BYTES:
             # Frequent pieces turn up early, so the older half is the one worth keeping.
-            known //= 2
-        coded = pa.concat_arrays([self._pieces[:known], pieces]).dictionary_encode()
-        new_ids = self._encode_pieces(coded.dictionary[known:].cast(pa.large_string()))
-        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids[:known], new_ids])
-        return self._ids.take(coded.indices[known:])
+            known, ids = known[: len(known) // 2], ids[: len(known) // 2]
+        coded = pieces.dictionary_encode()
+        # The remembered pieces are looked up among the slice's, which make the smaller hash table.
+        places = np.full(len(coded.dictionary) + 1, -1)
+        places[pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()] = np.arange(len(known))
+        unknown = np.flatnonzero(places[:-1] < 0)
+        places[unknown] = len(known) + np.arange(len(unknown))
+        new = coded.dictionary.take(unknown)
+        new_ids = self._encode_pieces(new.cast(pa.large_string()))
+        self._pieces, self._ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, new_ids])
+        return self._ids.take(places[:-1]).take(coded.indices)
 
 
 def shared_encoder(

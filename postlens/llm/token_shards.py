@@ -6,18 +6,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from postlens.llm import storage
 from postlens.llm.batches import (
     arrow_schema,
-    cut_bytes,
     each_row,
-    flat_bytes,
     int_lists,
     list_array,
     offsets_of,
@@ -29,7 +27,10 @@ from postlens.llm.batches import (
 from postlens.llm.pieces import (
     KEEPS_BYTES,
     PIECE_SLICE_BYTES,
-    cut_places,
+    PLAIN_LETTER,
+    SYMBOL_OF_BYTE,
+    in_symbols,
+    interleave,
     pack_ids,
     read_tokenizer,
     shared_encoder,
@@ -39,7 +40,7 @@ from postlens.llm.seekable import ShardReader, ShardWriter
 
 _SHARD = "task int, number int, file string, first_id bigint, last_id bigint, documents bigint, tokens bigint"
 _TOKENS_PER_BATCH = 2**20
-_PIECES_PER_RUN = 256
+_WORDS_PER_RUN = 64
 
 
 def write_token_shards(
@@ -60,8 +61,8 @@ def write_token_shards(
     vocabulary = Tokenizer.from_file(tokenizer_path).get_vocab()
     width = 2 if max(end_id, *vocabulary.values()) < 2**16 else 4
     end = end_id.to_bytes(width, "little")
-    sizes = _token_sizes(vocabulary, settings) if style_of(settings) == KEEPS_BYTES else None
-    encoder = shared_encoder(spark, settings, lambda text: partial(_encode_pieces, Tokenizer.from_str(text), sizes))
+    separator = _separator_id(settings) if style_of(settings) == KEEPS_BYTES else None
+    encoder = shared_encoder(spark, settings, lambda text: partial(_encode_pieces, Tokenizer.from_str(text), separator))
     address = storage.make_folder(spark, folder)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
@@ -76,7 +77,8 @@ def write_token_shards(
         documents = encoded(batches)
         for number, first in enumerate(documents):
             shard = _write_shard(address, chain([first], documents), width, level, shard_bytes)
-            yield pa.RecordBatch.from_pylist([shard | {"task": TaskContext.get().partitionId(), "number": number}], rows)
+            shard |= {"task": TaskContext.get().partitionId(), "number": number}
+            yield pa.RecordBatch.from_pylist([shard], rows)
 
     rows = arrow_schema(_SHARD)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text"))
@@ -113,32 +115,31 @@ def read_token_shards(
     return shards.repartition(max(shards.count(), 1)).mapInArrow(read, schema)
 
 
-def _token_sizes(vocabulary: dict[str, int], settings: dict) -> np.ndarray | None:
-    """The bytes of text that each id stands for, if every byte has a token and tokens spell nothing else."""
-    marked = any(settings["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
-    if marked or not vocabulary.keys() >= set(ByteLevel.alphabet()):
+def _separator_id(settings: dict) -> int | None:
+    """The id of the NUL byte, if words that are joined by it get the same ids as each on its own."""
+    model, symbol = settings["model"], SYMBOL_OF_BYTE[0]
+    options = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
+    if model["type"] != "BPE" or any(model.get(option) for option in options):
         return None
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    sizes[list(vocabulary.values())] = [len(name) for name in vocabulary]
-    for token in settings["added_tokens"]:
-        sizes[token["id"]] = len(token["content"].encode())
-    return sizes
+    return model["vocab"][symbol] if [name for name in model["vocab"] if symbol in name] == [symbol] else None
 
 
-def _encode_pieces(tokenizer: Tokenizer, token_sizes: np.ndarray | None, pieces: pa.Array) -> pa.Array:
-    """Given the token sizes, pieces are encoded in runs and told apart afterwards, which halves the cost."""
-    if token_sizes is None:
-        return _encode_texts(tokenizer, pieces)
-    data, offsets = flat_bytes(pieces)
-    starts_run = ~cut_places(data)[offsets]
-    starts_run[::_PIECES_PER_RUN] = True
-    ids = _encode_texts(tokenizer, cut_bytes(data, offsets[starts_run]).cast(pa.large_string())).values
-    return list_array(np.searchsorted(offsets_of(token_sizes[ids.to_numpy()]), offsets), ids)
+def _encode_pieces(tokenizer: Tokenizer, separator: int | None, pieces: pa.Array) -> pa.Array:
+    """Pieces that are one plain word need no splitting. They go to the model in runs, at a third of the cost."""
+    if separator is None:
+        return _encode_texts(tokenizer, python_values(pieces))
+    is_plain = pc.match_substring_regex(pieces, f"^ ?{PLAIN_LETTER}+$").to_numpy(zero_copy_only=False)
+    words = python_values(pieces.filter(is_plain).cast(pa.large_binary()))
+    runs = (words[first : first + _WORDS_PER_RUN] for first in range(0, len(words), _WORDS_PER_RUN))
+    ids = _encode_texts(Tokenizer(tokenizer.model), [in_symbols(b"\0".join([*run, b""])) for run in runs]).values
+    ends = np.flatnonzero(ids.to_numpy() == separator)
+    of_words = list_array(np.append(0, ends - np.arange(len(ends))), np.delete(ids.to_numpy(), ends))
+    return interleave(is_plain, of_words, _encode_texts(tokenizer, python_values(pieces.filter(~is_plain))))
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    return int_lists([encode([text])[0].ids for text in python_values(texts)])
+def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    """One text at a time, or the library would use more cores than Spark has given the task."""
+    return int_lists([tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts])
 
 
 def _write_shard(
@@ -152,15 +153,16 @@ def _write_shard(
             if shard.size >= shard_bytes:
                 break
         shard.finish()
-    known = shard.doc_ids or [None]
-    return {"file": name, "first_id": known[0], "last_id": known[-1], "documents": shard.documents, "tokens": shard.tokens}
+    known, sizes = shard.doc_ids or [None], {"documents": shard.documents, "tokens": shard.tokens}
+    return {"file": name, "first_id": known[0], "last_id": known[-1]} | sizes
 
 
 def _read_shard(shard: dict, wanted: np.ndarray | None, packed: bool) -> Iterator[pa.RecordBatch]:
     with storage.open_ranges(shard["path"]) as file:
         reader = ShardReader(file)
         frames = np.arange(reader.documents) if wanted is None else np.flatnonzero(np.isin(reader.doc_ids, wanted))
-        doc_ids = pa.concat_arrays([pa.array(reader.doc_ids), pa.nulls(reader.documents - len(reader.doc_ids), "int64")])
+        without_id = pa.nulls(reader.documents - len(reader.doc_ids), pa.int64())
+        doc_ids = pa.concat_arrays([pa.array(reader.doc_ids), without_id])
         sizes = np.diff(reader.starts)[frames]
         for run in runs_of(sizes, _TOKENS_PER_BATCH):
             ids = list_array(offsets_of(sizes[run]), np.concatenate(list(reader.read(frames[run])), dtype=np.int32))
