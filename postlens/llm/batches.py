@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from postlens.operators.frames import with_computed
 
 SLICE_BYTES = 2**21
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23 - 2**17
 
 SliceFunction = Callable[[pa.Array], pa.Array]
 
@@ -34,14 +35,22 @@ def text_of(column: Column | str) -> Column:
 
 
 def by_slices(column: Column, prepare: Callable[[], SliceFunction], result: str, limit: int = SLICE_BYTES) -> Column:
-    """Compute a column of type `result`. Each task calls `prepare` once, and what that returns on every slice."""
+    """Compute a column of type `result`. Each task calls `prepare` once, and what that returns on every slice.
+
+    Spark keeps several copies of each batch outside its heap. So unless the session has chosen a size
+    for them, this lowers it from 64 MB to 8 MB, which changes no result.
+    """
 
     def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for batch in batches:
             compute = compute or prepare()
             yield from (compute(batch[part]) for part in slices(batch, limit))
+            pa.default_memory_pool().release_unused()
 
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
     return F.arrow_udf(compute_slices, result)(column)
 
 

@@ -8,6 +8,8 @@ token, and no merges need to be replayed.
 import json
 import math
 import re
+from collections.abc import Callable
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -17,10 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postlens.llm.batches import SliceFunction, by_slices, int_lists, list_array, offsets_of, python_values, text_of
+from postlens.llm.batches import (
+    SliceFunction,
+    by_slices,
+    int_lists,
+    list_array,
+    offsets_of,
+    python_values,
+    slices,
+    struct_array,
+    text_of,
+    with_fields,
+)
 from postlens.llm.pieces import (
     LOWER_CASE_WORDS,
-    PIECE_SLICE_BYTES,
     PLAIN_LETTER,
     SYMBOL_OF_BYTE,
     in_symbols,
@@ -38,7 +50,8 @@ _BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
 # Where words have an end mark, their last symbol is a symbol of its own, this far up in Unicode.
 _WORD_END_SHIFT = 0x200
 _PLAIN_WORD = rf"^[ \n]*{PLAIN_LETTER}+$"
-_REMEMBERED_PAIRS = 2**19
+_REMEMBERED_PAIRS = 2**18
+_SLICE_BYTES, _IDS_AT_ONCE = 2**22, 2**17
 
 
 def bpe_encode(
@@ -51,12 +64,12 @@ def bpe_encode(
     has no ids, and time is linear in the length of a text, even if that is one word. Rows are encoded
     where they lie, so repeated rows stay and an empty table gives an empty one.
     """
-    encoder = shared_encoder(docs.sparkSession, _read_bpe(tokenizer_path), lambda text: _TextEncoder(text).encode)
+    encoder = _shared_encoder(docs, tokenizer_path)
 
     def prepare() -> SliceFunction:
         return (lambda texts: pack_ids(encoder()(texts))) if packed else encoder()
 
-    ids = by_slices(text_of(text), prepare, "binary" if packed else "array<int>", PIECE_SLICE_BYTES)
+    ids = by_slices(text_of(text), prepare, "binary" if packed else "array<int>", _SLICE_BYTES)
     return with_computed(docs, output, ids)
 
 
@@ -66,19 +79,20 @@ def bpe_decode(docs: DataFrame, tokenizer_path: str, ids: str = "token_ids", out
     A tokenizer without a decoder joins its tokens with spaces. Null or no ids give the empty text, and
     ids that are null or unknown are skipped. `output` replaces a column of that name; every row stays.
     """
-    definition = _read_bpe(tokenizer_path)
-    decoder = (definition["decoder"] or {}).get("type")
-    if decoder not in (None, "ByteLevel"):
-        raise ValueError(f"The {decoder} decoder of {tokenizer_path} is not supported.")
-    names = {number: name for name, number in (definition["model"]["vocab"] | _added_tokens(definition)).items()}
-    spelled = {number: _token_bytes(name) if decoder else name.encode() for number, name in names.items()}
-    tokens = docs.sparkSession.sparkContext.broadcast([spelled.get(number) for number in range(max(names) + 2)])
+    return with_computed(docs, output, by_slices(F.col(ids), _shared_decoder(docs, tokenizer_path), "string"))
 
-    def prepare() -> SliceFunction:
-        spellings = pa.array(tokens.value, pa.binary())
-        return lambda lists: _decode(lists, spellings, bool(decoder))
 
-    return with_computed(docs, output, by_slices(F.col(ids), prepare, "string"))
+def bpe_encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add packed `token_ids` and `decoded`, as the two functions above would, with half as many Python workers."""
+    encoder, decoder = _shared_encoder(docs, tokenizer_path), _shared_decoder(docs, tokenizer_path)
+
+    def both(decode: SliceFunction, texts: pa.Array) -> pa.Array:
+        ids = encoder()(texts)
+        decoded = pa.concat_arrays([decode(ids[part]) for part in slices(ids, _IDS_AT_ONCE)])
+        return struct_array(token_ids=pack_ids(ids), decoded=decoded)
+
+    result = "struct<token_ids: binary, decoded: string>"
+    return with_fields(docs, by_slices(text_of("text"), lambda: partial(both, decoder()), result, _SLICE_BYTES))
 
 
 class PrefixEncoder:
@@ -184,6 +198,21 @@ class _TextEncoder:
         return ids
 
 
+def _shared_encoder(docs: DataFrame, path: str) -> Callable[[], SliceFunction]:
+    return shared_encoder(docs.sparkSession, _read_bpe(path), lambda text: _TextEncoder(text).encode)
+
+
+def _shared_decoder(docs: DataFrame, path: str) -> Callable[[], SliceFunction]:
+    definition = _read_bpe(path)
+    decoder = (definition["decoder"] or {}).get("type")
+    if decoder not in (None, "ByteLevel"):
+        raise ValueError(f"The {decoder} decoder of {path} is not supported.")
+    names = {number: name for name, number in (definition["model"]["vocab"] | _added_tokens(definition)).items()}
+    spelled = {number: _token_bytes(name) if decoder else name.encode() for number, name in names.items()}
+    tokens = docs.sparkSession.sparkContext.broadcast([spelled.get(number) for number in range(max(names) + 2)])
+    return lambda: partial(_decode, spellings=pa.array(tokens.value, pa.binary()), byte_level=bool(decoder))
+
+
 def _read_bpe(path: str) -> dict:
     definition = read_tokenizer(path)
     model = definition["model"]

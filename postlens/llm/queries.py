@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import chat, credentials, toxicity
 from postlens.llm.batches import arrow_schema, each_row, in_batches
-from postlens.llm.bpe import bpe_decode, bpe_encode
+from postlens.llm.bpe import bpe_encode_and_decode
 from postlens.llm.decontamination import find_contamination
 from postlens.llm.language import identify_languages, train_language_model
 from postlens.llm.near_duplicates import near_duplicate_groups
@@ -123,7 +123,7 @@ def contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add each text's packed `token_ids`, their number, and digests of the ids and of what they decode to."""
-    decoded = bpe_decode(bpe_encode(docs, tokenizer_path, packed=True), tokenizer_path)
+    decoded = bpe_encode_and_decode(docs, tokenizer_path)
     digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.withColumns({"n_tokens": F.expr("length(token_ids) div 4"), **digests}).drop("decoded")
 

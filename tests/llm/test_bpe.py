@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postlens.llm.bpe import PrefixEncoder, bpe_decode, bpe_encode
+from postlens.llm.bpe import PrefixEncoder, bpe_decode, bpe_encode, bpe_encode_and_decode
 from postlens.llm.pieces import read_tokenizer, tokenizer_file
-from tests.helpers import frame, physical_plan, rows_of
+from tests.helpers import physical_plan, rows_of
 from tests.llm.texts import ODD_TEXTS, by_id, documents, jumbles, prose
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -31,6 +31,11 @@ def test_odd_texts_match_the_library(spark, path):
     assert "Exchange" not in physical_plan(coded)
 
 
+def test_one_pass_gives_the_same_as_two(spark, path):
+    docs = documents(spark, ODD_TEXTS)
+    assert by_id(bpe_encode_and_decode(docs, path)) == by_id(bpe_decode(bpe_encode(docs, path, packed=True), path))
+
+
 def test_words_full_of_competing_merges(path):
     encoder, model = PrefixEncoder(read_tokenizer(path)["model"]), Tokenizer.from_file(path).model
 
