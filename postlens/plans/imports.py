@@ -75,7 +75,8 @@ def load_store(
     """
     spark, sources = store.spark, []
     if export_files is not None:
-        sources.append(exports.export_messages(exports.read_exports(spark, export_files, step), dates))
+        records = exports.read_exports(spark, export_files, step, from_zero=False)
+        sources.append(exports.export_messages(records, dates))
     if archive_files is not None:
         sources.append(sound_posts(spark, archive_files, store.path, step))
     if statuses is not None:

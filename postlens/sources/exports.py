@@ -43,9 +43,11 @@ class DateFormat(NamedTuple):
         return F.coalesce(*(times.from_pattern(written, each, self.zone) for each in self.patterns or [times.PLAIN]))
 
 
-def read_exports(spark: SparkSession, source: files.Source, step: int = 1) -> DataFrame:
+def read_exports(spark: SparkSession, source: files.Source, step: int = 1, from_zero: bool = True) -> DataFrame:
     """Every `step`-th record of the export files, with its `file_name`, `folder` and its `row_no` from 0.
 
+    A caller who needs only the order of the records saves a written copy of them by `from_zero=False`.
+
     Spark would apply one file's header to all, and would alter line breaks in cells unless it is told
     how lines end. So the files are grouped by both first.
     """
@@ -67,6 +69,8 @@ def read_exports(spark: SparkSession, source: files.Source, step: int = 1) -> Da
         return union_all([read_alike(*layout, alike) for layout, alike in layouts.items()])
 
     exports = files.readable(spark, files.find_files(spark, source, FILE_MARKER))
+    if step == 1 and not from_zero:
+        return files.read_in_order(spark, exports, read, _SCHEMA, "row_no")
     return files.read_numbered(spark, exports, read, _SCHEMA, "row_no", step)
 
 

@@ -149,27 +149,39 @@ def read_numbered(
 
     def numbered(records: DataFrame) -> DataFrame:
         stored = materialise(records, "records")
-        path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
-        path = F.regexp_replace(F.regexp_replace(path, _COPY, "$1$2"), _FILE_SYSTEM, "")
-        names = {"file_name": F.substring_index(path, "/", -1), "folder": F.regexp_replace(path, r"/[^/]*\z", "")}
-        firsts = stored.groupBy("_file").agg(F.min("_count").alias("_first")).withColumns(names)
+        firsts = stored.groupBy("_file").agg(F.min("_count").alias("_first")).withColumns(names := _file_names())
         place, content = (F.col("_count") - F.col("_first")).alias(position), stored.drop("_file", "_count").columns
         return lookup_join(stored, firsts, "_file", size=len(files)).select(*names, place, *content)
 
-    records = _read_balanced(spark, files, read) if files else empty(spark, f"_file string, _count bigint, {schema}")
+    records = _read_balanced(spark, files, read, schema)
     if step == 1 and convert:
         return numbered(convert(records))
     sampled = every_nth(numbered(records), position, step)
     return materialise(convert(sampled), "sample") if convert else sampled
 
 
+def read_in_order(
+    spark: SparkSession, files: Sequence[InputFile], read: Callable[[list[str]], DataFrame], schema: str, position: str
+) -> DataFrame:
+    """Like `read_numbered` for all records, but a `position` only orders those of its file. Nothing is written."""
+    records = _read_balanced(spark, files, read, schema)
+    return records.withColumns(_file_names()).withColumnRenamed("_count", position).drop("_file")
+
+
 def record_arrival(position: str) -> Column:
     """The order of numbered records. The folder tells equally named files apart."""
     return F.struct("file_name", "folder", F.col(position).alias("record_no")).alias("arrival")
 
 
+def _file_names() -> dict[str, Column]:
+    """The name and the folder of the file in `_file`, or of the one that it is a copy of."""
+    path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(F.regexp_replace(path, _COPY, "$1$2"), _FILE_SYSTEM, "")
+    return {"file_name": F.substring_index(path, "/", -1), "folder": F.regexp_replace(path, r"/[^/]*\z", "")}
+
+
 def _read_balanced(
-    spark: SparkSession, files: Sequence[InputFile], read: Callable[[list[str]], DataFrame]
+    spark: SparkSession, files: Sequence[InputFile], read: Callable[[list[str]], DataFrame], schema: str
 ) -> DataFrame:
     """The records of files far larger than a task's fair share are dealt out; the others are not shuffled."""
     fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
@@ -180,7 +192,7 @@ def _read_balanced(
     if large:
         tasks = math.ceil(sum(file.size for file in large) / share)
         frames.append(read([file.path for file in large]).repartition(tasks))
-    return union_all(frames)
+    return union_all(frames) if frames else empty(spark, f"_file string, _count bigint, {schema}")
 
 
 def _java(spark: SparkSession, class_name: str) -> Any:
