@@ -1,10 +1,10 @@
 """Groups of near copies by MinHash banding, without ever listing the pairs of a bucket.
 
 1. Exact copies are folded into one representative.
-2. Each member of a band's bucket is tested against the bucket's smallest id only: first the
-   signatures, then the full sets. That is one test per member, and it joins nearly every group.
-3. Buckets that still span several components are cut into tiles of bounded size. A task compares the
-   members of a tile across components, and reports only the links that join two of them.
+2. Each member of a band's bucket is tested against the bucket's smallest id only, its pivot: first
+   the signatures, then the full sets. That joins nearly every group.
+3. Where the buckets of a pivot still span several components, they are cut into tiles of bounded size.
+   A task compares the members of a tile across components, and reports only links that join two.
 """
 
 from collections.abc import Iterator
@@ -79,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
 
 def _bucket_members(sketches: DataFrame, method: MinHash) -> DataFrame:
-    """Each `doc_id` in a `bucket` of a `band` that also holds a smaller id, the smallest being its `pivot`.
+    """Each `doc_id` with each smaller `pivot` that it shares a bucket with, and the `bands` of those buckets.
 
     `weight` is what the document takes up in a task, counted in shingles.
     """
@@ -90,7 +90,8 @@ def _bucket_members(sketches: DataFrame, method: MinHash) -> DataFrame:
     entries = sketches.selectExpr("doc_id", weight, f"posexplode(array({keys})) AS (band, bucket)")
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
     shared = materialise(buckets.filter("members > 1").drop("members"), "pivots")
-    return lookup_join(entries, shared, "bucket").filter("doc_id != pivot")
+    pairs = lookup_join(entries, shared, "bucket").filter("doc_id != pivot").groupBy("doc_id", "pivot")
+    return pairs.agg(F.collect_set("band").alias("bands"), F.max("weight").alias("weight"))
 
 
 def _with_texts(sketches: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, method: MinHash) ->
 
     hot = find_hot_keys(members, ["pivot"])
     agreement = F.expr("size(array_remove(zip_with(signature, of_pivot, (one, other) -> one = other), false))")
-    signed = with_both(members.select("doc_id", "pivot").distinct(), "signature")
+    signed = with_both(members.select("doc_id", "pivot"), "signature")
     likely = signed.filter(agreement >= method.least_agreement()).select("doc_id", "pivot")
     return with_both(likely, "text").filter(linked("text", "of_pivot")).select("doc_id", "pivot")
 
@@ -126,7 +127,7 @@ def _tile_links(
         tiles = groupby(each_row(batches), itemgetter(*tile))
         return in_batches((link for _, rows in tiles for link in _joining_links(list(rows), method, least)), links)
 
-    tile, links, least = ["bucket", "first_block", "second_block"], arrow_schema(_LINK), method.least_agreement()
+    tile, links, least = ["pivot", "first_block", "second_block"], arrow_schema(_LINK), method.least_agreement()
     labelled = lookup_join(members, components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     placed = shuffle_join(_tiles(labelled, block_shingles), candidates, "doc_id")
@@ -134,25 +135,25 @@ def _tile_links(
 
 
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal the members of mixed buckets into blocks, and copy each to the pairs of blocks that it is part of.
+    """Deal the members of mixed pivots into blocks, and copy each to the pairs of blocks that it is part of.
 
-    In a bucket too large for one block, the largest component gets blocks of its own, which are never
+    Where they are too many for one block, the largest component gets blocks of its own, which are never
     paired with each other. So a huge group of near copies costs only as much as it has outsiders.
     """
-    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    parts = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
     sizes = F.sum("weight").alias("total"), F.max(F.struct("weight", "component")).alias("largest")
-    mixed = parts.groupBy("bucket").agg(*sizes).filter("total > largest.weight")
+    mixed = parts.groupBy("pivot").agg(*sizes).filter("total > largest.weight")
     plans = mixed.selectExpr(
-        "bucket",
+        "pivot",
         "largest.component AS main",
         f"ceil((total - largest.weight) / {block_shingles}) AS mixed_blocks",
         f"if(total > {block_shingles}, ceil(largest.weight / {block_shingles}), 0) AS main_blocks",
     )
-    planned = lookup_join(members, materialise(plans, "tiles"), "bucket")
+    planned = lookup_join(members, materialise(plans, "tiles"), "pivot")
     apart = "main_blocks > 0 AND component = main"
     block = f"if({apart}, mixed_blocks + pmod(xxhash64(doc_id), main_blocks), pmod(xxhash64(doc_id), mixed_blocks))"
     partners = f"explode(sequence(0, mixed_blocks + if({apart}, 0, main_blocks) - 1))"
-    keep = "bucket", "band", "doc_id", "component"
+    keep = "pivot", "bands", "doc_id", "component"
     paired = planned.selectExpr(*keep, f"{block} AS block", f"{partners} AS other")
     tile = "least(block, other) AS first_block", "greatest(block, other) AS second_block"
     return paired.selectExpr(*keep, "block", *tile)
@@ -173,9 +174,10 @@ def _joining_links(tile: list[dict], method: MinHash, least_agreement: int) -> I
         start = member + 1 if within_block else first_side
         others = start + np.flatnonzero(labels[start:] != labels[member])
         equal = signatures[others] == signatures[member]
-        # A pair that shares several bands is left to the first of them.
+        # A pair that shares several bands is left to the pivot of the first.
         first_band = equal.reshape(len(others), method.bands, method.rows).all(axis=2).argmax(axis=1)
-        for other in others[(first_band == tile[member]["band"]) & (equal.sum(axis=1) >= least_agreement)].tolist():
+        is_due = np.isin(first_band, tile[member]["bands"]) & (equal.sum(axis=1) >= least_agreement)
+        for other in others[is_due].tolist():
             if labels[other] != labels[member] and method.linked(full_set(member), full_set(other)):
                 yield {"doc_id": int(labels[member]), "partner": int(labels[other])}
                 low, high = sorted(labels[[member, other]])
