@@ -1,12 +1,12 @@
 """Finding further seed words for a report in the word model."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from postlens.functions.matrices import cosines, row_slices, to_matrix, unit_rows
@@ -19,6 +19,7 @@ from postlens.operators.word_model import WordModel
 from postlens.session import MODEL_BYTES, checkpoint, materialise
 
 _KEY = ["report_id", "word"]
+_NEAR = "word string, vector array<float>, report_id string"
 
 
 def suggest_seeds(topics: Sequence[Topic], model: WordModel, k: int) -> DataFrame:
@@ -41,7 +42,8 @@ def grow_seeds(topics: Sequence[Topic], model: WordModel, min_cosine: float) ->
     """Per topic, every word that a chain of close neighbours links to a seed, with the fewest `hops`.
 
     The search is exact, but builds no graph of the whole model: each hop compares only the words
-    that were just reached with one scan of the vocabulary.
+    that were just reached with the vocabulary. They are broadcast if they fit the session's model
+    size; otherwise both sides are shuffled into tiles, and no vector leaves the executors.
     """
     if min_cosine <= 0:
         raise ValueError("Neighbours must have a positive cosine.")
@@ -53,11 +55,10 @@ def grow_seeds(topics: Sequence[Topic], model: WordModel, min_cosine: float) ->
     layers = [checkpoint(seeds.join(model.vectors, "word").withColumn("hops", F.lit(0)))]
     sizes = [layers[0].count()]
     while sizes[-1]:
-        # A layer that is too large to broadcast is taken in shares, one after the other.
-        shares = math.ceil(sizes[-1] / room)
-        portions = (layers[-1].filter(f"pmod(xxhash64(report_id, word), {shares}) = {no}") for no in range(shares))
-        near = union_all([_near(portion, model.vectors, min_cosine) for portion in portions])
-        reached = near.dropDuplicates(_KEY) if shares > 1 else near
+        if sizes[-1] <= room:
+            reached = _near_by_broadcast(layers[-1], model.vectors, min_cosine)
+        else:
+            reached = _near_by_tiles(layers[-1], model.vectors, min_cosine, math.ceil(room / 2))
         # Closeness is mutual, so a word that is reached again lies in one of the last two layers.
         fresh = lookup_join(reached, union_all(layers[-2:]).select(_KEY), _KEY, "anti", sum(sizes[-2:]))
         layers.append(checkpoint(fresh.withColumn("hops", F.lit(len(layers)))))
@@ -65,26 +66,49 @@ def grow_seeds(topics: Sequence[Topic], model: WordModel, min_cosine: float) ->
     return union_all(layers).select(*_KEY, "hops")
 
 
-def _near(sources: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+def _near_by_broadcast(sources: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """Per report, the rows of `vectors` that are close to at least one of its source words.
 
     They are computed here, so that the broadcast of the sources can be released before the next.
     """
-    table = sources.select("report_id", "vector").toArrow()
-    by_report = {
-        report_id: unit_rows(to_matrix(table.filter(pc.field("report_id") == report_id)["vector"]))
-        for report_id in table["report_id"].unique().to_pylist()
+    shared = sources.sparkSession.sparkContext.broadcast(_by_report(sources.select("report_id", "vector").toArrow()))
+    near = vectors.mapInArrow(lambda batches: _close_words(shared.value, batches, min_cosine), _NEAR)
+    near = materialise(near, "near")
+    shared.destroy()
+    return near
+
+
+def _near_by_tiles(sources: DataFrame, vectors: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """The same rows for any number of sources: a task compares about `block_rows` of them with as many words."""
+
+    def compare(own_sources: pa.Table, own_words: pa.Table) -> pa.Table:
+        words = own_words.select(["word", "vector"])
+        close = _close_words(_by_report(own_sources), words.to_batches(), min_cosine)
+        return pa.Table.from_batches(close, words.schema.append(pa.field("report_id", pa.string())))
+
+    def by_tile(rows: DataFrame, own: str, other: str) -> GroupedData:
+        block = f"pmod(xxhash64(word), {blocks[own]}) AS {own}"
+        return rows.selectExpr("*", block, f"explode(sequence(0L, {blocks[other] - 1})) AS {other}").groupBy(*blocks)
+
+    sides = {"source_block": sources, "word_block": vectors}
+    blocks = {name: math.ceil(rows.count() / block_rows) for name, rows in sides.items()}
+    tiles = by_tile(sources, "source_block", "word_block").cogroup(by_tile(vectors, "word_block", "source_block"))
+    return materialise(tiles.applyInArrow(compare, _NEAR).dropDuplicates(_KEY), "near")
+
+
+def _by_report(sources: pa.Table) -> dict[str, np.ndarray]:
+    return {
+        report_id: unit_rows(to_matrix(sources.filter(pc.field("report_id") == report_id)["vector"]))
+        for report_id in sources["report_id"].unique().to_pylist()
     }
-    shared = sources.sparkSession.sparkContext.broadcast(by_report)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = unit_rows(to_matrix(batch["vector"]))
-            for report_id, starts in shared.value.items():
-                best = [(units[part] @ starts.T).max(axis=1) for part in row_slices(len(units), len(starts))]
-                close = batch.filter(np.concatenate(best) >= min_cosine)
-                yield close.append_column("report_id", pa.repeat(report_id, len(close)))
 
-    near = materialise(vectors.mapInArrow(compare, "word string, vector array<float>, report_id string"), "near")
-    shared.destroy()
-    return near
+def _close_words(
+    sources: dict[str, np.ndarray], words: Iterable[pa.RecordBatch], min_cosine: float
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, words):
+        units = unit_rows(to_matrix(batch["vector"]))
+        for report_id, starts in sources.items():
+            best = [(units[part] @ starts.T).max(axis=1) for part in row_slices(len(units), len(starts))]
+            close = batch.filter(np.concatenate(best) >= min_cosine)
+            yield close.append_column("report_id", pa.repeat(report_id, len(close)))

@@ -3,13 +3,16 @@
 import json
 from collections import Counter
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
 import regex
 
+from postlens.learning import seeds as growth
 from postlens.plans.purge import purge_deleted
 from postlens.queries import deliveries, insights, messages, messages_sql, store, streams, words
+from postlens.session import MODEL_BYTES
 from postlens.sinks.versioned import read_current
 from tests import brute_force as plain
 from tests import rough_tables
@@ -235,6 +238,13 @@ def test_routes_for_huge_inputs_give_the_same_rows(spark, rough_folder, as_if_hu
     check(spark, rough_folder)
 
 
+def test_seeds_beyond_the_model_size_grow_in_tiles(spark, rough_folder, settings):
+    settings(MODEL_BYTES.setting, 200)
+    with mock.patch.object(growth, "_near_by_tiles", wraps=growth._near_by_tiles) as by_tiles:
+        test_seed_set_growth(spark, rough_folder)
+    assert by_tiles.called
+
+
 def test_a_glossary_too_large_to_broadcast_gives_the_same_rows(spark, rough_folder, as_if_huge, tmp_path):
     test_translated_sentiment_equals_rating_the_translated_posts(spark, rough_folder, tmp_path)
 
