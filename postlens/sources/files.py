@@ -3,16 +3,21 @@
 import logging
 import math
 import re
-from collections.abc import Callable, Sequence
+import shutil
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import Any, NamedTuple
+from urllib.parse import quote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.frames import empty, union_all
+from postlens.operators.frames import empty, from_records, union_all
 from postlens.operators.joins import lookup_join
 from postlens.operators.sampling import every_nth
 from postlens.session import materialise, new_folder
@@ -26,7 +31,7 @@ Source = str | Sequence[str]
 HIDDEN = r"/[._][^/]*$|\._COPYING_$"
 
 _SMALLEST_SHARE, _LARGEST_SHARE = 2**20, 64 * 2**20
-_HEAD_BYTES = 2**16
+_HEAD_BYTES, _COPY_BYTES = 2**16, 2**22
 _FILE_SYSTEM = r"^[^/]*(//[^/]*)?"
 _COPIES = "copies"
 _COPY = rf"^.*/postlens-{_COPIES}-[0-9a-f]{{32}}(.*/)copy-([^/]*)-copy[^/]*$"
@@ -45,6 +50,14 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system and path for a full Hadoop path; unlike Hadoop's, these work inside tasks."""
+    store, location = re.fullmatch(r"([a-z][a-z0-9+.-]*:(?://[^/]*)?)?(.*)", path, re.DOTALL).groups()
+    if not store or store.startswith("file:"):
+        return fs.LocalFileSystem(), location
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", store) + quote(location))
+
+
 def literally(path: str) -> str:
     """The path with its wildcard characters escaped."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -110,20 +123,11 @@ def find_files(spark: SparkSession, source: Source, marker: str = "") -> list[In
 def readable(spark: SparkSession, files: Sequence[InputFile], extension: str = "") -> list[InputFile]:
     """The files, with a copy in the shared folder for each that Spark would skip or, lacking `extension`, misread.
 
-    The copies are streamed, so size is no limit. `read_numbered` gives their records the original names.
+    Tasks stream the copies, so size is no limit. `read_numbered` gives their records the original names.
     """
-
-    def copied(file: InputFile) -> InputFile:
-        folder, _, name = re.sub(_FILE_SYSTEM, "", file.path).rpartition("/")
-        copy = f"{copies}{folder}/copy-{name}-copy{extension or ''.join(re.findall(r'[.][a-z0-9]+$', name))}"
-        source, target = hadoop_path(spark, file.path), hadoop_path(spark, copy)
-        _java(spark, "org.apache.hadoop.fs.FileUtil").copy(*source, *target, False, source[0].getConf())
-        return InputFile(copy, file.size)
-
-    awkward = {file for file in files if re.search(HIDDEN, file.path) or not file.path.endswith(extension)}
-    copies = new_folder(spark, _COPIES)
-    with ThreadPoolExecutor() as pool:
-        return sorted([*set(files) - awkward, *pool.map(copied, awkward)])
+    awkward = {file.path for file in files if re.search(HIDDEN, file.path) or not file.path.endswith(extension)}
+    copies = _copy_files(spark, sorted(awkward), extension) if awkward else {}
+    return sorted({InputFile(copies.get(file.path, file.path), file.size) for file in files})
 
 
 def record_origin() -> list[Column]:
@@ -173,6 +177,45 @@ def record_arrival(position: str) -> Column:
     return F.struct("file_name", "folder", F.col(position).alias("record_no")).alias("arrival")
 
 
+def _copy_files(spark: SparkSession, paths: list[str], extension: str) -> dict[str, str]:
+    """The copy of each path, made by a task of its own. Only what PyArrow cannot reach is copied by this process."""
+
+    def new_name(path: str) -> str:
+        # Every attempt writes its own file, so a lost task cannot spoil the copy that is used.
+        folder, _, name = re.sub(_FILE_SYSTEM, "", path).rpartition("/")
+        ending = extension or "".join(re.findall(r"[.][a-z0-9]+$", name))
+        return f"{copies}{folder}/copy-{name}-copy{uuid.uuid4().hex[:8]}{ending}"
+
+    def with_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            try:
+                _stream_copy(path, copy := new_name(path))
+            except (OSError, pa.ArrowException) as error:
+                log.warning("PyArrow cannot copy %s, so it is left to Hadoop: %s", path, error)
+            else:
+                yield pa.record_batch({"path": [path], "copy": [copy]})
+
+    def with_hadoop(path: str) -> tuple[str, str]:
+        source, target = hadoop_path(spark, path), hadoop_path(spark, copy := new_name(path))
+        _java(spark, "org.apache.hadoop.fs.FileUtil").copy(*source, *target, False, source[0].getConf())
+        return path, copy
+
+    file_system, location = hadoop_path(spark, new_folder(spark, _COPIES))
+    copies = file_system.makeQualified(location).toString()
+    tasks = from_records(spark, [{"path": path} for path in paths], "path string").repartition(len(paths))
+    copied = dict(tasks.mapInArrow(with_arrow, "path string, copy string").collect())
+    with ThreadPoolExecutor() as pool:
+        return copied | dict(pool.map(with_hadoop, set(paths) - copied.keys()))
+
+
+def _stream_copy(path: str, copy: str) -> None:
+    (source_system, source), (target_system, target) = arrow_path(path), arrow_path(copy)
+    with source_system.open_input_stream(source, compression=None) as content:
+        target_system.create_dir(target.rpartition("/")[0])
+        with target_system.open_output_stream(target, compression=None) as file:
+            shutil.copyfileobj(content, file, _COPY_BYTES)
+
+
 def _file_names() -> dict[str, Column]:
     """The name and the folder of the file in `_file`, or of the one that it is a copy of."""
     path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))

@@ -5,6 +5,7 @@ import gzip
 import json
 import random
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -123,6 +124,19 @@ def test_dumps_with_hidden_names_are_read(spark, tmp_path):
     assert wiki.read_pages(spark, write_dump_of_pages(tmp_path / ".pages.xml.bz2", ["tekst"])).count() == 1
 
 
+@pytest.mark.parametrize("hadoop_only", [False, True])
+def test_tasks_copy_renamed_archives_unless_only_hadoop_can_open_them(spark, tmp_path, hadoop_only):
+    names = ["posts.gz.1", "_more 100%.gz"]
+    for name in names:
+        (tmp_path / name).write_bytes(gzip.compress(name.encode()))
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.inbox{hadoop_only:d}.link./new", tmp_path.as_uri())
+    found = files.find_files(spark, "viewfs://inbox1/new" if hadoop_only else str(tmp_path))
+    copies = [Path(file.path.removeprefix("file:")) for file in files.readable(spark, found, ".gz")]
+    assert sorted(gzip.decompress(copy.read_bytes()).decode() for copy in copies) == sorted(names)
+    # Hadoop leaves a checksum file beside what it writes, and PyArrow does not.
+    assert [copy.with_name(f".{copy.name}.crc").exists() for copy in copies] == [hadoop_only] * 2
+
+
 def test_one_compressed_encyclopedia_dump_is_read_by_several_tasks(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", 50_000)
     texts = [" " + random.Random(no).randbytes(500).hex() for no in range(600)]
