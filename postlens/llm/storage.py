@@ -4,19 +4,16 @@ Every task attempt writes under new names and reports them as rows. Spark commit
 folder's manifest, so files of lost or repeated attempts are never read, and nothing is renamed.
 """
 
-import re
 import time
 import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.sources.files import hadoop_path, literally
+from postlens.sources.files import arrow_path, hadoop_path, literally
 
 _GAP_BYTES, _REQUEST_BYTES = 2**16, 2**22
 
@@ -49,13 +46,13 @@ def new_name(suffix: str) -> str:
 
 def create(path: str) -> pa.NativeFile:
     """Open a new file for writing."""
-    file_system, location = _locate(path)
+    file_system, location = arrow_path(path)
     return file_system.open_output_stream(location, compression=None, buffer_size=2**20)
 
 
 def open_ranges(path: str) -> pa.NativeFile:
     """Open a file for `read_at`."""
-    file_system, location = _locate(path)
+    file_system, location = arrow_path(path)
     return file_system.open_input_file(location)
 
 
@@ -81,10 +78,3 @@ def _read_run(file: pa.NativeFile, run: list[tuple[int, int]]) -> Iterator[memor
 
 def _manifest_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/manifest"
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    store, location = re.fullmatch(r"([a-z][a-z0-9+.-]*:(?://[^/]*)?)?(.*)", path, re.DOTALL).groups()
-    if not store or store.startswith("file:"):
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", store) + quote(location))
