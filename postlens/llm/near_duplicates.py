@@ -51,7 +51,7 @@ def near_duplicate_groups(
     members = materialise(_bucket_members(distinct, method), "buckets")
     involved = members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
     candidates = materialise(_with_texts(sketches, texts, materialise(involved, "involved")), "candidates")
-    components = star_components(_pivot_links(members, candidates, method))
+    components = star_components(_pivot_links(members, candidates, method).union(_copy_links(sketches, originals)))
     missed = materialise(_tile_links(members, candidates, components, method, block_shingles), "links")
     if not missed.isEmpty():
         components = star_components(components.union(missed))
@@ -101,6 +101,13 @@ def _with_texts(sketches: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFr
     return shuffle_join(*sides, keys).drop("digest")
 
 
+def _copy_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """Copies stay out of the graph, unless their id has further rows, which must reach the original too."""
+    repeated = materialise(sketches.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
+    rows = lookup_join(sketches.select("doc_id", "digest"), repeated, "doc_id", "semi")
+    return lookup_join(rows, originals, "digest").select("doc_id", "original")
+
+
 def _pivot_links(members: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
     @F.arrow_udf("boolean")
     def linked(ones: pa.Array, others: pa.Array) -> pa.Array:

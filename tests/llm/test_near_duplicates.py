@@ -77,6 +77,14 @@ def test_one_of_each_group_stays_whatever_the_ids(spark):
     assert_same_rows(kept, [docs[no] for no in (0, 3, 4, 6)])
 
 
+def test_an_id_with_several_texts_joins_the_groups_of_all_of_them(spark):
+    first, second, third = (prose(no, 50) for no in range(3))
+    rows = [(1, first), (5, first), (5, second), (9, f"{second} more"), (2, third), (6, third), (6, None)]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = sorted((row["doc_id"], row["component_id"]) for row in rows_of(groups))
+    assert found == [(1, 1), (2, 2), (5, 1), (5, 1), (6, 2), (6, 2), (9, 1)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(drop_near_duplicates(documents(spark, []))) == []
 
