@@ -32,7 +32,7 @@ class Member(NamedTuple):
 
 def read_directory(file: pa.NativeFile) -> list[Member]:
     """The members of a ZIP file. One that is damaged or encrypted raises `ValueError`."""
-    directory, members, place = file.read_at(*_find_directory(file)), [], 0
+    directory, members, place = _read(file, *_find_directory(file)), [], 0
     while place < len(directory):
         flags, method, size, plain_size, name_size, extra_size, comment_size, offset = _fields(
             _CENTRAL_HEADER, directory, place
@@ -50,7 +50,7 @@ def read_directory(file: pa.NativeFile) -> list[Member]:
 
 def data_offset(file: pa.NativeFile, member: Member) -> int:
     """Where a member's bytes start. Its local header need not be as long as its entry in the directory."""
-    header = file.read_at(_size_of(_LOCAL_HEADER), member.header_offset)
+    header = _read(file, _size_of(_LOCAL_HEADER), member.header_offset)
     return member.header_offset + len(header) + sum(_fields(_LOCAL_HEADER, header))
 
 
@@ -60,19 +60,28 @@ def member_chunks(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
         raise ValueError(f"{member.name} is compressed by the unknown method {member.method}")
     start = data_offset(file, member)
     places = range(0, member.size, _CHUNK_BYTES)
-    chunks = (file.read_at(min(_CHUNK_BYTES, member.size - place), start + place) for place in places)
+    chunks = (_read(file, min(_CHUNK_BYTES, member.size - place), start + place) for place in places)
     return chunks if member.method == STORED else inflate(chunks, -zlib.MAX_WBITS)
 
 
 def inflate(chunks: Iterator[bytes], window_bits: int) -> Iterator[bytes]:
-    """Decompress one zlib stream after another."""
-    stream = zlib.decompressobj(window_bits)
+    """Decompress one zlib stream after another. If the last is cut off, that raises `ValueError`."""
+    stream = None
     for chunk in chunks:
         while chunk:
+            if not stream or stream.eof:
+                stream = zlib.decompressobj(window_bits)
             yield stream.decompress(chunk)
             chunk = stream.unused_data
-            if stream.eof:
-                stream = zlib.decompressobj(window_bits)
+    if stream and not stream.eof:
+        raise ValueError("a compressed member is cut off")
+
+
+def _read(file: pa.NativeFile, size: int, offset: int) -> bytes:
+    """Sizes and offsets come from the file itself, so they are checked before anything is allocated."""
+    if offset + size > file.size():
+        raise ValueError("the ZIP directory points beyond the end of the file")
+    return file.read_at(size, offset)
 
 
 def _find_directory(file: pa.NativeFile) -> tuple[int, int]:
@@ -87,7 +96,7 @@ def _find_directory(file: pa.NativeFile) -> tuple[int, int]:
         raise ValueError("there is no end of a ZIP directory")
     locator = end - _size_of(_ZIP64_LOCATOR)
     if locator >= 0 and tail.startswith(_ZIP64_LOCATOR[0], locator):
-        return _fields(_ZIP64_END, file.read_at(_size_of(_ZIP64_END), *_fields(_ZIP64_LOCATOR, tail, locator)))
+        return _fields(_ZIP64_END, _read(file, _size_of(_ZIP64_END), *_fields(_ZIP64_LOCATOR, tail, locator)))
     return _fields(_END, tail, end)[:2]
 
 
@@ -97,6 +106,8 @@ def _widen(values: list[int], extra: bytes) -> list[int]:
     while place + 4 <= len(extra):
         kind, size = struct.unpack_from("<HH", extra, place)
         if kind == _ZIP64_EXTRA:
+            if len(extra[place + 4 : place + 4 + size]) < 8 * values.count(_SEE_ZIP64):
+                raise ValueError("a ZIP64 extra field is cut off")
             wide = iter(struct.unpack_from(f"<{values.count(_SEE_ZIP64)}Q", extra, place + 4))
             return [next(wide) if value == _SEE_ZIP64 else value for value in values]
         place += 4 + size

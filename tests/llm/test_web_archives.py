@@ -5,6 +5,8 @@ import gzip
 import hashlib
 import json
 import zipfile
+import zlib
+from contextlib import suppress
 
 import pyarrow as pa
 import pytest
@@ -112,6 +114,25 @@ def test_directories_agree_with_the_standard_library(tmp_path, monkeypatch, zip6
             zip_directory.read_directory(pa.BufferReader(cut_off))
 
 
+def test_no_damaged_byte_causes_an_unexpected_kind_of_error(tmp_path, monkeypatch):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 0)
+    foreign_package(tmp_path / "a.zip")
+    data = (tmp_path / "a.zip").read_bytes()
+    for place, byte in enumerate(data):
+        # Each byte in turn is corrupted on purpose.
+        file = pa.BufferReader(data[:place] + bytes([byte ^ 0xFF]) + data[place + 1 :])
+        with suppress(ValueError, zlib.error):
+            for member in zip_directory.read_directory(file):
+                b"".join(zip_directory.member_chunks(file, member))
+
+
+def test_an_index_that_is_cut_off_does_not_pass_for_a_shorter_one():
+    index = gzip.compress(b"one\n") + gzip.compress(b"two\n")
+    assert b"".join(zip_directory.inflate([index[:30], index[30:]], warc_records.GZIP)) == b"one\ntwo\n"
+    with pytest.raises(ValueError, match="cut off"):
+        list(zip_directory.inflate([index[:30]], warc_records.GZIP))
+
+
 def test_only_the_chosen_records_of_a_foreign_package_are_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 0)
     foreign_package(tmp_path / "crawl 1.wacz", comment=b"PK\x05\x06 is also how the end record starts")
