@@ -27,13 +27,16 @@ REACH = 300
 
 # A scope is a paragraph, a [section] of a settings file or one document of a YAML stream.
 _SCOPE_BREAK = re.compile(r"\n(?=[ \t\r]*\n|\[[^\[\]\n]+\][ \t\r]*\n|---)")
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "linked": pa.bool_()})
-_SPANS = "array<struct<kind: string, start: int, end: int, linked: boolean>>"
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "linked": pa.bool_(), "value_start": pa.int32()}
+)
+_SPANS = "array<struct<kind: string, start: int, end: int, linked: boolean, value_start: int>>"
 
 
 class Rule(NamedTuple):
-    """A kind of candidate. The last group of `pattern` is its span, which must pass `accepts`.
+    """A kind of candidate. The last group of `pattern` is its value, which must pass `accepts`.
 
+    Its span is that value, or the whole match if `with_key`.
     Patterns are written so that RE2, which picks out the texts worth a closer look, also understands them.
     """
 
@@ -42,6 +45,7 @@ class Rule(NamedTuple):
     pattern: str
     accepts: Callable[[str], bool] = bool
     weak: bool = True
+    with_key: bool = False
 
 
 def _looks_random(value: str) -> bool:
@@ -66,6 +70,7 @@ RULES = (
         rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
         lambda value: len(value) >= 6,
         weak=False,
+        with_key=True,
     ),
     Rule("access", IDENTIFIER, r"(AKIA[A-Z0-9]{16,})", weak=False),
     Rule("hex", SECRET, r"([0-9a-f]{24,})", weak=False),
@@ -85,6 +90,15 @@ class _Candidate(NamedTuple):
     start: int
     rule: int
     end: int
+    span_start: int
+
+
+class _Span(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    linked: bool
+    value_start: int
 
 
 def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
@@ -93,7 +107,8 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     A span has a `kind`, a `start` and an exclusive `end` in code points, and is `linked` if a
     complementary part lies beside it in its scope, at most `reach` characters away. Within a kind,
     matches are leftmost and do not overlap; spans of different kinds may. Those of `CERTAIN_KINDS` are
-    always reported, all others only if linked.
+    always reported, all others only if linked. An `assign` span starts at its key, such as `token`.
+    Linking and redacting go by the value, from `value_start`; for other kinds that equals `start`.
 
     A null or empty text has no spans. Linking takes a binary search per candidate, so a long text full
     of them is no burden. Every row stays where it is, also a repeated one; an earlier column `secrets`
@@ -108,7 +123,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "<SECRET>", reach: int = REACH) -> DataFrame:
-    """Replace each run of overlapping spans that `find_secrets` reports by `placeholder`.
+    """Replace each run of overlapping values that `find_secrets` reports by `placeholder`.
 
     Null texts, texts without secrets and all other columns stay as they are.
     """
@@ -117,7 +132,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = "<SECRET>", reach: int =
         changed = [None] * len(texts)
         for row, spans in _scan(texts, reach).items():
             text, kept, done = texts[row].as_py(), [], 0
-            for _, start, end, _ in spans:
+            for start, end in sorted((span.value_start, span.end) for span in spans):
                 if start >= done:
                     kept.append(text[done:start])
                 done = max(done, end)
@@ -127,7 +142,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = "<SECRET>", reach: int =
     return with_computed(docs, "text", F.coalesce(by_slices(text_of("text"), lambda: redact, "string"), "text"))
 
 
-def _scan(texts: pa.Array, reach: int) -> dict[int, list[tuple[str, int, int, bool]]]:
+def _scan(texts: pa.Array, reach: int) -> dict[int, list[_Span]]:
     """The spans of each text that has candidates."""
     anything = "|".join(f"(?:{rule.pattern})" for rule in RULES)
     suspects = pc.indices_nonzero(pc.match_substring_regex(texts, anything))
@@ -141,7 +156,12 @@ def _scan(texts: pa.Array, reach: int) -> dict[int, list[tuple[str, int, int, bo
 
 def _candidates(text: str, matching: tuple[bool, ...]) -> list[_Candidate]:
     return sorted(
-        _Candidate(match.start(match.lastindex), number, match.end(match.lastindex))
+        _Candidate(
+            start=match.start(match.lastindex),
+            rule=number,
+            end=match.end(match.lastindex),
+            span_start=match.start(0 if rule.with_key else match.lastindex),
+        )
         for number, rule in enumerate(RULES)
         if matching[number]
         for match in re.finditer(rule.pattern, text, re.ASCII)
@@ -149,7 +169,7 @@ def _candidates(text: str, matching: tuple[bool, ...]) -> list[_Candidate]:
     )
 
 
-def _link(text: str, candidates: list[_Candidate], reach: int) -> list[tuple[str, int, int, bool]]:
+def _link(text: str, candidates: list[_Candidate], reach: int) -> list[_Span]:
     """Join the intervals before and after each candidate with the ends and starts of its complements."""
     breaks = [0, *(match.end() for match in _SCOPE_BREAK.finditer(text)), len(text) + 1]
     starts, ends = {}, {}
@@ -157,12 +177,12 @@ def _link(text: str, candidates: list[_Candidate], reach: int) -> list[tuple[str
         complements = [candidate for candidate in candidates if RULES[candidate.rule].part in wanted]
         starts[part], ends[part] = [each.start for each in complements], sorted(each.end for each in complements)
     spans = []
-    for start, number, end in candidates:
+    for start, number, end, span_start in sorted(candidates, key=lambda each: (each.span_start, each.rule)):
         rule, scope = RULES[number], bisect_right(breaks, start)
         before = _any_within(ends[rule.part], max(start - reach, breaks[scope - 1]), start)
         after = _any_within(starts[rule.part], end, min(end + reach, breaks[scope] - 1))
         if before or after or not rule.weak:
-            spans.append((rule.kind, start, end, before or after))
+            spans.append(_Span(rule.kind, span_start, end, before or after, start))
     return spans
 
 

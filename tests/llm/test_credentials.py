@@ -17,7 +17,7 @@ def certain_spans(text):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -61,6 +61,13 @@ def test_weak_candidates_need_a_complement_in_their_scope(spark):
     assert {text: [(kind, text[start:end]) for kind, start, end in spans] for text, spans in zip(cases, found)} == cases
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_hidden(spark):
+    texts = ["😷 Token = 'abcdef'", f"{'0' * 23}api_key=abcdef"]
+    assert reported(spark, texts) == [[("assign", 2, 17)], [("hex", 0, 24), ("assign", 23, 37)]]
+    redacted = [row["text"] for row in by_id(redact_secrets(documents(spark, texts)))]
+    assert redacted == ["😷 Token = '<SECRET>'", "<SECRET>pi_key=<SECRET>"]
+
+
 def test_a_text_full_of_parts_is_linked_whole(spark):
     assert len(reported(spark, ["user=anna pwd=x7! " * 20_000])[0]) == 40_000
 
