@@ -3,7 +3,7 @@
 Skip-gram training implicitly factorises the matrix of pointwise mutual information (PMI) between
 words and their contexts (Levy and Goldberg, 2014). The default method does so explicitly: it counts
 neighbouring words in one aggregation, and from then on works on the counts alone. It is repeatable,
-and no machine has to hold the model. MLlib's skip-gram is offered too, for vocabularies that fit one.
+and no machine has to hold the model. Skip-gram itself is offered too, for vocabularies that fit one.
 """
 
 from dataclasses import dataclass
@@ -12,21 +12,18 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.vectors import is_nonzero
 from postlens.learning.corpus import MIN_OCCURRENCES, vocabulary
+from postlens.learning.skip_gram import train_skip_gram
 from postlens.operators.frames import with_computed
 from postlens.operators.joins import fits_broadcast, lookup_join, shuffle_join
 from postlens.operators.word_model import WordModel, bags
 from postlens.session import MODEL_BYTES, checkpoint, materialise
 
 METHODS = ("pmi", "skip-gram")
-# Skip-gram averages what its tasks have learned, so with very many each learns too little.
-_MAX_SKIP_GRAM_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -148,17 +145,7 @@ def _skip_gram(texts: DataFrame, words: DataFrame, size: int, training: Training
             f"Skip-gram holds all {size} vectors on one machine, which is beyond {MODEL_BYTES.setting}. "
             "Raise that or min_occurrences, or use the method 'pmi', which has no such limit."
         )
-    trainer = Word2Vec(
-        inputCol="words",
-        vectorSize=training.dimension,
-        windowSize=training.window,
-        minCount=training.min_occurrences,
-        maxIter=training.passes,
-        numPartitions=min(spark.sparkContext.defaultParallelism, _MAX_SKIP_GRAM_TASKS),
-        seed=training.seed,
-    )
-    model = trainer.fit(texts.select(F.array_compact("words").alias("words")).dropna())
-    return model.getVectors().select("word", vector_to_array(F.col("vector"), "float32").alias("vector"))
+    return train_skip_gram(texts, words, training.dimension, training.window, training.passes, training.seed)
 
 
 def _random_vector(dimension: int, seed: int) -> Column:
