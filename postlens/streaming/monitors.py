Aggregate author_profile_stream's post state in Spark, not in pandas

Symptom: author_profile_stream took 69.9 CPU seconds for 60,000 deliveries.
Evidence: 63.7 of those seconds were Python, in the three stateful stages, which built pandas frames and pickled a state for every url.
Fix: A built-in streaming aggregation keeps each post's author and its best scores per batch, and column expressions give the old and new score. A post's state now grows with the batches that deliver it, and a running job needs a new folder because the state format differs.
Effect: at 1 GB of input CPU 1278 -> 559 s, shuffle 0.29 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 67 -> 36 MB; at 6 GB of input CPU 3662 -> 821 s, shuffle 1.65 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 1012 -> 604 s, shuffle 0.28 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 67 -> 36 MB.

@@ -1,13 +1,12 @@
 """Live tables for a dashboard. Each batch writes only what it changes."""
 
-import math
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postlens.functions import text
 from postlens.functions.messages import result_count
@@ -23,9 +22,6 @@ from postlens.sinks.versioned import VersionedTable, latest_per_key, sum_per_key
 from postlens.streaming.feed import WRITE_BATCH_SIZE, Feed
 from postlens.streaming.job import StreamJob, advance_state
 
-_POST_STATE = "author string, report_ids array<string>, scores array<double>"
-_RAISED_SCORE = "author string, report_id string, old double, new double"
-
 
 class AnalysisPairing(StreamJob):
     """Per url of a stream of deliveries: which analysers have delivered, and which is still awaited."""
@@ -117,10 +113,12 @@ class AuthorProfiles(StreamJob):
     """Posts, hits, mean and highest score per author and report, from a stream of deliveries.
 
     A post belongs to the author of its first delivery, and a higher score replaces its earlier one.
-    Spark's state store holds each post's author and best scores, so a batch touches only its own posts.
-    Batches must come in arrival order.
+    Spark's state store holds each post's author and the best scores that each batch brought for it, so
+    a batch touches only its own posts. Batches must come in arrival order.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         profiles = "author string, report_id string, posts bigint, hits bigint, score_sum double, max_score double"
@@ -130,17 +128,18 @@ class AuthorProfiles(StreamJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         best = with_best_scores(stream.filter(has_url()), "metadata.url", "arrival", "author")
         scores = best.select("url", "author", "arrival", F.inline_outer("best"))
-        return (
-            scores.mapInArrow(_fold_redeliveries, scores.schema)
-            .groupBy("url")
-            .applyInPandasWithState(_raise_scores, _RAISED_SCORE, _POST_STATE, "append", GroupStateTimeout.NoTimeout)
+        folded = scores.mapInArrow(_fold_redeliveries, f"{scores.schema.toDDL()}, batch_id bigint")
+        result = F.struct(F.col("report_id").alias("id"), "score", "batch_id")
+        return folded.groupBy("url").agg(
+            F.min_by("author", F.struct("batch_id", "arrival")).alias("author"),
+            F.collect_set(F.when(F.isnotnull("report_id"), result)).alias("reports"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.profiles.version() >= batch_id:
             advance_state(batch)
         else:
-            self.profiles.append(self._increments(batch), batch_id)
+            self.profiles.append(self._increments(_raise_scores(batch, batch_id)), batch_id)
 
     def read(self) -> DataFrame:
         mean = (F.col("score_sum") / F.col("posts")).alias("mean_score")
@@ -158,30 +157,27 @@ class AuthorProfiles(StreamJob):
 
 
 def _fold_redeliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stateful operator has no partial aggregation, so this keeps a stuck url from flooding one task."""
+    """Per url and report, the first author and the best score, marked with the stream's `batch_id`.
+
+    This keeps a stuck url from flooding its state, also if every copy has another author or score.
+    """
+    batch_id = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+    first_author = ("author", "first", pc.ScalarAggregateOptions(skip_nulls=False))
     for batch in batches:
-        groups = pa.table(batch).group_by(["url", "author", "report_id"], use_threads=False)
-        folded = groups.aggregate([("arrival", "min"), ("score", "max")])
-        names = {"arrival_min": "arrival", "score_max": "score"}
-        yield from folded.rename_columns(names).select(batch.schema.names).to_batches()
-
-
-def _raise_scores(url: tuple[str], deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Bring one post's state up to date, and give the `old` and `new` value of each best score that rose."""
-    author, report_ids, scores = state.get if state.exists else (None, [], [])
-    earlier = dict(zip(report_ids, scores))
-    best, first_arrival = dict(earlier), -math.inf if state.exists else math.inf
-    for rows in deliveries:
-        for _, writer, arrival, report_id, score in rows.to_numpy():
-            if arrival < first_arrival:
-                author, first_arrival = writer, arrival
-            if isinstance(report_id, str):
-                best[report_id] = max(score, best.get(report_id, score))
-    author = author if isinstance(author, str) else None
-    state.update((author, list(best), list(best.values())))
-    raised = [(author, key, earlier.get(key, math.nan), new) for key, new in best.items() if new != earlier.get(key)]
-    if raised and author is not None:
-        yield pd.DataFrame(raised, columns=["author", "report_id", "old", "new"])
+        groups = pa.table(batch).sort_by("arrival").group_by(["url", "report_id"], use_threads=False)
+        folded = groups.aggregate([first_author, ("arrival", "min"), ("score", "max")])
+        names = {"author_first": "author", "arrival_min": "arrival", "score_max": "score"}
+        folded = folded.rename_columns(names).select(batch.schema.names)
+        yield from folded.append_column("batch_id", pa.repeat(batch_id, len(folded))).to_batches()
+
+
+def _raise_scores(posts: DataFrame, batch_id: int) -> DataFrame:
+    """From the state of a batch's posts, the `old` and `new` value of each best score that rose in it."""
+    earlier = F.filter("reports", lambda result: result["batch_id"] < batch_id).alias("earlier")
+    best = best_scores(posts.filter(F.isnotnull("author")), "author", earlier)
+    old = F.array_max(F.filter("earlier", lambda result: result["id"] == F.col("report_id"))["score"])
+    changes = best.select("author", "report_id", old.alias("old"), F.col("score").alias("new"))
+    return changes.filter("old IS DISTINCT FROM new")
 
 
 class TopPosts(StreamJob):

@@ -1,6 +1,7 @@
 """Batch boundaries, restarts and stops in the middle of a batch do not change what a stream writes."""
 
 import gzip
+import math
 import os
 
 import pyarrow.parquet as pq
@@ -70,6 +71,11 @@ def run_in_three_sittings(inbox, job, with_stops):
     job()
 
 
+def delivery(arrival, url, author=None, **scores):
+    reports = [{"id": report_id, "score": score} for report_id, score in scores.items()]
+    return {"arrival": arrival, "author": author, "metadata": {"url": url}, "reports": reports or None}
+
+
 @pytest.mark.parametrize(
     ("monitor", "statement"),
     [
@@ -85,6 +91,46 @@ def test_monitors_of_deliveries(spark, rough_folder, tmp_path, with_stops, monit
     assert_same_rows(monitor(spark, output).read(), run_sql(rough_folder, getattr(streams_sql, statement)))
 
 
+def test_author_profiles_follow_revisions_and_odd_deliveries(spark, rough_folder, tmp_path):
+    inbox = Inbox(spark, tmp_path, rough_folder, "save_queue")
+    # The authors and their posts are made up for this test.
+    inbox.pieces = [
+        [
+            delivery(1, "revised", "an", r1=0.1, r2=0.5),
+            delivery(2, "nameless", None, r1=0.9),
+            delivery(3, "nameless", "an", r1=0.9),
+            delivery(4, "scored later", "bo"),
+            delivery(5, None, "an", r1=0.9),
+            delivery(6, "", "", r1=-0.5, r2=math.nan),
+        ],
+        [delivery(7, "revised", "bo", r1=0.3, r2=0.2), delivery(8, "scored later", "an", r1=0.4, r2=math.inf)] * 2,
+        [delivery(9, "revised", r1=0.3), delivery(10, "revised", r1=0.35), delivery(11, "revised", r1=0.6)],
+        [delivery(0, "revised", "bo", r2=0.7), delivery(12, "nameless", "bo", r2=0.9), delivery(13, "u", "an", r1=0.2)],
+    ]
+    inbox.deliver(4)
+    profiles = monitors.AuthorProfiles(spark, str(tmp_path / "out")).drain(inbox.stream)
+    expected = [
+        ("an", "r1", 2, 1, 0.4, 0.6),
+        ("an", "r2", 1, 1, 0.7, 0.7),
+        ("bo", "r1", 1, 1, 0.4, 0.4),
+        ("", "r1", 1, 0, -0.5, -0.5),
+    ]
+    assert_same_rows(profiles, [dict(zip(profiles.columns, row)) for row in expected])
+
+
+def test_author_profiles_aggregate_natively_and_keep_little_of_a_stuck_url(spark, rough_folder, tmp_path):
+    inbox = Inbox(spark, tmp_path, rough_folder, "save_queue")
+    inbox.pieces = [[delivery(no, "stuck", f"author {no}", r1=no / 4000) for no in range(2001)]]
+    inbox.deliver(1)
+    job = monitors.AuthorProfiles(spark, str(tmp_path / "out"))
+    query = job.start(inbox.stream)
+    query.awaitTermination()
+    assert job.read().collect() == [("author 0", "r1", 1, 1, 0.5, 0.5)]
+    assert [state.operatorName for state in query.recentProgress[0].stateOperators] == ["stateStoreSave"]
+    state = spark.read.format("statestore").load(f"{job.folder}/checkpoint").toArrow()
+    assert state.num_rows == 1 and state.nbytes < 1000
+
+
 def test_hourly_topics(spark, rough_folder, tmp_path, with_stops):
     inbox = Inbox(spark, tmp_path, rough_folder, "incoming_messages")
     job = monitors.HourlyTopics(spark, str(tmp_path / "out"), topic_analyser(spark, rough_folder))
