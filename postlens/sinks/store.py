@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,10 @@ class MessageStore:
         They come after all that is stored, in the order of their `arrival`. Batches of one named `stream`
         are ordered by `arrival` among each other too, until another writer takes a turn.
         """
-        self.records.append(self._admit(messages, stream), check=self._set_aside)
+        turn = self._take_turn(stream)
+        # Cached messages are cheaper to go through again than the segment that is written from them.
+        keyless = self._admit(messages.filter(~has_url()), stream, turn) if messages.is_cached else None
+        self.records.append(self._admit(messages, stream, turn), check=partial(self._set_aside, keyless=keyless))
 
     def compact(self, check: Callable[[DataFrame, DataFrame], None], further: DataFrame | None = None) -> None:
         """Rewrite the store as one segment laid out by day, with any `further` messages merged in.
@@ -62,7 +66,7 @@ class MessageStore:
         read = records = self._merged()
         if further is not None:
             read = union_all([rows.select("metadata") for rows in (records, further.filter(has_url()))])
-            admitted = self._admit(further, None)
+            admitted = self._admit(further, None, self._take_turn(None))
             records = admitted if version < 0 else _merge(union_all([records, admitted]), F.col("origin"))
         # Unlike a repartition, a rebalance splits a day that is too large for one task.
         days = _with_day(records).hint("rebalance", "post_day").sortWithinPartitions("post_day", "metadata.url")
@@ -74,7 +78,9 @@ class MessageStore:
         if len(segments) < 2:
             return bulk.drop(VERSION)
         recent = self.records.read_segments(segments[1:])
-        if not fits_broadcast(recent):
+        sizes = [files.content_size(self.spark, segment.path)[1] for segment in segments]
+        # Sparing the bulk a shuffle takes further scans, which only pays if it is most of the store.
+        if sum(sizes[1:]) > sizes[0] or not fits_broadcast(recent):
             return _merge_versions(union_all([bulk, recent]))
         # No segment holds a url twice. So while the recent batches are small, only what they touch is shuffled.
         urls = F.broadcast(recent.select(F.col("metadata.url").alias("recent_url")))
@@ -82,11 +88,12 @@ class MessageStore:
         changed = _merge_versions(union_all([bulk.join(urls, is_recent, "semi"), recent]))
         return bulk.join(urls, is_recent, "anti").drop(VERSION).unionByName(changed)
 
-    def _admit(self, messages: DataFrame, stream: str | None) -> DataFrame:
+    @staticmethod
+    def _admit(messages: DataFrame, stream: str | None, turn: int) -> DataFrame:
         """The messages merged among themselves. One without a url has its arrival as its place, for the quarantine."""
         in_stream = _sortable(F.col("arrival"), messages.schema["arrival"].dataType) if stream else None
         place = F.when(has_url(), in_stream).otherwise(F.col("arrival").cast("string"))
-        origin = F.struct(F.lit(self._take_turn(stream)).cast("bigint").alias("turn"), place.alias("place"))
+        origin = F.struct(F.lit(turn).cast("bigint").alias("turn"), place.alias("place"))
         if "predictions" not in messages.columns:
             messages = messages.withColumn("predictions", F.lit(None).cast(schemas.PREDICTIONS))
         return _merge(messages.withColumn("origin", origin), F.col("arrival"))
@@ -100,9 +107,12 @@ class MessageStore:
             files.write_note(self.spark, note, f"{number} {stream or ''}")
         return int(number)
 
-    def _set_aside(self, written: DataFrame) -> None:
-        keyless = written.filter(~has_url())
-        if keyless.count():
+    def _set_aside(self, written: DataFrame, keyless: DataFrame | None = None) -> None:
+        """Quarantine the `written` rows without a url. A caller that has them at hand passes them as `keyless`."""
+        found = written.filter(~has_url())
+        # Unlike `isEmpty`, this stops at the first file that has such a row.
+        if found.select("metadata.url").take(1):
+            keyless = found if keyless is None else keyless
             self.keyless.append(keyless.selectExpr("origin.place AS arrival", *StructType.fromDDL(_KEYLESS).names[1:]))
 
 

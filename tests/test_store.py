@@ -12,7 +12,7 @@ from postlens.operators.search import messages_between
 from postlens.plans import maintenance
 from postlens.queries.common import topic_analyser
 from postlens.queries.insights import daily_topic_trend
-from postlens.session import BROADCAST_ROWS
+from postlens.session import BROADCAST_ROWS, cached
 from postlens.sinks import versioned
 from postlens.sinks.dumps import to_dump_lines
 from postlens.sinks.store import MessageStore
@@ -174,6 +174,40 @@ def test_adjacent_date_ranges_share_no_message_and_miss_none(store, stored):
     assert ids(by_day, early, noon) + ids(by_day, noon, late) == ids(by_day.drop("post_day"), early, late)
 
 
+def test_a_cached_batch_is_set_aside_alike_without_reading_it_back(spark, tmp_path, monkeypatch):
+    twice = (1, None, "los", [("r2", -0.0), ("r1", 0.5), ("r1", 0.5)])
+    batch = deliveries(spark, twice, twice, (2, None, None, []), (3, "", "leeg", []), (4, "u1", None, []))
+    batch = batch.union(frame(spark, [{"arrival": 5}], schemas.DELIVERY))
+    from_files, from_cache = (MessageStore(spark, str(tmp_path / name)) for name in ("files", "cache"))
+    from_files.upsert(batch, stream="queue")
+    write, scanned = from_cache.keyless._write, []
+
+    def note_and_write(rows):
+        scanned.extend(rows.inputFiles())
+        return write(rows)
+
+    monkeypatch.setattr(from_cache.keyless, "_write", note_and_write)
+    with cached(batch.filter("metadata.url IS NOT NULL")) as keyed:
+        from_cache.upsert(keyed, stream="queue")
+    assert not from_cache.keyless.exists()
+    with cached(batch):
+        from_cache.upsert(batch, stream="queue")
+    assert sorted(row["arrival"] for row in rows_of(from_cache.keyless.read())) == ["1", "2", "5"]
+    assert_same_rows(from_cache.keyless.read(), from_files.keyless.read())
+    assert content(from_cache) == content(from_files)
+    assert not scanned
+
+
+@pytest.mark.parametrize(("old", "new", "in_one_pass"), [(0, 2000, True), (2000, 0, False)])
+def test_a_store_that_is_mostly_recent_is_read_in_one_pass(spark, store, old, new, in_one_pass):
+    others = [(no, f"other {no}", None, []) for no in range(10, 2010)]
+    store.upsert(deliveries(spark, (1, "u1", "eerst", [("r1", 0.1)]), (2, None, "los", []), *others[:old]))
+    store.upsert(deliveries(spark, (1, "u1", "later", [("r1", 0.2)]), (3, None, None, []), *others[:new]))
+    merged = ("u1", "eerst", [("r1", 0.1), ("r1", 0.2)])
+    assert content(store) == sorted([merged, *(row[1:] for row in others)])
+    assert (physical_plan(store.read()).count("FileScan") == 2) == in_one_pass
+
+
 @pytest.mark.parametrize("job", [maintenance.rescore, maintenance.fill_missing])
 def test_scoring_again_only_appends_and_a_second_run_adds_nothing(spark, rough_folder, store, stored, job):
     analyser = topic_analyser(spark, rough_folder)
