Look urls up before merging the store in saver_write_log_stream

Symptom: saver_write_log_stream read 1,674,690 rows in 102 stages for 60,000 deliveries and 140,000 stored messages.
Evidence: From the second batch on, the log merged the store before looking up its urls, which scanned the oldest segment twice and the recent ones three times. Each batch was also counted twice, and its urls once more.
Fix: The log finds a batch's urls in one scan of urls and results, and merges only the matches. One count of the batch serves the log, the lookup and the feed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 442 s, shuffle 1.67 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 4.68 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 2479 -> 1509 s, shuffle 31.04 -> 14.95 GB, spill 0.00 -> 0.00 GB, read 34.68 -> 31.68 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 386 -> 278 MB; with hot keys, at 1 GB of input CPU 588 -> 476 s, shuffle 1.67 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 4.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.messages import only_metadata
 from postlens.operators.cleaning import STRICT, CleaningRules, screen, split_words
-from postlens.operators.joins import lookup_join
+from postlens.operators.joins import fits_broadcast, lookup_join
 from postlens.operators.merge import has_url
 from postlens.operators.ordering import first_per_key, number_rows, top_per_group
 from postlens.operators.results import best_scores
@@ -64,7 +64,11 @@ def messages_between(stored: DataFrame, start: datetime, end: datetime, ties: st
     return number_rows(stored.filter((posted >= start) & (posted < end)), ["metadata.date", ties], "seq_no", 1)
 
 
-def lookup_by_url(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored messages whose url stands in the column `url` of `keys`, however long that list is."""
+def lookup_by_url(stored: DataFrame, keys: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The stored messages whose url stands in the column `url` of `keys`, however long that list is.
+
+    If the caller knows that there are `at_most` as many keys as can be broadcast, they are not counted.
+    """
     keyed = stored.filter(has_url()).withColumn("url", F.col("metadata.url"))
-    return lookup_join(keyed, materialise(keys.select("url").distinct(), "urls"), "url", "semi").drop("url")
+    size = at_most if at_most is not None and fits_broadcast(keys, at_most) else None
+    return lookup_join(keyed, materialise(keys.select("url").distinct(), "urls"), "url", "semi", size).drop("url")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType, TimestampType
 
 from postlens import schemas
+from postlens.functions.messages import only_metadata
 from postlens.functions.times import utc_day
 from postlens.operators.frames import union_all
 from postlens.operators.joins import fits_broadcast
 from postlens.operators.merge import has_url, merge_by_url
+from postlens.operators.search import lookup_by_url
 from postlens.sinks.quarantine import quarantine
 from postlens.sinks.versioned import VERSION, VersionedTable
 from postlens.sources import files
@@ -40,6 +42,16 @@ class MessageStore:
         """One record per url, with a `post_day` to filter on once the store is laid out by day."""
         return self._merged().drop("origin")
 
+    def results_for(self, keys: DataFrame, at_most: int | None = None) -> DataFrame:
+        """The `url` and `reports` of the records that `lookup_by_url` finds for `keys`, in one scan of the store."""
+        segments = self.records.segments()
+        found = lookup_by_url(self.records.read_segments(segments), keys, at_most)
+        if len(segments) > 1:
+            # Spark cannot prune columns through the merge, so those that are not asked for are left blank.
+            blank = dict.fromkeys(("_id", "message", "author", "predictions", "origin"), F.lit(None))
+            found = _merge_versions(found.select(only_metadata("url"), "reports", VERSION).withColumns(blank))
+        return found.select("metadata.url", "reports")
+
     def upsert(self, messages: DataFrame, stream: str | None = None) -> None:
         """Merge analysed messages into the store in one pass over them; those without a url are set aside.
 

@@ -37,11 +37,15 @@ class Feed:
         """The write batch that a `place` falls in."""
         return F.expr(f"place div {self.size}").alias("batch_no")
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Add one of Spark's batches, unless it is there. It is read twice, so it should be cached or cheap."""
+    def publish(self, messages: DataFrame, batch_id: int, count: int | None = None) -> None:
+        """Add one of Spark's batches, unless it is there. It is read twice, so it should be cached or cheap.
+
+        Unless its `count` is known, it is counted first.
+        """
         if self.table.version() >= batch_id:
             return
-        if (count := messages.count()) or not self.table.exists():
+        count = messages.count() if count is None else count
+        if count or not self.table.exists():
             numbered, last_place = self.number(messages.select("arrival"), count), self._delivered() + count - 1
             deliveries = F.col("place") % self.size + 1
             closing = numbered.filter((deliveries == self.size) | (F.col("place") == last_place))

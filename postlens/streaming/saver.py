@@ -10,7 +10,6 @@ from postlens.functions.geo import NETHERLANDS, Region
 from postlens.operators.analysers import Chain
 from postlens.operators.frames import union_all
 from postlens.operators.merge import in_stored_order
-from postlens.operators.search import lookup_by_url
 from postlens.session import cached
 from postlens.sinks.store import MessageStore
 from postlens.sinks.versioned import VersionedTable, sum_per_key
@@ -44,12 +43,15 @@ class Saver(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.stages(batch) if self.stages else batch) as messages:
-            self.latest.publish(messages, batch_id)
-            self.store.upsert(messages, stream=self.name)
+            self._save(messages, batch_id, messages.count())
 
     def read(self) -> DataFrame:
         return self.store.read()
 
+    def _save(self, messages: DataFrame, batch_id: int, count: int) -> None:
+        self.latest.publish(messages, batch_id, count)
+        self.store.upsert(messages, stream=self.name)
+
 
 class LoggingSaver(Saver):
     """A saver of deliveries that also keeps a `log` of what each write batch did to the store.
@@ -70,15 +72,14 @@ class LoggingSaver(Saver):
         """One row per write batch so far."""
         return self._log.read()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if self._log.version() < batch_id and (count := batch.count()):
-                self._log.append(self._outcomes(batch, count), batch_id)
-            super().process(batch, batch_id)
+    def _save(self, messages: DataFrame, batch_id: int, count: int) -> None:
+        if count and self._log.version() < batch_id:
+            self._log.append(self._outcomes(messages, count), batch_id)
+        super()._save(messages, batch_id, count)
 
     def _outcomes(self, batch: DataFrame, count: int) -> DataFrame:
         deliveries = self.latest.number(batch.select("arrival", "metadata.url", "reports"), count)
-        stored = lookup_by_url(self.store.read(), deliveries).selectExpr("metadata.url", "reports", "-1L AS place")
+        stored = self.store.results_for(batch.select("metadata.url"), count).selectExpr("*", "-1L AS place")
         # The null entry stands for the url itself.
         entry = F.explode_outer(F.array_append("reports", None)).alias("entry")
         entries = union_all([stored, deliveries.dropna(subset="url")]).select("url", "place", entry)

@@ -11,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 from postlens.plans.imports import rejected_lines
 from postlens.queries import store_sql, streams, streams_sql
 from postlens.queries.common import DEMO_SECRET, flat_message, store_summary, topic_analyser, topic_chain
+from postlens.session import BROADCAST_ROWS
 from postlens.sinks import versioned
 from postlens.sinks.store import MessageStore
 from postlens.sources.tables import TABLES, read_stream, read_table
 from postlens.streaming import imports, monitors, saver
 from tests import brute_force as plain
-from tests.helpers import arrow_table, assert_same_rows, rows_of, run_sql, table
+from tests.helpers import arrow_table, assert_same_rows, frame, physical_plan, rows_of, run_sql, table
 
 
 class Inbox:
@@ -152,6 +153,34 @@ def test_saver_with_its_feed_and_its_log(spark, rough_folder, tmp_path, with_sto
     assert [row["arrival"] for row in rows_of(feed)] == [*arrivals[39::40], arrivals[-1]]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_the_log_judges_odd_deliveries_against_all_segments(spark, tmp_path, settings, broadcast_rows):
+    settings(BROADCAST_ROWS.setting, broadcast_rows)
+    store, schema = MessageStore(spark, str(tmp_path)), TABLES["save_queue"]
+    store.upsert(frame(spark, [delivery(1, "u1", r1=0.0), delivery(2, None, r1=0.1), delivery(3, "")], schema))
+    store.upsert(frame(spark, [delivery(1, "u1", r1=0.0, r2=math.nan), delivery(2, "u2", r1=0.1)], schema))
+    batch = [
+        delivery(1, "u1", r1=-0.0, r2=math.nan),
+        delivery(2, "") | {"reports": [None]},
+        delivery(3, None, r1=0.1),
+        {"arrival": 4},
+        *[delivery(5, "u1", r1=None), delivery(6, "u3", r1=0.1, r2=0.2)] * 2,
+    ]
+    job = saver.LoggingSaver(store, "deliveries", batch_size=5)
+    job.process(frame(spark, batch, schema), 0)
+    assert sorted(job.log().collect()) == [(0, 5, 5, 2, 0, 1, 2, 1, 3), (1, 6, 3, 0, 1, 0, 2, 2, 4)]
+
+
+def test_the_log_scans_each_segment_once_and_only_for_urls_and_results(spark, tmp_path):
+    store, batch = MessageStore(spark, str(tmp_path)), frame(spark, [delivery(1, "u1", r1=0.1)], TABLES["save_queue"])
+    store.upsert(frame(spark, [delivery(no, f"u{no}") for no in range(2000)], TABLES["save_queue"]))
+    store.upsert(batch)
+    plan = physical_plan(saver.LoggingSaver(store, "deliveries")._outcomes(batch, 1))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "metadata#" in line]
+    assert len(scans) == 2
+    assert all("ReadSchema: struct<metadata:struct<url:string>,reports:" in scan for scan in scans)
+
+
 def test_the_saver_follows_arrival_and_not_the_order_of_the_files(spark, rough_folder, tmp_path):
     inbox = Inbox(spark, tmp_path, rough_folder, "save_queue")
     inbox.pieces.reverse()
